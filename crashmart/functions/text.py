@@ -28,23 +28,22 @@ def strip_label(label: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Split one CSV record into its fields, quotes still on. Read them with :func:`csv_value`.
+    """Split one CSV record into its unquoted fields. Nothing is trimmed.
 
     ``from_csv`` needs to know the number of fields; here it differs from file to file.
     """
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, _OUTER_QUOTES, "$1"), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def csv_text(field: Column) -> Column:
-    """The text of a CSV field without its quoting. Nothing is trimmed."""
-    unquoted = F.replace(F.regexp_replace(field, _OUTER_QUOTES, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(line, ","))
 
 
-def csv_value(fields: Column, index: Column | int) -> Column:
+def csv_value(fields: Column | str, index: Column | int) -> Column:
     """The field at a zero-based index, null where it is empty or the record is too short."""
-    return F.nullif(csv_text(F.get(fields, index)), F.lit(""))
+    return F.nullif(F.get(fields, index), F.lit(""))
 
 
 def format_itemset(items: Column | str) -> Column:

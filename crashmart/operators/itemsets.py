@@ -1,76 +1,72 @@
-"""Frequent itemsets of a table whose columns are categories: each row is a basket of ``column=value`` items.
+"""Frequent itemsets of a table whose columns are categories.
 
 A basket holds at most one item per column, so an itemset is a cell of the table's cube, and the frequent
-ones are its iceberg cube (Beyer and Ramakrishnan, 1999). Equal baskets are first merged into weighted
-profiles. That aggregation is the only step that sees every row; the rest depends on the variety of the
-data, not on its volume. MLlib's FP-Growth can take neither weights nor groups, and would have to carry
-every basket through its trees.
+ones are its iceberg cube (Beyer and Ramakrishnan, 1999). The input is weighted profiles, so the work
+depends on the variety of the data and not on its volume. MLlib's FP-Growth takes neither weights nor
+groups, and would have to carry every basket through its trees.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from itertools import product
+from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.functions.numbers import at_least
-from crashmart.operators.frames import spread
+from crashmart.functions.numbers import share_of
+from crashmart.operators.baskets import in_item_order, item_sql
 from crashmart.operators.joins import join_sized
 from crashmart.operators.ordering import number_rows
-from crashmart.operators.sizing import Sized, checkpoint_observing, materialize
+from crashmart.operators.sizing import Sized, materialize
 
-# A column, or several columns of which an itemset may use one at most.
-Slot = str | Sequence[str]
+# A step copies each row up to 2^6 times before the infrequent copies are pruned.
+_COLUMNS_PER_STEP = 6
 
-# How many copies of a row one step may make before infrequent ones are pruned.
-_COPIES_PER_STEP = 64
 
+def frequent_itemsets(
+    weighted: DataFrame, column_sets: Sequence[Sequence[str]], min_support: float, by: Sequence[str] = ()
+) -> Sized:
+    """The itemsets in at least ``min_support`` of the baskets of each group, from profiles with a ``basket_count``.
 
-def basket_items(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """The sorted array of a row's ``column=value`` items. A null gives no item; booleans read True or False."""
-    types = dict(rows.dtypes)
-    items = []
-    # Items differ within "column=", so sorting the columns sorts the items of every row.
-    for name in sorted(columns, key=lambda column: column + "="):
-        value = f"CASE {name} WHEN true THEN 'True' WHEN false THEN 'False' END" if types[name] == "boolean" else name
-        items.append(f"concat('{name}=', {value})")
-    return F.expr(f"array_compact(array({', '.join(items)}))")
+    An itemset takes all its items from one of the ``column_sets``. Returns the ``by`` columns, ``items``,
+    ``basket_count`` and the group's ``total`` of baskets.
 
-
-def profiles(rows: DataFrame) -> DataFrame:
-    """The distinct rows, each with the number of rows it stands for as ``basket_count``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("basket_count"))
-
-
-def frequent_itemsets(weighted: DataFrame, slots: Sequence[Slot], min_support: float, by: Sequence[str] = ()) -> Sized:
-    """The itemsets in at least ``min_support`` of the baskets of each group, from :func:`profiles`.
-
-    Returns the ``by`` columns, ``items``, ``basket_count`` and the group's ``total`` of baskets.
-
-    The slots are decided a few at a time. A step copies each row once per way to keep or blank its
-    slots, drops the copies whose kept items are already too rare, and merges those that have become
-    equal. Listing slots with many values first prunes soonest; the order does not affect the result.
+    The columns are decided a few at a time. A step copies each row once per way to keep or blank those
+    columns, drops the copies whose kept items are already too rare, and merges the ones that have become
+    equal. Every step is an aggregation, so an item that nearly all baskets hold overloads no task.
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1")
-    rows = _with_totals(weighted, by)
-    decided = [*by, "total"]
-    columns = [column for slot in slots for column in alternatives(slot)]
-    is_frequent = at_least(F.col("basket_count"), F.col("total"), min_support)
-    for step in _steps(slots):
-        decided += [column for slot in step for column in slot]
-        undecided = [column for column in columns if column not in decided]
-        prefixes = _merged(rows, decided) if undecided else rows
-        frequent = materialize(_merged(_keep_or_blank(spread(prefixes), step), decided).where(is_frequent))
-        if undecided:
-            copies = _keep_or_blank(spread(rows), step)
-            viable = join_sized(copies, frequent.select(*decided), decided, "left_semi", null_safe=True)
-            rows = materialize(_merged(viable, decided + undecided)).frame
-    found = frequent.frame.select(*by, basket_items(rows, columns).alias("items"), "basket_count", "total")
-    return frequent.reshaped(found.where("size(items) > 0"))
+    columns = in_item_order({column for column_set in column_sets for column in column_set})
+    baskets = _with_groups(weighted, by).selectExpr(
+        *by, "_group", "total", "basket_count", *[f"{item_sql(weighted, column)} AS {column}" for column in columns]
+    )
+    groups = _describe_groups(baskets, by, columns, min_support)
+    packing = _Packing({column: groups.observed[column] or 0 for column in columns})
+    cell = ["_group", "_set", *packing.words]
+
+    def frequent_choices(rows: DataFrame, step: Sequence[str]) -> DataFrame:
+        counted = _merged(packing.keep_or_blank(_merged(rows, cell), step), cell)
+        bounded = join_sized(counted, groups.select("_group", "min_count"), ["_group"], "inner")
+        return bounded.where("basket_count >= min_count")
+
+    rows = join_sized(baskets, groups, ["_group"], "inner").selectExpr("_group", "basket_count", *packing.encoded())
+    rows = packing.restricted_to_each(rows, column_sets)
+    *pruning_steps, last_step = packing.steps()
+    decided: list[str] = []
+    for step in pruning_steps:
+        rows = materialize(_merged(rows, cell)).frame
+        decided += step
+        prefix = packing.only(decided)
+        frequent = materialize(frequent_choices(rows.withColumns(prefix), step).select(*cell))
+        rows = _having_prefix(packing.keep_or_blank(rows, step), prefix, frequent)
+
+    found = frequent_choices(rows, last_step).where(" OR ".join(f"{word} != 0" for word in packing.words))
+    if len(column_sets) > 1:
+        found = found.drop("_set").distinct()
+    named = join_sized(found, groups, ["_group"], "inner")
+    return materialize(named.select(*by, packing.decoded().alias("items"), "basket_count", "total"))
 
 
 def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -84,78 +80,104 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(one_shorter.distinct(), "items", "left_anti")
 
 
-def vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every distinct ``item`` with its ``position`` in sort order, from 1."""
-    items = profiles(rows.select(*columns)).select(F.explode(basket_items(rows, columns)).alias("item"))
-    return number_rows(materialize(items.distinct()), ["item"], "position")
-
-
-def one_hot(baskets: DataFrame, items: Sized) -> DataFrame:
-    """Add ``flags`` to baskets: for each item of a :func:`vocabulary`, whether the basket holds it."""
-    if not items.is_small:
-        raise ValueError(f"A row cannot hold one flag for each of {items.rows} items; use the baskets as they are")
-    in_order = items.frame.agg(F.sort_array(F.collect_list("item"))).scalar()
-    flags = F.transform("_vocabulary", lambda item: F.array_contains("items", item))
-    return baskets.withColumn("_vocabulary", in_order).withColumn("flags", flags).drop("_vocabulary")
-
-
-def thin_profiles(weighted: DataFrame, size: int) -> DataFrame:
-    """A sample of about ``size`` profiles at most, with unbiased counts (threshold sampling; Duffield, 2005).
-
-    Profiles above a threshold weight all stay. A lighter one stays with a chance in proportion to its
-    weight, and then takes the threshold as its weight. That is at least as accurate as ``size`` random
-    baskets. The draw is a hash of the profile, so reruns agree.
-    """
-    saved, observed = checkpoint_observing(weighted, F.sum("basket_count").alias("total"))
-    threshold = F.lit(max(1, (observed["total"] or 0) // size))
-    drawn = saved.where(F.pmod(F.xxhash64(F.to_json(F.struct("*"))), threshold) < F.col("basket_count"))
-    return drawn.withColumn("basket_count", F.greatest("basket_count", threshold))
-
-
-def baskets_needed(absolute_error: float, relative_error: float, miss_chance: float = 1e-9) -> int:
-    """How many random baskets estimate a support to within the larger of two errors.
+class _Packing:
+    """A basket as bit fields in a few integers, which are far cheaper to copy, join and group than text.
 
-    ``miss_chance`` is per itemset. By Bernstein's inequality the hardest support is the one where the
-    two errors meet.
+    A column's field holds the place of its item in the group's array ``<column>_items``, or 0 for none.
     """
-    support = min(0.5, absolute_error / relative_error)
-    spread_per_basket = support * (1 - support) + absolute_error / 3
-    return math.ceil(2 * spread_per_basket * math.log(2 / miss_chance) / absolute_error**2)
 
-
-def _with_totals(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
-    saved, observed = checkpoint_observing(weighted, F.sum("basket_count").alias("total"))
+    _BITS_PER_WORD = 63
+
+    def __init__(self, item_counts: Mapping[str, int]):
+        self.words = ["_word0"]
+        self._item_counts = item_counts
+        self._fields: dict[str, tuple[str, int, int]] = {}
+        shift = 0
+        for column, count in item_counts.items():
+            width = max(1, count.bit_length())
+            if shift + width > self._BITS_PER_WORD:
+                self.words.append(f"_word{len(self.words)}")
+                shift = 0
+            self._fields[column] = (self.words[-1], shift, ((1 << width) - 1) << shift)
+            shift += width
+
+    def steps(self) -> list[list[str]]:
+        """The columns to decide together. Those with many items come first, as they prune and merge the most."""
+        rising = sorted(self._item_counts, key=self._item_counts.get)
+        return [rising[start : start + _COLUMNS_PER_STEP] for start in range(0, len(rising), _COLUMNS_PER_STEP)][::-1]
+
+    def encoded(self) -> list[str]:
+        terms = {word: [] for word in self.words}
+        for column, (word, shift, _) in self._fields.items():
+            terms[word].append(f"shiftleft(coalesce(array_position({column}_items, {column}), 0), {shift})")
+        return [f"{' | '.join(fields)} AS {word}" for word, fields in terms.items()]
+
+    def decoded(self) -> Column:
+        items = [
+            f"get({column}_items, int(shiftright({word} & {mask}L, {shift})) - 1)"
+            for column, (word, shift, mask) in self._fields.items()
+        ]
+        return F.expr(f"array_compact(array({', '.join(items)}))")
+
+    def only(self, columns: Sequence[str]) -> dict[str, Column]:
+        """The words with all other columns blanked."""
+        return {word: F.expr(f"{word} & {self._mask(word, columns)}") for word in self.words}
+
+    def restricted_to_each(self, rows: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
+        """Each row once per set of columns, numbered in ``_set``, with the other columns blanked."""
+        return self._copies(rows, "_set", dict(enumerate(column_sets)))
+
+    def keep_or_blank(self, rows: DataFrame, step: Sequence[str]) -> DataFrame:
+        """Each row once per subset of the items that it has in the step's columns, with the rest of them blanked."""
+        bits = {column: 1 << place for place, column in enumerate(step)}
+        others = [column for column in self._fields if column not in step]
+        subsets = [kept for size in range(len(step) + 1) for kept in combinations(step, size)]
+        fields = map(self._fields.get, step)
+        lacks = [f"IF({word} & {mask}L = 0, {bit}, 0)" for (word, _, mask), bit in zip(fields, bits.values())]
+        marked = rows.withColumn("_lacks", F.expr(" | ".join(lacks)))
+        copies = self._copies(marked, "_keeps", {sum(map(bits.get, kept)): [*kept, *others] for kept in subsets})
+        return copies.where("_keeps & _lacks = 0")
+
+    def _copies(self, rows: DataFrame, tag: str, kept_by_tag: Mapping[int, Sequence[str]]) -> DataFrame:
+        choices = ", ".join(
+            f"struct({number}, {', '.join(self._mask(word, kept) for word in self.words)})"
+            for number, kept in kept_by_tag.items()
+        )
+        masks = ", ".join(f"{word}_mask" for word in self.words)
+        return rows.selectExpr("*", f"inline(array({choices})) AS ({tag}, {masks})").selectExpr(
+            tag, *[f"{name} & {name}_mask AS {name}" if name in self.words else name for name in rows.columns]
+        )
+
+    def _mask(self, word: str, columns: Sequence[str]) -> str:
+        return f"{sum(mask for home, _, mask in map(self._fields.get, columns) if home == word)}L"
+
+
+def _with_groups(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Save the profiles, and add to each the number ``_group`` and the ``total`` of its group."""
     if not by:
-        return saved.withColumn("total", F.lit(observed["total"]).cast("bigint"))
+        whole = materialize(weighted.selectExpr("*", "1L AS _group"), total=F.sum("basket_count"))
+        return whole.frame.selectExpr("*", f"{whole.observed['total'] or 0}L AS total")
+    saved = materialize(weighted).frame
     totals = materialize(saved.groupBy(*by).agg(F.sum("basket_count").alias("total")))
-    return join_sized(saved, totals, by, "inner", null_safe=True)
+    return join_sized(saved, totals.reshaped(number_rows(totals, by, "_group")), by, "inner", null_safe=True)
 
 
-def _merged(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.sum("basket_count").alias("basket_count"))
+def _describe_groups(baskets: DataFrame, by: Sequence[str], columns: Sequence[str], min_support: float) -> Sized:
+    """Each group's ``min_count``, and its frequent items per column, of which there are 1 / min_support at most."""
+    group = [*by, "_group", "total"]
+    items = _merged(baskets.withColumn("item", F.explode(F.array(*columns))), [*group, "item"])
+    frequent = items.withColumn("min_count", share_of(F.col("total"), min_support)).where("basket_count >= min_count")
+    lists = [F.expr(f"collect_list(IF(startswith(item, '{name}='), item, NULL)) AS {name}_items") for name in columns]
+    longest = {name: F.expr(f"max(size({name}_items))") for name in columns}
+    return materialize(frequent.groupBy(*group, "min_count").agg(*lists), **longest)
 
 
-def alternatives(slot: Slot) -> list[str]:
-    return [slot] if isinstance(slot, str) else list(slot)
+def _having_prefix(rows: DataFrame, prefix: Mapping[str, Column], frequent: Sized) -> DataFrame:
+    names = {word: f"{word}_prefix" for word in prefix}
+    tagged = rows.withColumns({names[word]: value for word, value in prefix.items()})
+    known = frequent.reshaped(frequent.frame.withColumnsRenamed(names))
+    return join_sized(tagged, known, ["_group", "_set", *names.values()], "left_semi")
 
 
-def _steps(slots: Sequence[Slot]) -> Iterator[list[list[str]]]:
-    step, copies = [], 1
-    for slot in map(alternatives, slots):
-        if step and copies * (len(slot) + 1) > _COPIES_PER_STEP:
-            yield step
-            step, copies = [], 1
-        step.append(slot)
-        copies *= len(slot) + 1
-    yield step
-
-
-def _keep_or_blank(rows: DataFrame, step: Sequence[Sequence[str]]) -> DataFrame:
-    """Copy each row once per choice of at most one non-null column in each slot, with the others blanked."""
-    bits = {column: 1 << place for place, column in enumerate(column for slot in step for column in slot)}
-    choices = [sum(chosen) for chosen in product(*[[0, *map(bits.get, slot)] for slot in step])]
-    nulls = " + ".join(f"IF({column} IS NULL, {bit}, 0)" for column, bit in bits.items())
-    copies = rows.selectExpr("*", f"{nulls} AS _nulls").selectExpr("*", f"explode(array{tuple(choices)}) AS _kept")
-    return copies.where("_kept & _nulls = 0").selectExpr(
-        *[f"IF(_kept & {bits[name]} = 0, NULL, {name}) AS {name}" if name in bits else name for name in rows.columns]
-    )
+def _merged(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.sum("basket_count").alias("basket_count"))

@@ -90,5 +90,9 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_s
     if not null_safe:
         return left.join(right, list(on), how)
     renamed = {key: f"_right_{key}" for key in on}
-    condition = " AND ".join(f"{quote_name(key)} <=> {quote_name(twin)}" for key, twin in renamed.items())
+    # A null-safe comparison doubles the width of the join key, so it is used only where nulls can occur.
+    condition = " AND ".join(
+        f"{quote_name(key)} {'<=>' if left.schema[key].nullable else '='} {quote_name(twin)}"
+        for key, twin in renamed.items()
+    )
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

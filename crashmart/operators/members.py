@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.operators.sizing import Sized, checkpoint_observing, row_bytes
+from crashmart.operators.sizing import Sized, materialize, row_bytes
 
 
 def distinct_members(records: DataFrame, natural_keys: Sequence[Sequence[str]], position: str) -> list[Sized]:
@@ -19,17 +19,20 @@ def distinct_members(records: DataFrame, natural_keys: Sequence[Sequence[str]],
     found = records.groupingSets([list(key) for key in natural_keys], *columns).agg(
         F.min(position).alias("first_seen"), F.grouping_id().alias("_level")
     )
-    levels = [
-        F.expr(f"_level = {sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in key)}")
-        for key in natural_keys
-    ]
-    sizes = [
-        F.array(F.count_if(level), F.sum(F.when(level, row_bytes(found, key)))).alias(str(index))
-        for index, (key, level) in enumerate(zip(natural_keys, levels))
+
+    def level_of(key: Sequence[str]) -> str:
+        return f"_level = {sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in key)}"
+
+    sizes = {}
+    for index, key in enumerate(natural_keys):
+        sizes[f"rows_{index}"] = F.expr(f"count_if({level_of(key)})")
+        sizes[f"bytes_{index}"] = F.sum(F.when(F.expr(level_of(key)), row_bytes(found, key)))
+    saved = materialize(found, **sizes)
+    return [
+        Sized(
+            saved.frame.where(level_of(key)).select(*key, "first_seen"),
+            saved.observed[f"rows_{index}"],
+            saved.observed[f"bytes_{index}"] or 0,
+        )
+        for index, key in enumerate(natural_keys)
     ]
-    saved, observed = checkpoint_observing(found, *sizes)
-    members = []
-    for index, (key, level) in enumerate(zip(natural_keys, levels)):
-        rows, size = observed[str(index)]
-        members.append(Sized(saved.where(level).select(*key, "first_seen"), rows, size or 0))
-    return members

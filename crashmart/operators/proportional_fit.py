@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crashmart.operators.frames import literal_frame
 from crashmart.operators.joins import join_sized
-from crashmart.operators.sizing import Sized, checkpoint_observing, materialize
+from crashmart.operators.sizing import Sized, materialize
 
 _MOST_DENSE_CELLS = 20_000
 
@@ -82,6 +82,7 @@ def _fit_by_joins(counts: Sized, keys: Sequence[str], tolerance: float, max_iter
             totals = cells.groupBy(*pair).agg(F.sum("expected").alias("total"))
             factors = target.reshaped(join_sized(totals, target, pair, "inner", null_safe=True))
             compared = join_sized(cells, factors, pair, "inner", null_safe=True)
-            saved, found = checkpoint_observing(compared, F.expr("max(abs(total - target) / target) AS gap"))
-            cells, gap = saved.selectExpr(*keys, "expected * target / total AS expected"), max(gap, found["gap"])
+            saved = materialize(compared, gap=F.expr("max(abs(total - target) / target)"))
+            cells = saved.frame.selectExpr(*keys, "expected * target / total AS expected")
+            gap = max(gap, saved.observed["gap"])
     return Fit(join_sized(cells, counts, keys, "inner", null_safe=True), iterations, gap)

@@ -17,7 +17,7 @@ from crashmart.functions.numbers import at_least, fraction_sort_key, product, ro
 from crashmart.functions.text import format_itemset
 from crashmart.operators.frames import spread
 from crashmart.operators.joins import join_sized
-from crashmart.operators.ordering import top_k
+from crashmart.operators.ordering import number_rows, top_k
 from crashmart.operators.sizing import Sized, materialize
 
 SIDES = ("antecedents", "consequents")
@@ -77,21 +77,26 @@ def best_rule_per_basket(baskets: DataFrame, rules: Sized) -> DataFrame:
     Ties go to higher support, then to the text. A basket is not tried against every rule: a rule is
     filed under one of its conditions, and only meets the baskets that hold that item.
     """
-    confidence = fraction_sort_key(F.col("antecedent_count") - F.col("rule_count"), F.col("antecedent_count"))
-    filed = rules.frame.select(
-        F.get("antecedent", 0).alias("item"),
-        "antecedent",
-        F.struct(confidence.alias("doubt"), (-F.col("rule_count")).alias("rarity"), *SIDES).alias("precedence"),
-        F.struct("antecedents", "consequent", "confidence").alias("rule"),
+    confidence = fraction_sort_key(F.col("rule_count"), F.col("antecedent_count"))
+    ranked = materialize(number_rows(rules, [confidence.desc(), F.desc("rule_count"), *SIDES], "precedence"))
+    filed = ranked.frame.select(
+        F.get("antecedent", 0).alias("item"), "antecedent", "precedence", _signature("antecedent").alias("needed")
     )
-    held = baskets.select("items", F.explode("items").alias("item"))
-    applying = join_sized(held, rules.reshaped(filed), ["item"], "inner").where(contains_all("items", "antecedent"))
-    return applying.groupBy("items").agg(F.min_by("rule", "precedence").alias("rule")).select("items", "rule.*")
+    held = baskets.select("items", _signature("items").alias("offered")).withColumn("item", F.explode("items"))
+    met = join_sized(held, ranked.reshaped(filed), ["item"], "inner")
+    applying = met.where(F.expr("needed & offered = needed") & contains_all("items", "antecedent"))
+    winners = applying.groupBy("items").agg(F.min("precedence").alias("precedence"))
+    return join_sized(winners, ranked, ["precedence"], "inner").select("items", "antecedents", "consequent", "confidence")
 
 
 def contains_all(items: str, wanted: str) -> Column:
     """Whether one array column holds every item of another."""
-    return F.forall(wanted, lambda item: F.array_contains(items, item))
+    return F.expr(f"size(array_except({wanted}, {items})) = 0")
+
+
+def _signature(items: str) -> Column:
+    """One hashed bit per item. A set whose bits another lacks is not in it, which is quick to see."""
+    return F.expr(f"aggregate({items}, 0L, (bits, item) -> bits | shiftleft(1L, hash(item) & 63))")
 
 
 def _splits(rows: DataFrame, items: str, taken: str, rest: str) -> DataFrame:

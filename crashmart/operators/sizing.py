@@ -7,8 +7,9 @@ after an aggregation. So the operators that choose between a small and a large p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ class Sized:
     frame: DataFrame
     rows: int
     bytes: int
+    observed: Mapping[str, Any] | None = None
 
     @property
     def is_small(self) -> bool:
@@ -69,18 +71,17 @@ def size_metrics(frame: DataFrame) -> list[Column]:
     return [F.count("*").alias("rows"), F.coalesce(F.sum(row_bytes(frame)), F.lit(0)).alias("bytes")]
 
 
-def checkpoint_observing(frame: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
-    """Save the frame to the shared folder and compute named aggregates of it in the same pass."""
+def materialize(frame: DataFrame, **aggregates: Column) -> Sized:
+    """Compute the frame once, keep it where the loss of an executor cannot reach it, and measure it.
+
+    Any ``aggregates`` of the whole frame are computed in the same pass, and come back as ``observed``.
+    """
     shared_folder(frame.sparkSession)
     observation = Observation()
-    saved = frame.observe(observation, *metrics).checkpoint()
-    return saved, observation.get
-
-
-def materialize(frame: DataFrame) -> Sized:
-    """Compute the frame once, keep it where the loss of an executor cannot reach it, and measure it."""
-    saved, size = checkpoint_observing(frame, *size_metrics(frame))
-    return Sized(saved, **size)
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    saved = frame.observe(observation, *size_metrics(frame), *named).checkpoint()
+    observed = dict(observation.get)
+    return Sized(saved, observed.pop("rows"), observed.pop("bytes"), observed)
 
 
 def measure(frame: DataFrame) -> Sized:

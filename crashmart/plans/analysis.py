@@ -9,7 +9,7 @@ from crashmart.functions.numbers import rate_per
 from crashmart.operators.frames import union_all
 from crashmart.operators.joins import join_sized
 from crashmart.operators.ordering import top_k
-from crashmart.operators.sizing import checkpoint_observing, materialize
+from crashmart.operators.sizing import materialize
 from crashmart.operators.subtotals import distinct_cube, rollup_levels, subtotals
 from crashmart.plans.dashboard import RECENT_YEARS
 from crashmart.plans.reports import POPULATION_YEAR, deaths_in_year
@@ -109,14 +109,11 @@ def rolling_annual_deaths(spark: SparkSession, source: StarSource) -> DataFrame:
     """
     crashes = open_star(spark, source).crashes("state", "year", "month", "number_fatalities")
     dated = crashes.where("state IS NOT NULL AND year BETWEEN 1900 AND 2100 AND month BETWEEN 1 AND 12")
-    monthly, span = checkpoint_observing(
-        dated.groupBy("state", F.expr("year * 12 + month - 1 AS period")).agg(F.sum("number_fatalities").alias("deaths")),
-        F.min("period").alias("first"),
-        F.max("period").alias("last"),
-    )
-    periods = F.explode(F.sequence(F.lit(span["first"] or 0), F.lit(span["last"] or 0)))
-    calendar = monthly.select("state").distinct().select("state", periods.alias("period"), F.lit(0).alias("deaths"))
-    filled = monthly.unionByName(calendar).groupBy("state", "period").agg(F.sum("deaths").alias("deaths"))
+    tolls = dated.groupBy("state", F.expr("year * 12 + month - 1 AS period")).agg(F.sum("number_fatalities").alias("deaths"))
+    monthly = materialize(tolls, first=F.min("period"), last=F.max("period"))
+    periods = F.explode(F.sequence(F.lit(monthly.observed["first"] or 0), F.lit(monthly.observed["last"] or 0)))
+    calendar = monthly.frame.select("state").distinct().select("state", periods.alias("period"), F.lit(0).alias("deaths"))
+    filled = monthly.frame.unionByName(calendar).groupBy("state", "period").agg(F.sum("deaths").alias("deaths"))
 
     in_time = Window.partitionBy("state").orderBy("period")
     twelve_months = in_time.rowsBetween(-11, 0)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from crashmart.functions.numbers import at_least
 from crashmart.functions.text import format_itemset
-from crashmart.operators import itemsets
-from crashmart.operators.sizing import checkpoint_observing
-from crashmart.plans.mining import MIN_SUPPORT, FeatureSet, basket_profiles, mine_itemsets
+from crashmart.operators.baskets import baskets_needed, thin_profiles
+from crashmart.operators.itemsets import frequent_itemsets
+from crashmart.operators.sizing import materialize
+from crashmart.plans.mining import MIN_SUPPORT, FeatureSet, basket_profiles
 from crashmart.sources.inputs import read_input
 from crashmart.sources.store import publish
 from crashmart.warehouse.dimensions import staged
@@ -67,10 +68,9 @@ def approx_hot_spots(spark: SparkSession, data_dir: str, min_share: float = 0.00
     """
     spot = ["state", "lga_name", "road_type", "speed_limit"]
     people = staged(read_input(spark, data_dir, PEOPLE), *spot).where("lga_name != 'Unknown'")
-    spots, found = checkpoint_observing(
-        people.groupBy(*spot).agg(F.count("*").alias("deaths_estimate")), F.sum("deaths_estimate").alias("deaths")
-    )
-    return spots.where(at_least(F.col("deaths_estimate"), F.lit(found["deaths"]), min_share))
+    counts = people.groupBy(*spot).agg(F.count("*").alias("deaths_estimate"))
+    spots = materialize(counts, deaths=F.sum("deaths_estimate"))
+    return spots.frame.where(at_least(F.col("deaths_estimate"), F.lit(spots.observed["deaths"]), min_share))
 
 
 def approx_frequent_itemsets(
@@ -87,8 +87,8 @@ def approx_frequent_itemsets(
     error alone, so mining takes the same time however large and varied the data is.
     """
     weighted = basket_profiles(open_star(spark, source), features.columns)
-    thinned = itemsets.thin_profiles(weighted, itemsets.baskets_needed(absolute_error, relative_error))
-    return mine_itemsets(thinned, features.columns, min_support).frame.select(
+    thinned = thin_profiles(weighted, baskets_needed(absolute_error, relative_error))
+    return frequent_itemsets(thinned, [features.columns], min_support).frame.select(
         format_itemset("items").alias("itemset"),
         F.size("items").alias("item_count"),
         F.expr("basket_count / total AS support_estimate"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crashmart.functions.text import format_itemset
 from crashmart.operators import itemsets, rules
+from crashmart.operators.baskets import basket_items, one_hot, profiles, vocabulary
 from crashmart.operators.frames import literal_value, spread
 from crashmart.operators.rules import METRICS, SIDES
 from crashmart.operators.sizing import Sized, materialize
@@ -31,9 +32,6 @@ VEHICLE_OPTIONS = {
 MIN_SUPPORT = 0.02
 TOP_RULES = "mine_top_rules"
 
-# Deciding the columns with many values first lets the miner prune soonest.
-_MOST_VARIED = {"speed_limit", "road_type", "state", "road_user", "age_group"}
-
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -69,7 +67,7 @@ FEATURE_SETS = tuple(FeatureSet(*options) for options in product(SPEED_OPTIONS,
 def mining_baskets(spark: SparkSession, source: StarSource, features: FeatureSet = FeatureSet()) -> DataFrame:
     """Every fully matched death as a sorted basket of ``column=value`` items."""
     deaths = open_star(spark, source).fully_matched_people(FACT_PERSON.key, *features.columns)
-    return deaths.select(FACT_PERSON.key, itemsets.basket_items(deaths, features.columns).alias("items"))
+    return deaths.select(FACT_PERSON.key, basket_items(deaths, features.columns).alias("items"))
 
 
 def mining_one_hot(
@@ -79,9 +77,9 @@ def mining_one_hot(
     deaths = materialize(open_star(spark, source).fully_matched_people(FACT_PERSON.key, *features.columns)).frame
     store = open_output(spark, output, "one-hot")
     with store.change() as change:
-        change.write("vocabulary", itemsets.vocabulary(deaths, features.columns))
-    baskets = deaths.select(FACT_PERSON.key, itemsets.basket_items(deaths, features.columns).alias("items"))
-    encoded = itemsets.one_hot(baskets, store.sized("vocabulary"))
+        change.write("vocabulary", vocabulary(deaths, features.columns))
+    baskets = deaths.select(FACT_PERSON.key, basket_items(deaths, features.columns).alias("items"))
+    encoded = one_hot(baskets, store.sized("vocabulary"))
     return encoded.select(FACT_PERSON.key, "flags", F.size("items").alias("item_count"))
 
 
@@ -119,7 +117,7 @@ def target_rules(
     top_k: int = 10,
 ) -> DataFrame:
     """The strongest rules that predict the kind of road user killed, by lift and then confidence."""
-    candidates = candidate_rules(basket_profiles(open_star(spark, source), features.columns), features.columns, bounds)
+    candidates = _candidates(open_star(spark, source), [features], bounds)
     return rules.strongest(candidates, top_k).select("rule_rank", *SIDES, *METRICS)
 
 
@@ -127,7 +125,7 @@ def non_redundant_rules(
     spark: SparkSession, source: StarSource, features: FeatureSet = FeatureSet(), bounds: RuleBounds = RuleBounds()
 ) -> DataFrame:
     """The road-user rules without those whose extra conditions add no confidence."""
-    candidates = candidate_rules(basket_profiles(open_star(spark, source), features.columns), features.columns, bounds)
+    candidates = _candidates(open_star(spark, source), [features], bounds)
     return rules.without_redundant(candidates).select(*SIDES, F.size("antecedent").alias("condition_count"), *METRICS)
 
 
@@ -141,7 +139,7 @@ def rules_by_state(
     """The strongest road-user rules of each state, counted on its own deaths. All states are mined at once."""
     weighted = basket_profiles(open_star(spark, source), features.columns).where("state IS NOT NULL")
     columns = [column for column in features.columns if column != "state"]
-    ranked = rules.strongest(candidate_rules(weighted, columns, bounds, ["state"]), top_k, ["state"])
+    ranked = rules.strongest(candidate_rules(weighted, [columns], bounds, ["state"]), top_k, ["state"])
     return ranked.select("state", "rule_rank", *SIDES, F.col("total").alias("state_baskets"), *METRICS)
 
 
@@ -154,11 +152,11 @@ def rule_drift_by_year(
 ) -> DataFrame:
     """Score the strongest rules against the deaths of each year, to see whether they hold over time."""
     yearly = materialize(basket_profiles(open_star(spark, source), ["year", *features.columns])).frame
-    ranked = rules.strongest(candidate_rules(yearly, features.columns, bounds), top_k)
+    ranked = rules.strongest(candidate_rules(yearly, [features.columns], bounds), top_k)
     # The list holds top_k rules at most.
     tracked = ranked.agg(F.collect_list(F.struct("antecedent", "consequent", *SIDES))).scalar()
     baskets = spread(yearly.where("year IS NOT NULL")).select(
-        "year", "basket_count", itemsets.basket_items(yearly, features.columns).alias("items"), tracked.alias("rules")
+        "year", "basket_count", basket_items(yearly, features.columns).alias("items"), tracked.alias("rules")
     )
     trials = baskets.select("year", "basket_count", "items", F.inline("rules")).withColumns(
         {"applies": rules.contains_all("items", "antecedent"), "holds": rules.contains_all("items", "consequent")}
@@ -181,7 +179,7 @@ def rule_sweep(
     """The strongest road-user rules of each of the twelve feature sets, tagged by set."""
     sets = literal_value({one.name: one.columns for one in FEATURE_SETS}, "map<string, array<string>>")
     used = F.transform(F.concat("antecedent", "consequent"), lambda item: F.substring_index(item, "=", 1))
-    candidates = _candidates_of_all_sets(open_star(spark, source), bounds).withColumn("used", used)
+    candidates = _candidates(open_star(spark, source), FEATURE_SETS, bounds).withColumn("used", used)
     tagged = candidates.select("*", F.explode(sets).alias("combo", "offered")).where(rules.contains_all("offered", "used"))
     return rules.strongest(tagged, top_k, ["combo"]).select("combo", "rule_rank", *SIDES, *METRICS)
 
@@ -199,7 +197,7 @@ def mine_top_rules(
     so the sets need no cut of their own. Metrics are rounded to three decimals after ranking.
     """
     star = open_stored_star(spark, source, [*DIMENSIONS, FACT_PERSON], "csv")
-    best = rules.with_rounded_metrics(rules.strongest(_candidates_of_all_sets(star, bounds), top_k), 3)
+    best = rules.with_rounded_metrics(rules.strongest(_candidates(star, FEATURE_SETS, bounds), top_k), 3)
     ranked = materialize(best.select("rule_rank", *SIDES, *METRICS)).frame.coalesce(1).sortWithinPartitions("rule_rank")
     with open_output(spark, output, "rules").change() as change:
         change.write(TOP_RULES, ranked.drop("rule_rank"), "csv")
@@ -208,31 +206,25 @@ def mine_top_rules(
 
 def basket_profiles(star: Star, columns: Sequence[str]) -> DataFrame:
     """The distinct combinations of the columns among fully matched deaths, each with its ``basket_count``."""
-    return itemsets.profiles(star.fully_matched_people(*columns))
-
-
-def mine_itemsets(weighted: DataFrame, slots: Sequence[itemsets.Slot], min_support: float, by: Sequence[str] = ()) -> Sized:
-    varied_first = sorted(slots, key=lambda slot: _MOST_VARIED.isdisjoint(itemsets.alternatives(slot)))
-    return itemsets.frequent_itemsets(weighted, varied_first, min_support, by)
+    return profiles(star.fully_matched_people(*columns))
 
 
 def candidate_rules(
-    weighted: DataFrame, slots: Sequence[itemsets.Slot], bounds: RuleBounds, by: Sequence[str] = ()
+    weighted: DataFrame, column_sets: Sequence[Sequence[str]], bounds: RuleBounds, by: Sequence[str] = ()
 ) -> DataFrame:
     """All rules within the bounds, from :func:`basket_profiles`."""
-    frequent = mine_itemsets(weighted, slots, bounds.min_support, by)
+    frequent = itemsets.frequent_itemsets(weighted, column_sets, bounds.min_support, by)
     return rules.rules_for_target(frequent, bounds.target, bounds.min_confidence, bounds.min_lift, by)
 
 
 def _frequent(star: Star, features: FeatureSet, min_support: float) -> Sized:
-    return mine_itemsets(basket_profiles(star, features.columns), features.columns, min_support)
+    return itemsets.frequent_itemsets(basket_profiles(star, features.columns), [features.columns], min_support)
 
 
-def _candidates_of_all_sets(star: Star, bounds: RuleBounds) -> DataFrame:
-    """One pass serves all feature sets, because they have the same baskets and a rule the same counts in each."""
-    choices = [list(options.values()) for options in (SPEED_OPTIONS, HOLIDAY_OPTIONS, VEHICLE_OPTIONS)]
-    columns = [*COMMON_FEATURES, *(column for choice in choices for column in choice)]
-    return candidate_rules(basket_profiles(star, columns), [*COMMON_FEATURES, *choices], bounds)
+def _candidates(star: Star, feature_sets: Sequence[FeatureSet], bounds: RuleBounds) -> DataFrame:
+    """One pass serves all feature sets, because they have the same deaths and a rule the same counts in each."""
+    column_sets = [features.columns for features in feature_sets]
+    return candidate_rules(basket_profiles(star, sorted(set().union(*column_sets))), column_sets, bounds)
 
 
 def _listed(found: DataFrame) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashmart.operators import itemsets, kmodes, rules
+from crashmart.operators import baskets, kmodes, rules
 from crashmart.operators.forecast import forecast_year
 from crashmart.operators.frames import literal_frame, union_all
 from crashmart.operators.joins import join_sized
 from crashmart.operators.proportional_fit import fit_two_way_totals
-from crashmart.operators.sizing import checkpoint_observing, materialize
+from crashmart.operators.sizing import materialize
 from crashmart.plans.mining import FeatureSet, RuleBounds, basket_profiles, candidate_rules
 from crashmart.sources.inputs import read_input
 from crashmart.sources.store import Change, open_output
@@ -80,15 +80,15 @@ def rule_classifier(
     star, columns = open_star(spark, source), features.columns
     is_training, is_test = _periods(last_training_year)
     deaths = star.fully_matched_people("year", *columns).where(is_training | is_test)
-    profiles = materialize(itemsets.profiles(deaths.select(is_test.alias("is_test"), *columns))).frame
+    profiles = materialize(baskets.profiles(deaths.select(is_test.alias("is_test"), *columns))).frame
     training = profiles.where("NOT is_test")
-    items = itemsets.basket_items(profiles, columns).alias("items")
+    items = baskets.basket_items(profiles, columns).alias("items")
     predicted = F.coalesce(
         F.regexp_replace(F.get("consequent", 0), "^road_user=", ""), F.lit(_commonest_road_user(training))
     )
 
     with open_output(spark, output, "rule-classifier").change() as change:
-        change.write("rules", candidate_rules(training, columns, RuleBounds()))
+        change.write("rules", candidate_rules(training, [columns], RuleBounds()))
         # Each distinct basket is matched against the rules once, however many deaths share it.
         tested = profiles.where("is_test").select(items, "road_user", "basket_count")
         verdicts = materialize(rules.best_rule_per_basket(tested, change.sized("rules")))
@@ -113,7 +113,7 @@ def predict_road_user(
     is_training, is_test = _periods(last_training_year)
     role = F.when(is_training, "train").when(is_test, "test").when(F.col("road_user") == UNKNOWN, "impute")
     deaths = star.fully_matched_people("year", "road_user", *PREDICTORS).withColumn("scored_as", role)
-    profiles = materialize(itemsets.profiles(deaths.drop("year"))).frame
+    profiles = materialize(baskets.profiles(deaths.drop("year"))).frame
     training = profiles.where("scored_as = 'train'")
     commonest = _commonest_road_user(training)
     if commonest is None:
@@ -149,7 +149,7 @@ def forecast_monthly_deaths(
     def deaths_in(one_year: int) -> Column:
         return F.sum(F.when(F.col("year") == one_year, F.col("count")).otherwise(0))
 
-    compared, errors = checkpoint_observing(
+    compared = materialize(
         union_all([forecast_year(monthly, "state", year), monthly])
         .groupBy("state", "month")
         .agg(
@@ -158,13 +158,13 @@ def forecast_monthly_deaths(
             F.sum("forecast").alias("forecast_deaths"),
         )
         .where("forecast_deaths IS NOT NULL"),
-        F.expr("sum(abs(forecast_deaths - actual_deaths)) AS absolute_error"),
-        F.expr("sum(abs(previous_deaths - actual_deaths)) AS baseline_absolute_error"),
+        absolute_error=F.expr("sum(abs(forecast_deaths - actual_deaths))"),
+        baseline_absolute_error=F.expr("sum(abs(previous_deaths - actual_deaths))"),
     )
     with open_output(spark, output, "forecast").change() as change:
-        change.write("forecast_monthly_deaths", compared)
-        _note(change, "test", **errors)
-    return compared
+        change.write("forecast_monthly_deaths", compared.frame)
+        _note(change, "test", **compared.observed)
+    return compared.frame
 
 
 def _periods(last_training_year: int) -> tuple[Column, Column]:

@@ -19,13 +19,25 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # The JVM does not compile longer methods, so a fused stage beyond this size would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job is many small plans that share generated code. These let it be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _folder_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the command line. The library itself works in any session."""
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    builder = SparkSession.builder.appName("crashmart").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("crashmart").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -12,7 +12,7 @@ from os.path import commonprefix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.functions.text import csv_fields, csv_text, csv_value, quote_name
+from crashmart.functions.text import csv_fields, csv_value, quote_name
 from crashmart.operators.joins import join_sized
 from crashmart.operators.sizing import Sized, materialize
 
@@ -28,14 +28,13 @@ class CsvFiles:
         first_lines = lines.groupBy("file_name").agg(
             F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header_text")
         )
+        header_text = F.col("header_text")
         self._headers = materialize(
             first_lines.select(
                 F.substring_index("file_name", ".", 1).alias("table_name"),
                 "file_name",
                 "header_no",
-                F.when(F.col("header_text") == "", F.array())
-                .otherwise(F.transform(csv_fields(F.col("header_text")), csv_text))
-                .alias("header"),
+                F.when(header_text == "", F.array()).otherwise(csv_fields(header_text)).alias("header"),
             )
         )
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -53,6 +53,15 @@ def sheet_records(rows: DataFrame, columns: Sequence[str], header_row: int = HEA
     return records.selectExpr("file_name", "row_no", *cells)
 
 
+def with_blank_rows(rows: DataFrame) -> DataFrame:
+    """Put back the blank rows that a file leaves out, for layouts that are read by position."""
+    previous = F.lag("row_no", 1, 0).over(Window.partitionBy("file_name", "sheet_name").orderBy("row_no"))
+    gaps = rows.where("problem IS NULL").withColumn("previous", previous)
+    return gaps.selectExpr("*", "explode(sequence(previous + 1, row_no)) AS position").selectExpr(
+        "file_name", "sheet_name", "position AS row_no", "IF(position = row_no, cells, array()) AS cells"
+    )
+
+
 def column_profile(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     """For each header cell: its standard name, the filled cells below it, and whether there are none."""
     column = ["file_name", "sheet_name", "index"]

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashmart.operators.frames import union_all
 from crashmart.operators.joins import join_salted
-from crashmart.operators.sizing import Sized, checkpoint_observing, size_metrics
+from crashmart.operators.sizing import Sized, materialize
 from crashmart.sources.store import Change
 from crashmart.streaming.feeds import Feed, start_job
 from crashmart.warehouse.dimensions import staged
@@ -53,19 +53,16 @@ def _reports(raw: DataFrame, origin: str, *columns: str) -> DataFrame:
 
 def _pair_batch(batch: DataFrame, change: Change) -> None:
     """Write the pairs whose later half is in this batch, which gives every pair exactly once."""
-    saved, found = checkpoint_observing(
-        batch, *size_metrics(batch), F.min("micros").alias("first"), F.max("micros").alias("last")
-    )
-    new = Sized(saved, found["rows"], found["bytes"])
-    earlier = saved.limit(0)
+    new = materialize(batch, since=F.min("micros") - _REACH, until=F.max("micros") + _REACH)
+    earlier = new.frame.where("false")
     if REPORTS in change and new.rows:
-        earlier = change.read(REPORTS).where(F.col("micros").between(found["first"] - _REACH, found["last"] + _REACH))
+        earlier = change.read(REPORTS).where(F.col("micros").between(new.observed["since"], new.observed["until"]))
     pairs = [
-        _pairs(_people(earlier.unionByName(saved)), new.reshaped(_crashes(saved))),
-        _pairs(_crashes(earlier), new.reshaped(_people(saved))),
+        _pairs(_people(earlier.unionByName(new.frame)), new.reshaped(_crashes(new.frame))),
+        _pairs(_crashes(earlier), new.reshaped(_people(new.frame))),
     ]
     # Sorted by time, the stored reports can be skipped by row group.
-    change.append_all({PAIRS: union_all(pairs), REPORTS: saved.sortWithinPartitions("micros")})
+    change.append_all({PAIRS: union_all(pairs), REPORTS: new.frame.sortWithinPartitions("micros")})
 
 
 def _people(reports: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ table has, and looks at one row at a time, so the same code cleans tables, sprea
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ COLUMN_MISSING_TEXT = {"road_user": "Other/-9"}
 
 # The one speed limit that is not written as a number, and the number it stands for.
 LOW_SPEED_TEXT, LOW_SPEED = "<40", 40
+_SPEED_PATTERN = r" *[0-9]+(\.[0-9]+)? *"
 
 VEHICLE_FLAGS = ("bus_involvement", "heavy_rigid_truck_involvement", "articulated_truck_involvement")
 HOLIDAY_FLAGS = ("christmas_period", "easter_period")
@@ -42,18 +45,14 @@ def clean_records(
     Where records come from files with uneven columns, ``delivered(column)`` tells for each row whether
     its file had that column. If not, the column drops no rows and stays null.
     """
-    values = converted_values(records)
-    converted = records.withColumns({name: values[name] for name in values if name not in untouched})
-    required = [name for name in REQUIRED if name in records.columns]
-    filled = [name for name in FILLED if name in records.columns]
-    if delivered is None:
-        return converted.dropna(subset=required).fillna(UNKNOWN, filled)
-    for name in required:
-        converted = converted.where(F.col(name).isNotNull() | ~delivered(name))
-    defaulted = [name for name in (*FILLED, *VEHICLE_FLAGS) if name in records.columns]
-    return converted.fillna(UNKNOWN, filled).withColumns(
-        {name: F.when(delivered(name), F.col(name)) for name in defaulted}
-    )
+    values = {name: value for name, value in converted_values(records).items() if name not in untouched}
+    usable = {name: values[name].isNotNull() for name in REQUIRED if name in values}
+    values.update({name: F.coalesce(values[name], F.lit(UNKNOWN)) for name in FILLED if name in values})
+    if delivered:
+        usable = {name: is_usable | ~delivered(name) for name, is_usable in usable.items()}
+        defaulted = [name for name in (*FILLED, *VEHICLE_FLAGS) if name in values]
+        values.update({name: F.when(delivered(name), values[name]) for name in defaulted})
+    return records.where(reduce(and_, usable.values(), F.lit(True))).withColumns(values)
 
 
 def rule_inputs(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,8 +63,7 @@ def rule_inputs(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def converted_values(records: DataFrame) -> dict[str, Column]:
     """Each data column with missing-value tokens as null and flags, speed limit and day type converted."""
-    values = {name: F.expr(f"IF({test}, NULL, {name})") for name, test in _token_tests(records, True).items()}
-    values.update({name: convert(values[name]) for name, convert in _CONVERSIONS.items() if name in values})
+    values = {name: _converted(name, is_token) for name, is_token in _token_tests(records, True).items()}
     if "dayweek" in values:
         values["day_of_week"] = day_type(F.col("dayweek"))
     return values
@@ -90,20 +88,21 @@ def rejects(records: DataFrame) -> DataFrame:
     return failed.withColumn("raw_value", F.coalesce(*cells))
 
 
-def _vehicle_flag(text: Column) -> Column:
-    return F.when(text == "Yes", "True").when(text == "No", "False").when(text.isNull(), UNKNOWN)
-
-
-def _holiday_flag(text: Column) -> Column:
-    return F.when(text == "Yes", True).when(text == "No", False)
-
-
-def _speed_limit(value: Column) -> Column:
-    text = value.cast("string")
-    return F.when(text == LOW_SPEED_TEXT, LOW_SPEED).otherwise(whole_number(text, r" *[0-9]+(\.[0-9]+)? *", "int"))
+def _converted(name: str, is_token: str) -> Column:
+    """Flags and speeds accept only listed forms, which leaves out the tokens without a test for them."""
+    if name in VEHICLE_FLAGS:
+        missing = f"IF({name} IS NULL OR {is_token}, '{UNKNOWN}', NULL)"
+        return F.expr(f"CASE {name} WHEN 'No' THEN 'False' WHEN 'Yes' THEN 'True' ELSE {missing} END")
+    if name in HOLIDAY_FLAGS:
+        return F.expr(f"CASE {name} WHEN 'No' THEN false WHEN 'Yes' THEN true END")
+    if name == "speed_limit":
+        text = F.col(name).cast("string")
+        return F.when(text == LOW_SPEED_TEXT, LOW_SPEED).otherwise(whole_number(text, _SPEED_PATTERN, "int"))
+    return F.expr(f"IF({is_token}, NULL, {name})")
 
 
 def _token_tests(records: DataFrame, with_column_tokens: bool) -> dict[str, str]:
+    """For each data column, a SQL condition that holds where its cell is a missing-value token."""
     tests = {}
     for name, data_type in records.dtypes:
         own = [COLUMN_MISSING_TEXT[name]] if with_column_tokens and name in COLUMN_MISSING_TEXT else []
@@ -112,10 +111,3 @@ def _token_tests(records: DataFrame, with_column_tokens: bool) -> dict[str, str]
         elif data_type in ("int", "bigint", "double"):
             tests[name] = f"{name} = {MISSING_NUMBER}"
     return {name: test for name, test in tests.items() if name not in ORIGIN}
-
-
-_CONVERSIONS = {
-    **dict.fromkeys(VEHICLE_FLAGS, _vehicle_flag),
-    **dict.fromkeys(HOLIDAY_FLAGS, _holiday_flag),
-    "speed_limit": _speed_limit,
-}

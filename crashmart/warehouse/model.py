@@ -19,7 +19,6 @@ AREA_FIGURES = ("population_2023_lga", "population_2023_remoteness", "dwelling_r
 # Warehouse columns that the records know under another name.
 RECORD_NAMES = {
     "day_of_week_name": "dayweek",
-    "day_type": "day_of_week",
     "road_type": "national_road_type",
     "lga_name": "national_lga_name_2021",
     "sa4_name": "sa4_name_2021",
@@ -108,7 +107,7 @@ DIM_DATE = Dimension(
         "day_of_week_name": "varchar(20)",
         "day_type": "varchar(10)",
     },
-    derived={"quarter": (labels.quarter, "month")},
+    derived={"quarter": (labels.quarter, "month"), "day_type": (labels.day_type, "day_of_week_name")},
     sorted_keys=True,
 )
 DIM_HOLIDAY = Dimension(
