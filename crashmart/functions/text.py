@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep the regular expression engine off the stack on very long fields.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_BODY})?[^,]*)'
-_OUTER_QUOTES = rf'^"({_QUOTED_BODY})"?'
+_QUOTED_START = rf'^"({_QUOTED_BODY})"?'
 
 
 def quote_name(name: str) -> str:
@@ -34,8 +34,8 @@ def csv_fields(line: Column) -> Column:
     """
 
     def unquoted(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, _OUTER_QUOTES, "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        inside = F.replace(F.regexp_extract(field, _QUOTED_START, 1), F.lit('""'), F.lit('"'))
+        return F.concat(inside, F.regexp_replace(field, _QUOTED_START, ""))
 
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
     return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(line, ","))

@@ -55,11 +55,11 @@ def _fit_array(cells: list, keys: Sequence[str], tolerance: float, max_iteration
     places = tuple(np.unique([repr(cell[key]) for cell in cells], return_inverse=True)[1] for key in keys)
     observed = np.zeros([axis.max() + 1 for axis in places])
     observed[places] = [cell["observed"] for cell in cells]
-    targets = [observed.sum(axis, keepdims=True) for axis in range(observed.ndim)]
+    targets = {axis: observed.sum(axis, keepdims=True) for axis in reversed(range(observed.ndim))}
     fitted, iterations, gap = np.ones_like(observed), 0, math.inf
     while gap > tolerance and iterations < max_iterations:
         iterations, gap = iterations + 1, 0.0
-        for axis, target in enumerate(targets):
+        for axis, target in targets.items():
             totals = fitted.sum(axis, keepdims=True)
             gap = max(gap, float((abs(totals - target) / np.maximum(target, 1)).max()))
             fitted *= target / np.where(totals > 0, totals, 1)

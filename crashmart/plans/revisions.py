@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crashmart.operators.ordering import chain_rows
 from crashmart.sources.inputs import read_input
 from crashmart.sources.store import Store, open_output, publish
-from crashmart.warehouse import revisions
+from crashmart.warehouse import revisions, summary
 from crashmart.warehouse.model import CRASHES, REVISIONS
 
 log = logging.getLogger(__name__)
@@ -44,13 +44,11 @@ def upsert_crash_revisions(spark: SparkSession, data_dir: str, output: str | Non
 def restate_monthly_deaths(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the revisions, restate the months of the stored summary that they change, and list the changes."""
     store = _started(spark, data_dir, output)
-    if revisions.MONTHLY not in store:
-        with store.change() as change:
-            revisions.start_summary(change)
+    summary.start_summary(store)
     raw_revisions = read_input(spark, data_dir, REVISIONS)
     with store.change() as change:
         revisions.merge_revisions(change, raw_revisions)
-        changed = revisions.restate_summary(store, change, raw_revisions)
+        changed = summary.restate_summary(store, change, raw_revisions)
     return changed
 
 
@@ -61,11 +59,11 @@ def crash_version_history(spark: SparkSession, data_dir: str, output: str | None
 
 def monthly_deaths_as_of(spark: SparkSession, data_dir: str, moment: str = "2024-01-01") -> DataFrame:
     """The monthly summary as it reads with only the revisions made up to a ``moment``."""
-    columns = [*revisions.SUMMARY_KEY, "number_fatalities"]
+    columns = [*summary.GROUP, "number_fatalities"]
     known = read_input(spark, data_dir, REVISIONS).where(F.col("revised_at") <= F.lit(moment).cast("timestamp_ntz"))
     starting = revisions.starting_versions(read_input(spark, data_dir, CRASHES), columns)
     versions = starting.unionByName(revisions.accepted_versions(known, columns))
-    return revisions.monthly_totals(revisions.winning_versions(versions).where("NOT withdrawn"))
+    return summary.monthly_totals(revisions.winning_versions(versions).where("NOT withdrawn"))
 
 
 def _started(spark: SparkSession, data_dir: str, output: str | None) -> Store:

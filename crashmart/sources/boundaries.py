@@ -20,10 +20,7 @@ PROPERTIES = {
 # A geometry is declared as text because polygons and multipolygons nest to different depths. Properties
 # are read as text too, so that one ill-typed value costs that value and not its file.
 _PROPERTY_FIELDS = ", ".join(f"{name}: string" for name in PROPERTIES)
-COLLECTION_SCHEMA = (
-    f"type string, features array<struct<properties: struct<{_PROPERTY_FIELDS}>, geometry: string>>, "
-    "_malformed string"
-)
+COLLECTION_SCHEMA = f"struct<type string, features array<struct<properties struct<{_PROPERTY_FIELDS}>, geometry string>>>"
 
 _POSITION_START = r"\[\s*-?[0-9]"
 
@@ -33,12 +30,14 @@ def boundary_features(files: DataFrame) -> DataFrame:
 
     A file that is not a valid feature collection gives no rows.
     """
-    collection = F.from_json("content", COLLECTION_SCHEMA, {"columnNameOfCorruptRecord": "_malformed"})
+    # The parser salvages what it can of a broken document. A marker after it is reached only if it is whole.
+    marked = F.concat(F.lit('{"document": '), "content", F.lit(', "is_whole": true}'))
+    parsed = F.from_json(marked, f"document {COLLECTION_SCHEMA}, is_whole boolean", {"allowSingleQuotes": "false"})
     # Unpacking by a generator keeps the optimizer from parsing the document again for each field it uses.
     features = (
-        files.select("file_name", F.inline(F.array(collection)))
-        .where("type = 'FeatureCollection' AND _malformed IS NULL")
-        .select("file_name", F.posexplode("features").alias("index", "feature"))
+        files.select("file_name", F.inline(F.array(parsed)))
+        .where("is_whole AND document.type = 'FeatureCollection'")
+        .select("file_name", F.posexplode("document.features").alias("index", "feature"))
     )
     geometry = F.col("feature.geometry")
     points = F.regexp_count(F.get_json_object(geometry, "$.coordinates"), F.lit(_POSITION_START))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -81,7 +82,7 @@ class Change(Snapshot):
         """Make the frame the whole content of a table."""
         if file_format not in ("parquet", "csv"):
             raise ValueError(f"Tables are stored as parquet or csv, not as {file_format}")
-        part = f"{self._state['folder']}/{name}.{file_format}"
+        part = f"{self._state['folder']}/{_folder_name(name)}.{file_format}"
         size = Observation()
         measured = frame.observe(size, *size_metrics(frame))
         if file_format == "csv":
@@ -156,5 +157,10 @@ def publish(frame: DataFrame, output: str | None, name: str) -> DataFrame:
     return store.read(name)
 
 
+def _folder_name(table: str) -> str:
+    """Encode the characters that would make Spark take the folder for a pattern or a hidden file."""
+    return re.sub(r"^_|[^\w-]", lambda found: f"%{ord(found[0]):02X}", table)
+
+
 def _empty_state() -> dict:
     return {"tables": {}, "marks": {}}

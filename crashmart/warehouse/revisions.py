@@ -11,13 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from crashmart.operators.frames import union_all
-from crashmart.operators.joins import join_sized
 from crashmart.operators.ordering import latest_per_key
-from crashmart.operators.sizing import materialize
 from crashmart.sources.inputs import CRASH_VALUES
 from crashmart.sources.store import Change, Snapshot, Store
 from crashmart.warehouse.cleaning import clean_records, rejects, rule_inputs
@@ -26,12 +23,9 @@ from crashmart.warehouse.dimensions import staged
 SETTLED = "settled_crashes"
 RECENT = "recent_revisions"
 REJECTED = "rejected_revisions"
-MONTHLY = "monthly_summary"
 
 VALUES = tuple(CRASH_VALUES)
 PRECEDENCE = ("revised_at", "revision_id")
-PERIOD = ("year", "month")
-SUMMARY_KEY = (*PERIOD, "state")
 
 _VERSION = ("crash_id", "revision_id", "revised_at", "withdrawn")
 # Folding rewrites the whole table, so it waits until recent revisions are this share of it or this many batches.
@@ -76,16 +70,18 @@ def start_table(store: Store, raw_crashes: DataFrame) -> None:
 
 def merge_revisions(change: Change, raw_revisions: DataFrame, fold: bool = False) -> None:
     """Apply a batch of revisions, and set aside those that fail cleaning. ``fold`` folds at once."""
-    change.append_all({RECENT: winning_versions(accepted_versions(raw_revisions)), REJECTED: failed_revisions(raw_revisions)})
+    failed = rejects(raw_revisions.where("NOT withdrawn"))
+    change.append_all({RECENT: winning_versions(accepted_versions(raw_revisions)), REJECTED: failed})
+    change.marks["merges"] = change.marks.get("merges", 0) + 1
     crowded = change.row_count(RECENT) > _FOLD_SHARE * change.row_count(SETTLED)
     if fold or crowded or len(change.paths(RECENT)) >= _FOLD_BATCHES:
         change.write(SETTLED, _current_versions(change))
         change.drop(RECENT)
 
 
-def failed_revisions(raw_revisions: DataFrame) -> DataFrame:
-    """The revisions that a merge ignores because cleaning drops them, each once and with its cause."""
-    return rejects(raw_revisions.where("NOT withdrawn")).distinct()
+def rejected_revisions(snapshot: Snapshot) -> DataFrame:
+    """The revisions that merges ignored because cleaning drops them, each once and with its cause."""
+    return snapshot.read(REJECTED).distinct()
 
 
 def current_crashes(snapshot: Snapshot) -> DataFrame:
@@ -93,59 +89,6 @@ def current_crashes(snapshot: Snapshot) -> DataFrame:
     return _current_versions(snapshot).where("NOT withdrawn").select("crash_id", "revision_id", *VALUES)
 
 
-def start_summary(change: Change) -> None:
-    """Store the first edition of the monthly summary of the current crashes."""
-    change.write(MONTHLY, monthly_totals(current_crashes(change)).withColumn("edition", F.lit(1)))
-    change.marks["edition"] = 1
-
-
-def monthly_totals(crashes: DataFrame) -> DataFrame:
-    deaths = F.coalesce(F.sum("number_fatalities"), F.lit(0))
-    return crashes.groupBy(*SUMMARY_KEY).agg(F.count("*").alias("crashes"), deaths.alias("deaths"))
-
-
-def current_summary(snapshot: Snapshot) -> DataFrame:
-    """Crashes and deaths per month and state, each month as of the last edition that restated it."""
-    newest = F.max("edition").over(Window.partitionBy(*PERIOD))
-    editions = snapshot.read(MONTHLY).withColumn("newest", newest)
-    return editions.where("edition = newest AND crashes > 0").select(*SUMMARY_KEY, "crashes", "deaths")
-
-
-def restate_summary(before: Snapshot, change: Change, raw_revisions: DataFrame) -> DataFrame:
-    """Follow a merge with a new edition of the months that it changed, and return the changed figures.
-
-    Only the revised crashes are counted: once against their old group, and once for their new one.
-    """
-    revised = materialize(raw_revisions.select("crash_id").distinct()).hinted()
-    old, new = (monthly_totals(current_crashes(s).join(revised, "crash_id", "left_semi")) for s in (before, change))
-    movements = [
-        current_summary(before).toDF(*SUMMARY_KEY, "crashes_before", "deaths_before"),
-        old.selectExpr(*SUMMARY_KEY, "-crashes AS crashes", "-deaths AS deaths"),
-        new,
-    ]
-    sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("crashes_before", "deaths_before", "crashes", "deaths")}
-    figures = materialize(
-        union_all(movements)
-        .groupBy(*SUMMARY_KEY)
-        .agg(
-            sums["crashes_before"].alias("crashes_before"),
-            (sums["crashes_before"] + sums["crashes"]).alias("crashes_after"),
-            sums["deaths_before"].alias("deaths_before"),
-            (sums["deaths_before"] + sums["deaths"]).alias("deaths_after"),
-            sums["deaths"].alias("deaths_change"),
-        )
-    )
-    changed = figures.frame.where("crashes_after != crashes_before OR deaths_change != 0")
-    touched = figures.reshaped(changed.select(*PERIOD))
-    # A group that became empty is written with 0 crashes, which hides its earlier editions.
-    change.marks["edition"] += 1
-    restated = join_sized(figures.frame, touched, PERIOD, "left_semi", null_safe=True).selectExpr(
-        *SUMMARY_KEY, "crashes_after AS crashes", "deaths_after AS deaths", f"{change.marks['edition']} AS edition"
-    )
-    change.append(MONTHLY, restated)
-    return changed
-
-
 def _current_versions(snapshot: Snapshot) -> DataFrame:
     settled = snapshot.read(SETTLED)
     if RECENT not in snapshot:
