@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashmart.operators.frames import literal_value
 from crashmart.operators.ordering import number_rows
 from crashmart.operators.sizing import Sized, materialize
 
@@ -40,13 +41,19 @@ def vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return number_rows(materialize(items.distinct()), ["item"], "position")
 
 
-def one_hot(baskets: DataFrame, items: Sized) -> DataFrame:
-    """Add ``flags`` to baskets: for each item of a :func:`vocabulary`, whether the basket holds it."""
+def one_hot(rows: DataFrame, columns: Sequence[str], items: Sized) -> Column:
+    """For each item of a :func:`vocabulary`, whether the row has it. Each result is as long as the vocabulary."""
     if not items.is_small:
         raise ValueError(f"A row cannot hold one flag for each of {items.rows} items; use the baskets as they are")
-    in_order = items.frame.agg(F.sort_array(F.collect_list("item"))).scalar()
-    flags = F.transform("_vocabulary", lambda item: F.array_contains("items", item))
-    return baskets.withColumn("_vocabulary", in_order).withColumn("flags", flags).drop("_vocabulary")
+    listed = sorted(row.item for row in items.frame.collect())
+    blocks = []
+    for column in in_item_order(columns):
+        own = [item for item in listed if item.startswith(f"{column}=")]
+        place = F.coalesce(F.array_position(literal_value(own, "array<string>"), F.expr(item_sql(rows, column))), F.lit(0))
+        # A column's flags are a window on a constant strip with one true in the middle.
+        strip = literal_value([False] * len(own) + [True] + [False] * len(own), "array<boolean>")
+        blocks.append(F.slice(strip, (len(own) + 2 - place).cast("int"), len(own)))
+    return F.concat(*blocks)
 
 
 def thin_profiles(weighted: DataFrame, size: int) -> DataFrame:

@@ -58,6 +58,19 @@ def join_salted(
     return _join(left, right, keys, how, null_safe).drop(*_SALTS)
 
 
+def rows_not_in(new: Sized, stored: DataFrame) -> DataFrame:
+    """The distinct ``new`` rows that a far larger table of distinct rows lacks. Null equals null.
+
+    The join is on whole rows, so it has no hot key. If the hashes of the new rows are few enough to
+    broadcast, only the stored rows that share one are shuffled.
+    """
+    columns = new.frame.columns
+    hashes = new.reshaped(new.frame.withColumn("_hash", F.xxhash64(*columns))).select("_hash")
+    if hashes.is_small:
+        stored = stored.join(hashes.hinted(), F.xxhash64(*columns) == F.col("_hash"), "left_semi")
+    return _join(new.frame, stored, columns, "left_anti", null_safe=True)
+
+
 def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A fixed-width stand-in for a key. Keys that collide are merely split alike."""
     return F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])

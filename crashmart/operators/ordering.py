@@ -16,25 +16,21 @@ Order = Sequence[Column | str]
 _BLOCK_BITS = 14
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is highest in ``order``.
-
-    This is an aggregate, so each task passes on one row per key however many copies it read.
-    """
-    others = [column for column in rows.columns if column not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
-
-
 def top_k(rows: DataFrame, k: int, order: Order, rank: str, by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows of each group, or of the whole table, numbered from 1 in column ``rank``.
 
-    Spark applies the bound in each task before the shuffle, so only ``k`` rows per task and group move.
+    Spark applies the bound inside each task before the shuffle (a partial ``WindowGroupLimit``), so a
+    group sends on ``k`` rows per task however many it has.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is highest in ``order``, where null is lowest. Hot keys shrink before the shuffle."""
+    return top_k(rows, 1, [F.desc_nulls_last(column) for column in order], "_recency", keys).drop("_recency")
+
+
 def running_total(table: Sized, order: Order, weight: Column, name: str) -> DataFrame:
     """Add the sum of ``weight`` over each row and all rows before it. The order must have no ties.
 

@@ -54,7 +54,7 @@ def lga_rate_ranking(spark: SparkSession, source: StarSource, years: tuple[int,
     star = open_star(spark, source)
     area = ["state", "lga_name"]
     figures = star.members(DIM_LOCATION, *area, "population_2023_lga", "dwelling_records").frame
-    tolls = star.crashes(*area, "year", "number_fatalities").where(F.col("year").between(*years))
+    tolls = star.crashes(*area, "number_fatalities", years=years)
     areas = (
         union_all([figures, tolls])
         .where("state IS NOT NULL AND lga_name != 'Unknown'")

@@ -78,9 +78,11 @@ def mining_one_hot(
     store = open_output(spark, output, "one-hot")
     with store.change() as change:
         change.write("vocabulary", vocabulary(deaths, features.columns))
-    baskets = deaths.select(FACT_PERSON.key, basket_items(deaths, features.columns).alias("items"))
-    encoded = one_hot(baskets, store.sized("vocabulary"))
-    return encoded.select(FACT_PERSON.key, "flags", F.size("items").alias("item_count"))
+    return deaths.select(
+        FACT_PERSON.key,
+        one_hot(deaths, features.columns, store.sized("vocabulary")).alias("flags"),
+        F.expr(" + ".join(f"int({column} IS NOT NULL)" for column in features.columns)).alias("item_count"),
+    )
 
 
 def frequent_itemsets(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashmart.operators.edit_distance import join_within_distance
 from crashmart.operators.frames import union_all, union_tagged
-from crashmart.operators.joins import join_salted
+from crashmart.operators.joins import join_salted, join_sized
 from crashmart.operators.sizing import materialize
 from crashmart.plans.ingest import read_population_tables
 from crashmart.sources.inputs import CIRCUMSTANCES, CRASH_VALUES, read_input
@@ -23,7 +23,9 @@ def repeated_crash_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     A ``version_count`` of 1 means plain resends; more means that the records conflict.
     """
     crashes = staged(read_input(spark, data_dir, CRASHES), "src_row", "crash_id", *CRASH_VALUES)
-    versions = crashes.where("crash_id IS NOT NULL").groupBy("crash_id", *CRASH_VALUES).agg(
+    # Repeats are rare, so they are found by id alone before any whole record is compared.
+    repeated = materialize(crashes.groupBy("crash_id").count().where("crash_id IS NOT NULL AND count > 1"))
+    versions = join_sized(crashes, repeated, ["crash_id"], "left_semi").groupBy("crash_id", *CRASH_VALUES).agg(
         F.count("*").alias("copies"), F.min("src_row").alias("first_row"), F.max("src_row").alias("last_row")
     )
     toll = F.coalesce("number_fatalities", F.lit(0))

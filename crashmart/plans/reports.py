@@ -127,7 +127,7 @@ def save_reports(star: Star, change: Change) -> None:
 
 
 def deaths_in_year(star: Star, year: int, *columns: str) -> DataFrame:
-    return star.people("year", "fatality_count", *columns).where(F.col("year") == year)
+    return star.people("fatality_count", *columns, years=(year, year))
 
 
 def state_rates(star: Star) -> DataFrame:
@@ -138,7 +138,7 @@ def state_rates(star: Star) -> DataFrame:
     """
     areas = star.members(DIM_LOCATION, "state", "lga_name", "population_2023_lga").frame.distinct()
     population = areas.groupBy("state").agg(F.sum("population_2023_lga").alias("total_population"))
-    crashes = star.crashes("year", "state", "number_fatalities").where(F.col("year") == POPULATION_YEAR)
+    crashes = star.crashes("state", "number_fatalities", years=(POPULATION_YEAR, POPULATION_YEAR))
     deaths = crashes.groupBy("state").agg(F.sum("number_fatalities").alias("total_deaths_2023"))
     rate = rate_per(F.col("total_deaths_2023"), F.col("total_population"), 100_000)
     return deaths.join(population, "state").withColumn("death_rate_per_100k_2023", rate)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -33,7 +35,7 @@ def read_csv(spark: SparkSession, paths: list[str], schema: StructType, line_end
         schema,
         multiLine=has_text,
         lineSep=line_end,
-        nullValue="￿",
+        nullValue=uuid.uuid4().hex,
         enforceSchema=False,
         mode="FAILFAST",
         **_RFC_4180,

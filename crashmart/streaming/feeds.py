@@ -12,16 +12,6 @@ from crashmart.session import temporary_settings
 from crashmart.sources.inputs import input_schema
 from crashmart.sources.store import Change, Store
 
-STATE_PARTITIONS_SETTING = "spark.crashmart.statePartitions"
-
-# For state that outgrows memory: it lives on local disk, and only its changes go to the checkpoint.
-DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -69,8 +59,3 @@ def start_job(
     # A query keeps a copy of the settings that are in force when it starts.
     with temporary_settings(stream.sparkSession, settings or {}):
         return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """How many parts a large state is kept in; one per core unless set. The first run fixes it for good."""
-    return int(spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))

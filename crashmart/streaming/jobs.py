@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashmart.operators.frames import literal_frame
+from crashmart.operators.joins import rows_not_in
+from crashmart.operators.sizing import materialize
 from crashmart.sources.inputs import CRASH_VALUES, read_input
 from crashmart.sources.store import Change, Store
-from crashmart.streaming.feeds import DISK_STATE, Feed, start_job, state_partitions
+from crashmart.streaming.feeds import Feed, start_job
 from crashmart.warehouse import revisions
 from crashmart.warehouse.dimensions import attach_keys, natural_keys, staged
 from crashmart.warehouse.model import CRASHES, DIM_PERSON, DIMENSIONS, FACT_PERSON, PEOPLE, REVISIONS
@@ -77,24 +79,11 @@ def distinct_crashes(
 ) -> StreamingQuery:
     """Append each distinct cleaned crash report to ``distinct_crashes`` once, however late it is sent again.
 
-    Reports are remembered in Spark's state store, so a batch costs the same however long the history is.
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a report that is resent
-    in bulk does not pile up in one task.
+    The stored table is itself the memory of what has been seen, so there is no state that grows. A copy
+    has the filing time of its original, so a batch reads back only the stretch of time that it covers.
     """
-    columns = ("crash_id", "reported_at", *CRASH_VALUES)
-    reports = staged(crashes.read(spark, CRASHES), *columns).where("crash_id IS NOT NULL")
-    # In a stream the current time is that of the batch, and stays so when the batch is run again.
-    sightings = reports.withColumn("batch_time", F.current_timestamp()).groupBy(*columns).agg(
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    )
-    return start_job(
-        sightings,
-        output,
-        lambda seen, change: change.append(DISTINCT_CRASHES, seen.where("is_new").drop("is_new")),
-        poll_interval,
-        output_mode="update",
-        settings={**DISK_STATE, "spark.sql.shuffle.partitions": state_partitions(spark)},
-    )
+    reports = staged(crashes.read(spark, CRASHES), "crash_id", "reported_at", *CRASH_VALUES)
+    return start_job(reports.where("crash_id IS NOT NULL"), output, _append_unseen, poll_interval)
 
 
 def apply_revisions(
@@ -108,3 +97,15 @@ def apply_revisions(
     return start_job(
         feed.read(spark, REVISIONS), output, lambda batch, change: revisions.merge_revisions(change, batch), poll_interval
     )
+
+
+def _append_unseen(batch: DataFrame, change: Change) -> None:
+    filed = F.col("reported_at")
+    unseen = batch.distinct()
+    if DISTINCT_CRASHES in change:
+        new = materialize(unseen, since=F.min(filed).cast("string"), until=F.max(filed).cast("string"))
+        since, until = (F.lit(new.observed[end]).cast("timestamp_ntz") for end in ("since", "until"))
+        stored = change.read(DISTINCT_CRASHES).where(filed.between(since, until) | filed.isNull())
+        unseen = rows_not_in(new, stored)
+    # Sorted by time, the stored reports can be skipped by row group.
+    change.append(DISTINCT_CRASHES, unseen.sortWithinPartitions(filed))

@@ -17,6 +17,7 @@ from crashmart.operators.sizing import Sized
 from crashmart.sources.csv_lines import CsvFiles, header_index
 from crashmart.warehouse.model import DIMENSIONS, FACTS, Table
 
+_INTEGERS = ("int", "bigint")
 _FOREIGN_KEYS = [dimension.key for dimension in DIMENSIONS]
 
 
@@ -49,15 +50,12 @@ def declared_cells(
         lambda column: column.withField("index", header_index(column["column_name"])),
     )
     text, sql_type = F.col("raw_value"), F.col("sql_type")
-    sql_types = sorted({column["sql_type"] for columns in declared.values() for column in columns})
-    misfit = F.coalesce(*[F.when(sql_type == one, conformed(text, one).isNull()) for one in sql_types])
+    key_value = F.coalesce(*[F.when(sql_type == one, conformed(text, one)) for one in _INTEGERS])
+    others = {column["sql_type"] for columns in declared.values() for column in columns} - set(_INTEGERS)
+    misfit = F.coalesce(*[F.when(sql_type == one, conformed(text, one).isNull()) for one in sorted(others)], F.isnull("key_value"))
     problem = F.when(sql_type.startswith("varchar"), "too_long").otherwise("bad_type")
-    return files.cells(placed, list(declared)).withColumns(
-        {
-            "problem": F.when(text.isNotNull() & misfit, problem),
-            "key_value": F.coalesce(*[F.when(sql_type == one, conformed(text, one)) for one in ("int", "bigint")]),
-        }
-    )
+    cells = files.cells(placed, list(declared)).withColumn("key_value", key_value)
+    return cells.withColumn("problem", F.when(misfit & text.isNotNull(), problem))
 
 
 def invalid_fields(files: CsvFiles, tables: Sequence[Table]) -> DataFrame:

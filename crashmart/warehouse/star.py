@@ -24,7 +24,9 @@ from crashmart.sources.filesystem import FileSystem
 from crashmart.sources.inputs import read_input
 from crashmart.sources.store import COMMITS, Change, Snapshot, Store, open_output
 from crashmart.warehouse import dimensions as dims
-from crashmart.warehouse.model import DIMENSIONS, FACT_CRASH, FACT_PERSON, TABLES, Dimension, Fact, Table
+from crashmart.warehouse.model import DIM_DATE, DIMENSIONS, FACT_CRASH, FACT_PERSON, TABLES, Dimension, Fact, Table
+
+Years = tuple[int, int] | None
 
 # Fact columns that are not columns of the records, as SQL over the records.
 _FACT_VALUES = {"fact_crash_id": "crash_id", "crash_count": "1", "fatality_count": "1"}
@@ -37,17 +39,18 @@ class Star(ABC):
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
-    def crashes(self, *columns: str, keep_unmatched: bool = False) -> DataFrame:
+    def crashes(self, *columns: str, years: Years = None, keep_unmatched: bool = False) -> DataFrame:
         """Columns of the crash fact and of its dimensions, as :meth:`people` gives them for deaths."""
-        return self._select(FACT_CRASH, columns, [] if keep_unmatched else _describing(FACT_CRASH, columns))
+        return self._described(FACT_CRASH, columns, years, keep_unmatched)
 
-    def people(self, *columns: str, keep_unmatched: bool = False) -> DataFrame:
+    def people(self, *columns: str, years: Years = None, keep_unmatched: bool = False) -> DataFrame:
         """Columns of the person fact and of its dimensions.
 
         A row is left out if it has no member in a dimension whose attributes are asked for. With
-        ``keep_unmatched`` it stays, and those attributes are null.
+        ``keep_unmatched`` it stays, and those attributes are null. ``years`` keeps the rows dated in an
+        inclusive range; unlike a filter on the result, it reaches the scan and skips the other years' files.
         """
-        return self._select(FACT_PERSON, columns, [] if keep_unmatched else _describing(FACT_PERSON, columns))
+        return self._described(FACT_PERSON, columns, years, keep_unmatched)
 
     def fully_matched_people(self, *columns: str) -> DataFrame:
         """Columns of the deaths that have a member in all eight dimensions."""
@@ -76,8 +79,16 @@ class Star(ABC):
         """Whether a table has no rows."""
 
     @abstractmethod
-    def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension]) -> DataFrame:
-        """Columns of the fact rows that have a member in each ``required`` dimension."""
+    def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension], years: Years = None) -> DataFrame:
+        """Columns of the fact rows that have a member in each ``required`` dimension.
+
+        Rows outside ``years`` may be left out, as far as that saves reading them.
+        """
+
+    def _described(self, fact: Fact, columns: Sequence[str], years: Years, keep_unmatched: bool) -> DataFrame:
+        needed = list(dict.fromkeys([*columns, "year"])) if years else columns
+        rows = self._select(fact, needed, [] if keep_unmatched else _describing(fact, needed), years)
+        return rows.where(F.col("year").between(*years)).select(*columns) if years else rows
 
 
 class StoredStar(Star):
@@ -92,6 +103,7 @@ class StoredStar(Star):
         super().__init__(spark)
         self._read = cache(read)
         self._read_sized = cache(read_sized or (lambda table: measure(self._read(table))))
+        self._date_keys = cache(self._find_date_keys)
 
     @classmethod
     def from_snapshot(cls, snapshot: Snapshot) -> StoredStar:
@@ -108,8 +120,10 @@ class StoredStar(Star):
     def is_empty(self, table: Table) -> bool:
         return self._read(table).isEmpty()
 
-    def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension]) -> DataFrame:
+    def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension], years: Years = None) -> DataFrame:
         rows = self._read(fact)
+        if years:
+            rows = rows.where(F.col(DIM_DATE.key).between(*self._date_keys(*years)))
         for dimension in fact.dimensions:
             attributes = [column for column in dimension.attributes if column in columns]
             if attributes or dimension in required:
@@ -117,6 +131,11 @@ class StoredStar(Star):
                 rows = join_sized(rows, members, [dimension.key], "inner" if dimension in required else "left")
         return rows.select(*columns)
 
+    def _find_date_keys(self, first_year: int, last_year: int) -> tuple[int | None, int | None]:
+        """The lowest and highest key of some years. Dates are keyed in sort order, so the range is tight."""
+        dates = self._read(DIM_DATE).where(F.col("year").between(first_year, last_year))
+        return tuple(dates.agg(F.min(DIM_DATE.key), F.max(DIM_DATE.key)).first())
+
 
 class RecordStar(Star):
     """The star that the raw inputs in a folder define. Only the parts asked for are computed."""
@@ -152,7 +171,7 @@ class RecordStar(Star):
         self.prepare([witness])
         return self._found[witness].rows == 0
 
-    def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension]) -> DataFrame:
+    def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension], years: Years = None) -> DataFrame:
         used = [one for one in fact.dimensions if one in required or not set(one.columns).isdisjoint(columns)]
         # A dimension built from the fact's own records always matches, and its natural key is on the
         # record already. It is joined only for its surrogate key or its looked-up columns.
@@ -160,6 +179,8 @@ class RecordStar(Star):
         self.prepare(joined)
 
         raw = self._raw(fact.source)
+        if years and FACT_PERSON.key not in columns:
+            raw = raw.where(F.col("year").between(*years))
         measures = [column for column in _RECORD_MEASURES if column in fact.columns]
         rows = dims.staged(raw, "src_row", *measures, *dims.natural_keys(used))
         for dimension in joined:

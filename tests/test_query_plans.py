@@ -8,6 +8,8 @@ import pytest
 
 from crashmart.plans import dashboard, records, reports, star
 from crashmart.session import temporary_settings
+from crashmart.sources.inputs import read_input
+from crashmart.warehouse.revisions import latest_crashes
 
 
 @pytest.fixture
@@ -41,6 +43,11 @@ def test_numbering_shuffles_the_deaths_once_and_never_to_one_task(spark, tiny_da
     assert "hashpartitioning(_block" in plan
 
 
+def test_copies_of_a_crash_are_reduced_before_the_shuffle(spark, tiny_data, plan_of):
+    found = operators(plan_of(latest_crashes(read_input(spark, tiny_data, "crash_records"))))
+    assert found.index("WindowGroupLimit") < found.index("Exchange")
+
+
 def test_large_dimensions_are_not_broadcast(large_spark, tiny_data, plan_of):
     plan = plan_of(dashboard.view_age_user(large_spark, tiny_data))
     assert "SortMergeJoin" in operators(plan) and "Broadcast" not in plan
