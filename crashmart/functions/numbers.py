@@ -32,12 +32,6 @@ def at_least(numerator: Column, denominator: Column, bound: float) -> Column:
     return numerator.cast(_WIDE) * exact.denominator >= denominator.cast(_WIDE) * exact.numerator
 
 
-def share_of(total: Column, share: float) -> Column:
-    """The least count that is at least a share of the total: 0.07 of 100 is 7, where doubles would say 8."""
-    exact = Fraction(str(share))
-    return F.call_function("div", total.cast(_WIDE) * exact.numerator + (exact.denominator - 1), F.lit(exact.denominator))
-
-
 def fraction_sort_key(numerator: Column, denominator: Column) -> Column:
     """An array that sorts like the fraction: its first 60 decimals, found by long division.
 

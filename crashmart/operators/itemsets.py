@@ -1,27 +1,35 @@
-"""Frequent itemsets of a table whose columns are categories.
+"""Exact frequent itemsets in two passes over weighted profiles (Savasere, Omiecinski and Navathe, 1995).
 
-A basket holds at most one item per column, so an itemset is a cell of the table's cube, and the frequent
-ones are its iceberg cube (Beyer and Ramakrishnan, 1999). The input is weighted profiles, so the work
-depends on the variety of the data and not on its volume. MLlib's FP-Growth takes neither weights nor
-groups, and would have to carry every basket through its trees.
+The profiles are dealt into chunks of bounded size. An itemset that is frequent overall must be frequent in
+at least one chunk, so the first pass gathers each chunk's frequent itemsets as candidates, and the second
+counts every candidate in every chunk and adds up.
+
+Since equal baskets come merged, the work depends on the variety of the data and not on its volume. MLlib's
+FP-Growth takes neither weights nor groups, and would have to carry every basket through its trees.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+import math
+from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.functions.numbers import share_of
-from crashmart.operators.baskets import in_item_order, item_sql
-from crashmart.operators.joins import join_sized
-from crashmart.operators.ordering import number_rows
+from crashmart.functions.numbers import at_least
+from crashmart.operators import chunk_counts
+from crashmart.operators.baskets import basket_items
+from crashmart.operators.chunk_counts import count_in_chunk, frequent_in_chunk
+from crashmart.operators.joins import hot_key_rows, join_sized
 from crashmart.operators.sizing import Sized, materialize
 
-# A step copies each row up to 2^6 times before the infrequent copies are pruned.
-_COLUMNS_PER_STEP = 6
+# No piece of a profile is more than this share of its chunk, unless the profile is that share of all chunks.
+_LARGEST_PIECE = 0.0002
+
+# The counting code travels with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(chunk_counts)
 
 
 def frequent_itemsets(
@@ -31,42 +39,25 @@ def frequent_itemsets(
 
     An itemset takes all its items from one of the ``column_sets``. Returns the ``by`` columns, ``items``,
     ``basket_count`` and the group's ``total`` of baskets.
-
-    The columns are decided a few at a time. A step copies each row once per way to keep or blank those
-    columns, drops the copies whose kept items are already too rare, and merges the ones that have become
-    equal. Every step is an aggregation, so an item that nearly all baskets hold overloads no task.
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1")
-    columns = in_item_order({column for column_set in column_sets for column in column_set})
-    baskets = _with_groups(weighted, by).selectExpr(
-        *by, "_group", "total", "basket_count", *[f"{item_sql(weighted, column)} AS {column}" for column in columns]
-    )
-    groups = _describe_groups(baskets, by, columns, min_support)
-    packing = _Packing({column: groups.observed[column] or 0 for column in columns})
-    cell = ["_group", "_set", *packing.words]
-
-    def frequent_choices(rows: DataFrame, step: Sequence[str]) -> DataFrame:
-        counted = _merged(packing.keep_or_blank(_merged(rows, cell), step), cell)
-        bounded = join_sized(counted, groups.select("_group", "min_count"), ["_group"], "inner")
-        return bounded.where("basket_count >= min_count")
-
-    rows = join_sized(baskets, groups, ["_group"], "inner").selectExpr("_group", "basket_count", *packing.encoded())
-    rows = packing.restricted_to_each(rows, column_sets)
-    *pruning_steps, last_step = packing.steps()
-    decided: list[str] = []
-    for step in pruning_steps:
-        rows = materialize(_merged(rows, cell)).frame
-        decided += step
-        prefix = packing.only(decided)
-        frequent = materialize(frequent_choices(rows.withColumns(prefix), step).select(*cell))
-        rows = _having_prefix(packing.keep_or_blank(rows, step), prefix, frequent)
-
-    found = frequent_choices(rows, last_step).where(" OR ".join(f"{word} != 0" for word in packing.words))
-    if len(column_sets) > 1:
-        found = found.drop("_set").distinct()
-    named = join_sized(found, groups, ["_group"], "inner")
-    return materialize(named.select(*by, packing.decoded().alias("items"), "basket_count", "total"))
+    columns, support = sorted(set().union(*column_sets)), Fraction(str(min_support))
+    profiles, most_chunks = _with_group_sizes(weighted.select(*by, *columns, "basket_count"), by)
+    pieces = _dealt(profiles, columns)
+    schema, chunk = pieces.schema.toNullable(), [*by, "_chunk"]
+
+    found = pieces.groupBy(*chunk).applyInArrow(lambda rows: frequent_in_chunk(rows, column_sets, support), schema)
+    # Where each group fits in one chunk, its counts are complete already.
+    if most_chunks > 1:
+        candidates = found.drop("_chunk", "basket_count").distinct()
+        asked = candidates.withColumn("_chunk", F.explode(F.expr("sequence(0L, _chunks - 1)")))
+        counted = pieces.groupBy(*chunk).cogroup(asked.groupBy(*chunk)).applyInArrow(
+            lambda rows, itemsets: count_in_chunk(rows, itemsets, columns), schema
+        )
+        found = counted.groupBy(*by, "total", *columns).agg(F.sum("basket_count").alias("basket_count"))
+        found = found.where(at_least(F.col("basket_count"), F.col("total"), min_support))
+    return materialize(found.select(*by, basket_items(found, columns).alias("items"), "basket_count", "total"))
 
 
 def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -80,104 +71,32 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(one_shorter.distinct(), "items", "left_anti")
 
 
-class _Packing:
-    """A basket as bit fields in a few integers, which are far cheaper to copy, join and group than text.
-
-    A column's field holds the place of its item in the group's array ``<column>_items``, or 0 for none.
-    """
-
-    _BITS_PER_WORD = 63
-
-    def __init__(self, item_counts: Mapping[str, int]):
-        self.words = ["_word0"]
-        self._item_counts = item_counts
-        self._fields: dict[str, tuple[str, int, int]] = {}
-        shift = 0
-        for column, count in item_counts.items():
-            width = max(1, count.bit_length())
-            if shift + width > self._BITS_PER_WORD:
-                self.words.append(f"_word{len(self.words)}")
-                shift = 0
-            self._fields[column] = (self.words[-1], shift, ((1 << width) - 1) << shift)
-            shift += width
-
-    def steps(self) -> list[list[str]]:
-        """The columns to decide together. Those with many items come first, as they prune and merge the most."""
-        rising = sorted(self._item_counts, key=self._item_counts.get)
-        return [rising[start : start + _COLUMNS_PER_STEP] for start in range(0, len(rising), _COLUMNS_PER_STEP)][::-1]
-
-    def encoded(self) -> list[str]:
-        terms = {word: [] for word in self.words}
-        for column, (word, shift, _) in self._fields.items():
-            terms[word].append(f"shiftleft(coalesce(array_position({column}_items, {column}), 0), {shift})")
-        return [f"{' | '.join(fields)} AS {word}" for word, fields in terms.items()]
-
-    def decoded(self) -> Column:
-        items = [
-            f"get({column}_items, int(shiftright({word} & {mask}L, {shift})) - 1)"
-            for column, (word, shift, mask) in self._fields.items()
-        ]
-        return F.expr(f"array_compact(array({', '.join(items)}))")
-
-    def only(self, columns: Sequence[str]) -> dict[str, Column]:
-        """The words with all other columns blanked."""
-        return {word: F.expr(f"{word} & {self._mask(word, columns)}") for word in self.words}
-
-    def restricted_to_each(self, rows: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
-        """Each row once per set of columns, numbered in ``_set``, with the other columns blanked."""
-        return self._copies(rows, "_set", dict(enumerate(column_sets)))
-
-    def keep_or_blank(self, rows: DataFrame, step: Sequence[str]) -> DataFrame:
-        """Each row once per subset of the items that it has in the step's columns, with the rest of them blanked."""
-        bits = {column: 1 << place for place, column in enumerate(step)}
-        others = [column for column in self._fields if column not in step]
-        subsets = [kept for size in range(len(step) + 1) for kept in combinations(step, size)]
-        fields = map(self._fields.get, step)
-        lacks = [f"IF({word} & {mask}L = 0, {bit}, 0)" for (word, _, mask), bit in zip(fields, bits.values())]
-        marked = rows.withColumn("_lacks", F.expr(" | ".join(lacks)))
-        copies = self._copies(marked, "_keeps", {sum(map(bits.get, kept)): [*kept, *others] for kept in subsets})
-        return copies.where("_keeps & _lacks = 0")
-
-    def _copies(self, rows: DataFrame, tag: str, kept_by_tag: Mapping[int, Sequence[str]]) -> DataFrame:
-        choices = ", ".join(
-            f"struct({number}, {', '.join(self._mask(word, kept) for word in self.words)})"
-            for number, kept in kept_by_tag.items()
-        )
-        masks = ", ".join(f"{word}_mask" for word in self.words)
-        return rows.selectExpr("*", f"inline(array({choices})) AS ({tag}, {masks})").selectExpr(
-            tag, *[f"{name} & {name}_mask AS {name}" if name in self.words else name for name in rows.columns]
-        )
-
-    def _mask(self, word: str, columns: Sequence[str]) -> str:
-        return f"{sum(mask for home, _, mask in map(self._fields.get, columns) if home == word)}L"
-
-
-def _with_groups(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Save the profiles, and add to each the number ``_group`` and the ``total`` of its group."""
+def _with_group_sizes(weighted: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The saved profiles with their group's ``total`` and number of ``_chunks``, and the highest such number."""
+    chunk_rows = hot_key_rows(weighted.sparkSession)
+    saved = materialize(weighted, total=F.sum("basket_count"))
     if not by:
-        whole = materialize(weighted.selectExpr("*", "1L AS _group"), total=F.sum("basket_count"))
-        return whole.frame.selectExpr("*", f"{whole.observed['total'] or 0}L AS total")
-    saved = materialize(weighted).frame
-    totals = materialize(saved.groupBy(*by).agg(F.sum("basket_count").alias("total")))
-    return join_sized(saved, totals.reshaped(number_rows(totals, by, "_group")), by, "inner", null_safe=True)
-
-
-def _describe_groups(baskets: DataFrame, by: Sequence[str], columns: Sequence[str], min_support: float) -> Sized:
-    """Each group's ``min_count``, and its frequent items per column, of which there are 1 / min_support at most."""
-    group = [*by, "_group", "total"]
-    items = _merged(baskets.withColumn("item", F.explode(F.array(*columns))), [*group, "item"])
-    frequent = items.withColumn("min_count", share_of(F.col("total"), min_support)).where("basket_count >= min_count")
-    lists = [F.expr(f"collect_list(IF(startswith(item, '{name}='), item, NULL)) AS {name}_items") for name in columns]
-    longest = {name: F.expr(f"max(size({name}_items))") for name in columns}
-    return materialize(frequent.groupBy(*group, "min_count").agg(*lists), **longest)
-
+        chunks = math.ceil(saved.rows / chunk_rows)
+        sizes = {"total": saved.observed["total"], "_chunks": chunks or None}
+        return saved.frame.withColumns({name: F.lit(size).cast("bigint") for name, size in sizes.items()}), chunks
+    sizes = saved.frame.groupBy(*by).agg(
+        F.sum("basket_count").alias("total"), F.ceil(F.count("*") / chunk_rows).alias("_chunks")
+    )
+    groups = materialize(sizes, most=F.max("_chunks"))
+    return join_sized(saved.frame, groups, by, "inner", null_safe=True), groups.observed["most"] or 0
 
-def _having_prefix(rows: DataFrame, prefix: Mapping[str, Column], frequent: Sized) -> DataFrame:
-    names = {word: f"{word}_prefix" for word in prefix}
-    tagged = rows.withColumns({names[word]: value for word, value in prefix.items()})
-    known = frequent.reshaped(frequent.frame.withColumnsRenamed(names))
-    return join_sized(tagged, known, ["_group", "_set", *names.values()], "left_semi")
 
+def _dealt(profiles: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each profile a ``_chunk`` by its hash.
 
-def _merged(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.sum("basket_count").alias("basket_count"))
+    A heavy profile would make all its subsets frequent in its chunk and flood the candidates, so its
+    weight is cut into equal pieces for several chunks.
+    """
+    piece_count = F.expr(f"least(_chunks, basket_count, ceil(basket_count / total * _chunks / {_LARGEST_PIECE}))")
+    return (
+        profiles.withColumn("_pieces", piece_count)
+        .withColumn("_piece", F.explode(F.expr("sequence(0L, _pieces - 1)")))
+        .withColumn("_chunk", F.pmod(F.hash(*columns) + F.col("_piece"), F.col("_chunks")))
+        .withColumn("basket_count", F.expr("(basket_count + _piece) div _pieces"))
+        .drop("_piece", "_pieces")
+    )

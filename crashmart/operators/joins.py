@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.functions.text import quote_name
@@ -76,12 +76,17 @@ def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key or group that are left to one task."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, key: Column) -> Sized:
     """The keys too heavy for one task, as ``_key``, with the number of ``_shares`` that each needs.
 
     The weights are estimated. They steer where rows are processed, never which rows come out.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    limit = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
     weights = rows.select(key.alias("_key")).sample(fraction, seed=0).groupBy("_key").count()
     shares = weights.select("_key", F.ceil(F.col("count") / (limit * fraction)).alias("_shares"))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from crashmart.functions.text import quote_name
 
-_RFC_4180 = {"header": True, "quote": '"', "escape": '"'}
+_RFC_4180 = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

@@ -79,5 +79,4 @@ def test_fraction_keys_order_what_doubles_cannot(spark):
 
 
 def test_bounds_mean_the_decimal_as_written(spark):
-    assert evaluate(spark, lambda n: numbers.share_of(n, 0.07), "bigint", [0, 100, 101]) == [0, 7, 8]
     assert evaluate(spark, lambda n, d: numbers.at_least(n, d, 0.07), "int int", [(7, 100), (6, 100)]) == [True, False]

@@ -51,13 +51,25 @@ def test_itemsets_per_group_and_column_set_equal_brute_force(any_spark):
         assert counts_of(found.where(F.col("g").eqNullSafe(group))) == expected
 
 
-def test_baskets_too_wide_for_one_integer(spark):
+def test_long_itemsets_of_many_rare_items(spark):
     columns = [f"c{place}" for place in range(10)]
     rows = [{name: row if (row + place) % 10 else None for place, name in enumerate(columns)} for row in range(75)]
     found = itemsets.frequent_itemsets(weighted(spark, rows, ", ".join(f"{name} int" for name in columns)), [columns], 0.01)
     assert counts_of(found.frame) == brute_force(rows, 0.01)
 
 
+def test_huge_weights_are_counted_exactly_at_the_bound(any_spark):
+    light = [(f"light {row}", None, 1) for row in range(99)]
+    heavy = [("at", 1, 7 * 10**15), ("below", 1, 7 * 10**15 - 1), (None, 2, 86 * 10**15 - 98)]
+    table = literal_frame(any_spark, light + heavy, "a string, b int, basket_count bigint")
+    assert counts_of(itemsets.frequent_itemsets(table, [["a", "b"]], 0.07).frame) == {
+        ("a=at",): 7 * 10**15,
+        ("a=at", "b=1"): 7 * 10**15,
+        ("b=1",): 14 * 10**15 - 1,
+        ("b=2",): 86 * 10**15 - 98,
+    }
+
+
 def test_itemsets_of_the_warehouse_equal_those_of_fp_growth(spark, tiny_data):
     model = FPGrowth(minSupport=0.02).fit(mining.mining_baskets(spark, tiny_data))
     expected = {"{" + ", ".join(sorted(row["items"])) + "}": row.freq for row in model.freqItemsets.collect()}
