@@ -17,5 +17,6 @@ FROM fact_person_fatality f
 JOIN dim_person p USING (person_id)
 JOIN dim_time t USING (time_of_day_id)
 WHERE p.road_user IN ('Pedestrian', 'Cyclist')
-GROUP BY GROUPING SETS ((p.age_group, t.time_of_day), (p.age_group), (t.time_of_day))
+GROUP BY CUBE (p.age_group, t.time_of_day)
+HAVING grouping(p.age_group) = 0 OR grouping(t.time_of_day) = 0
 ORDER BY deaths DESC;

@@ -49,7 +49,8 @@ def one_hot(rows: DataFrame, columns: Sequence[str], items: Sized) -> Column:
     blocks = []
     for column in in_item_order(columns):
         own = [item for item in listed if item.startswith(f"{column}=")]
-        place = F.coalesce(F.array_position(literal_value(own, "array<string>"), F.expr(item_sql(rows, column))), F.lit(0))
+        held = F.expr(item_sql(rows, column))
+        place = F.coalesce(F.array_position(literal_value(own, "array<string>"), held), F.lit(0))
         # A column's flags are a window on a constant strip with one true in the middle.
         strip = literal_value([False] * len(own) + [True] + [False] * len(own), "array<boolean>")
         blocks.append(F.slice(strip, (len(own) + 2 - place).cast("int"), len(own)))

@@ -41,3 +41,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """Stack named frames, with the name of each row's frame in a leading column ``tag``."""
     return union_all(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
+
+
+def with_distinct_names(frame: DataFrame) -> DataFrame:
+    """Add its place to each column name that repeats an earlier one in any case, which no table allows."""
+    seen = [name.lower() for name in frame.columns]
+    return frame.toDF(
+        *[f"{name}_{place + 1}" if name.lower() in seen[:place] else name for place, name in enumerate(frame.columns)]
+    )

@@ -28,11 +28,11 @@ def distinct_members(records: DataFrame, natural_keys: Sequence[Sequence[str]],
         sizes[f"rows_{index}"] = F.expr(f"count_if({level_of(key)})")
         sizes[f"bytes_{index}"] = F.sum(F.when(F.expr(level_of(key)), row_bytes(found, key)))
     saved = materialize(found, **sizes)
+    parts = [saved.frame.where(level_of(key)).select(*key, "first_seen") for key in natural_keys]
+    if not saved.is_small:
+        # Stored apart, a small dimension can be read without going through a large one.
+        return [materialize(part) for part in parts]
     return [
-        Sized(
-            saved.frame.where(level_of(key)).select(*key, "first_seen"),
-            saved.observed[f"rows_{index}"],
-            saved.observed[f"bytes_{index}"] or 0,
-        )
-        for index, key in enumerate(natural_keys)
+        Sized(part, saved.observed[f"rows_{index}"], saved.observed[f"bytes_{index}"] or 0)
+        for index, part in enumerate(parts)
     ]

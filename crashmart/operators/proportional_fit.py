@@ -31,7 +31,7 @@ class Fit:
 
 
 def fit_two_way_totals(
-    rows: DataFrame, keys: Sequence[str], tolerance: float = 1e-9, max_iterations: int = 20_000
+    rows: DataFrame, keys: Sequence[str], tolerance: float = 1e-8, max_iterations: int = 20_000
 ) -> Fit:
     """Count the rows in each cell of three keys, and find the counts that the two-way totals alone imply.
 

@@ -86,7 +86,8 @@ def best_rule_per_basket(baskets: DataFrame, rules: Sized) -> DataFrame:
     met = join_sized(held, ranked.reshaped(filed), ["item"], "inner")
     applying = met.where(F.expr("needed & offered = needed") & contains_all("items", "antecedent"))
     winners = applying.groupBy("items").agg(F.min("precedence").alias("precedence"))
-    return join_sized(winners, ranked, ["precedence"], "inner").select("items", "antecedents", "consequent", "confidence")
+    verdicts = ranked.select("precedence", "antecedents", "consequent", "confidence")
+    return join_sized(winners, verdicts, ["precedence"], "inner").drop("precedence")
 
 
 def contains_all(items: str, wanted: str) -> Column:

@@ -54,6 +54,11 @@ class Sized:
         """Carry the size over to a frame with the same rows and at most a few more short columns."""
         return replace(self, frame=frame)
 
+    def grown(self, frame: DataFrame, factor: int) -> Sized:
+        """Size a frame that is at most ``factor`` times this one. It is measured unless that bound is small."""
+        bound = Sized(frame, self.rows * factor, self.bytes * factor)
+        return bound if bound.is_small or not self.is_small else materialize(frame)
+
 
 def row_bytes(frame: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """About how many bytes a row of the frame, or some of its columns, take in memory."""

@@ -71,6 +71,7 @@ def lga_rate_ranking(spark: SparkSession, source: StarSource, years: tuple[int,
             "deaths_per_10k_dwellings": rate_per(F.col("deaths"), F.col("dwellings"), 10_000),
         }
     )
+    # The window sees one row per local area, however many crashes there are.
     rank = F.rank().over(Window.partitionBy("state").orderBy(F.desc_nulls_last("deaths_per_100k")))
     return rated.withColumn("state_rank", F.when(F.col("deaths_per_100k").isNotNull(), rank))
 
@@ -109,10 +110,12 @@ def rolling_annual_deaths(spark: SparkSession, source: StarSource) -> DataFrame:
     """
     crashes = open_star(spark, source).crashes("state", "year", "month", "number_fatalities")
     dated = crashes.where("state IS NOT NULL AND year BETWEEN 1900 AND 2100 AND month BETWEEN 1 AND 12")
-    tolls = dated.groupBy("state", F.expr("year * 12 + month - 1 AS period")).agg(F.sum("number_fatalities").alias("deaths"))
+    period = F.expr("year * 12 + month - 1 AS period")
+    tolls = dated.groupBy("state", period).agg(F.sum("number_fatalities").alias("deaths"))
     monthly = materialize(tolls, first=F.min("period"), last=F.max("period"))
-    periods = F.explode(F.sequence(F.lit(monthly.observed["first"] or 0), F.lit(monthly.observed["last"] or 0)))
-    calendar = monthly.frame.select("state").distinct().select("state", periods.alias("period"), F.lit(0).alias("deaths"))
+    span = F.sequence(F.lit(monthly.observed["first"] or 0), F.lit(monthly.observed["last"] or 0))
+    states = monthly.frame.select("state").distinct()
+    calendar = states.select("state", F.explode(span).alias("period"), F.lit(0).alias("deaths"))
     filled = monthly.frame.unionByName(calendar).groupBy("state", "period").agg(F.sum("deaths").alias("deaths"))
 
     in_time = Window.partitionBy("state").orderBy("period")
@@ -138,7 +141,8 @@ def deadliest_crashes(spark: SparkSession, data_dir: str, per_year: int = 10) ->
     people = staged(read_input(spark, data_dir, PEOPLE), "crash_id", "age", "road_user")
     victims = join_sized(people, worst, ["crash_id"], "inner")
     # Each crash is added once more without a victim, so that one with no victims on record is listed too.
-    return union_all([victims, worst.frame]).groupBy("year", "crash_rank", "crash_id", "state", "number_fatalities").agg(
+    listed = union_all([victims, worst.frame])
+    return listed.groupBy("year", "crash_rank", "crash_id", "state", "number_fatalities").agg(
         F.count("age").alias("listed_deaths"),
         F.min("age").alias("youngest"),
         F.max("age").alias("oldest"),

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.functions import labels
@@ -44,7 +45,7 @@ def view_road_time(spark: SparkSession, source: StarSource, year: int = REPORT_Y
     deaths = deaths_in_year(open_star(spark, source), year, "time_of_day", "road_type")
     cells = materialize(_deaths_by(deaths.where(F.col("road_type").isin(*ROAD_TYPES)), "time_of_day", "road_type"))
     ranked = rank_members(cells, "deaths", {"time_of_day": "time_rank", "road_type": "road_rank"})
-    return ranked.select("time_of_day", "road_type", "deaths", "time_rank", "road_rank").orderBy("time_rank", "road_rank")
+    return ranked.orderBy("time_rank", "road_rank")
 
 
 def view_age_user(spark: SparkSession, source: StarSource, year: int = REPORT_YEAR) -> DataFrame:
@@ -62,9 +63,9 @@ def view_month_time(spark: SparkSession, source: StarSource, year: int = REPORT_
 def view_holiday_matrix(spark: SparkSession, source: StarSource, year: int = REPORT_YEAR) -> DataFrame:
     """Christmas and Easter deaths in one year, with time of day down and road type across."""
     deaths = deaths_in_year(open_star(spark, source), year, "time_of_day", "road_type", *HOLIDAY_FLAGS)
-    road = F.col("road_type")
     roads = list(_MATRIX_ROADS.values())
-    binned = deaths.where(labels.on_holiday()).withColumn("road", F.when(road.isin(roads), road).otherwise(_OTHER_ROADS))
+    road = F.when(F.col("road_type").isin(roads), F.col("road_type")).otherwise(_OTHER_ROADS)
+    binned = deaths.where(labels.on_holiday()).withColumn("road", road)
     matrix = binned.groupBy("time_of_day").pivot("road", [*roads, _OTHER_ROADS]).sum("fatality_count")
     return matrix.toDF("time_of_day", *_MATRIX_ROADS, _OTHER_ROADS)
 
@@ -121,7 +122,7 @@ def publish_dashboard_datasets(
     store = open_output(spark, output, "dashboard")
     with store.change() as change:
 
-        def write(view) -> None:
+        def write(view: Callable[..., DataFrame]) -> None:
             if view is view_state_map:
                 change.write(STATE_RATES, _named_state_rates(star), "csv")
                 rows = _state_map(read_state_boundaries(spark, boundaries or source), change.read(STATE_RATES))

@@ -67,7 +67,7 @@ def append_fact_files(spark: SparkSession, folder: str, output: str | None = Non
         lines = join_sized(lines, store.sized(APPENDED_FILES), ["file_name"], "left_anti")
     files = CsvFiles(lines)
     additions = {
-        FACT_PERSON.name: constraints.typed_records(files, FACT_PERSON).where("is_valid").drop("is_valid"),
+        FACT_PERSON.name: constraints.valid_records(files, FACT_PERSON),
         INVALID_FIELDS: constraints.invalid_fields(files, [FACT_PERSON]),
         APPENDED_FILES: files.headers.select("file_name"),
     }
@@ -124,7 +124,7 @@ def _load(
     sound = verdicts.reshaped(verdicts.frame.where("fault IS NULL").select("file_name"))
 
     def load(table: Table) -> None:
-        records = join_sized(constraints.typed_records(files, table), sound, ["file_name"], "left_semi")
+        records = join_sized(constraints.valid_records(files, table), sound, ["file_name"], "left_semi")
         warehouse.append(table, records.select(*table.columns))
 
     map_concurrently(warehouse.spark, load, tables)

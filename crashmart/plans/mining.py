@@ -182,8 +182,9 @@ def rule_sweep(
     sets = literal_value({one.name: one.columns for one in FEATURE_SETS}, "map<string, array<string>>")
     used = F.transform(F.concat("antecedent", "consequent"), lambda item: F.substring_index(item, "=", 1))
     candidates = _candidates(open_star(spark, source), FEATURE_SETS, bounds).withColumn("used", used)
-    tagged = candidates.select("*", F.explode(sets).alias("combo", "offered")).where(rules.contains_all("offered", "used"))
-    return rules.strongest(tagged, top_k, ["combo"]).select("combo", "rule_rank", *SIDES, *METRICS)
+    tagged = candidates.select("*", F.explode(sets).alias("combo", "offered"))
+    within_set = tagged.where(rules.contains_all("offered", "used"))
+    return rules.strongest(within_set, top_k, ["combo"]).select("combo", "rule_rank", *SIDES, *METRICS)
 
 
 def mine_top_rules(

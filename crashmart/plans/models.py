@@ -46,8 +46,9 @@ def expected_death_counts(spark: SparkSession, source: StarSource, output: str |
     """
     keys = ("age_group", "road_user", "speed_category")
     fit = fit_two_way_totals(open_star(spark, source).fully_matched_people(*keys).where("age_group IS NOT NULL"), keys)
+    cells = fit.cells.selectExpr(*keys, "observed", "expected", "observed / expected AS ratio")
     with open_output(spark, output, "expected-deaths").change() as change:
-        change.write("expected_death_counts", fit.cells.selectExpr(*keys, "observed", "expected", "observed / expected AS ratio"))
+        change.write("expected_death_counts", cells)
         _note(change, "fit", iterations=fit.iterations, gap=fit.gap)
     return change.read("expected_death_counts")
 
@@ -98,7 +99,9 @@ def rule_classifier(
 
     later = star.fully_matched_people(FACT_PERSON.key, "year", *columns).where(is_test)
     scored = join_sized(later.select(FACT_PERSON.key, "road_user", items), verdicts, ["items"], "left")
-    return scored.select(FACT_PERSON.key, "road_user", predicted.alias("predicted_road_user"), "antecedents", "confidence")
+    return scored.select(
+        FACT_PERSON.key, "road_user", predicted.alias("predicted_road_user"), "antecedents", "confidence"
+    )
 
 
 def predict_road_user(

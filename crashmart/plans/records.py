@@ -69,7 +69,9 @@ def _audit(raw: DataFrame) -> DataFrame:
         *[F.count_if(happened).alias(f"{step} {name}") for (step, name), happened in events.items()]
     )
     listed = counts.unpivot([], None, "event", "affected").where("affected > 0")
-    return listed.selectExpr("split_part(event, ' ', 1) AS step", "split_part(event, ' ', 2) AS column_name", "affected")
+    return listed.selectExpr(
+        "split_part(event, ' ', 1) AS step", "split_part(event, ' ', 2) AS column_name", "affected"
+    )
 
 
 def _completeness(raw: DataFrame) -> DataFrame:

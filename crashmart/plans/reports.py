@@ -7,7 +7,7 @@ whose value is missing, which is why two rows can bear the same labels.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -115,7 +115,7 @@ def save_reports(star: Star, change: Change) -> None:
     """Write each report as a sorted table. One that fails is noted in the mark ``failed_reports``."""
     failures = change.marks["failed_reports"] = {}
 
-    def save(report) -> None:
+    def save(report: Callable[..., DataFrame]) -> None:
         try:
             change.write(report.__name__, report(star.spark, star))
         except (PySparkException, Py4JJavaError, LookupError) as error:

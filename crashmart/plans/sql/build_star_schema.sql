@@ -4,7 +4,8 @@ SELECT 'fact_fatal_crash' AS table_name, count(*) AS row_count,
 FROM $fact_fatal_crash
 UNION ALL
 SELECT 'fact_person_fatality', count(*),
-       count(*) - count(date_id + holiday_id + location_id + road_id + vehicle_id + crash_type_id + time_of_day_id), count(*)
+       count(*) - count(date_id + holiday_id + location_id + road_id + vehicle_id + crash_type_id + time_of_day_id),
+           count(*)
 FROM $fact_person_fatality
 UNION ALL SELECT 'dim_location', count(*), NULL, NULL FROM $dim_location
 UNION ALL SELECT 'dim_road', count(*), NULL, NULL FROM $dim_road

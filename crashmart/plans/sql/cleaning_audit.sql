@@ -4,7 +4,8 @@ day_types AS (
     SELECT 'crash_records' AS source, src_row, day_of_week FROM $clean_crashes
     UNION ALL SELECT 'fatality_records', src_row, day_of_week FROM $clean_fatalities
 ), steps AS (
-    SELECT source, 'special_missing' AS step, column_name FROM cells WHERE column_name = 'road_user' AND cell = 'Other/-9'
+    SELECT source, 'special_missing' AS step, column_name FROM cells WHERE column_name = 'road_user'
+           AND cell = 'Other/-9'
     UNION ALL SELECT source, 'sentinel', column_name FROM cells WHERE cell IN ('Unknown', 'nan', '-9')
     UNION ALL SELECT source, 'repaired', column_name FROM cells WHERE column_name = 'speed_limit' AND cell = '<40'
     UNION ALL SELECT source, 'dropped', failed_column FROM rejected

@@ -1,5 +1,6 @@
 -- The starting row of each crash and its accepted revisions.
-WITH raw AS (SELECT DISTINCT revision_id AS src_row, * EXCLUDE (revision_id, crash_id, revised_at, withdrawn) FROM crash_revisions),
+WITH raw AS (SELECT DISTINCT revision_id AS src_row, * EXCLUDE (revision_id, crash_id, revised_at, withdrawn)
+    FROM crash_revisions),
 accepted AS (
     SELECT DISTINCT crash_id, revision_id, revised_at, withdrawn, v.* EXCLUDE (src_row)
     FROM crash_revisions LEFT JOIN $cleaned_values v ON v.src_row = IF(withdrawn, NULL, revision_id)

@@ -1,5 +1,6 @@
 WITH worst AS (
-    SELECT year, (row_number() OVER (PARTITION BY year ORDER BY number_fatalities DESC, crash_id))::INTEGER AS crash_rank,
+    SELECT year, (row_number() OVER (PARTITION BY year ORDER BY number_fatalities DESC, crash_id))::INTEGER
+           AS crash_rank,
            crash_id, state, number_fatalities
     FROM $latest_crashes WHERE year IS NOT NULL AND number_fatalities IS NOT NULL
     QUALIFY crash_rank <= 10

@@ -2,7 +2,8 @@
 SELECT table_name, file_name, line_no, column_name, is_key,
        nullif(fields[list_position(header, column_name)], '') AS raw_value,
        CASE kind WHEN 'int' THEN TRY_CAST(regexp_extract(raw_value, '^(-?[0-9]+)(\.0)?$', 1) AS INTEGER)
-                 WHEN 'bigint' THEN TRY_CAST(regexp_extract(raw_value, '^(-?[0-9]+)(\.0)?$', 1) AS BIGINT) END AS key_value,
+                 WHEN 'bigint' THEN TRY_CAST(regexp_extract(raw_value, '^(-?[0-9]+)(\.0)?$', 1) AS BIGINT) END
+                     AS key_value,
        CASE WHEN raw_value IS NULL THEN NULL
             WHEN kind IN ('int', 'bigint') THEN IF(key_value IS NULL, 'bad_type', NULL)
             WHEN kind = 'boolean' THEN IF(lower(raw_value) IN ('true', 'false'), NULL, 'bad_type')

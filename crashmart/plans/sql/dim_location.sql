@@ -7,7 +7,8 @@ WITH places AS (
 ), dwellings AS (
     SELECT DISTINCT ON (lga_name) * FROM $read_dwelling_counts ORDER BY line_no
 )
-SELECT p.*, a.population_2023 AS population_2023_lga, r.population_2023 AS population_2023_remoteness, d.dwelling_records
+SELECT p.*, a.population_2023 AS population_2023_lga, r.population_2023 AS population_2023_remoteness,
+       d.dwelling_records
 FROM places p
 LEFT JOIN populations a ON a.sheet_name = 'Table 1' AND a.area_name = p.lga_name
 LEFT JOIN populations r ON r.sheet_name = 'Table 3' AND r.area_name = p.remoteness_area

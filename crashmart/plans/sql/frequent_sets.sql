@@ -2,11 +2,13 @@
 -- A set grows by one later item at a time, and carries a bit for each basket that holds it.
 WITH RECURSIVE held AS (
     SELECT scope, total, id, unnest(items) AS item
-    FROM (SELECT *, row_number() OVER (PARTITION BY scope) AS id, count(*) OVER (PARTITION BY scope) AS total FROM baskets)
+    FROM (SELECT *, row_number() OVER (PARTITION BY scope) AS id, count(*) OVER (PARTITION BY scope) AS total
+        FROM baskets)
 ), spaced AS (
     SELECT *, id - lag(id, 1, 0) OVER (PARTITION BY scope, item ORDER BY id) - 1 AS gap FROM held
 ), singles AS MATERIALIZED (
-    SELECT scope, total, item, rpad(string_agg(repeat('0', gap) || '1', '' ORDER BY id), total::INTEGER, '0')::BIT AS holders
+    SELECT scope, total, item, rpad(string_agg(repeat('0', gap) || '1', '' ORDER BY id), total::INTEGER, '0')::BIT
+           AS holders
     FROM spaced GROUP BY scope, total, item HAVING count(*) * 50 >= total
 ), grown AS (
     SELECT scope, total, [item] AS items, holders FROM singles

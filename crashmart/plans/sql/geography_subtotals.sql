@@ -1,5 +1,6 @@
 WITH levels AS (
-    SELECT [state, sa4_name_2021, national_lga_name_2021][:unnest([0, 1, 2, 3])] AS path, number_fatalities FROM $clean_crashes
+    SELECT [state, sa4_name_2021, national_lga_name_2021][:unnest([0, 1, 2, 3])] AS path, number_fatalities
+        FROM $clean_crashes
 ), totals AS (
     SELECT path, count(*) AS crashes, ifnull(sum(number_fatalities), 0)::BIGINT AS deaths FROM levels GROUP BY ALL
 )

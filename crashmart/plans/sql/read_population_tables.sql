@@ -8,4 +8,5 @@ SELECT sheet_name, body.row_no,
        body.cells[2] AS area_name,
        TRY_CAST(regexp_extract(body.cells[len(head.cells)], '^ *([0-9]+)(\.0)? *$', 1) AS BIGINT) AS population_2023
 FROM placed body JOIN placed head USING (sheet_name)
-WHERE head.from_top = 7 AND body.from_top > 7 AND body.from_bottom > 2 AND coalesce(body.cells[2], '') NOT ILIKE '%total%'
+WHERE head.from_top = 7 AND body.from_top > 7 AND body.from_bottom > 2
+    AND coalesce(body.cells[2], '') NOT ILIKE '%total%'

@@ -4,4 +4,5 @@ WITH totals AS (
     GROUP BY CUBE (holiday_id, road_type, time_of_day)
     HAVING grouping(holiday_id, road_type, time_of_day) <> 7
 )
-SELECT * REPLACE (ifnull(time_of_day, 'All Times') AS time_of_day, ifnull(road_type, 'All Road Types') AS road_type) FROM totals
+SELECT * REPLACE (ifnull(time_of_day, 'All Times') AS time_of_day, ifnull(road_type, 'All Road Types') AS road_type)
+    FROM totals

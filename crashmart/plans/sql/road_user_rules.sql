@@ -13,5 +13,6 @@ splits AS (
     JOIN sets c ON (c.scope, c.items) IS NOT DISTINCT FROM (r.scope, r.outcome)
     WHERE r.n * 5 >= a.n * 3 AND r.n * r.total >= a.n * c.n
 )
-SELECT *, (row_number() OVER (PARTITION BY scope ORDER BY lift DESC, confidence DESC, antecedents, consequents))::INTEGER AS rule_rank
+SELECT *, (row_number() OVER (PARTITION BY scope ORDER BY lift DESC, confidence DESC, antecedents,
+       consequents))::INTEGER AS rule_rank
 FROM candidates

@@ -4,7 +4,8 @@ WITH counted AS (
     GROUP BY ALL
 ), known AS (
     SELECT time_of_day, deaths, n['Access road']::BIGINT AS access_road, n['Arterial Road']::BIGINT AS arterial_road,
-           n['Busway']::BIGINT AS busway, n['Collector Road']::BIGINT AS collector_road, n['Local Road']::BIGINT AS local_road,
+           n['Busway']::BIGINT AS busway, n['Collector Road']::BIGINT AS collector_road,
+               n['Local Road']::BIGINT AS local_road,
            n['National or State Highway']::BIGINT AS national_or_state_highway,
            n['Pedestrian Thoroughfare']::BIGINT AS pedestrian_thoroughfare,
            n['Sub-arterial Road']::BIGINT AS sub_arterial_road, n['Undetermined']::BIGINT AS undetermined

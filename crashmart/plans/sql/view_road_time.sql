@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT time_of_day, road_type, count(*) AS deaths,
-           sum(count(*)) OVER (PARTITION BY time_of_day) AS by_time, sum(count(*)) OVER (PARTITION BY road_type) AS by_road
+           sum(count(*)) OVER (PARTITION BY time_of_day) AS by_time, sum(count(*))
+               OVER (PARTITION BY road_type) AS by_road
     FROM $person_star
     WHERE year = 2024 AND time_of_day_id IS NOT NULL
       AND road_type IN ('Access road', 'Arterial Road', 'Busway', 'Collector Road', 'Local Road',

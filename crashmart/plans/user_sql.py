@@ -11,9 +11,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from crashmart.operators.frames import literal_frame
+from crashmart.operators.frames import literal_frame, with_distinct_names
 from crashmart.session import map_concurrently
 from crashmart.sources.filesystem import FileSystem
+from crashmart.sources.sql_scripts import for_spark, split_statements
 from crashmart.sources.store import open_output
 from crashmart.warehouse.model import TABLES, Dimension, Table
 from crashmart.warehouse.star import Star, StarSource, open_star, open_stored_star
@@ -37,8 +38,6 @@ SLICE_STATEMENT = """
 """
 
 _STATUS_SCHEMA = "file_name string, statement_no int, status string, row_count bigint, saved_as string, error string"
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 
 
 def query_warehouse(
@@ -104,7 +103,7 @@ def run_user_reports(
             file_name, number = origin
             saved_as = f"{file_name.removesuffix('.sql')}-{number}"
             try:
-                change.write(saved_as, _with_distinct_names(_run_query(spark, statements[origin])))
+                change.write(saved_as, with_distinct_names(_run_query(spark, for_spark(statements[origin]))))
             except (PySparkException, Py4JJavaError) as error:
                 message = str(error).strip().partition("\n")[0]
                 log.error("Statement %d of %s failed: %s", number, file_name, message)
@@ -128,19 +127,6 @@ def tables_named_in(sql: str) -> list[Table]:
     return [table for table in TABLES if table.name in words]
 
 
-def split_statements(script: str) -> list[str]:
-    """Cut a script at the semicolons that are not in quotes or comments."""
-    pieces = re.findall(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", script, re.DOTALL)
-    return [piece.strip() for piece in pieces if re.sub(_COMMENT, "", piece, flags=re.DOTALL).strip()]
-
-
-def _run_query(spark: SparkSession, statement: str, parameters=None) -> DataFrame:
-    # Only a query parses inside parentheses, so a report cannot drop or change anything.
+def _run_query(spark: SparkSession, statement: str, parameters: Mapping | Sequence | None = None) -> DataFrame:
+    # Only a query parses inside parentheses, so a report cannot drop or change a table.
     return spark.sql(f"({statement.strip().rstrip(';')}\n)", parameters)
-
-
-def _with_distinct_names(result: DataFrame) -> DataFrame:
-    """Number repeated column names, which a join with ``SELECT *`` gives and a stored table cannot have."""
-    names = [name.lower() for name in result.columns]
-    repeated = [names[place] in names[:place] for place in range(len(names))]
-    return result.toDF(*[f"{name}_{place + 1}" if repeated[place] else name for place, name in enumerate(result.columns)])

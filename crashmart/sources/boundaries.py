@@ -20,7 +20,8 @@ PROPERTIES = {
 # A geometry is declared as text because polygons and multipolygons nest to different depths. Properties
 # are read as text too, so that one ill-typed value costs that value and not its file.
 _PROPERTY_FIELDS = ", ".join(f"{name}: string" for name in PROPERTIES)
-COLLECTION_SCHEMA = f"struct<type string, features array<struct<properties struct<{_PROPERTY_FIELDS}>, geometry string>>>"
+FEATURE_SCHEMA = f"struct<properties struct<{_PROPERTY_FIELDS}>, geometry string>"
+COLLECTION_SCHEMA = f"struct<type string, features array<{FEATURE_SCHEMA}>>"
 
 _POSITION_START = r"\[\s*-?[0-9]"
 

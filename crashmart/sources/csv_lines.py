@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.text import csv_fields, csv_value, quote_name
+from crashmart.operators.frames import with_distinct_names
 from crashmart.operators.joins import join_sized
 from crashmart.operators.sizing import Sized, materialize
 
 # The types that inference chooses from, narrowest first. Each has a bit in the set that a value fits.
 _TYPE_BITS = {"boolean": 1, "bigint": 2, "double": 4}
 
+# A layout has one short struct per column, and so is at most this many times the size of its header.
+_LAYOUT_GROWTH = 32
+
 
 class CsvFiles:
     """A delivery of CSV files. A file belongs to the table that its name gives before the first dot."""
@@ -55,7 +59,7 @@ class CsvFiles:
             lines = lines.where(F.col("file_name").startswith(commonprefix(list(tables))))
         layouts = headers.select("table_name", "file_name", "header_no", layout.alias("layout"))
         split = lines.select("file_name", "line_no", csv_fields(F.col("line_text")).alias("fields"))
-        records = join_sized(split, self._headers.reshaped(layouts), ["file_name"], "inner")
+        records = join_sized(split, self._headers.grown(layouts, _LAYOUT_GROWTH), ["file_name"], "inner")
         return records.where("line_no > header_no")
 
     def cells(self, columns: Column, tables: Sequence[str] | None = None) -> DataFrame:
@@ -104,7 +108,7 @@ class CsvFiles:
             data_type = "string" if column.inferred_type == "empty" else column.inferred_type
             tables.setdefault(column.table_name, {})[column.column_name] = data_type
         for name, types in tables.items():
-            self.table(name, types).createOrReplaceTempView(quote_name(name))
+            with_distinct_names(self.table(name, types)).createOrReplaceTempView(quote_name(name))
 
 
 def header_index(name: Column | str) -> Column:

@@ -94,9 +94,8 @@ def apply_revisions(
     Read the table with :func:`crashmart.warehouse.revisions.current_crashes`.
     """
     revisions.start_table(Store(spark, output), read_input(spark, data_dir, CRASHES))
-    return start_job(
-        feed.read(spark, REVISIONS), output, lambda batch, change: revisions.merge_revisions(change, batch), poll_interval
-    )
+    arrivals = feed.read(spark, REVISIONS)
+    return start_job(arrivals, output, lambda batch, change: revisions.merge_revisions(change, batch), poll_interval)
 
 
 def _append_unseen(batch: DataFrame, change: Change) -> None:

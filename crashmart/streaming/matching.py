@@ -47,8 +47,8 @@ def match_people_to_crashes(
 def _reports(raw: DataFrame, origin: str, *columns: str) -> DataFrame:
     records = staged(raw, "src_row", "crash_id", "reported_at", *columns).dropna(subset=["crash_id", "reported_at"])
     # A difference of two stamps without a zone does not depend on the zone of the session.
-    since_1970 = "CAST(reported_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6))"
-    return records.selectExpr("crash_id", f"bigint({since_1970} * {_SECOND}) AS micros", f"src_row AS {origin}", *columns)
+    micros = f"bigint(CAST(reported_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)) * {_SECOND})"
+    return records.selectExpr("crash_id", f"{micros} AS micros", f"src_row AS {origin}", *columns)
 
 
 def _pair_batch(batch: DataFrame, change: Change) -> None:
@@ -58,7 +58,7 @@ def _pair_batch(batch: DataFrame, change: Change) -> None:
     if REPORTS in change and new.rows:
         earlier = change.read(REPORTS).where(F.col("micros").between(new.observed["since"], new.observed["until"]))
     pairs = [
-        _pairs(_people(earlier.unionByName(new.frame)), new.reshaped(_crashes(new.frame))),
+        _pairs(_people(earlier.unionByName(new.frame)), new.grown(_crashes(new.frame), 2)),
         _pairs(_crashes(earlier), new.reshaped(_people(new.frame))),
     ]
     # Sorted by time, the stored reports can be skipped by row group.

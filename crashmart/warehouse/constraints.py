@@ -17,6 +17,7 @@ from crashmart.operators.sizing import Sized
 from crashmart.sources.csv_lines import CsvFiles, header_index
 from crashmart.warehouse.model import DIMENSIONS, FACTS, Table
 
+_DECLARED_COLUMN = "struct<column_name string, sql_type string, is_key boolean>"
 _INTEGERS = ("int", "bigint")
 _FOREIGN_KEYS = [dimension.key for dimension in DIMENSIONS]
 
@@ -44,7 +45,7 @@ def declared_cells(
         ]
         for table in tables
     }
-    by_table = literal_value(declared, "map<string, array<struct<column_name string, sql_type string, is_key boolean>>>")
+    by_table = literal_value(declared, f"map<string, array<{_DECLARED_COLUMN}>>")
     placed = F.transform(
         F.try_element_at(by_table, "table_name"),
         lambda column: column.withField("index", header_index(column["column_name"])),
@@ -52,7 +53,8 @@ def declared_cells(
     text, sql_type = F.col("raw_value"), F.col("sql_type")
     key_value = F.coalesce(*[F.when(sql_type == one, conformed(text, one)) for one in _INTEGERS])
     others = {column["sql_type"] for columns in declared.values() for column in columns} - set(_INTEGERS)
-    misfit = F.coalesce(*[F.when(sql_type == one, conformed(text, one).isNull()) for one in sorted(others)], F.isnull("key_value"))
+    other_misfits = [F.when(sql_type == one, conformed(text, one).isNull()) for one in sorted(others)]
+    misfit = F.coalesce(*other_misfits, F.isnull("key_value"))
     problem = F.when(sql_type.startswith("varchar"), "too_long").otherwise("bad_type")
     cells = files.cells(placed, list(declared)).withColumn("key_value", key_value)
     return cells.withColumn("problem", F.when(misfit & text.isNotNull(), problem))
@@ -76,18 +78,15 @@ def foreign_keys(files: CsvFiles) -> DataFrame:
     return cells.select("table_name", "file_name", "column_name", "key_value").where("key_value IS NOT NULL")
 
 
-def typed_records(files: CsvFiles, table: Table) -> DataFrame:
-    """The records of one table in their declared types, with their origin and whether each ``is_valid``."""
+def valid_records(files: CsvFiles, table: Table) -> DataFrame:
+    """The records of one table that have no invalid field, in their declared types and with their origin."""
     records = files.records(F.array(*map(header_index, table.columns)), [table.name])
-    fields = F.col("fields")
-    texts = records.select(
-        "file_name",
-        "line_no",
-        *[csv_value(fields, F.get("layout", place)).alias(name) for place, name in enumerate(table.columns)],
-    )
+    texts = [csv_value("fields", F.get("layout", place)).alias(name) for place, name in enumerate(table.columns)]
+    # Unpacking by a generator keeps the optimizer from repeating the field lookups inside the filter.
+    placed = records.select("file_name", "line_no", F.inline(F.array(F.struct(*texts))))
     values = {name: conformed(F.col(name), sql_type) for name, sql_type in table.types.items()}
     is_valid = reduce(and_, [F.isnull(name) | value.isNotNull() for name, value in values.items()])
-    return texts.withColumns({**values, "is_valid": is_valid})
+    return placed.where(is_valid).withColumns(values)
 
 
 def judge_files(files: CsvFiles, tables: Sequence[Table], known_keys: Sized | None = None) -> DataFrame:

@@ -54,13 +54,13 @@ class Star(ABC):
 
     def fully_matched_people(self, *columns: str) -> DataFrame:
         """Columns of the deaths that have a member in all eight dimensions."""
-        return self._select(FACT_PERSON, columns, DIMENSIONS)
+        return self._select(FACT_PERSON, columns, DIMENSIONS, years=None)
 
     def table(self, table: Table) -> DataFrame:
         """All rows and columns of one table."""
         if isinstance(table, Dimension):
             return self.members(table, *table.columns).frame
-        return self._select(table, table.columns, [])
+        return self._select(table, table.columns, [], years=None)
 
     def key_tables(self, dimensions: Sequence[Dimension]) -> dict[Dimension, Sized]:
         """The natural and surrogate keys of some dimensions, for attaching keys to new records."""
@@ -79,7 +79,7 @@ class Star(ABC):
         """Whether a table has no rows."""
 
     @abstractmethod
-    def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension], years: Years = None) -> DataFrame:
+    def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension], years: Years) -> DataFrame:
         """Columns of the fact rows that have a member in each ``required`` dimension.
 
         Rows outside ``years`` may be left out, as far as that saves reading them.
@@ -120,7 +120,7 @@ class StoredStar(Star):
     def is_empty(self, table: Table) -> bool:
         return self._read(table).isEmpty()
 
-    def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension], years: Years = None) -> DataFrame:
+    def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension], years: Years) -> DataFrame:
         rows = self._read(fact)
         if years:
             rows = rows.where(F.col(DIM_DATE.key).between(*self._date_keys(*years)))
@@ -171,7 +171,7 @@ class RecordStar(Star):
         self.prepare([witness])
         return self._found[witness].rows == 0
 
-    def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension], years: Years = None) -> DataFrame:
+    def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension], years: Years) -> DataFrame:
         used = [one for one in fact.dimensions if one in required or not set(one.columns).isdisjoint(columns)]
         # A dimension built from the fact's own records always matches, and its natural key is on the
         # record already. It is joined only for its surrogate key or its looked-up columns.

@@ -52,7 +52,9 @@ def restate_summary(before: Snapshot, change: Change, raw_revisions: DataFrame)
         + [term.toDF(*GROUP, "crashes_after", "deaths_after") for term in after]
     )
     measures = ("crashes_before", "crashes_after", "deaths_before", "deaths_after")
-    figures = materialize(sides.groupBy(*GROUP).agg(*[F.expr(f"ifnull(sum({name}), 0) AS {name}") for name in measures]))
+    figures = materialize(
+        sides.groupBy(*GROUP).agg(*[F.expr(f"ifnull(sum({name}), 0) AS {name}") for name in measures])
+    )
     changed = figures.frame.where("crashes_after != crashes_before OR deaths_after != deaths_before")
     # A group that became empty is written with 0 crashes, which hides its earlier editions.
     touched = join_sized(figures.frame, figures.reshaped(changed.select(*PERIOD)), PERIOD, "left_semi", null_safe=True)

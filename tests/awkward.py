@@ -13,7 +13,9 @@ from pathlib import Path
 
 from tests.builders import csv_lines, dwelling_lines, population_sheet, write_inputs
 
-ODD_TEXT = [None, "", " ", "Unknown", "nan", "-9", "unknown", 'a "b", c', "two\nlines", "cr\r\nlf", "back\\", "Ünï😀", "￮"]
+ODD_TEXT = [
+    None, "", " ", "Unknown", "nan", "-9", "unknown", 'a "b", c', "two\nlines", "cr\r\nlf", "back\\", "Ünï😀", "\uffee"
+]
 ODD_SPEEDS = ["<40", " <40", "60.0", " 80 ", "30.9", "60.", ".5", "-5", "1e2", "60\n", "0", "007", "2147483648", "٦٠"]
 ODD_NUMBERS = [None, -9, 0, -1, 13, 200, 2**31 - 1, -(2**31)]
 AREAS = ["Ashvale", "Brookmère", "Cole (NSW)", "Dunmore", "ashvale ", "Brookmere", "Col", "Xy", "Far Too Different"]
@@ -47,19 +49,26 @@ DIMENSION_FILES = {
     "dim_time.again.csv": ["time_of_day_id", "4", "04"],
     "dim_time.late.csv": ["time_of_day_id", "4"],
     "dim_road.csv": ['"road_id",speed_limit,speed_limit', "1,-2147483648,x", "2"],
-    "dim_road.faults.csv": ["road_id,speed_limit,speed_category", "3,2147483648,", "4, 5,", "5,1.5," + "é" * 21, "x,+1,"],
+    "dim_road.faults.csv": [
+        "road_id,speed_limit,speed_category", "3,2147483648,", "4, 5,", "5,1.5," + "é" * 21, "x,+1,"
+    ],
     "dim_holiday.csv": ["holiday_id,easter_period", "1,TRUE", "2,fAlse", '3,""'],
     "dim_holiday.faults.csv": ["holiday_id,easter_period", "7,yes", ",true"],
     "dim_crash_type.csv": ["crash_type_id,crash_type", "1," + "😀" * 20],
     "dim_vehicle.csv": ["vehicle_id,colour", "1,red"],
     "dim_date.csv": ["date_id,year,month", "1,2024,1"],
     "dim_person.csv": ["person_id"],
+    ".no name": ["a,A,,a`b.c", "1,x,2,3"],
     "dim_timetable.csv": ["flag,whole,huge,part,word,none", "true,-1,9223372036854775808,1.50,1.,", "FALSE,2,1,2,2"],
 }
 FACT_FILES = {
-    "fact_person_fatality.1.csv": ["fact_person_fatality_id,time_of_day_id,road_id,date_id,fatality_count", "1,2.0,1,1,1", "2,,"],
+    "fact_person_fatality.1.csv": [
+        "fact_person_fatality_id,time_of_day_id,road_id,date_id,fatality_count", "1,2.0,1,1,1", "2,,"
+    ],
     "fact_person_fatality.2.csv": ["road_id,fact_person_fatality_id", "3,3"],
-    "fact_person_fatality.3.csv": ["fact_person_fatality_id,crash_id,note", "4,9223372036854775807,a", "5,9223372036854775808"],
+    "fact_person_fatality.3.csv": [
+        "fact_person_fatality_id,crash_id,note", "4,9223372036854775807,a", "5,9223372036854775808"
+    ],
     "fact_person_fatality.4.csv": ["fact_person_fatality_id,road_id", "3,99", ",99"],
     "fact_person_fatality_old.csv": ["fact_person_fatality_id", "1"],
     "fact_fatal_crash.csv": ["crash_id,location_id", "1,1"],
@@ -112,7 +121,16 @@ def write_awkward_inputs(folder: Path, seed: int = 7) -> str:
             {"sheet_name": "Cover", "row_no": 1, "cells": ["Too short for a header"]},
         ],
         dwelling_report=dwelling_lines(
-            '"\tAshvale ",640,', "Ashvale,1", '"""Cole"" (NSW)","0"', '"A, B",7', '"Total",9', '"",1', "C,..", "D, 1", "E", ""
+            '"\tAshvale ",640,',
+            "Ashvale,1",
+            '"""Cole"" (NSW)","0"',
+            '"A, B",7',
+            '"Total",9',
+            '"",1',
+            "C,..",
+            "D, 1",
+            "E",
+            "",
         ),
         boundary_files=_boundary_files(),
         dimension_csv_lines=csv_lines(DIMENSION_FILES),
@@ -123,7 +141,10 @@ def write_awkward_inputs(folder: Path, seed: int = 7) -> str:
 def _boundary_files() -> list[dict]:
     ring = [[0, -1e-3], [1.5, 0, 9], [-1, 1], [0, -1e-3]]
     features = [
-        {"properties": {"STE_NAME21": "Victoria", "STE_CODE21": "02"}, "geometry": {"type": "Polygon", "coordinates": [ring]}},
+        {
+            "properties": {"STE_NAME21": "Victoria", "STE_CODE21": "02"},
+            "geometry": {"type": "Polygon", "coordinates": [ring]},
+        },
         {
             "properties": {"STE_NAME21": "Victoria", "AREASQKM21": 7},
             "geometry": {"bbox": [0, 0, 1, 1], "coordinates": [[ring, ring], [ring]], "type": "MultiPolygon"},

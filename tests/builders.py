@@ -57,7 +57,9 @@ def record(src_row: int, **values) -> dict:
 
 def revision(revision_id: int, crash_id: int, day: int, **values) -> dict:
     stamp = datetime(2024, 5, day)
-    return {**ORDINARY, "revision_id": revision_id, "crash_id": crash_id, "revised_at": stamp, "withdrawn": False, **values}
+    return {
+        **ORDINARY, "revision_id": revision_id, "crash_id": crash_id, "revised_at": stamp, "withdrawn": False, **values
+    }
 
 
 def population_sheet(name: str, figures: Sequence[tuple[str | None, str | None]]) -> list[dict]:

@@ -39,8 +39,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _in_order(rows: list, columns: list[str]) -> list[tuple]:
-    if "geometry" in columns or "geometries" in columns:
-        rows = [[_parsed(value) if name in ("geometry", "geometries") else value for name, value in zip(columns, row)] for row in rows]
+    for place in [place for place, name in enumerate(columns) if name in ("geometry", "geometries")]:
+        rows = [(*row[:place], _parsed(row[place]), *row[place + 1 :]) for row in rows]
     return sorted(map(tuple, rows), key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 

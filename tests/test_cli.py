@@ -14,7 +14,8 @@ def test_every_command_is_described():
 
 
 def test_a_query_takes_options_and_saves_its_result(spark, tmp_path, capsys):
-    data_dir, saved = write_inputs(tmp_path, crash_records=[record(1)], fatality_records=[record(1)]), tmp_path / "saved"
+    data_dir = write_inputs(tmp_path, crash_records=[record(1)], fatality_records=[record(1)])
+    saved = tmp_path / "saved"
     cli.main(["--save", str(saved), "mining_baskets", data_dir, "--speed", "category"])
     assert "speed_category=Medium" in Store(spark, saved).read(mining_baskets.__name__).first()["items"]
     cli.main(["list_tables", str(saved)])

@@ -71,7 +71,8 @@ def test_only_exact_halves_round_to_even(spark):
 
 def test_fraction_keys_order_what_doubles_cannot(spark):
     draw = random.Random(1)
-    triples = [tuple(10**12 - draw.randrange(4) for _ in range(3)) for _ in range(60)] + [(1, 2, 3), (2, 4, 3), (1, 1, 1)]
+    triples = [tuple(10**12 - draw.randrange(4) for _ in range(3)) for _ in range(60)]
+    triples += [(1, 2, 3), (2, 4, 3), (1, 1, 1)]
     keys = evaluate(spark, lambda n, a, c: numbers.fraction_sort_key(n, numbers.product(a, c)), "bigint " * 3, triples)
     ordered = sorted(zip((Fraction(n, a * c) for n, a, c in triples), keys))
     for (low, low_key), (high, high_key) in zip(ordered, ordered[1:]):

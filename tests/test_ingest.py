@@ -29,7 +29,8 @@ def sheet_of(records: list, columns: list[str]) -> list:
 
 def test_cells_of_every_kind_are_decoded():
     rows = (
-        '<row r="2"><c r="B2"><v>6.0E1</v></c><c><v>-9</v></c><c><v>30.9</v></c><c t="str"><f>A1</f><v> x </v></c></row>'
+        '<row r="2"><c r="B2"><v>6.0E1</v></c><c><v>-9</v></c><c><v>30.9</v></c>'
+        '<c t="str"><f>A1</f><v> x </v></c></row>'
         '<row><c r="AB3" t="inlineStr"><is><r><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></is></c></row>'
         '<row r="9"><c r="A9" s="1"/><c r="B9" t="inlineStr"><is><t/></is></c></row>'
     )
@@ -40,10 +41,14 @@ def test_cells_of_every_kind_are_decoded():
 
 def test_crash_sheets_are_matched_by_header_and_bad_files_are_listed(spark, tmp_path):
     header = ["State", "Remark", "CRASH ID #", None, "state"]
-    sheet = record_sheet(header, [" NSW ", None, -9, "x", "ignored"], [], [None, "only this"], ["", None, 20_000_000_001])
+    sheet = record_sheet(
+        header, [" NSW ", None, -9, "x", "ignored"], [], [None, "only this"], ["", None, 20_000_000_001]
+    )
     good = workbook({"Index": [["x"]], "Fatal_Crash": sheet})
     # The cut-off file is damaged on purpose.
-    files = {"a.xlsx": good, "a copy+1%.xlsx": good, "cut.xlsx": good[:200], "other.xlsx": workbook({"Fatality": sheet})}
+    files = {
+        "a.xlsx": good, "a copy+1%.xlsx": good, "cut.xlsx": good[:200], "other.xlsx": workbook({"Fatality": sheet})
+    }
     files["headless.xlsx"] = workbook({"Fatal_Crash": record_sheet([], ["NSW"])})
     staged_rows = ingest.ingest_crash_workbooks(spark, folder_of(tmp_path / "in", files), str(tmp_path / "out"))
 
@@ -61,7 +66,9 @@ def test_person_records_come_through_spreadsheets_as_through_a_table(spark, tiny
     files = [
         {
             "file_name": f"{part}.xlsx",
-            "content": workbook({"Fatality": sheet_of(records[part::3], draw.sample(list(PERSON_COLUMNS), 21))}, part == 1),
+            "content": workbook(
+                {"Fatality": sheet_of(records[part::3], draw.sample(list(PERSON_COLUMNS), 21))}, part == 1
+            ),
         }
         for part in range(3)
     ]
@@ -107,14 +114,18 @@ def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_a_csv_folder_becomes_typed_views(spark, tmp_path):
-    files = {"staff.1.csv": b'id,on leave,name\n1,TRUE,"Lee, A"\n', "staff.2.csv": b"hours,id\n1.5,2\n", "x.txt": b"a\n"}
+    files = {
+        "staff.1.csv": b'id,on leave,name\n1,TRUE,"Lee, A"\n', "staff.2.csv": b"hours,id\n1.5,2\n", "x.txt": b"a\n"
+    }
     assert delivery.infer_csv_schemas(spark, folder_of(tmp_path, files)).count() == 4
     rows = spark.sql("SELECT id, `on leave`, name, hours FROM staff ORDER BY id").collect()
     assert rows == [(1, True, "Lee, A", None), (2, None, None, 1.5)]
 
 
 def test_boundaries_are_read_from_loose_files(spark, tmp_path):
-    geometry = {"type": "Polygon", "coordinates": [[[0.1234567890123456, -35], [1, 1], [2, 1e-7], [0.1234567890123456, -35]]]}
+    geometry = {
+        "type": "Polygon", "coordinates": [[[0.1234567890123456, -35], [1, 1], [2, 1e-7], [0.1234567890123456, -35]]]
+    }
     document = {"type": "FeatureCollection", "features": [{"properties": {"STE_CODE21": "01"}, "geometry": geometry}]}
     folder = folder_of(tmp_path, {"states.geojson": json.dumps(document, indent=2).encode()})
     (feature,) = ingest.read_state_boundaries(spark, folder).collect()
@@ -140,7 +151,9 @@ def test_the_star_is_built_straight_from_published_files(spark, tmp_path):
 
     summary = landing.build_star_from_workbooks(spark, folder, output, *paths, "Crashes", "People")
     assert sorted(summary.dropna().collect()) == [("fact_fatal_crash", 2, 0, 4), ("fact_person_fatality", 2, 0, 2)]
-    places = star.dim_location(spark, output).select("location_id", "lga_name", "population_2023_lga", "dwelling_records")
+    places = star.dim_location(spark, output).select(
+        "location_id", "lga_name", "population_2023_lga", "dwelling_records"
+    )
     assert sorted(places.collect()) == [(1, "Ashvale", 900, None), (2, "Brook", None, 40)]
     with pytest.raises(ValueError, match="unreadable"):
         landing.land_source_files(spark, folder, None, paths[1], paths[1])

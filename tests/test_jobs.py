@@ -30,7 +30,9 @@ def built(spark, awkward_data, tmp_path_factory):
 
 @pytest.fixture
 def few_records(tmp_path):
-    crashes = [record(1, time_of_day="Night"), record(2, crash_id=1), record(3, speed_limit="Unposted", notes="No sign")]
+    crashes = [
+        record(1, time_of_day="Night"), record(2, crash_id=1), record(3, speed_limit="Unposted", notes="No sign")
+    ]
     population = population_sheet("Table 1", [("Ashvale", "1600000")])
     return write_inputs(tmp_path / "raw", crash_records=crashes, fatality_records=crashes, population_sheets=population)
 
@@ -41,7 +43,8 @@ def test_the_stored_tables_hold_the_defined_rows(spark, built, awkward_data, nam
 
 
 @pytest.mark.parametrize(
-    "query", [analysis.drill_across_facts, analysis.lga_rate_ranking, star.fatality_wide_table, user_sql.warehouse_query_slice]
+    "query",
+    [analysis.drill_across_facts, analysis.lga_rate_ranking, star.fatality_wide_table, user_sql.warehouse_query_slice],
 )
 def test_queries_give_the_same_on_a_stored_star(spark, built, awkward_data, query):
     assert_matches_sql(query(spark, built), cross_check_sql(query.__name__), awkward_data)
@@ -98,13 +101,17 @@ def test_reports_are_saved_in_order_and_a_failing_one_stops_no_other(spark, buil
 
 
 def test_states_without_a_rate_come_first(spark, tmp_path):
-    places = [("NSW", "Ashvale", "North"), ("NSW", "Ashvale", "South"), ("NSW", "Brook", "South"), ("Vic", "Brook", "West")]
+    places = [
+        ("NSW", "Ashvale", "North"), ("NSW", "Ashvale", "South"), ("NSW", "Brook", "South"), ("Vic", "Brook", "West")
+    ]
     crashes = [
         record(row, year=2023, state=state, national_lga_name_2021=area, sa4_name_2021=region)
         for row, (state, area, region) in enumerate([*places, ("NT", None, None)])
     ]
     population = population_sheet("Table 1", [("Ashvale", "800000"), ("Brook", "800000")])
-    rates = reports.report_state_rate(spark, write_inputs(tmp_path, crash_records=crashes, population_sheets=population))
+    rates = reports.report_state_rate(
+        spark, write_inputs(tmp_path, crash_records=crashes, population_sheets=population)
+    )
     assert rates.collect() == [
         ("NT", 1, None, None),
         ("NSW", 3, 1_600_000, Decimal("0.19")),
@@ -124,7 +131,7 @@ def test_the_dashboard_is_published_from_a_stored_star(spark, built, awkward_dat
 def test_user_reports_go_on_after_a_statement_fails(spark, built, tmp_path):
     scripts = {
         "a [draft].sql": "SELECT ';' AS x -- no end; here\n; SELEC typo; DROP VIEW dim_time; /* only; a comment */",
-        "b.sql": "SELECT raise_error('no') FROM dim_time;\nWITH t AS (FROM DIM_TIME) SELECT *, time_of_day FROM t LIMIT 1",
+        "b.sql": "SELECT raise_error('no');\nWITH t AS (FROM DIM_TIME) SELECT *, time_of_day FROM t LIMIT 1",
         "notes.txt": "SELECT 1",
     }
     for name, script in scripts.items():
@@ -150,7 +157,9 @@ def test_a_parameter_is_only_ever_a_value(spark, built):
     # Made-up attempts at SQL injection.
     assert user_sql.warehouse_query_slice(spark, built, states=["NSW') OR ('1'='1"]).isEmpty()
     assert user_sql.warehouse_query_slice(spark, built, articulated_truck="x' OR true --").isEmpty()
-    found = user_sql.query_warehouse(spark, built, "SELECT time_of_day FROM dim_time WHERE time_of_day = ?;", ["Day"], ["t"])
+    found = user_sql.query_warehouse(
+        spark, built, "SELECT time_of_day FROM dim_time WHERE time_of_day = ?;", ["Day"], ["t"]
+    )
     assert [row.t for row in found.collect()] == ["Day"]
 
 
@@ -182,7 +191,9 @@ def test_a_foreign_key_without_a_member_is_found(spark, few_records, tmp_path):
 
 
 def test_a_refresh_loads_typed_tables_and_can_be_repeated(spark, awkward_data, tmp_path):
-    first, second = (set(delivery.warehouse_refresh(spark, awkward_data, str(tmp_path), "handed_over").collect()) for _ in range(2))
+    first, second = (
+        set(delivery.warehouse_refresh(spark, awkward_data, str(tmp_path), "handed_over").collect()) for _ in range(2)
+    )
     assert first == second
     assert sorted(spark.table("handed_over.dim_time").collect()) == [(1, "Day"), (2, 'Ni"g,ht'), (3, None)]
     store = Store(spark, tmp_path)
@@ -198,7 +209,9 @@ def test_a_refresh_loads_typed_tables_and_can_be_repeated(spark, awkward_data, t
 def test_catalog_tables_are_created_once_and_appended_to_by_name(spark, tmp_path):
     warehouse = CatalogWarehouse(spark, "by_name")
     warehouse.create_tables(str(tmp_path / "first"))
-    warehouse.append(model.DIM_ROAD, literal_frame(spark, [(100.0, 1), (float("nan"), 2)], "speed_limit double, road_id int"))
+    warehouse.append(
+        model.DIM_ROAD, literal_frame(spark, [(100.0, 1), (float("nan"), 2)], "speed_limit double, road_id int")
+    )
     later = CatalogWarehouse(spark, "by_name")
     later.create_tables(str(tmp_path / "second"))
     assert sorted(later.read(model.DIM_ROAD).collect()) == [(1, None, 100, None), (2, None, None, None)]

@@ -37,7 +37,7 @@ def weighted(spark, rows: list[dict], schema: str):
 
 def test_itemsets_per_group_and_column_set_equal_brute_force(any_spark):
     draw = random.Random(3)
-    choices = {"g": ["x", "x", None], "a": ["1, b=2", "1", None], "a1": [True, False, None], "a_": ["", "😀", "￮"]}
+    choices = {"g": ["x", "x", None], "a": ["1, b=2", "1", None], "a1": [True, False, None], "a_": ["", "😀", "\uffee"]}
     choices |= dict.fromkeys("bcdef", [2, 2, 3])
     rows = [{column: draw.choice(values) for column, values in choices.items()} for _ in range(200)]
     rows.append({**rows[0], "g": "alone"})
@@ -54,7 +54,9 @@ def test_itemsets_per_group_and_column_set_equal_brute_force(any_spark):
 def test_long_itemsets_of_many_rare_items(spark):
     columns = [f"c{place}" for place in range(10)]
     rows = [{name: row if (row + place) % 10 else None for place, name in enumerate(columns)} for row in range(75)]
-    found = itemsets.frequent_itemsets(weighted(spark, rows, ", ".join(f"{name} int" for name in columns)), [columns], 0.01)
+    found = itemsets.frequent_itemsets(
+        weighted(spark, rows, ", ".join(f"{name} int" for name in columns)), [columns], 0.01
+    )
     assert counts_of(found.frame) == brute_force(rows, 0.01)
 
 
@@ -77,7 +79,8 @@ def test_itemsets_of_the_warehouse_equal_those_of_fp_growth(spark, tiny_data):
 
 
 def test_bounds_are_inclusive_and_equal_fractions_tie(spark):
-    rows = [{"a": "p", "t": "x"}] * 3 + [{"a": "p", "t": "y"}] * 2 + [{"a": "o", "t": "x"}] * 87 + [{"a": "o", "t": "y"}] * 58
+    counts = Counter({("p", "x"): 3, ("p", "y"): 2, ("o", "x"): 87, ("o", "y"): 58})
+    rows = [{"a": a, "t": t} for a, t in counts.elements()]
     frequent = itemsets.frequent_itemsets(weighted(spark, rows, "a string, t string"), [["a", "t"]], 0.02)
     ranked = rules.strongest(rules.rules_for_target(frequent, "t=", 0.6, 1.0), 10)
     assert sorted(ranked.select("rule_rank", *rules.SIDES, *rules.METRICS).collect()) == [

@@ -47,7 +47,9 @@ def test_expected_counts_reach_the_limit_of_the_fit(spark, data_dir, tmp_path):
     cells = models.expected_death_counts(spark, data_dir, str(tmp_path)).collect()
     assert {cell[:3]: cell.observed for cell in cells} == observed
     for cell in cells:
-        assert (cell.expected, cell.ratio) == pytest.approx((limit[cell[:3]], cell.observed / limit[cell[:3]]), rel=0.01)
+        assert (cell.expected, cell.ratio) == pytest.approx(
+            (limit[cell[:3]], cell.observed / limit[cell[:3]]), rel=0.01
+        )
     fit = Store(spark, tmp_path).marks["fit"]
     assert fit["iterations"] > 0 and fit["gap"] < 1e-3
 
@@ -57,7 +59,9 @@ def test_the_fit_is_the_same_by_array_and_by_joins(any_spark):
     rows = literal_frame(any_spark, observed.elements(), "a string, b string, c string")
     fit = fit_two_way_totals(rows, ["a", "b", "c"], max_iterations=2)
     limit = plain_fit(observed, 2)
-    assert {cell[:3]: cell.expected for cell in fit.cells.collect()} == pytest.approx({cell: limit[cell] for cell in observed})
+    assert {cell[:3]: cell.expected for cell in fit.cells.collect()} == pytest.approx(
+        {cell: limit[cell] for cell in observed}
+    )
 
 
 def mismatches(profile, centre) -> int:
@@ -75,7 +79,9 @@ def test_clusters_are_stable_and_explain_the_deaths(spark, data_dir, tmp_path):
     assert {row[:6]: row.deaths for row in rows} == deaths
     assert {row.cluster_id: row.centre for row in rows} == centres and sorted(centres) == list(range(1, 9))
     for row in rows:
-        assert row.mismatches == mismatches(row, row.centre) == min(mismatches(row, other) for other in centres.values())
+        assert row.mismatches == mismatches(row, row.centre) == min(
+            mismatches(row, other) for other in centres.values()
+        )
     for cluster_id, centre in centres.items():
         members = Counter({row[:6]: row.deaths for row in rows if row.cluster_id == cluster_id})
         assert all(tally[value] == max(tally.values()) for value, tally in zip(centre, tallies(members)))
@@ -88,7 +94,8 @@ def test_the_road_user_model_beats_the_baseline_on_later_years(spark, small_data
     scored = models.predict_road_user(spark, small_data, str(tmp_path)).collect()
     deaths = rows_of(small_data, "fatality_wide_table", ["fact_person_fatality_id", "year", "road_user"])
     training = Counter(user for _, year, user in deaths if user != "Unknown" and year and year <= 2022)
-    roles = {key: "impute" if user == "Unknown" else "test" for key, year, user in deaths if user == "Unknown" or (year or 0) > 2022}
+    roles = {key: "test" for key, year, _ in deaths if year and year > 2022}
+    roles |= {key: "impute" for key, _, user in deaths if user == "Unknown"}
     assert sorted(row[:2] for row in scored) == sorted(roles.items())
     assert all(row.predicted_road_user in training and 0 <= row.probability <= 1 for row in scored)
 
@@ -103,7 +110,9 @@ def test_the_road_user_model_copes_with_one_class_and_unseen_values(spark, tmp_p
     odd = {"crash_type": None, "dayweek": None, "national_road_type": "Ferry", "age": 999}
     people = [record(1, year=2020), record(2, road_user="Cyclist", **odd), record(3, year=None, road_user=None)]
     scored = models.predict_road_user(spark, write_inputs(tmp_path, crash_records=people, fatality_records=people))
-    assert sorted(scored.collect()) == [(2, "test", "Cyclist", "Passenger", 1.0), (3, "impute", "Unknown", "Passenger", 1.0)]
+    assert sorted(scored.collect()) == [
+        (2, "test", "Cyclist", "Passenger", 1.0), (3, "impute", "Unknown", "Passenger", 1.0)
+    ]
 
 
 def test_the_rule_classifier_reports_its_own_results(spark, tiny_data, tmp_path):
@@ -117,13 +126,17 @@ def test_the_rule_classifier_reports_its_own_results(spark, tiny_data, tmp_path)
 def test_the_forecast_beats_repeating_last_year_without_seeing_this_one(spark, small_data, tmp_path):
     rows = models.forecast_monthly_deaths(spark, small_data).collect()
     deaths = Counter(rows_of(small_data, "clean_fatalities", ["state", "month", "year"]))
-    assert all((row.actual_deaths, row.previous_deaths) == (deaths[(*row[:2], 2024)], deaths[(*row[:2], 2023)]) for row in rows)
+    assert all(
+        (row.actual_deaths, row.previous_deaths) == (deaths[(*row[:2], 2024)], deaths[(*row[:2], 2023)]) for row in rows
+    )
     error = sum(abs(row.forecast_deaths - row.actual_deaths) for row in rows)
     assert error <= 0.95 * sum(abs(row.previous_deaths - row.actual_deaths) for row in rows)
 
     earlier = pq.read_table(input_path(small_data, "fatality_records"), filters=[("year", "<", 2024)]).to_pylist()
     blind = models.forecast_monthly_deaths(spark, write_inputs(tmp_path, fatality_records=earlier)).collect()
-    assert {row[:2]: row.forecast_deaths for row in blind} == pytest.approx({row[:2]: row.forecast_deaths for row in rows})
+    assert {row[:2]: row.forecast_deaths for row in blind} == pytest.approx(
+        {row[:2]: row.forecast_deaths for row in rows}
+    )
 
 
 def test_the_forecast_covers_every_month_of_every_known_state(spark, awkward_data):
@@ -136,7 +149,9 @@ def test_the_forecast_follows_trend_and_season_past_odd_years(spark):
     def count(size: int, year: int, month: int) -> int:
         return round(size * 1.1 ** (year - 2010) * (2 if month == 12 else 1) * (0.5 if year == 2022 else 1))
 
-    history = [(size, *date, count(size, *date)) for size in (300, 900) for date in product(range(2010, 2024), range(1, 13))]
+    history = [
+        (size, *date, count(size, *date)) for size in (300, 900) for date in product(range(2010, 2024), range(1, 13))
+    ]
     monthly = literal_frame(spark, [*history, (300, 1900, 1, 1)], "series int, year int, month int, count bigint")
     for size, month, forecast in forecast_year(monthly, "series", 2024).collect():
         assert forecast == pytest.approx(count(size, 2024, month), rel=0.01)
@@ -144,7 +159,9 @@ def test_the_forecast_follows_trend_and_season_past_odd_years(spark):
 
 def test_distinct_crashes_are_estimated_closely(spark, data_dir, tmp_path):
     crashes = {}
-    for state, user, year, crash_id in rows_of(data_dir, "clean_fatalities", ["state", "road_user", "year", "crash_id"]):
+    for state, user, year, crash_id in rows_of(
+        data_dir, "clean_fatalities", ["state", "road_user", "year", "crash_id"]
+    ):
         if crash_id is not None:
             for key in ((state, user, year, False), (state, user, None, True)):
                 crashes.setdefault(key, []).append(crash_id)

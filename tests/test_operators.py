@@ -80,7 +80,9 @@ def test_members_of_overlapping_keys_are_kept_apart(spark):
 def test_distinct_cube_equals_a_plain_cube(spark):
     rows = skewed(spark, "n", 120).selectExpr("key", "nullif(n % 4, 0) AS a", "n % 5 AS b")
     plain = rows.cube("a", "b").agg(
-        F.grouping_id().alias("level_code"), F.count("*").alias("row_count"), F.count_distinct("key").alias("entity_count")
+        F.grouping_id().alias("level_code"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("key").alias("entity_count"),
     )
     assert bag(distinct_cube(rows, ["a", "b"], "key")) == bag(plain)
 

@@ -57,8 +57,12 @@ def test_appends_go_by_column_name(spark, tmp_path):
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     draw = random.Random(4)
     # Made-up text built from the characters that CSV readers trip on.
-    pieces = ["a", ",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "😀", "﻿", "￿", "\x00", "null", "\\N"]
-    texts = [None, "", *pieces, *("".join(draw.choices(pieces, k=draw.randrange(1, 6))) for _ in range(500)), "x" * 50_000]
+    pieces = [
+        "a", ",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "😀", "\ufeff", "\uffff", "\x00", "null", "\\N"
+    ]
+    texts = [
+        None, "", *pieces, *("".join(draw.choices(pieces, k=draw.randrange(1, 6))) for _ in range(500)), "x" * 50_000
+    ]
     rows = [(text, place, [True, False, None][place % 3], text) for place, text in enumerate(texts)]
     with Store(spark, tmp_path).change() as change:
         change.write("t", literal_frame(spark, rows, "first string, id int, flag boolean, last string"), "csv")
@@ -66,7 +70,9 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
 
 
 def test_csv_spells_values_as_other_tools_expect(spark, tmp_path):
-    rows = literal_frame(spark, [(60, True, False, None, 'a "b"')], "n int, yes boolean, no boolean, none string, t string")
+    rows = literal_frame(
+        spark, [(60, True, False, None, 'a "b"')], "n int, yes boolean, no boolean, none string, t string"
+    )
     with Store(spark, tmp_path).change() as change:
         change.write("t", rows, "csv")
     (file,) = Path(change.paths("t")[0]).glob("*.csv")
