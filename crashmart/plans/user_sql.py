@@ -87,6 +87,8 @@ def run_user_reports(
     statement with its status, and the rows and name of its result.
     """
     files = FileSystem(spark, reports)
+    if not files.exists(str(reports)):
+        raise FileNotFoundError(reports)
     statements = {
         (name, number): statement
         for name in files.names_in(str(reports))

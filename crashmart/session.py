@@ -41,6 +41,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, made ready for ``DataFrame.checkpoint``.
 
@@ -52,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not is_single_machine(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="crashmart-")
         if not in_use:

@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 
 from crashmart.operators.frames import literal_frame
+from crashmart.operators.sizing import materialize
 from crashmart.plans import analysis, dashboard, delivery, exports, quality, rebuild, records, reports, star, user_sql
 from crashmart.plans.cross_checks import cross_check_sql
 from crashmart.sources.inputs import read_input
-from crashmart.sources.jdbc import embedded_database
+from crashmart.sources.jdbc import Database, embedded_database
 from crashmart.sources.store import Store
 from crashmart.warehouse import model
 from crashmart.warehouse.catalog import CatalogWarehouse
@@ -76,6 +77,14 @@ def test_a_second_database_load_does_not_double_the_rows(spark, few_records):
     assert [exports.database_roundtrip(spark, few_records, database).count() for _ in range(2)] == [2, 2]
 
 
+def test_a_database_load_with_repeated_rows_is_done_again(spark, monkeypatch):
+    counts = iter([4, 3])
+    monkeypatch.setattr(Database, "row_count", lambda *_: next(counts))
+    database = embedded_database(spark, "retried")
+    database.replace_table("numbers", materialize(spark.range(1, 4)))
+    assert list(counts) == [] and database.read_table(spark, "numbers", "id", 3).count() == 3
+
+
 def test_quarantine_keeps_the_whole_raw_row(spark, few_records, tmp_path):
     records.rejected_records(spark, few_records, str(tmp_path / "out"))
     stored = Store(spark, tmp_path / "out").read("quarantine").select("source", "raw_value", "notes", "age")
