@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crashmart.functions.numbers import at_least
@@ -25,7 +25,7 @@ from crashmart.operators.chunk_counts import count_in_chunk, frequent_in_chunk
 from crashmart.operators.joins import hot_key_rows, join_sized
 from crashmart.operators.sizing import Sized, materialize
 
-# No piece of a profile is more than this share of its chunk, unless the profile is that share of all chunks.
+# A profile that would weigh more than this share of a chunk is cut into pieces.
 _LARGEST_PIECE = 0.0002
 
 # The counting code travels with the task, so executors need no copy of this package.
@@ -43,18 +43,24 @@ def frequent_itemsets(
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1")
     columns, support = sorted(set().union(*column_sets)), Fraction(str(min_support))
-    profiles, most_chunks = _with_group_sizes(weighted.select(*by, *columns, "basket_count"), by)
+    saved = materialize(weighted.select(*by, *columns, "basket_count"), total=F.sum("basket_count"))
+    chunk_rows = hot_key_rows(weighted.sparkSession)
+    profiles, most_chunks = _with_group_sizes(saved, by, chunk_rows)
     pieces = _dealt(profiles, columns)
-    schema, chunk = pieces.schema.toNullable(), [*by, "_chunk"]
+    schema = pieces.schema.toNullable()
+
+    def by_chunk(rows: DataFrame) -> GroupedData:
+        # A chunk is few bytes but much work, so the number of tasks is not left to adaptive execution.
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, saved.rows // chunk_rows)
+        return rows.repartition(tasks if by or most_chunks > 1 else 1, *by, "_chunk").groupBy(*by, "_chunk")
 
-    found = pieces.groupBy(*chunk).applyInArrow(lambda rows: frequent_in_chunk(rows, column_sets, support), schema)
+    found = by_chunk(pieces).applyInArrow(lambda rows: frequent_in_chunk(rows, column_sets, support), schema)
     # Where each group fits in one chunk, its counts are complete already.
     if most_chunks > 1:
         candidates = found.drop("_chunk", "basket_count").distinct()
         asked = candidates.withColumn("_chunk", F.explode(F.expr("sequence(0L, _chunks - 1)")))
-        counted = pieces.groupBy(*chunk).cogroup(asked.groupBy(*chunk)).applyInArrow(
-            lambda rows, itemsets: count_in_chunk(rows, itemsets, columns), schema
-        )
+        paired = by_chunk(pieces).cogroup(by_chunk(asked))
+        counted = paired.applyInArrow(lambda rows, itemsets: count_in_chunk(rows, itemsets, columns), schema)
         found = counted.groupBy(*by, "total", *columns).agg(F.sum("basket_count").alias("basket_count"))
         found = found.where(at_least(F.col("basket_count"), F.col("total"), min_support))
     return materialize(found.select(*by, basket_items(found, columns).alias("items"), "basket_count", "total"))
@@ -71,10 +77,8 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(one_shorter.distinct(), "items", "left_anti")
 
 
-def _with_group_sizes(weighted: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
-    """The saved profiles with their group's ``total`` and number of ``_chunks``, and the highest such number."""
-    chunk_rows = hot_key_rows(weighted.sparkSession)
-    saved = materialize(weighted, total=F.sum("basket_count"))
+def _with_group_sizes(saved: Sized, by: Sequence[str], chunk_rows: int) -> tuple[DataFrame, int]:
+    """The profiles with their group's ``total`` and number of ``_chunks``, and the highest such number."""
     if not by:
         chunks = math.ceil(saved.rows / chunk_rows)
         sizes = {"total": saved.observed["total"], "_chunks": chunks or None}

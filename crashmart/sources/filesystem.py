@@ -17,6 +17,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if there is no such folder."""
         if not self.exists(folder):

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashmart.operators.frames import literal_frame
 from crashmart.operators.joins import rows_not_in
-from crashmart.operators.sizing import materialize
 from crashmart.sources.inputs import CRASH_VALUES, read_input
 from crashmart.sources.store import Change, Store
+from crashmart.streaming import history
 from crashmart.streaming.feeds import Feed, start_job
 from crashmart.warehouse import revisions
 from crashmart.warehouse.dimensions import attach_keys, natural_keys, staged
@@ -80,7 +80,7 @@ def distinct_crashes(
     """Append each distinct cleaned crash report to ``distinct_crashes`` once, however late it is sent again.
 
     The stored table is itself the memory of what has been seen, so there is no state that grows. A copy
-    has the filing time of its original, so a batch reads back only the stretch of time that it covers.
+    has the filing time of its original, so a batch reads back only the stretches of time that it covers.
     """
     reports = staged(crashes.read(spark, CRASHES), "crash_id", "reported_at", *CRASH_VALUES)
     return start_job(reports.where("crash_id IS NOT NULL"), output, _append_unseen, poll_interval)
@@ -99,12 +99,6 @@ def apply_revisions(
 
 
 def _append_unseen(batch: DataFrame, change: Change) -> None:
-    filed = F.col("reported_at")
-    unseen = batch.distinct()
-    if DISTINCT_CRASHES in change:
-        new = materialize(unseen, since=F.min(filed).cast("string"), until=F.max(filed).cast("string"))
-        since, until = (F.lit(new.observed[end]).cast("timestamp_ntz") for end in ("since", "until"))
-        stored = change.read(DISTINCT_CRASHES).where(filed.between(since, until) | filed.isNull())
-        unseen = rows_not_in(new, stored)
-    # Sorted by time, the stored reports can be skipped by row group.
-    change.append(DISTINCT_CRASHES, unseen.sortWithinPartitions(filed))
+    new, stretches = history.save_batch(batch.distinct())
+    unseen = rows_not_in(new, history.recall(change, DISTINCT_CRASHES, stretches, like=new.frame))
+    history.remember(change, DISTINCT_CRASHES, unseen, stretches)

@@ -2,32 +2,32 @@
 
 No pair may be lost for being late, so a stream-to-stream join could never drop state, and it would keep
 all reports of a heavily reported crash in one task. The reports are stored as tables instead. Each batch
-reads back only the stretch of time that its own reports can pair with, through joins that split hot keys.
+reads back only the stretches of time that its own reports can pair with, through joins that split hot keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashmart.operators.frames import union_all
 from crashmart.operators.joins import join_salted
-from crashmart.operators.sizing import Sized, materialize
+from crashmart.operators.sizing import Sized
+from crashmart.session import run_concurrently
 from crashmart.sources.store import Change
 from crashmart.streaming.feeds import Feed, start_job
+from crashmart.streaming.history import DAY, SECOND, STRETCH, filing_micros, recall, remember, save_batch, stretch_of
 from crashmart.warehouse.dimensions import staged
 from crashmart.warehouse.model import CRASHES, PEOPLE
 
 PAIRS = "pairs"
 REPORTS = "reports"
 
-# A person may be reported from this many days before the crash to this many days after it.
-DAYS_BEFORE, DAYS_AFTER = 1, 30
+# A person may be reported from this long before the crash to this long after it. Together they are one stretch.
+BEFORE, AFTER = 1 * DAY, 30 * DAY
 
-_SECOND = 1_000_000
-_DAY = 86_400 * _SECOND
-_REACH = (DAYS_BEFORE + DAYS_AFTER) * _DAY
+# The stretch is part of the key, so that reports of one crash that lie years apart are never compared.
 _JOIN_KEY = ["crash_id", "stretch"]
 
 
@@ -46,39 +46,39 @@ def match_people_to_crashes(
 
 def _reports(raw: DataFrame, origin: str, *columns: str) -> DataFrame:
     records = staged(raw, "src_row", "crash_id", "reported_at", *columns).dropna(subset=["crash_id", "reported_at"])
-    # A difference of two stamps without a zone does not depend on the zone of the session.
-    micros = f"bigint(CAST(reported_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)) * {_SECOND})"
-    return records.selectExpr("crash_id", f"{micros} AS micros", f"src_row AS {origin}", *columns)
+    return records.withColumnRenamed("src_row", origin)
 
 
 def _pair_batch(batch: DataFrame, change: Change) -> None:
     """Write the pairs whose later half is in this batch, which gives every pair exactly once."""
-    new = materialize(batch, since=F.min("micros") - _REACH, until=F.max("micros") + _REACH)
-    earlier = new.frame.where("false")
-    if REPORTS in change and new.rows:
-        earlier = change.read(REPORTS).where(F.col("micros").between(new.observed["since"], new.observed["until"]))
+    new, stretches = save_batch(batch)
+    nearby = [stretch + step for stretch in stretches for step in (-STRETCH, 0, STRETCH)]
+    earlier = recall(change, REPORTS, nearby, like=new.frame)
     pairs = [
         _pairs(_people(earlier.unionByName(new.frame)), new.grown(_crashes(new.frame), 2)),
         _pairs(_crashes(earlier), new.reshaped(_people(new.frame))),
     ]
-    # Sorted by time, the stored reports can be skipped by row group.
-    change.append_all({PAIRS: union_all(pairs), REPORTS: new.frame.sortWithinPartitions("micros")})
+    run_concurrently(
+        change.spark,
+        lambda: change.append(PAIRS, union_all(pairs)),
+        lambda: remember(change, REPORTS, new.frame, stretches),
+    )
 
 
 def _people(reports: DataFrame) -> DataFrame:
-    time = F.col("micros")
+    time = filing_micros()
     return reports.where("person_src_row IS NOT NULL").select(
-        "crash_id", _stretch(time).alias("stretch"), "person_src_row", time.alias("person_micros"), "age", "road_user"
+        "crash_id", stretch_of(time).alias("stretch"), "person_src_row", time.alias("person_micros"), "age", "road_user"
     )
 
 
 def _crashes(reports: DataFrame) -> DataFrame:
-    """Each crash report twice: its people are filed in one of two neighbouring stretches of time."""
-    time = F.col("micros")
-    first = _stretch(time - DAYS_BEFORE * _DAY)
+    """Each crash report twice: its people are filed in one of two neighbouring stretches."""
+    time = filing_micros()
+    first = stretch_of(time - BEFORE)
     return reports.where("crash_src_row IS NOT NULL").select(
         "crash_id",
-        F.explode(F.array(first, first + _REACH)).alias("stretch"),
+        F.explode(F.array(first, first + STRETCH)).alias("stretch"),
         "crash_src_row",
         time.alias("crash_micros"),
         "state",
@@ -86,22 +86,17 @@ def _crashes(reports: DataFrame) -> DataFrame:
     )
 
 
-def _stretch(micros: Column) -> Column:
-    """Joining on this keeps reports of one crash that lie years apart from being compared at all."""
-    return micros - F.pmod(micros, F.lit(_REACH))
-
-
 def _pairs(reports: DataFrame, partners: Sized) -> DataFrame:
     if partners.is_small:
         joined = reports.join(partners.hinted(), _JOIN_KEY)
     else:
         joined = join_salted(reports, partners.frame, _JOIN_KEY, "inner", many_to_many=True)
     lag = "(person_micros - crash_micros)"
-    return joined.where(f"{lag} BETWEEN {-DAYS_BEFORE * _DAY} AND {DAYS_AFTER * _DAY}").selectExpr(
+    return joined.where(f"{lag} BETWEEN {-BEFORE} AND {AFTER}").selectExpr(
         "person_src_row",
         "crash_src_row",
         "crash_id",
-        f"{lag} div {_SECOND} AS lag_seconds",
+        f"{lag} div {SECOND} AS lag_seconds",
         "state",
         "number_fatalities",
         "age",

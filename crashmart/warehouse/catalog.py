@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashmart.functions.text import quote_name
 from crashmart.operators.sizing import Sized, measure, size_metrics
+from crashmart.sources.filesystem import FileSystem
 from crashmart.warehouse.model import TABLES, Table
 from crashmart.warehouse.star import StoredStar
 
@@ -32,6 +33,7 @@ class CatalogWarehouse:
 
     def create_tables(self, folder: str) -> None:
         """Create the tables that do not exist, dimensions first, with their files in the new ``folder``."""
+        folder = FileSystem(self.spark, folder).qualified(folder)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION :path", {"path": folder})
         for table in TABLES:
             if not self.spark.catalog.tableExists(self.name_of(table)):

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from crashmart.operators.frames import literal_frame
 from crashmart.plans import records, star
 from crashmart.plans.revisions import upsert_crash_revisions
 from crashmart.sources.filesystem import FileSystem
 from crashmart.sources.inputs import CRASH_VALUES, input_path, read_input
 from crashmart.sources.store import Store
-from crashmart.streaming import jobs, matching
+from crashmart.streaming import history, jobs, matching
 from crashmart.streaming.feeds import Feed
 from crashmart.warehouse.cleaning import clean_records
 from crashmart.warehouse.model import CRASHES, PEOPLE, REVISIONS
@@ -111,6 +112,18 @@ def test_a_resend_is_recognised_after_a_restart(spark, tmp_path):
     assert Counter(stored.select("crash_id", "state").collect()) == {(1, None): 1, (1, "NSW"): 1}
 
 
+def test_a_batch_opens_only_the_history_of_its_own_time(spark, tmp_path):
+    store, covered = Store(spark, tmp_path), []
+    for stamp in (datetime(2020, 1, 1), None, datetime(2024, 1, 1)):
+        reports, stretches = history.save_batch(literal_frame(spark, [[stamp]], "reported_at timestamp_ntz"))
+        covered.append((stamp, stretches))
+        with store.change() as change:
+            history.remember(change, "reports", reports.frame, stretches)
+    for stamp, stretches in covered:
+        recalled = history.recall(Store(spark, tmp_path), "reports", stretches, like=reports.frame)
+        assert (recalled.collect(), len(recalled.inputFiles())) == ([(stamp,)], 1)
+
+
 def test_revisions_in_any_order_give_the_merged_table(spark, awkward_data, replay):
     store = replay(lambda output, feed: jobs.apply_revisions(spark, feed, awkward_data, output), REVISIONS)
     assert sorted(current_crashes(store).collect()) == sorted(upsert_crash_revisions(spark, awkward_data).collect())
