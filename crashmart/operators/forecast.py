@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashmart.operators.ordering import RANGE, in_one_range
+
 # Growth is measured over spans of up to this many years, and the level is taken from this many last years.
 _GROWTH_SPAN = 4
 _LEVEL_YEARS = 3
+# A steeper yearly change in the logarithm of the total comes from gaps in the records, not from a trend.
+_STEEPEST_TREND = 0.5
 # In the shares of series and months, a year counts this much of the year after it.
 _YEARLY_DECAY = 0.85
 # A series follows its own season only as far as its count outweighs this many cases of the common season.
@@ -35,11 +39,12 @@ def forecast_year(monthly: DataFrame, series: str, year: int) -> DataFrame:
 
 def _projected_total(past: DataFrame, year: int) -> Column:
     """Medians keep an exceptional year, or a few misdated records, from bending the trend."""
-    in_time = Window.orderBy("year")
+    all_years = Window.partitionBy(RANGE)
+    in_time = all_years.orderBy("year")
     before = in_time.rowsBetween(-_GROWTH_SPAN, -1)
     growth = F.log(F.col("total") / F.first("total").over(before)) / (F.col("year") - F.first("year").over(before))
-    # These windows see one row per year.
-    years = past.groupBy("year").agg(F.sum("count").alias("total")).withColumn("growth", growth)
-    trend = F.coalesce(F.median("growth").over(Window.partitionBy()), F.lit(0.0))
+    years = in_one_range(past.groupBy("year").agg(F.sum("count").alias("total"))).withColumn("growth", growth)
+    typical = F.coalesce(F.median("growth").over(all_years), F.lit(0.0))
+    trend = F.signum(typical) * F.least(F.abs(typical), F.lit(_STEEPEST_TREND))
     projections = years.select("year", (F.col("total") * F.exp(trend * (year - F.col("year")))).alias("projected"))
     return projections.orderBy(F.desc("year")).limit(_LEVEL_YEARS).agg(F.median("projected")).scalar()

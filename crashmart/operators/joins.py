@@ -16,6 +16,8 @@ HOT_KEY_ROWS = 100_000
 # A key that is not among this many heaviest keys holds less than 0.01% of the rows and needs no splitting.
 _MOST_HOT_KEYS = 10_000
 _PROBES_PER_HOT_KEY = 200
+# More shares than this for each task would add copies without evening out the load any further.
+_SHARES_PER_TASK = 8
 _SALTS = ("_left_salt", "_right_salt")
 
 
@@ -89,8 +91,10 @@ def hot_keys(rows: DataFrame, key: Column) -> Sized:
     limit = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
     weights = rows.select(key.alias("_key")).sample(fraction, seed=0).groupBy("_key").count()
-    shares = weights.select("_key", F.ceil(F.col("count") / (limit * fraction)).alias("_shares"))
-    return materialize(shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(_MOST_HOT_KEYS))
+    heaviest = weights.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    enough = _SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.least(F.ceil(F.col("count") / (limit * fraction)), F.lit(enough))
+    return materialize(heaviest.select("_key", shares.alias("_shares")))
 
 
 def _salt(dealt: DataFrame, copied: DataFrame, key: Column, hot: Sized, salt: str) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,8 @@ from crashmart.operators.sizing import Sized, materialize
 
 Order = Sequence[Column | str]
 
+RANGE = "_range"
+
 # Positions are unique, so a block of 2^14 consecutive positions holds at most that many rows.
 _BLOCK_BITS = 14
 
@@ -22,6 +24,9 @@ def top_k(rows: DataFrame, k: int, order: Order, rank: str, by: Sequence[str] =
     Spark applies the bound inside each task before the shuffle (a partial ``WindowGroupLimit``), so a
     group sends on ``k`` rows per task however many it has.
     """
+    if not by:
+        first = in_one_range(rows.orderBy(*order).limit(k))
+        return first.withColumn(rank, F.row_number().over(Window.partitionBy(RANGE).orderBy(*order))).drop(RANGE)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
@@ -37,16 +42,15 @@ def running_total(table: Sized, order: Order, weight: Column, name: str) -> Data
     A small table is summed by one task. A large one is cut into ranges of the order, and each range
     adds the total of the ranges before it.
     """
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = F.sum(weight).over(Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     if table.is_small:
-        return table.frame.coalesce(1).withColumn(name, F.sum(weight).over(so_far))
+        return in_one_range(table.frame).withColumn(name, so_far).drop(RANGE)
     ranges = _cut_into_ranges(table.frame, order)
-    totals = ranges.groupBy("_range").agg(F.sum(weight).alias("_total"))
-    before = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
     # One row per shuffle partition, whatever the size of the table.
-    offsets = F.broadcast(totals.select("_range", before.alias("_before")))
-    summed = F.col("_before") + F.sum(weight).over(so_far.partitionBy("_range"))
-    return ranges.join(offsets, "_range").withColumn(name, summed).drop("_range", "_before")
+    totals = ranges.groupBy(RANGE).agg(F.sum(weight).alias("_total"))
+    before = F.sum("_total").over(Window.orderBy(RANGE)) - F.col("_total")
+    offsets = F.broadcast(totals.select(RANGE, before.alias("_before")))
+    return ranges.join(offsets, RANGE).withColumn(name, F.col("_before") + so_far).drop(RANGE, "_before")
 
 
 def number_rows(table: Sized, order: Order, name: str) -> DataFrame:
@@ -64,19 +68,21 @@ def rank_members(cells: Sized, measure: str, ranks: Mapping[str, str]) -> DataFr
     return ranked
 
 
-def number_by_position(rows: DataFrame, position: str, name: str, counted: DataFrame | None = None) -> DataFrame:
+def block_offsets(rows: DataFrame, position: str) -> Sized:
+    """For each block of neighbouring positions, how many rows lie in the blocks before it."""
+    sizes = materialize(rows.groupBy(F.shiftright(position, _BLOCK_BITS).alias("_block")).count())
+    ends = running_total(sizes, ["_block"], F.col("count"), "_end")
+    return sizes.reshaped(ends.selectExpr("_block", "_end - count AS _before"))
+
+
+def number_by_position(rows: DataFrame, position: str, name: str, offsets: Sized) -> DataFrame:
     """Number the rows of a fact-sized table 1, 2, 3 and so on by a unique integer column with gaps.
 
-    Rows are numbered inside blocks of neighbouring positions, and each block adds the rows of the blocks
-    before it. The table is shuffled once and never stored. ``counted`` may be a cheaper frame with the
-    same positions, from which the blocks are counted.
+    Rows are numbered inside their block and add its :func:`block_offsets`, which may be counted on any
+    frame with the same positions. The table is shuffled once and never stored.
     """
-    block = F.shiftright(position, _BLOCK_BITS)
-    sizes = materialize((rows if counted is None else counted).groupBy(block.alias("_block")).count())
-    ends = running_total(sizes, ["_block"], F.col("count"), "_end")
-    offsets = sizes.reshaped(ends.selectExpr("_block", "_end - count AS _before"))
     number = F.col("_before") + F.row_number().over(Window.partitionBy("_block").orderBy(position))
-    blocks = rows.withColumn("_block", block).join(offsets.hinted(), "_block")
+    blocks = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS)).join(offsets.hinted(), "_block")
     return blocks.withColumn(name, number).drop("_block", "_before")
 
 
@@ -114,18 +120,18 @@ def chain_rows(
     is_hot = hashed == F.col("_key")
     light = chained(rows.join(hot.hinted(), is_hot, "left_anti"), key).drop("_is_last")
     ranges = _cut_into_ranges(rows.join(hot.hinted(), is_hot, "left_semi"), [key, *order])
-    across = Window.partitionBy(key).orderBy("_range")
+    across = Window.partitionBy(key).orderBy(RANGE)
     links = materialize(
-        ranges.groupBy(key, "_range")
+        ranges.groupBy(key, RANGE)
         .agg(F.count("*").alias("_rows"), F.min_by(value, F.struct(*order)).alias("_first"))
         .select(
             key,
-            "_range",
+            RANGE,
             (F.sum("_rows").over(across) - F.col("_rows")).alias("_before"),
             F.lead("_first").over(across).alias("_after"),
         )
     )
-    heavy = chained(ranges, key, "_range").join(links.hinted(), [key, "_range"])
+    heavy = chained(ranges, key, RANGE).join(links.hinted(), [key, RANGE])
     heavy = heavy.withColumns(
         {
             number: (F.col("_before") + F.col(number)).cast("int"),
@@ -135,6 +141,14 @@ def chain_rows(
     return light.unionByName(heavy.select(*light.columns))
 
 
+def in_one_range(small: DataFrame) -> DataFrame:
+    """Put a table that is known to be small in one task, with a ``_range`` for windows to partition by.
+
+    Spark logs a warning for each window without a partition, which would bury the warnings that matter.
+    """
+    return small.coalesce(1).withColumn(RANGE, F.spark_partition_id())
+
+
 def _cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Tag rows with a ``_range`` that ascends with the order. Saving them fixes the bounds for all readers."""
-    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())).frame
+    return materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())).frame

@@ -120,7 +120,7 @@ def _load(
     files: CsvFiles, warehouse: CatalogWarehouse, tables: Sequence[Table], known_keys: Sized | None = None
 ) -> DataFrame:
     """Load the sound files of some tables, and return the verdict on all their files."""
-    verdicts = materialize(constraints.judge_files(files, tables, known_keys))
+    verdicts = materialize(constraints.assess_files(files, tables, known_keys))
     sound = verdicts.reshaped(verdicts.frame.where("fault IS NULL").select("file_name"))
 
     def load(table: Table) -> None:

@@ -93,8 +93,8 @@ def rule_classifier(
         # Each distinct basket is matched against the rules once, however many deaths share it.
         tested = profiles.where("is_test").select(items, "road_user", "basket_count")
         verdicts = materialize(rules.best_rule_per_basket(tested, change.sized("rules")))
-        judged = join_sized(tested, verdicts, ["items"], "left")
-        coverage, accuracy = _shares(judged, F.col("confidence").isNotNull(), predicted == F.col("road_user"))
+        outcomes = join_sized(tested, verdicts, ["items"], "left")
+        coverage, accuracy = _shares(outcomes, F.col("confidence").isNotNull(), predicted == F.col("road_user"))
         _note(change, "test", coverage=coverage, accuracy=accuracy)
 
     later = star.fully_matched_people(FACT_PERSON.key, "year", *columns).where(is_test)
@@ -128,8 +128,9 @@ def predict_road_user(
         unscored = profiles.where("scored_as != 'train'").select(*PREDICTORS).distinct()
         change.write("predictions", _predict(PipelineModel.load(path), unscored))
         predictions = change.sized("predictions")
-        judged = join_sized(profiles.where("scored_as = 'test'"), predictions, PREDICTORS, "inner", null_safe=True)
-        accuracy, baseline = _shares(judged, F.expr("road_user = predicted_road_user"), F.col("road_user") == commonest)
+        outcomes = join_sized(profiles.where("scored_as = 'test'"), predictions, PREDICTORS, "inner", null_safe=True)
+        actual = F.col("road_user")
+        accuracy, baseline = _shares(outcomes, actual == F.col("predicted_road_user"), actual == commonest)
         _note(change, "test", accuracy=accuracy, baseline_accuracy=baseline)
 
     numbered = star.fully_matched_people(FACT_PERSON.key, "year", "road_user", *PREDICTORS)

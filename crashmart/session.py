@@ -22,6 +22,7 @@ CONCURRENT_ACTIONS = 8
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile longer methods, so a fused stage beyond this size would run interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job is many small plans that share generated code. These let it be compiled once.

@@ -16,6 +16,7 @@ from crashmart.operators.joins import join_sized
 from crashmart.operators.sizing import materialize
 from crashmart.sources.filesystem import path_exists
 from crashmart.sources.inputs import input_path, read_input
+from crashmart.sources.store import Store
 
 CSV_INPUTS = ("dimension_csv_lines", "fact_csv_lines")
 
@@ -35,11 +36,13 @@ def boundaries_in(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_lines_in(spark: SparkSession, folder: str, inputs: Sequence[str] = CSV_INPUTS) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of the CSV files."""
+    """``file_name``, ``line_no`` and ``line_text`` of the CSV files. The folder may also be the output of a job."""
     packed = [name for name in inputs if path_exists(spark, input_path(folder, name))]
     if packed:
         return union_all(read_input(spark, folder, name) for name in packed)
-    return read_lines(spark, folder, "*.csv")
+    store = Store(spark, folder)
+    current = [path for name in store.names for path in store.paths(name)]
+    return read_lines(spark, *(current or [folder]), pattern="*.csv")
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
@@ -48,16 +51,16 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     return files.select(_decoded(F.col("_metadata.file_name")).alias("file_name"), "content")
 
 
-def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+def read_lines(spark: SparkSession, *paths: str, pattern: str = "*") -> DataFrame:
     """One row per line of text: ``file_name``, ``line_no`` from 1, and ``line_text``.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and adds the lines of the
-    splits before it.
+    splits before it. A part of a table that Spark wrote is named with its folder, as ``dim_time.csv/part-0.csv``.
     """
     split = ["_file", "_offset"]
     lines = materialize(
-        spark.read.text(str(path), pathGlobFilter=pattern).select(
-            F.col("_metadata.file_name").alias("_file"),
+        spark.read.text(list(map(str, paths)), pathGlobFilter=pattern, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_offset"),
             F.monotonically_increasing_id().alias("_serial"),
             F.col("value").alias("line_text"),
@@ -69,7 +72,7 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
         .agg(F.count("*").alias("_lines"), F.min("_serial").alias("_first"))
         .select(
             *split,
-            _decoded(F.col("_file")).alias("file_name"),
+            _decoded(F.regexp_extract("_file", r"([^/]+\.csv/part-)?[^/]+$", 0)).alias("file_name"),
             (lines_before + 1 - F.col("_first")).alias("_shift"),
         )
     )

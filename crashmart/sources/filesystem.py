@@ -27,6 +27,9 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def make_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

@@ -25,7 +25,9 @@ ROW_SCHEMA = pa.schema(
 Row = tuple[int, list[str | None]]
 
 _ROWS_PER_BATCH = 10_000
+# Limits of the file format.
 _MOST_COLUMNS = 16_384
+_MOST_DIGITS = 309
 
 
 def decode_files(batches: Iterable[pa.RecordBatch], sheets: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +101,8 @@ def _cell_text(cell: ElementTree.Element, value: str | None, strings: Sequence[s
         return strings[int(value)]
     if value and kind == "n" and not value.isdigit():
         number = Decimal(value)
-        return str(int(number)) if number == number.to_integral_value() else value
+        is_whole = number.is_finite() and number.adjusted() < _MOST_DIGITS and number == number.to_integral_value()
+        return str(int(number)) if is_whole else value
     return value
 
 

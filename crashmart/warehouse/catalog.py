@@ -33,10 +33,12 @@ class CatalogWarehouse:
 
     def create_tables(self, folder: str) -> None:
         """Create the tables that do not exist, dimensions first, with their files in the new ``folder``."""
-        folder = FileSystem(self.spark, folder).qualified(folder)
+        files = FileSystem(self.spark, folder)
+        folder = files.qualified(folder)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION :path", {"path": folder})
         for table in TABLES:
             if not self.spark.catalog.tableExists(self.name_of(table)):
+                files.make_folder(f"{folder}/{table.name}")
                 columns = ", ".join(f"{name} {sql_type}" for name, sql_type in table.types.items())
                 self.spark.sql(
                     f"CREATE TABLE {self.name_of(table)} ({columns}) USING parquet LOCATION :path",

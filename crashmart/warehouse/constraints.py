@@ -89,7 +89,7 @@ def valid_records(files: CsvFiles, table: Table) -> DataFrame:
     return placed.where(is_valid).withColumns(values)
 
 
-def judge_files(files: CsvFiles, tables: Sequence[Table], known_keys: Sized | None = None) -> DataFrame:
+def assess_files(files: CsvFiles, tables: Sequence[Table], known_keys: Sized | None = None) -> DataFrame:
     """For each file of the tables: its ``record_count``, and the ``fault`` that bars it from loading, or null.
 
     ``known_keys`` lists the ``column_name`` and ``key_value`` that foreign keys may refer to.

@@ -1,4 +1,7 @@
-"""A stored crash star that grows by deliveries. A key that has been given out never changes."""
+"""A stored crash star that grows by deliveries. A key that has been given out never changes.
+
+Its location dimension holds the places alone. Population and dwelling figures come with a full build.
+"""
 
 from __future__ import annotations
 

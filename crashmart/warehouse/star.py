@@ -9,22 +9,32 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.operators.joins import join_sized
-from crashmart.operators.ordering import number_by_position
+from crashmart.operators.ordering import block_offsets, number_by_position
 from crashmart.operators.sizing import Sized, measure
-from crashmart.session import map_concurrently
+from crashmart.session import map_concurrently, run_concurrently
 from crashmart.sources.csv_tables import read_csv
 from crashmart.sources.filesystem import FileSystem
 from crashmart.sources.inputs import read_input
 from crashmart.sources.store import COMMITS, Change, Snapshot, Store, open_output
 from crashmart.warehouse import dimensions as dims
-from crashmart.warehouse.model import DIM_DATE, DIMENSIONS, FACT_CRASH, FACT_PERSON, TABLES, Dimension, Fact, Table
+from crashmart.warehouse.model import (
+    DIM_DATE,
+    DIMENSIONS,
+    FACT_CRASH,
+    FACT_PERSON,
+    PEOPLE,
+    TABLES,
+    Dimension,
+    Fact,
+    Table,
+)
 
 Years = tuple[int, int] | None
 
@@ -67,7 +77,7 @@ class Star(ABC):
         self.prepare(dimensions)
         return {one: self.members(one, *one.natural_key, one.key) for one in dimensions}
 
-    def prepare(self, tables: Iterable[Table]) -> None:
+    def prepare(self, tables: Sequence[Table]) -> None:
         """Announce the tables about to be used, so that work they share is done once."""
 
     @abstractmethod
@@ -145,19 +155,13 @@ class RecordStar(Star):
         self._data_dir = data_dir
         self._raw = cache(lambda source: read_input(spark, data_dir, source))
         self._keyed = cache(lambda dimension: dims.assign_keys(dimension, self._found[dimension]))
+        self._id_offsets = cache(lambda: block_offsets(dims.staged(self._raw(PEOPLE), "src_row"), "src_row"))
         self._found: dict[Dimension, Sized] = {}
         self._finding = threading.Lock()
 
-    def prepare(self, tables: Iterable[Table]) -> None:
-        needed = {part for table in tables for part in (table.dimensions if isinstance(table, Fact) else [table])}
-        with self._finding:
-            missing = [dimension for dimension in DIMENSIONS if dimension in needed - self._found.keys()]
-
-            def find(source: str) -> dict[Dimension, Sized]:
-                return dims.find_members(self._raw(source), [one for one in missing if one.source == source])
-
-            for found in map_concurrently(self.spark, find, {dimension.source for dimension in missing}):
-                self._found.update(found)
+    def prepare(self, tables: Sequence[Table]) -> None:
+        needed = [part for table in tables for part in (table.dimensions if isinstance(table, Fact) else [table])]
+        self._scan_for(needed, with_ids=FACT_PERSON in tables)
 
     def members(self, dimension: Dimension, *columns: str) -> Sized:
         self.prepare([dimension])
@@ -176,10 +180,11 @@ class RecordStar(Star):
         # A dimension built from the fact's own records always matches, and its natural key is on the
         # record already. It is joined only for its surrogate key or its looked-up columns.
         joined = [one for one in used if one.source != fact.source or _added_by(one, columns)]
-        self.prepare(joined)
+        with_ids = FACT_PERSON.key in columns
+        self._scan_for(joined, with_ids)
 
         raw = self._raw(fact.source)
-        if years and FACT_PERSON.key not in columns:
+        if years and not with_ids:
             raw = raw.where(F.col("year").between(*years))
         measures = [column for column in _RECORD_MEASURES if column in fact.columns]
         rows = dims.staged(raw, "src_row", *measures, *dims.natural_keys(used))
@@ -187,14 +192,26 @@ class RecordStar(Star):
             if dimension not in required:
                 rows = self._join_optional(rows, dimension, columns)
         # Deaths are numbered before any is left out, so that a death has the same id in every result.
-        if FACT_PERSON.key in columns:
-            rows = number_by_position(rows, "src_row", FACT_PERSON.key, counted=dims.staged(raw, "src_row"))
+        if with_ids:
+            rows = number_by_position(rows, "src_row", FACT_PERSON.key, self._id_offsets())
         for dimension in joined:
             if dimension in required:
                 rows = self._join_required(rows, dimension, columns)
         rows = dims.with_derived(rows, used, columns)
         return rows.selectExpr(*[f"{_FACT_VALUES.get(column, column)} AS {column}" for column in columns])
 
+    def _scan_for(self, dimensions: Sequence[Dimension], with_ids: bool) -> None:
+        """Find the members that are not known yet, in one pass per input, and count the deaths for their ids."""
+
+        def find(source: str) -> None:
+            missing = [one for one in DIMENSIONS if one in dimensions and one not in self._found]
+            if own := [dimension for dimension in missing if dimension.source == source]:
+                self._found.update(dims.find_members(self._raw(source), own))
+
+        passes = [partial(find, source) for source in {one.source for one in dimensions if one not in self._found}]
+        with self._finding:
+            run_concurrently(self.spark, *passes, *([self._id_offsets] if with_ids else []))
+
     def _join_required(self, rows: DataFrame, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
         added = _added_by(dimension, columns)
         members = self.members(dimension, *dimension.natural_key, *added)

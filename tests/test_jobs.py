@@ -8,7 +8,19 @@ import pytest
 
 from crashmart.operators.frames import literal_frame
 from crashmart.operators.sizing import materialize
-from crashmart.plans import analysis, dashboard, delivery, exports, quality, rebuild, records, reports, star, user_sql
+from crashmart.plans import (
+    analysis,
+    dashboard,
+    delivery,
+    exports,
+    mining,
+    quality,
+    rebuild,
+    records,
+    reports,
+    star,
+    user_sql,
+)
 from crashmart.plans.cross_checks import cross_check_sql
 from crashmart.sources.inputs import read_input
 from crashmart.sources.jdbc import Database, embedded_database
@@ -215,6 +227,16 @@ def test_a_refresh_loads_typed_tables_and_can_be_repeated(spark, awkward_data, t
     assert faults["fact_person_fatality.2.csv"] == "unknown_foreign_key"
 
 
+def test_a_built_star_loads_into_the_catalog_and_its_export_can_be_mined(spark, tmp_path):
+    people = [record(1), record(2), record(3, age=70, road_user="Pedestrian")]
+    raw = write_inputs(tmp_path / "raw", crash_records=people, fatality_records=people)
+    star.build_star_schema(spark, raw, str(tmp_path / "star"))
+    loaded = delivery.warehouse_refresh(spark, str(tmp_path / "star"), str(tmp_path / "export"), "own_star").collect()
+    assert {(row.table_name, row.status) for row in loaded} == {(table.name, "loaded") for table in model.TABLES}
+    best = mining.mine_top_rules(spark, str(tmp_path / "export")).first()
+    assert best.antecedents.startswith("{age_group=65+") and best[2:] == ("{road_user=Pedestrian}", 0.333, 1.0, 3.0)
+
+
 def test_catalog_tables_are_created_once_and_appended_to_by_name(spark, tmp_path):
     warehouse = CatalogWarehouse(spark, "by_name")
     warehouse.create_tables(str(tmp_path / "first"))

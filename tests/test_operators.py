@@ -59,7 +59,8 @@ def test_numbering_has_no_gaps_whatever_the_positions_and_partitions(any_spark):
     draw = random.Random(2)
     positions = [-(2**63), 2**63 - 1, *range(-20_000, 20_000, 97), *draw.sample(range(10**5, 10**18), 100)]
     rows = literal_frame(any_spark, [[position] for position in positions], "position bigint").repartition(7)
-    numbered = ordering.number_by_position(rows, "position", "id").select("id", "position")
+    offsets = ordering.block_offsets(rows, "position")
+    numbered = ordering.number_by_position(rows, "position", "id", offsets).select("id", "position")
     assert sorted(numbered.collect()) == list(enumerate(sorted(positions), start=1))
 
 
