@@ -12,7 +12,7 @@ from crashmart.operators.sizing import materialize
 from crashmart.plans.ingest import read_population_tables
 from crashmart.sources.inputs import CIRCUMSTANCES, CRASH_VALUES, read_input
 from crashmart.warehouse.dimensions import LOCAL_AREA_SHEET, attach_keys, natural_keys, staged
-from crashmart.warehouse.model import CRASHES, DIMENSIONS, FACTS, PEOPLE, TABLES
+from crashmart.warehouse.model import CRASH_DIMENSIONS, CRASHES, DIMENSIONS, FACTS, PEOPLE, TABLES
 from crashmart.warehouse.revisions import latest_crashes
 from crashmart.warehouse.star import RecordStar, StarSource, open_stored_star
 
@@ -48,10 +48,9 @@ def unmatched_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     The year is the record's own, so it is known even where the date is what failed to match.
     """
     # The person dimension is built from these very records, so it cannot miss.
-    dimensions = [dimension for dimension in DIMENSIONS if dimension.source == CRASHES]
-    people = staged(read_input(spark, data_dir, PEOPLE), *natural_keys(dimensions))
-    keyed = attach_keys(people, RecordStar(spark, data_dir).key_tables(dimensions))
-    misses = [F.expr(f"count(*) - count({dimension.key}) AS {dimension.key}") for dimension in dimensions]
+    people = staged(read_input(spark, data_dir, PEOPLE), *natural_keys(CRASH_DIMENSIONS))
+    keyed = attach_keys(people, RecordStar(spark, data_dir).key_tables(CRASH_DIMENSIONS))
+    misses = [F.expr(f"count(*) - count({dimension.key}) AS {dimension.key}") for dimension in CRASH_DIMENSIONS]
     years = keyed.groupBy("year").agg(F.count("*").alias("year_rows"), *misses)
     listed = years.unpivot(["year", "year_rows"], None, "key_column", "unmatched_rows").where("unmatched_rows > 0")
     return listed.selectExpr(

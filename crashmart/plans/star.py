@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.operators.frames import union_tagged
@@ -20,6 +21,7 @@ from crashmart.warehouse.star import RecordStar, StarSource, open_star, write_st
 log = logging.getLogger(__name__)
 
 AUDIT = "cleaning_audit"
+DELIVERY_CUTOFFS = ("2023-01-01", "2024-01-01")
 
 WIDE_COLUMNS = (
     model.FACT_PERSON.key,
@@ -60,7 +62,7 @@ def incremental_star_load(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    cutoffs: Sequence[str] = ("2023-01-01", "2024-01-01"),
+    cutoffs: Sequence[str] = DELIVERY_CUTOFFS,
     submissions: Sequence[int] = (1, 2, 3, 3),
 ) -> DataFrame:
     """Load crash records into a stored star delivery by delivery, keeping every key already given out.
@@ -70,16 +72,28 @@ def incremental_star_load(
     already is recognised and changes nothing. Returns the stored fact.
     """
     raw = read_input(spark, data_dir, model.CRASHES)
-    filed = F.col("reported_at")
-    bounds = [F.lit(cutoff).cast("timestamp_ntz") for cutoff in cutoffs]
-    deliveries = [filed < bounds[0], *[(filed >= start) & (filed < end) for start, end in zip(bounds, bounds[1:])]]
-    deliveries.append((filed >= bounds[-1]) | filed.isNull())
+    deliveries = _deliveries(cutoffs)
     store = open_output(spark, output, "incremental-star")
     for delivery in submissions:
-        load_delivery(store, delivery, raw.where(deliveries[delivery - 1]))
+        load_delivery(store, delivery, raw.where(deliveries[delivery]))
     return store.read(model.FACT_CRASH.name).drop(model.FACT_CRASH.key, "crash_count")
 
 
+def incremental_person_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoffs: Sequence[str] = DELIVERY_CUTOFFS
+) -> DataFrame:
+    """Load crashes and people together delivery by delivery, so that the reports can run between full builds.
+
+    Deliveries are cut as in :func:`incremental_star_load`. Each continues the gapless ids of the deaths, and
+    keys them by the members known by then. Returns the stored person fact.
+    """
+    crashes, people = (read_input(spark, data_dir, name) for name in (model.CRASHES, model.PEOPLE))
+    store = open_output(spark, output, "incremental-star")
+    for delivery, belongs in _deliveries(cutoffs).items():
+        load_delivery(store, delivery, crashes.where(belongs), people.where(belongs))
+    return store.read(model.FACT_PERSON.name)
+
+
 def dim_time(spark: SparkSession, source: StarSource) -> DataFrame:
     """The times of day of the cleaned crashes, keyed by first appearance."""
     return open_star(spark, source).table(model.DIM_TIME)
@@ -135,6 +149,14 @@ def fatality_wide_table(spark: SparkSession, source: StarSource, output: str | N
     return publish(open_star(spark, source).fully_matched_people(*WIDE_COLUMNS), output, "fatality_wide_table")
 
 
+def _deliveries(cutoffs: Sequence[str]) -> dict[int, Column]:
+    """The condition on raw records of each delivery, in a form that the scan can skip files by."""
+    filed = F.col("reported_at")
+    bounds = [F.lit(cutoff).cast("timestamp_ntz") for cutoff in cutoffs]
+    between = [(filed >= start) & (filed < end) for start, end in pairwise(bounds)]
+    return dict(enumerate([filed < bounds[0], *between, (filed >= bounds[-1]) | filed.isNull()], start=1))
+
+
 def _build_summary(star: Snapshot) -> DataFrame:
     measured = {}
     for dimension in model.DIMENSIONS:

@@ -19,7 +19,7 @@ from crashmart.streaming import history
 from crashmart.streaming.feeds import Feed, start_job
 from crashmart.warehouse import revisions
 from crashmart.warehouse.dimensions import attach_keys, natural_keys, staged
-from crashmart.warehouse.model import CRASHES, DIM_PERSON, DIMENSIONS, FACT_PERSON, PEOPLE, REVISIONS
+from crashmart.warehouse.model import CRASH_DIMENSIONS, CRASHES, DIM_PERSON, DIMENSIONS, FACT_PERSON, PEOPLE, REVISIONS
 from crashmart.warehouse.star import StarSource, open_star
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def load_fatalities(
     Age, gender and road user stay on the row, because a feed brings combinations that no stored dimension
     has yet. The table ``batch_counts`` tells how many rows each batch kept and dropped.
     """
-    key_tables = open_star(spark, star).key_tables([one for one in DIMENSIONS if one is not DIM_PERSON])
+    key_tables = open_star(spark, star).key_tables(CRASH_DIMENSIONS)
     keys = [name for name in FACT_PERSON.columns if name in {dimension.key for dimension in key_tables}]
 
     def append(batch: DataFrame, change: Change) -> None:

@@ -1,4 +1,4 @@
-"""A stored crash star that grows by deliveries. A key that has been given out never changes.
+"""A stored star that grows by deliveries. A key that has been given out never changes.
 
 Its location dimension holds the places alone. Population and dwelling figures come with a full build.
 """
@@ -11,38 +11,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.operators.joins import join_sized
+from crashmart.operators.ordering import block_offsets, number_by_position
 from crashmart.operators.sizing import Sized
 from crashmart.session import map_concurrently
 from crashmart.sources.store import Change, Store
 from crashmart.warehouse import dimensions as dims
-from crashmart.warehouse.model import FACT_CRASH, Dimension
+from crashmart.warehouse.model import CRASH_DIMENSIONS, DIM_PERSON, FACT_CRASH, FACT_PERSON, Dimension, Fact
 
 log = logging.getLogger(__name__)
 
 
-def load_delivery(store: Store, delivery: int, raw_crashes: DataFrame) -> bool:
+def load_delivery(store: Store, delivery: int, raw_crashes: DataFrame, raw_people: DataFrame | None = None) -> bool:
     """Add the new members and the fact rows of one delivery; return False if it was loaded before.
 
     Members, fact rows and the note that the delivery is loaded are one commit, so a load that stops
-    can simply be submitted again. Earlier fact rows are neither read nor rewritten.
+    can simply be submitted again. Earlier fact rows are neither read nor rewritten, so a death keeps a
+    null key for a member that only a later delivery brings.
     """
     if delivery in store.marks.get("deliveries", []):
         log.info("Delivery %s is already loaded", delivery)
         return False
-    found = dims.find_members(raw_crashes, FACT_CRASH.dimensions)
-    records = dims.staged(raw_crashes, "src_row", "crash_id", "number_fatalities", *dims.natural_keys(found))
+    found = dims.find_members(raw_crashes, CRASH_DIMENSIONS)
+    if raw_people is not None:
+        found |= dims.find_members(raw_people, [DIM_PERSON])
     with store.change() as change:
-        extended = map_concurrently(store.spark, lambda one: _extend(change, one, found[one]), found)
-        rows = dims.attach_keys(records, dict(zip(found, extended))).withColumns(
-            {"delivery": F.lit(delivery), "fact_crash_id": F.col("crash_id"), "crash_count": F.lit(1)}
-        )
-        change.append(FACT_CRASH.name, rows.select("src_row", "delivery", *FACT_CRASH.columns))
+        map_concurrently(store.spark, lambda dimension: _extend(change, dimension, found[dimension]), found)
+        facts = {FACT_CRASH.name: _crash_rows(change, delivery, raw_crashes)}
+        if raw_people is not None:
+            facts[FACT_PERSON.name] = _person_rows(change, delivery, raw_people)
+        change.append_all(facts)
         change.marks.setdefault("deliveries", []).append(delivery)
     return True
 
 
-def _extend(change: Change, dimension: Dimension, members: Sized) -> Sized:
-    """Append the members that the stored dimension lacks, and return the whole dimension."""
+def _crash_rows(change: Change, delivery: int, raw: DataFrame) -> DataFrame:
+    rows = _keyed(change, FACT_CRASH, raw, "crash_id", "number_fatalities")
+    rows = rows.withColumns({FACT_CRASH.key: F.col("crash_id"), "crash_count": F.lit(1)})
+    return rows.select("src_row", F.lit(delivery).alias("delivery"), *FACT_CRASH.columns)
+
+
+def _person_rows(change: Change, delivery: int, raw: DataFrame) -> DataFrame:
+    offsets = block_offsets(dims.staged(raw, "src_row"), "src_row")
+    rows = number_by_position(_keyed(change, FACT_PERSON, raw, "crash_id"), "src_row", "number", offsets)
+    next_id = F.col("number") + change.row_count(FACT_PERSON.name)
+    rows = rows.withColumns({FACT_PERSON.key: next_id, "fatality_count": F.lit(1)})
+    return rows.select("src_row", F.lit(delivery).alias("delivery"), *FACT_PERSON.columns)
+
+
+def _keyed(change: Change, fact: Fact, raw: DataFrame, *columns: str) -> DataFrame:
+    records = dims.staged(raw, "src_row", *columns, *dims.natural_keys(fact.dimensions))
+    return dims.attach_keys(records, {dimension: change.sized(dimension.name) for dimension in fact.dimensions})
+
+
+def _extend(change: Change, dimension: Dimension, members: Sized) -> None:
+    """Append the members that the stored dimension lacks."""
     if dimension.name in change:
         stored = change.sized(dimension.name)
         unseen = join_sized(members.frame, stored, dimension.natural_key, "left_anti", null_safe=True)
@@ -50,4 +72,3 @@ def _extend(change: Change, dimension: Dimension, members: Sized) -> Sized:
     # Keys have no gaps, so the number of stored members is the highest key.
     keyed = dims.assign_keys(dimension, members, last_key=change.row_count(dimension.name))
     change.append(dimension.name, dims.with_derived(keyed.frame, [dimension], dimension.columns))
-    return change.sized(dimension.name)

@@ -178,6 +178,7 @@ FACT_PERSON = Fact(
 )
 
 DIMENSIONS = (DIM_LOCATION, DIM_CRASH_TYPE, DIM_DATE, DIM_HOLIDAY, DIM_PERSON, DIM_TIME, DIM_VEHICLE, DIM_ROAD)
+CRASH_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if dimension.source == CRASHES)
 FACTS = (FACT_CRASH, FACT_PERSON)
 # In load order: a table comes after those it refers to.
 TABLES = (*DIMENSIONS, *FACTS)
