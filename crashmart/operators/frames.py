@@ -1,4 +1,4 @@
-"""Small helpers for making, stacking and spreading DataFrames."""
+"""Small helpers for making and stacking DataFrames."""
 
 from __future__ import annotations
 
@@ -25,14 +25,6 @@ def literal_value(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal distinct rows to all cores ahead of a step that multiplies them.
-
-    Adaptive execution sizes tasks by the bytes that go in, and would leave that step to a few tasks.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from crashmart.functions.numbers import at_least, fraction_sort_key, product, round_half_even
 from crashmart.functions.text import format_itemset
-from crashmart.operators.frames import spread
 from crashmart.operators.joins import join_sized
 from crashmart.operators.ordering import number_rows, top_k
 from crashmart.operators.sizing import Sized, materialize
@@ -26,7 +25,7 @@ METRICS = ("support", "confidence", "lift")
 
 def all_rules(itemsets: Sized, min_lift: float) -> DataFrame:
     """Every split of every itemset into two non-empty sides that reaches ``min_lift``."""
-    splits = _splits(spread(itemsets.frame), "items", "antecedent", "consequent")
+    splits = _splits(itemsets.spread(), "items", "antecedent", "consequent")
     return _described(_counted(splits, itemsets, []).where(at_least(*_fractions()["lift"], min_lift)))
 
 

@@ -43,6 +43,14 @@ class Sized:
         """The table for use in a join: marked for broadcast if it is small, else left to be shuffled."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    def spread(self) -> DataFrame:
+        """A table of distinct rows, for a step that multiplies them: dealt to all cores if it is small.
+
+        Adaptive execution sizes tasks by the bytes that go in, and would leave that step to one task.
+        """
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        return self.frame.repartition(cores, *self.frame.columns) if self.is_small else self.frame
+
     def select(self, *columns: str) -> Sized:
         """Some columns of the table. Their size is known if they are of fixed width, else only bounded."""
         frame = self.frame.select(*columns)

@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashmart.operators.frames import spread
+from crashmart.operators.sizing import materialize
 
 Level = tuple[str, ...]
 
@@ -55,7 +55,7 @@ def distinct_cube(rows: DataFrame, keys: Sequence[str], entity: str) -> DataFram
         .groupBy(*keys, "_spanning")
         .agg(F.sum("count").alias("_rows"), (F.count(entity) - F.count("_spanning")).alias("_confined"))
     )
-    return spread(cells).cube(*keys).agg(
+    return materialize(cells).spread().cube(*keys).agg(
         F.grouping_id().cast("int").alias("level_code"),
         F.sum("_rows").alias("row_count"),
         (F.sum("_confined") + F.count_distinct("_spanning")).alias("entity_count"),

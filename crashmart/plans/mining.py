@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crashmart.functions.text import format_itemset
 from crashmart.operators import itemsets, rules
 from crashmart.operators.baskets import basket_items, one_hot, profiles, vocabulary
-from crashmart.operators.frames import literal_value, spread
+from crashmart.operators.frames import literal_value
 from crashmart.operators.rules import METRICS, SIDES
 from crashmart.operators.sizing import Sized, materialize
 from crashmart.sources.store import open_output
@@ -153,13 +153,13 @@ def rule_drift_by_year(
     top_k: int = 10,
 ) -> DataFrame:
     """Score the strongest rules against the deaths of each year, to see whether they hold over time."""
-    yearly = materialize(basket_profiles(open_star(spark, source), ["year", *features.columns])).frame
-    ranked = rules.strongest(candidate_rules(yearly, [features.columns], bounds), top_k)
+    yearly = materialize(basket_profiles(open_star(spark, source), ["year", *features.columns]))
+    overall = yearly.frame.groupBy(*features.columns).agg(F.sum("basket_count").alias("basket_count"))
+    ranked = rules.strongest(candidate_rules(overall, [features.columns], bounds), top_k)
     # The list holds top_k rules at most.
     tracked = ranked.agg(F.collect_list(F.struct("antecedent", "consequent", *SIDES))).scalar()
-    baskets = spread(yearly.where("year IS NOT NULL")).select(
-        "year", "basket_count", basket_items(yearly, features.columns).alias("items"), tracked.alias("rules")
-    )
+    dated = yearly.spread().where("year IS NOT NULL")
+    baskets = dated.withColumns({"items": basket_items(dated, features.columns), "rules": tracked})
     trials = baskets.select("year", "basket_count", "items", F.inline("rules")).withColumns(
         {"applies": rules.contains_all("items", "antecedent"), "holds": rules.contains_all("items", "consequent")}
     )

@@ -57,23 +57,28 @@ class Snapshot:
         return f"{self.root}/{self._state['folder']}"
 
     def paths(self, name: str) -> list[str]:
-        return [f"{self.root}/{part}" for part in self._state["tables"][name]["parts"]]
+        return [f"{self.root}/{part}" for part in self._table(name)["parts"]]
 
     def row_count(self, name: str) -> int:
         """The rows of a table as counted while writing; 0 if there is no such table."""
-        return self._state["tables"][name]["rows"] if name in self else 0
+        return self._table(name)["rows"] if name in self else 0
 
     def read(self, name: str) -> DataFrame:
-        table = self._state["tables"][name]
+        table = self._table(name)
         schema = StructType.fromJson(table["schema"])
         if table["format"] == "csv":
             return read_csv(self.spark, self.paths(name), schema)
         return self.spark.read.schema(schema).parquet(*self.paths(name))
 
     def sized(self, name: str) -> Sized:
-        table = self._state["tables"][name]
+        table = self._table(name)
         return Sized(self.read(name), table["rows"], table["bytes"])
 
+    def _table(self, name: str) -> dict:
+        if name not in self:
+            raise LookupError(f"{self.root} has no table {name}")
+        return self._state["tables"][name]
+
 
 class Change(Snapshot):
     """The next state of a store while it is being written. It can read its own writes."""
