@@ -58,7 +58,7 @@ def one_hot(rows: DataFrame, columns: Sequence[str], items: Sized) -> Column:
 
 
 def thin_profiles(weighted: DataFrame, size: int) -> DataFrame:
-    """A sample of about ``size`` profiles at most, with unbiased counts (threshold sampling; Duffield, 2005).
+    """A sample of about ``size`` profiles at most, with unbiased counts (Duffield, Lund and Thorup, 2005).
 
     Profiles above a threshold weight all stay. A lighter one stays with a chance in proportion to its
     weight, and then takes the threshold as its weight. That is at least as accurate as ``size`` random

@@ -63,8 +63,8 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[
 def approx_hot_spots(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """The combinations of local area, road type and speed limit that hold an outsized share of deaths.
 
-    Tasks count their own spots before the shuffle. That moves no more than a heavy-hitter sketch of useful
-    size would, so the counts here have no error.
+    Tasks count their own spots before the shuffle, and spots are few beside the deaths. A heavy-hitter
+    sketch would save next to nothing, so the counts here have no error.
     """
     spot = ["state", "lga_name", "road_type", "speed_limit"]
     people = staged(read_input(spark, data_dir, PEOPLE), *spot).where("lga_name != 'Unknown'")
