@@ -237,6 +237,11 @@ def test_a_built_star_loads_into_the_catalog_and_its_export_can_be_mined(spark,
     assert best.antecedents.startswith("{age_group=65+") and best[2:] == ("{road_user=Pedestrian}", 0.333, 1.0, 3.0)
 
 
+def test_files_get_the_same_verdicts_when_no_key_table_can_be_broadcast(large_spark, awkward_data):
+    verdicts = delivery.warehouse_refresh(large_spark, awkward_data, database="large_delivery")
+    assert_matches_sql(verdicts, cross_check_sql("warehouse_refresh"), awkward_data)
+
+
 def test_catalog_tables_are_created_once_and_appended_to_by_name(spark, tmp_path):
     warehouse = CatalogWarehouse(spark, "by_name")
     warehouse.create_tables(str(tmp_path / "first"))

@@ -91,6 +91,22 @@ def test_the_live_toll_counts_every_record_once(spark, awkward_data, replay):
     assert Counter(store.read(jobs.MONTHLY_DEATHS).collect()) == Counter(expected)
 
 
+def test_a_polling_job_takes_files_as_they_come_and_leaves_the_session_as_it_was(spark, tmp_path):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    write_table(tmp_path / "feed" / "first.parquet", PEOPLE, [record(1)])
+    query = jobs.monthly_deaths(spark, Feed(str(tmp_path / "feed")), str(tmp_path / "out"), "1 second")
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+        query.processAllAvailable()
+        write_table(tmp_path / "late.parquet", PEOPLE, [record(2, reported_at=datetime(2026, 1, 1))])
+        (tmp_path / "late.parquet").rename(tmp_path / "feed" / "late.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    toll = Store(spark, tmp_path / "out").read(jobs.MONTHLY_DEATHS)
+    assert toll.collect() == [(2024, 3, "NSW", 2, 0, datetime(2026, 1, 1))]
+
+
 def test_each_distinct_report_is_stored_once(spark, awkward_data, replay):
     store = replay(lambda output, crashes: jobs.distinct_crashes(spark, crashes, output), CRASHES)
     columns = ("crash_id", "reported_at", *CRASH_VALUES)
