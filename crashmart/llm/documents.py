@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crashmart.llm.arrays import portions
+from crashmart.operators.sizing import Sized, materialize
+from crashmart.session import temporary_settings
 
 Value = TypeVar("Value")
 # A step takes Arrow columns and returns columns, each an Arrow array, a numpy array or a list.
@@ -59,11 +61,22 @@ def join_findings(
 ) -> tuple[DataFrame, str]:
     """Give each row its one row of findings, or null, as a struct. Returns the rows and the name of that column."""
     name, key = private_name(), key or document_key()
-    names = {column: f"{name}_{column}" for column in key}
+    own, other = ([f"{name}_{side}_{column}" for column in key] for side in ("own", "other"))
     found = F.struct(*[column for column in findings.columns if column not in key])
-    wrapped = findings.select(*[F.col(column).alias(names[column]) for column in key], found.alias(name))
-    matching = [value == F.col(names[column]) for column, value in key.items()]
-    return rows.join(wrapped, matching, "left").drop(*names.values()), name
+    keyed = rows.select("*", *[value.alias(alias) for value, alias in zip(key.values(), own)])
+    wrapped = findings.select(*key, found).toDF(*other, name)
+    matching = [F.col(left) == F.col(right) for left, right in zip(own, other)]
+    return keyed.join(wrapped, matching, "left").drop(*own, *other), name
+
+
+def settle(frame: DataFrame, **aggregates: Column) -> Sized:
+    """Checkpoint and measure a frame, and let Spark free the shuffle files that led to it at once.
+
+    Besides cutting lineage, this keeps a later join free to split hot keys. Adaptive execution does not split
+    them when the other side comes straight from an aggregation.
+    """
+    with temporary_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(frame, **aggregates)
 
 
 def with_fields(rows: DataFrame, results: Column, names: Sequence[str]) -> DataFrame:
@@ -143,7 +156,8 @@ def slices(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[list[pa.Ar
     sizes = np.full(len(columns[0]), _ROW_BYTES)
     for column in columns:
         if pa.types.is_list(column.type):
-            sizes += 4 * column.value_lengths().fill_null(0).to_numpy()
+            value_bytes = column.values.nbytes // max(len(column.values), 1)
+            sizes += value_bytes * column.value_lengths().fill_null(0).to_numpy().astype(np.int64)
         elif column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
     for portion in portions(sizes, slice_bytes):

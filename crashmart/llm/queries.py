@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.llm.bpe import encode_documents
+from crashmart.llm.decontamination import mark_contaminated
+from crashmart.llm.embeddings import EmbeddingSettings, mark_similar_vectors
+from crashmart.llm.licenses import scan_licenses
+from crashmart.llm.lines import remove_shared_lines
+from crashmart.llm.near_duplicates import NearDuplicateSettings, mark_near_duplicates
+from crashmart.llm.quality import ACCEPT_FROM, is_held_out, score_quality, train_quality_model
+from crashmart.llm.substrings import SubstringSettings, remove_repeated_substrings
 from crashmart.llm.tables import BYTE_VOCABULARY, PIECE_MODEL, read_table, tokenizer_path
 from crashmart.llm.token_counts import count_tokens
 from crashmart.llm.token_files import read_token_files, write_corpus_tokens
@@ -44,3 +51,47 @@ def token_files(
     write_corpus_tokens(read_table(spark, data_dir, "documents"), folder, vocabulary, END_OF_DOCUMENT_ID)
     stored = read_token_files(spark, folder, raw_type="<u4")
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.85 between shingles of five words."""
+    marked = mark_near_duplicates(read_table(spark, data_dir, "documents"), NearDuplicateSettings(threshold=0.85))
+    return marked.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier runs of 20 words, and a digest of what it keeps."""
+    cut = remove_repeated_substrings(read_table(spark, data_dir, "documents"), SubstringSettings(window_words=20))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier documents, and a digest of what it keeps."""
+    cut = remove_shared_lines(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of neighbours and its group, at a cosine of 0.9."""
+    marked = mark_similar_vectors(read_table(spark, data_dir, "embeddings"), EmbeddingSettings(threshold=0.9))
+    return marked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, the best similarity, and all matches."""
+    marked = mark_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    best = F.coalesce(F.array_max("matches.similarity"), F.lit(0.0))
+    return marked.select("doc_id", "contaminated", best.alias("similarity"), "matches")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document announces, with the coverage and place of every notice."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "licenses", "license_matches")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality. The labels of the ``held_out`` quarter are not learnt from, and so can test it."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= ACCEPT_FROM).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
