@@ -5,6 +5,8 @@ Where an operator returns texts or ids, these jobs return their digests, so that
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from crashmart.llm.token_counts import count_tokens
 from crashmart.llm.token_files import read_token_files, write_corpus_tokens
 from crashmart.session import work_folder
 
+# Second statements of some jobs in DuckDB's SQL, to compare results with.
+SQL_FOLDER = Path(__file__).with_name("sql")
+
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT_ID = 0
 
