@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.operators.frames import literal_value
+from crashmart.operators.joins import join_sized
 from crashmart.operators.ordering import number_rows
 from crashmart.operators.sizing import Sized, materialize
 
@@ -41,20 +41,15 @@ def vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return number_rows(materialize(items.distinct()), ["item"], "position")
 
 
-def one_hot(rows: DataFrame, columns: Sequence[str], items: Sized) -> Column:
-    """For each item of a :func:`vocabulary`, whether the row has it. Each result is as long as the vocabulary."""
-    if not items.is_small:
-        raise ValueError(f"A row cannot hold one flag for each of {items.rows} items; use the baskets as they are")
-    listed = sorted(row.item for row in items.frame.collect())
-    blocks = []
-    for column in in_item_order(columns):
-        own = [item for item in listed if item.startswith(f"{column}=")]
-        held = F.expr(item_sql(rows, column))
-        place = F.coalesce(F.array_position(literal_value(own, "array<string>"), held), F.lit(0))
-        # A column's flags are a window on a constant strip with one true in the middle.
-        strip = literal_value([False] * len(own) + [True] + [False] * len(own), "array<boolean>")
-        blocks.append(F.slice(strip, (len(own) + 2 - place).cast("int"), len(own)))
-    return F.concat(*blocks)
+def with_one_hot(rows: DataFrame, columns: Sequence[str], items: Sized) -> DataFrame:
+    """Add ``flags``: for each item of a :func:`vocabulary`, in the order of its positions, whether the row has it."""
+    positions = [f"_position_{column}" for column in columns]
+    for column, position in zip(columns, positions):
+        held = rows.withColumn("item", F.expr(item_sql(rows, column)))
+        rows = join_sized(held, items, ["item"], "left").withColumnRenamed("position", position).drop("item")
+    places = F.sequence(F.lit(1), F.lit(items.rows))
+    flags = F.transform(places, lambda place: F.coalesce(place.isin(*map(F.col, positions)), F.lit(False)))
+    return rows.withColumn("flags", flags if items.rows else F.array().cast("array<boolean>")).drop(*positions)
 
 
 def thin_profiles(weighted: DataFrame, size: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ import pyarrow.compute as pc
 
 WEIGHT = "basket_count"
 
+_COUNTED_AT_ONCE = 32
+
 
 class _Bitmaps:
     """For each item of a chunk, the profiles that hold it.
@@ -36,13 +39,21 @@ class _Bitmaps:
         return np.bitwise_count(bitmaps) @ self._worth
 
 
-def frequent_in_chunk(chunk: pa.Table, column_sets: Sequence[Sequence[str]], min_support: Fraction) -> pa.Table:
-    """The itemsets that are frequent in the chunk, as rows like its own with null in the columns left out."""
+def frequent_in_chunk(
+    chunk: pa.Table, column_sets: Sequence[Sequence[str]], min_support: Fraction, branches: int
+) -> pa.Table:
+    """One branch of the chunk's frequent itemsets, as rows like its own with null in the columns left out.
+
+    An itemset belongs to a branch by its two rarest items, so the branches are disjoint subtrees of the search.
+    """
+    branch = chunk["_branch"][0].as_py()
     least = math.ceil(pc.sum(chunk[WEIGHT]).as_py() * min_support)
     values = {}
     for column in dict.fromkeys(column for column_set in column_sets for column in column_set):
         totals = chunk.group_by(column, use_threads=False).aggregate([(WEIGHT, "sum")]).drop_null()
-        values[column] = totals.filter(pc.greater_equal(totals[f"{WEIGHT}_sum"], least))[column].combine_chunks()
+        frequent_values = totals.filter(pc.greater_equal(totals[f"{WEIGHT}_sum"], least))[column]
+        # All branches must number the items alike, in whatever order their rows arrived.
+        values[column] = frequent_values.combine_chunks().sort()
     items = [(column, place) for column in values for place in range(len(values[column]))]
     sets_with = [sum(1 << bit for bit, one in enumerate(column_sets) if column in one) for column, _ in items]
     bitmaps = _Bitmaps(chunk, list(values))
@@ -52,13 +63,17 @@ def frequent_in_chunk(chunk: pa.Table, column_sets: Sequence[Sequence[str]], min
         counts = bitmaps.count(holders).tolist()
         frequent = sorted((row for row, count in enumerate(counts) if count >= least), key=counts.__getitem__)
         for rank, row in enumerate(frequent):
-            itemset, sets = (*prefix, items[options[row]]), open_sets & sets_with[options[row]]
-            yield itemset, counts[row]
+            itemset, sets = (*prefix, options[row]), open_sets & sets_with[options[row]]
+            if len(itemset) > 2 or sum(itemset) % branches == branch:
+                yield itemset, counts[row]
+            elif prefix:
+                continue
             if later := [other for other in frequent[rank + 1 :] if sets & sets_with[options[other]]]:
                 yield from extend(itemset, sets, [options[other] for other in later], holders[later] & holders[row])
 
     singles = np.concatenate([bitmaps.of_items(*entry) for entry in values.items()])
-    found = [(dict(itemset), count) for itemset, count in extend((), -1, list(range(len(items))), singles)]
+    searched = extend((), -1, list(range(len(items))), singles)
+    found = [(dict(map(items.__getitem__, itemset)), count) for itemset, count in searched]
     result = {name: pa.repeat(chunk[name][0], len(found)) for name in chunk.column_names}
     for column in values:
         result[column] = values[column].take(pa.array([itemset.get(column) for itemset, _ in found], pa.int32()))
@@ -68,15 +83,18 @@ def frequent_in_chunk(chunk: pa.Table, column_sets: Sequence[Sequence[str]], min
 def count_in_chunk(chunk: pa.Table, candidates: pa.Table, columns: Sequence[str]) -> pa.Table:
     """Add to each candidate itemset the baskets of the chunk that hold it."""
     counts = np.zeros(len(candidates), np.int64)
-    if len(chunk):
+    if len(chunk) and len(candidates):
         bitmaps = _Bitmaps(chunk, columns)
         needed: list[list[np.ndarray]] = [[] for _ in counts]
         for column in columns:
             values = candidates[column].drop_null().unique()
-            holders, places = bitmaps.of_items(column, values), _places(candidates[column], values)
-            for row in np.flatnonzero(places >= 0):
-                needed[row].append(holders[places[row]])
-        counts[:] = [bitmaps.count(np.bitwise_and.reduce(holders)) for holders in needed]
+            holders = list(bitmaps.of_items(column, values))
+            for own, place in zip(needed, _places(candidates[column], values).tolist()):
+                if place >= 0:
+                    own.append(holders[place])
+        for start in range(0, len(counts), _COUNTED_AT_ONCE):
+            some = slice(start, start + _COUNTED_AT_ONCE)
+            counts[some] = bitmaps.count(np.array([reduce(np.bitwise_and, own) for own in needed[some]]))
     return candidates.append_column(WEIGHT, pa.array(counts))
 
 

@@ -2,7 +2,8 @@
 
 The profiles are dealt into chunks of bounded size. An itemset that is frequent overall must be frequent in
 at least one chunk, so the first pass gathers each chunk's frequent itemsets as candidates, and the second
-counts every candidate in every chunk and adds up.
+counts every candidate in every chunk and adds up. Both passes also divide the itemsets into branches, and a
+task works on one branch of one chunk. More cores therefore shorten the search even where chunks are few.
 
 Since equal baskets come merged, the work depends on the variety of the data and not on its volume. MLlib's
 FP-Growth takes neither weights nor groups, and would have to carry every basket through its trees.
@@ -28,6 +29,11 @@ from crashmart.operators.sizing import Sized, materialize
 # A profile that would weigh more than this share of a chunk is cut into pieces.
 _LARGEST_PIECE = 0.0002
 
+# Each branch gets its own copy of a chunk, which limits how many are worthwhile.
+_FEWEST_BRANCHES, _MOST_BRANCHES = 2, 64
+# Groups reach tasks by hash. With spare tasks, few of them have to wait for another.
+_TASKS_PER_GROUP = 2
+
 # The counting code travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(chunk_counts)
 
@@ -46,23 +52,25 @@ def frequent_itemsets(
     saved = materialize(weighted.select(*by, *columns, "basket_count"), total=F.sum("basket_count"))
     chunk_rows = hot_key_rows(weighted.sparkSession)
     profiles, most_chunks = _with_group_sizes(saved, by, chunk_rows)
-    pieces = _dealt(profiles, columns)
+    cores = weighted.sparkSession.sparkContext.defaultParallelism
+    branches = min(max(math.ceil(cores / max(most_chunks, 1)), _FEWEST_BRANCHES), _MOST_BRANCHES)
+    pieces = _dealt(profiles, columns).withColumn("_branch", F.explode(F.expr(f"sequence(0, {branches - 1})")))
     schema = pieces.schema.toNullable()
 
-    def by_chunk(rows: DataFrame) -> GroupedData:
+    def by_task(rows: DataFrame) -> GroupedData:
         # A chunk is few bytes but much work, so the number of tasks is not left to adaptive execution.
-        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, saved.rows // chunk_rows)
-        return rows.repartition(tasks if by or most_chunks > 1 else 1, *by, "_chunk").groupBy(*by, "_chunk")
-
-    found = by_chunk(pieces).applyInArrow(lambda rows: frequent_in_chunk(rows, column_sets, support), schema)
-    # Where each group fits in one chunk, its counts are complete already.
-    if most_chunks > 1:
-        candidates = found.drop("_chunk", "basket_count").distinct()
-        asked = candidates.withColumn("_chunk", F.explode(F.expr("sequence(0L, _chunks - 1)")))
-        paired = by_chunk(pieces).cogroup(by_chunk(asked))
-        counted = paired.applyInArrow(lambda rows, itemsets: count_in_chunk(rows, itemsets, columns), schema)
-        found = counted.groupBy(*by, "total", *columns).agg(F.sum("basket_count").alias("basket_count"))
-        found = found.where(at_least(F.col("basket_count"), F.col("total"), min_support))
+        tasks = _TASKS_PER_GROUP * max(cores, branches * (saved.rows // chunk_rows))
+        return rows.repartition(tasks, *by, "_chunk", "_branch").groupBy(*by, "_chunk", "_branch")
+
+    local = by_task(pieces).applyInArrow(lambda rows: frequent_in_chunk(rows, column_sets, support, branches), schema)
+    candidates = local.drop("_chunk", "_branch", "basket_count").distinct()
+    asked = candidates.withColumns(
+        {"_branch": F.pmod(F.hash(*columns), F.lit(branches)), "_chunk": F.explode(F.expr("sequence(0L, _chunks - 1)"))}
+    )
+    paired = by_task(pieces).cogroup(by_task(asked))
+    counted = paired.applyInArrow(lambda rows, itemsets: count_in_chunk(rows, itemsets, columns), schema)
+    found = counted.groupBy(*by, "total", *columns).agg(F.sum("basket_count").alias("basket_count"))
+    found = found.where(at_least(F.col("basket_count"), F.col("total"), min_support))
     return materialize(found.select(*by, basket_items(found, columns).alias("items"), "basket_count", "total"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +9,6 @@ from crashmart.operators.frames import literal_value
 
 Centre = list[str | None]
 
-_SEED_CANDIDATES = 1024
-
 
 def fit_modes(rows: DataFrame, values: str, weight: str, k: int) -> list[Centre]:
     """At most ``k`` centres for saved rows that have an array of text ``values`` and a ``weight``.
@@ -51,17 +48,15 @@ def assign_clusters(rows: DataFrame, values: str, centres: list[Centre]) -> Data
 
 
 def _seeds(rows: DataFrame, values: str, weight: str, k: int) -> list[Centre]:
-    """Starting centres among the heaviest rows: each in turn is the one that saves the most mismatches."""
-    heaviest = rows.select(values, weight).orderBy(F.desc(weight), values).take(_SEED_CANDIDATES)
-    if not heaviest:
-        return []
-    table = np.array([row[values] for row in heaviest], dtype=object)
-    weights = np.array([row[weight] for row in heaviest])
-    distances = sum((column[:, None] != column).astype(int) for column in table.T)
-    nearest = np.full(len(heaviest), table.shape[1] + 1)
-    chosen = []
-    while len(chosen) < k and nearest.any():
-        best = int((np.minimum(distances, nearest) @ weights).argmin())
-        nearest = np.minimum(nearest, distances[best])
-        chosen.append(list(table[best]))
-    return chosen
+    """Each starting centre is the row, of all rows, whose weight times its distance from the earlier ones is highest.
+
+    That is the rule of Cao, Liang and Bai (2009), with a row's weight as its density.
+    """
+    seeds: list[Centre] = []
+    while len(seeds) < k:
+        scored = assign_clusters(rows, values, seeds) if seeds else rows.withColumn("mismatches", F.lit(1))
+        best = scored.where("mismatches > 0").orderBy(F.desc(F.col(weight) * F.col("mismatches")), values).first()
+        if best is None:
+            break
+        seeds.append(best[values])
+    return seeds

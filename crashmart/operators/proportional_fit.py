@@ -1,21 +1,25 @@
-"""Iterative proportional fitting (Deming and Stephan, 1940) of a table of counts to its two-way totals."""
+"""Iterative proportional fitting (Deming and Stephan, 1940) of a table of counts to its two-way totals.
+
+Plain fitting needs thousands of iterations on a sparse table. Here each iteration starts from the blend of the
+last few results that is likely to move least (Anderson, 1965). Blending logarithms keeps the form of the model,
+so the limit is the same, and a handful of iterations usually reach it.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashmart.operators.frames import literal_frame
 from crashmart.operators.joins import join_sized
 from crashmart.operators.sizing import Sized, materialize
 
-_MOST_DENSE_CELLS = 20_000
+_BLENDED = 5
 
 
 @dataclass(frozen=True)
@@ -30,59 +34,65 @@ class Fit:
     gap: float
 
 
-def fit_two_way_totals(
-    rows: DataFrame, keys: Sequence[str], tolerance: float = 1e-8, max_iterations: int = 20_000
-) -> Fit:
+def fit_two_way_totals(rows: DataFrame, keys: Sequence[str], tolerance: float = 5e-4, max_iterations: int = 500) -> Fit:
     """Count the rows in each cell of three keys, and find the counts that the two-way totals alone imply.
 
-    Sparse tables need thousands of iterations. When the counted table is tiny, as it is for a few
-    categories however many rows there are, they run on an array; otherwise each is a series of joins.
+    An iteration is one Spark job over the cells, which hands back only a few sums. It is an error if the gap
+    is not within ``tolerance`` after ``max_iterations``.
     """
     counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("observed")))
     if counts.rows == 0:
         return Fit(counts.frame.withColumn("expected", F.lit(0.0)), 0, 0.0)
-    if counts.is_small and counts.rows <= _MOST_DENSE_CELLS:
-        cells = counts.frame.collect()
-        if math.prod(len({cell[key] for cell in cells}) for key in keys) <= _MOST_DENSE_CELLS:
-            expected, iterations, gap = _fit_array(cells, keys, tolerance, max_iterations)
-            fitted = [(*cell, value) for cell, value in zip(cells, expected)]
-            schema = f"{counts.frame.schema.toDDL()}, expected double"
-            return Fit(literal_frame(rows.sparkSession, fitted, schema), iterations, gap)
-    return _fit_by_joins(counts, keys, tolerance, max_iterations)
-
-
-def _fit_array(cells: list, keys: Sequence[str], tolerance: float, max_iterations: int) -> tuple[list, int, float]:
-    places = tuple(np.unique([repr(cell[key]) for cell in cells], return_inverse=True)[1] for key in keys)
-    observed = np.zeros([axis.max() + 1 for axis in places])
-    observed[places] = [cell["observed"] for cell in cells]
-    targets = {axis: observed.sum(axis, keepdims=True) for axis in reversed(range(observed.ndim))}
-    fitted, iterations, gap = np.ones_like(observed), 0, math.inf
-    while gap > tolerance and iterations < max_iterations:
-        iterations, gap = iterations + 1, 0.0
-        for axis, target in targets.items():
-            totals = fitted.sum(axis, keepdims=True)
-            gap = max(gap, float((abs(totals - target) / np.maximum(target, 1)).max()))
-            fitted *= target / np.where(totals > 0, totals, 1)
-    return fitted[places].tolist(), iterations, gap
-
-
-def _fit_by_joins(counts: Sized, keys: Sequence[str], tolerance: float, max_iterations: int) -> Fit:
-    targets = {
-        pair: materialize(counts.frame.groupBy(*pair).agg(F.sum("observed").alias("target")))
-        for pair in combinations(keys, 2)
-    }
-    # Cells under a zero total stay zero, so only those whose three pairs all occur take part.
-    first, second, third = (target.select(*pair) for pair, target in targets.items())
+    cells, shares, likelihood = _possible_cells(counts, keys), {}, -math.inf
+    for iteration in range(1, max_iterations + 1):
+        result = _iterate(cells, keys, shares, iteration)
+        if len(shares) > 1 and not result.observed["likelihood"] >= likelihood:
+            # The blend overshot. A plain iteration from the last good result never does.
+            shares = {max(shares): 1.0}
+            continue
+        if result.observed["gap"] <= tolerance:
+            fitted = result.frame.where("observed > 0").select(*keys, "observed", "expected")
+            return Fit(fitted, iteration, result.observed["gap"])
+        cells, likelihood = result.frame, result.observed["likelihood"]
+        shares = _blend(_remembered(shares, iteration), result.observed)
+    raise RuntimeError(f"The fit is not within {tolerance} of the totals after {max_iterations} iterations")
+
+
+def _possible_cells(counts: Sized, keys: Sequence[str]) -> DataFrame:
+    """Cells under a zero total stay zero, so only those whose three pairs all occur take part."""
+    first, second, third = (counts.reshaped(counts.frame.select(*pair).distinct()) for pair in combinations(keys, 2))
     cells = join_sized(first.frame, second, keys[:1], "inner", null_safe=True)
-    cells = join_sized(cells, third, keys[1:], "left_semi", null_safe=True).withColumn("expected", F.lit(1.0))
-    iterations, gap = 0, math.inf
-    while gap > tolerance and iterations < max_iterations:
-        iterations, gap = iterations + 1, 0.0
-        for pair, target in targets.items():
-            totals = cells.groupBy(*pair).agg(F.sum("expected").alias("total"))
-            factors = target.reshaped(join_sized(totals, target, pair, "inner", null_safe=True))
-            compared = join_sized(cells, factors, pair, "inner", null_safe=True)
-            saved = materialize(compared, gap=F.expr("max(abs(total - target) / target)"))
-            cells = saved.frame.selectExpr(*keys, "expected * target / total AS expected")
-            gap = max(gap, saved.observed["gap"])
-    return Fit(join_sized(cells, counts, keys, "inner", null_safe=True), iterations, gap)
+    cells = join_sized(cells, third, keys[1:], "left_semi", null_safe=True)
+    return join_sized(cells, counts, keys, "left", null_safe=True).fillna({"observed": 0})
+
+
+def _remembered(shares: Mapping[int, float], iteration: int) -> list[int]:
+    return [*shares, iteration][-_BLENDED:]
+
+
+def _iterate(cells: DataFrame, keys: Sequence[str], shares: Mapping[int, float], iteration: int) -> Sized:
+    """Rescale a blend of earlier results to each total in turn. Result ``i`` is kept as ``_log_i`` and ``_move_i``."""
+    blend = sum((share * F.col(f"_log_{earlier}") for earlier, share in shares.items()), F.lit(0.0))
+    start = F.greatest(F.least(blend, F.lit(100.0)), F.lit(-100.0))
+    cells = cells.withColumns({"_start": start, "expected": F.exp(start), "_gap": F.lit(0.0)})
+    for pair in combinations(keys, 2):
+        excess = F.sum("expected").over(Window.partitionBy(*pair)) / F.sum("observed").over(Window.partitionBy(*pair))
+        rescaled = {"expected": F.expr("expected / _excess"), "_gap": F.expr("greatest(_gap, abs(_excess - 1))")}
+        cells = cells.withColumn("_excess", excess).withColumns(rescaled)
+
+    kept = _remembered(shares, iteration)
+    latest = {f"_log_{iteration}": F.ln("expected"), f"_move_{iteration}": F.ln("expected") - F.col("_start")}
+    history = [f"_{kind}_{one}" for one in kept for kind in ("log", "move")]
+    products = {
+        f"moves_{one}_{other}": F.expr(f"sum(expected * _move_{one} * _move_{other})")
+        for one, other in combinations_with_replacement(kept, 2)
+    }
+    result = cells.withColumns(latest).select(*keys, "observed", "expected", "_gap", *history)
+    return materialize(result, gap=F.max("_gap"), likelihood=F.expr("sum(observed * ln(expected))"), **products)
+
+
+def _blend(kept: Sequence[int], sums: Mapping[str, float]) -> dict[int, float]:
+    """The shares, adding up to 1, with which the moves of the kept iterations cancel best."""
+    products = np.array([[sums[f"moves_{min(one, other)}_{max(one, other)}"] for other in kept] for one in kept])
+    weights = np.linalg.solve(products + np.diag(1e-10 * products.diagonal() + 1e-300), np.ones(len(kept)))
+    return dict(zip(kept, (weights / weights.sum()).tolist()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crashmart.functions.text import format_itemset
 from crashmart.operators import itemsets, rules
-from crashmart.operators.baskets import basket_items, one_hot, profiles, vocabulary
+from crashmart.operators.baskets import basket_items, profiles, vocabulary, with_one_hot
 from crashmart.operators.frames import literal_value
 from crashmart.operators.rules import METRICS, SIDES
 from crashmart.operators.sizing import Sized, materialize
@@ -78,9 +78,9 @@ def mining_one_hot(
     store = open_output(spark, output, "one-hot")
     with store.change() as change:
         change.write("vocabulary", vocabulary(deaths, features.columns))
-    return deaths.select(
+    return with_one_hot(deaths, features.columns, store.sized("vocabulary")).select(
         FACT_PERSON.key,
-        one_hot(deaths, features.columns, store.sized("vocabulary")).alias("flags"),
+        "flags",
         F.expr(" + ".join(f"int({column} IS NOT NULL)" for column in features.columns)).alias("item_count"),
     )
 
@@ -200,13 +200,18 @@ def mine_top_rules(
     so the sets need no cut of their own. Metrics are rounded to three decimals after ranking.
     """
     star = open_stored_star(spark, source, [*DIMENSIONS, FACT_PERSON], "csv")
-    best = rules.with_rounded_metrics(rules.strongest(_candidates(star, FEATURE_SETS, bounds), top_k), 3)
-    ranked = materialize(best.select("rule_rank", *SIDES, *METRICS)).frame.coalesce(1).sortWithinPartitions("rule_rank")
+    ranked = top_rules(star, bounds, top_k)
     with open_output(spark, output, "rules").change() as change:
         change.write(TOP_RULES, ranked.drop("rule_rank"), "csv")
     return ranked
 
 
+def top_rules(star: Star, bounds: RuleBounds = RuleBounds(), top_k: int = 50) -> DataFrame:
+    """The ``top_k`` strongest rules over all feature sets, as one partition in rank order."""
+    best = rules.with_rounded_metrics(rules.strongest(_candidates(star, FEATURE_SETS, bounds), top_k), 3)
+    return materialize(best.select("rule_rank", *SIDES, *METRICS)).frame.coalesce(1).sortWithinPartitions("rule_rank")
+
+
 def basket_profiles(star: Star, columns: Sequence[str]) -> DataFrame:
     """The distinct combinations of the columns among fully matched deaths, each with its ``basket_count``."""
     return profiles(star.fully_matched_people(*columns))

@@ -8,6 +8,8 @@ from itertools import combinations
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
@@ -51,6 +53,24 @@ def test_itemsets_per_group_and_column_set_equal_brute_force(any_spark):
         assert counts_of(found.where(F.col("g").eqNullSafe(group))) == expected
 
 
+def test_the_search_of_one_chunk_is_divided_among_tasks(spark, monkeypatch):
+    search, reports = itemsets.frequent_in_chunk, spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    def reporting(*arguments):
+        found = search(*arguments)
+        reports.add([(TaskContext.get().partitionId(), len(found))])
+        return found
+
+    monkeypatch.setattr(itemsets, "frequent_in_chunk", reporting)
+    draw = random.Random(5)
+    rows = [{column: draw.randrange(2) for column in "abcdefgh"} for _ in range(300)]
+    table = weighted(spark, rows, ", ".join(f"{column} int" for column in rows[0]))
+    found = counts_of(itemsets.frequent_itemsets(table, [list(rows[0])], 0.02).frame)
+    per_task = Counter(task for task, count in reports.value for _ in range(count))
+    assert found == brute_force(rows, 0.02) and per_task.total() == len(found)
+    assert len(per_task) >= 4 and max(per_task.values()) < len(found) / 2
+
+
 def test_long_itemsets_of_many_rare_items(spark):
     columns = [f"c{place}" for place in range(10)]
     rows = [{name: row if (row + place) % 10 else None for place, name in enumerate(columns)} for row in range(75)]
@@ -129,3 +149,11 @@ def test_top_rules_are_written_as_one_csv_file_in_rank_order(spark, tiny_data, t
     assert lines == [[str(value) for value in row[1:]] for row in ranked]
     assert [row.rule_rank for row in ranked] == list(range(1, 8))
     assert all(row.consequents.startswith("{crash_type=") and row.support >= 0.1 for row in ranked)
+
+
+def test_estimated_itemsets_stay_within_their_error_when_profiles_are_thinned(spark, small_data):
+    exact = dict(mining.frequent_itemsets(spark, small_data, min_support=0.05).select("itemset", "support").collect())
+    rough = estimates.approx_frequent_itemsets(spark, small_data, min_support=0.1, absolute_error=0.05)
+    estimated = dict(rough.select("itemset", "support_estimate").collect())
+    assert 0 < max(abs(support - exact[itemset]) for itemset, support in estimated.items()) <= 0.05
+    assert estimated.keys() >= {itemset for itemset, support in exact.items() if support >= 0.15}

@@ -54,14 +54,14 @@ def test_expected_counts_reach_the_limit_of_the_fit(spark, data_dir, tmp_path):
     assert fit["iterations"] > 0 and fit["gap"] < 1e-3
 
 
-def test_the_fit_is_the_same_by_array_and_by_joins(any_spark):
-    observed = Counter({cell: 1 + place % 5 for place, cell in enumerate(product("ab", ["x", None], "pqr")) if place})
+def test_a_fit_whose_limit_has_new_zeros_converges_or_says_that_it_did_not(any_spark):
+    # With two opposite corners empty, the limit is the table itself, and plain fitting only creeps towards it.
+    observed = Counter({cell: place % 7 for place, cell in enumerate(product("ab", ["x", None], "pq"))})
     rows = literal_frame(any_spark, observed.elements(), "a string, b string, c string")
-    fit = fit_two_way_totals(rows, ["a", "b", "c"], max_iterations=2)
-    limit = plain_fit(observed, 2)
-    assert {cell[:3]: cell.expected for cell in fit.cells.collect()} == pytest.approx(
-        {cell: limit[cell] for cell in observed}
-    )
+    fit = fit_two_way_totals(rows, ["a", "b", "c"])
+    assert {cell[:3]: cell.expected for cell in fit.cells.collect()} == pytest.approx(dict(+observed), rel=0.01)
+    with pytest.raises(RuntimeError, match="2 iterations"):
+        fit_two_way_totals(rows, ["a", "b", "c"], max_iterations=2)
 
 
 def mismatches(profile, centre) -> int:
