@@ -30,6 +30,12 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not in use."""
+        self.make_folder(target.rpartition("/")[0])
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

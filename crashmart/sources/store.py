@@ -4,9 +4,13 @@ Overwriting a Parquet folder destroys the old table before the new one exists. S
 new subfolder and then adds one small commit file that lists the folders of every table::
 
     _commits/00000001.json
-    _commits/00000002.json          the current state
-    00000001-3fa9c1/dim_time.parquet/
-    00000002-77be02/dim_time.parquet/
+    _commits/00000002.json                  the current state
+    _versions/00000001-3fa9c1/dim_time.csv/
+    _versions/00000002-77be02/report.parquet/
+    dim_time.csv/                           the current version of a CSV table
+
+CSV is for other tools, which need a fixed path. After a commit the current CSV tables therefore move up to
+``<table>.csv``, and those they replace move back to the version that wrote them.
 
 A job that stops half way leaves the last commit in force, and readers never see its files. Nothing is
 ever deleted; :meth:`Store.unused_folders` tells a retention job what may go. One job writes at a time.
@@ -18,7 +22,7 @@ import copy
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,6 +34,10 @@ from crashmart.sources.csv_tables import read_csv, write_csv
 from crashmart.sources.filesystem import FileSystem
 
 COMMITS = "_commits"
+VERSIONS = "_versions"
+
+# So many appended parts are merged into one, and as many of those again. A table has a logarithmic number of parts.
+_MERGED_AT_ONCE = 8
 
 
 class Snapshot:
@@ -39,6 +47,7 @@ class Snapshot:
         self.spark = spark
         self.root = root
         self._state = state
+        self._files = FileSystem(spark, root)
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -57,7 +66,9 @@ class Snapshot:
         return f"{self.root}/{self._state['folder']}"
 
     def paths(self, name: str) -> list[str]:
-        return [f"{self.root}/{part}" for part in self._table(name)["parts"]]
+        paths = [f"{self.root}/{part}" for part in self._table(name)["parts"]]
+        has_moved = self._table(name)["format"] == "csv" and not self._files.exists(paths[0])
+        return [self._fixed_path(paths[0])] if has_moved else paths
 
     def row_count(self, name: str) -> int:
         """The rows of a table as counted while writing; 0 if there is no such table."""
@@ -68,7 +79,19 @@ class Snapshot:
         schema = StructType.fromJson(table["schema"])
         if table["format"] == "csv":
             return read_csv(self.spark, self.paths(name), schema)
-        return self.spark.read.schema(schema).parquet(*self.paths(name))
+        reader = self.spark.read.schema(schema)
+        if not table.get("partition"):
+            return reader.parquet(*self.paths(name))
+        # Each part is the root of its own partition folders.
+        return reader.option("ignoreInvalidPartitionPaths", True).parquet(*self.paths(name)).select(*schema.names)
+
+    def read_partitions(self, name: str, values: Iterable[int]) -> DataFrame:
+        """Some partitions of a table, without the partition column. The files of the others are not even listed."""
+        column, fields = self._table(name)["partition"], StructType.fromJson(self._table(name)["schema"])
+        schema = StructType([field for field in fields if field.name != column])
+        wanted = {f"{column}={value}" for value in values}
+        folders = [f"{path}/{one}" for path in self.paths(name) for one in self._files.names_in(path) if one in wanted]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def sized(self, name: str) -> Sized:
         table = self._table(name)
@@ -79,12 +102,18 @@ class Snapshot:
             raise LookupError(f"{self.root} has no table {name}")
         return self._state["tables"][name]
 
+    def _fixed_path(self, part: str) -> str:
+        return f"{self.root}/{part.rpartition('/')[2]}"
+
+    def _csv_parts(self) -> list[str]:
+        return [table["parts"][0] for table in self._state["tables"].values() if table["format"] == "csv"]
+
 
 class Change(Snapshot):
     """The next state of a store while it is being written. It can read its own writes."""
 
-    def write(self, name: str, frame: DataFrame, file_format: str = "parquet") -> None:
-        """Make the frame the whole content of a table."""
+    def write(self, name: str, frame: DataFrame, file_format: str = "parquet", partition: str | None = None) -> None:
+        """Make the frame the whole content of a table. Parquet can have a folder per value of an integer column."""
         if file_format not in ("parquet", "csv"):
             raise ValueError(f"Tables are stored as parquet or csv, not as {file_format}")
         part = f"{self._state['folder']}/{_folder_name(name)}.{file_format}"
@@ -93,39 +122,58 @@ class Change(Snapshot):
         if file_format == "csv":
             write_csv(measured, f"{self.root}/{part}")
         else:
-            measured.write.parquet(f"{self.root}/{part}")
-        schema = frame.schema.toNullable().jsonValue()
-        self._state["tables"][name] = {"format": file_format, "schema": schema, "parts": [part], **size.get}
+            measured.write.parquet(f"{self.root}/{part}", partitionBy=partition)
+        layout = {"format": file_format, "schema": frame.schema.toNullable().jsonValue(), "partition": partition}
+        self._state["tables"][name] = {**layout, "parts": [part], "writes": 1, **size.get}
 
     def write_all(self, frames: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         map_concurrently(self.spark, lambda name: self.write(name, frames[name], file_format), frames)
 
-    def append(self, name: str, frame: DataFrame) -> None:
+    def append(self, name: str, frame: DataFrame, partition: str | None = None) -> None:
         """Add rows by column name, at most once per table and change. An absent table is created."""
         earlier = self._state["tables"].get(name)
-        self.write(name, frame.to(StructType.fromJson(earlier["schema"])) if earlier else frame)
-        if earlier:
-            added = self._state["tables"][name]
-            grown = {field: earlier[field] + added[field] for field in ("parts", "rows", "bytes")}
-            self._state["tables"][name] = {**earlier, **grown} if added["rows"] else earlier
+        self.write(name, frame.to(StructType.fromJson(earlier["schema"])) if earlier else frame, "parquet", partition)
+        added = self._state["tables"][name]
+        if earlier and added["rows"]:
+            grown = {field: earlier.get(field, 1) + added[field] for field in ("parts", "writes", "rows", "bytes")}
+            self._state["tables"][name] = {**earlier, **grown}
+            self._merge_newest(name)
+        elif earlier:
+            self._state["tables"][name] = earlier
 
     def append_all(self, frames: Mapping[str, DataFrame]) -> None:
         map_concurrently(self.spark, lambda name: self.append(name, frames[name]), frames)
 
+    def unite(self, name: str, first: str, second: str) -> None:
+        """Make a table of the rows of two Parquet tables, with the columns of the first. Nothing is copied."""
+        sums = {field: self._table(first)[field] + self._table(second)[field] for field in ("parts", "rows", "bytes")}
+        self._state["tables"][name] = {**self._table(first), **sums}
+
     def drop(self, name: str) -> None:
         """Take a table out of the next state. Its files stay for readers of earlier states."""
         self._state["tables"].pop(name, None)
 
+    def _merge_newest(self, name: str) -> None:
+        """Merge parts the way a counter carries its digits, so that a row is rewritten only a few times."""
+        table = self._table(name)
+        count, writes = 1, table["writes"]
+        while writes % _MERGED_AT_ONCE == 0:
+            count, writes = count + _MERGED_AT_ONCE - 1, writes // _MERGED_AT_ONCE
+        if count > 1:
+            older, table["parts"] = table["parts"][:-count], table["parts"][-count:]
+            merged, partition = f"{self._state['folder']}/{_folder_name(name)}.merged.parquet", table.get("partition")
+            rows = self.read(name).hint("rebalance", *filter(None, [partition]))
+            rows.write.parquet(f"{self.root}/{merged}", partitionBy=partition)
+            table["parts"] = [*older, merged]
+
 
 class Store(Snapshot):
     """The last committed state of an output folder, as of opening it or of its own latest change."""
 
     def __init__(self, spark: SparkSession, root: str):
-        root = str(root).rstrip("/")
-        self._files = FileSystem(spark, root)
-        commits = [name for name in self._files.names_in(f"{root}/{COMMITS}") if name.endswith(".json")]
+        super().__init__(spark, str(root).rstrip("/"), _empty_state())
+        commits = [name for name in self._files.names_in(f"{self.root}/{COMMITS}") if name.endswith(".json")]
         self.version = int(commits[-1].removesuffix(".json")) if commits else 0
-        super().__init__(spark, root, _empty_state())
         if self.version:
             self._state = json.loads(self._files.read_text(self._commit_path(self.version)))
 
@@ -134,16 +182,35 @@ class Store(Snapshot):
         """Commit what the block writes, unless it raises. ``from_empty`` replaces all earlier content."""
         version = self.version + 1
         state = _empty_state() if from_empty else copy.deepcopy(self._state)
-        state["folder"] = f"{version:08d}-{uuid.uuid4().hex[:6]}"
-        yield Change(self.spark, self.root, state)
+        state["folder"] = f"{VERSIONS}/{version:08d}-{uuid.uuid4().hex[:6]}"
+        self._place_csv_tables()
+        yield (change := Change(self.spark, self.root, state))
+
+        before, after = self._csv_parts(), change._csv_parts()
+        for path in set(map(self._fixed_path, after)) - set(map(self._fixed_path, before)):
+            if self._files.exists(path):
+                raise FileExistsError(f"{path} was not written by an earlier run, and is left alone")
+        state["replaced"] = [part for part in before if part not in after]
         self._files.create_text(self._commit_path(version), json.dumps(state))
         self.version, self._state = version, state
+        self._place_csv_tables()
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and of unfinished changes, which the current state does not read."""
-        used = {part.partition("/")[0] for table in self._state["tables"].values() for part in table["parts"]}
-        changes = [name for name in self._files.names_in(self.root) if name.partition("-")[0].isdigit()]
-        return [f"{self.root}/{name}" for name in changes if name not in used]
+        used = {part.rpartition("/")[0] for table in self._state["tables"].values() for part in table["parts"]}
+        changes = [f"{VERSIONS}/{name}" for name in self._files.names_in(f"{self.root}/{VERSIONS}")]
+        return [f"{self.root}/{folder}" for folder in changes if folder not in used]
+
+    def _place_csv_tables(self) -> None:
+        """Bring the fixed paths in line with the last commit. Doing so again finishes what a stopped job began."""
+        for part in self._state.get("replaced", []):
+            fixed, home = self._fixed_path(part), f"{self.root}/{part}"
+            waiting = [f"{self.root}/{one}" for one in self._csv_parts() if self._fixed_path(one) == fixed]
+            if all(map(self._files.exists, [fixed, *waiting])) and not self._files.exists(home):
+                self._files.move(fixed, home)
+        for part in self._csv_parts():
+            if self._files.exists(f"{self.root}/{part}"):
+                self._files.move(f"{self.root}/{part}", self._fixed_path(part))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/{COMMITS}/{version:08d}.json"

@@ -8,6 +8,7 @@ import pytest
 
 from crashmart.operators.frames import literal_frame
 from crashmart.session import CHECKPOINT_SETTING, map_concurrently, shared_folder
+from crashmart.sources.filesystem import FileSystem
 from crashmart.sources.store import Store
 
 
@@ -54,6 +55,45 @@ def test_appends_go_by_column_name(spark, tmp_path):
     assert (store.row_count("t"), len(store.paths("t"))) == (2, 2)
 
 
+def test_appended_parts_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("crashmart.sources.store._MERGED_AT_ONCE", 3)
+    store, parts = Store(spark, tmp_path), []
+    for batch in range(10):
+        with store.change() as change:
+            change.append("t", spark.range(batch, batch + 1, numPartitions=1))
+        parts.append(len(store.paths("t")))
+    assert parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2] and ids(store, "t") == list(range(10))
+
+
+def test_csv_tables_keep_their_path_and_replaced_ones_are_not_lost(spark, tmp_path):
+    with Store(spark, tmp_path).change() as first:
+        first.write_all({"a": spark.range(3), "b": spark.range(1)}, "csv")
+    reader = Store(spark, tmp_path)
+    with Store(spark, tmp_path).change(from_empty=True) as change:
+        change.write("a", spark.range(7, 8), "csv")
+    assert [path.name for path in tmp_path.glob("[!_.]*")] == ["a.csv"]
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).collect() == [("7",)]
+    assert (ids(reader, "a"), ids(reader, "b")) == ([0, 1, 2], [0])
+
+
+def test_a_stop_between_commit_and_move_is_made_good(spark, tmp_path, monkeypatch):
+    with Store(spark, tmp_path).change() as change:
+        change.write("a", spark.range(1), "csv")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError), Store(spark, tmp_path).change() as change:
+        change.write("a", spark.range(5, 6), "csv")
+        patch.setattr(FileSystem, "move", lambda *_: 1 / 0)
+    assert ids(Store(spark, tmp_path), "a") == [5]
+    with Store(spark, tmp_path).change():
+        assert spark.read.csv(str(tmp_path / "a.csv"), header=True).collect() == [("5",)]
+
+
+def test_a_file_that_is_in_the_way_is_left_alone(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("not ours")
+    with pytest.raises(FileExistsError), Store(spark, tmp_path).change() as change:
+        change.write("a", spark.range(1), "csv")
+    assert (tmp_path / "a.csv").read_text() == "not ours" and Store(spark, tmp_path).names == []
+
+
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     draw = random.Random(4)
     # Made-up text built from the characters that CSV readers trip on.
