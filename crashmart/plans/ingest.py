@@ -14,7 +14,7 @@ from crashmart.sources.boundaries import boundary_features
 from crashmart.sources.files import boundaries_in, workbooks_in
 from crashmart.sources.inputs import CRASH_COLUMNS, PERSON_COLUMNS, read_input
 from crashmart.sources.lookups import dwelling_counts, population_tables
-from crashmart.sources.store import open_output
+from crashmart.sources.store import Store, open_output
 from crashmart.sources.workbooks import column_profile, sheet_problems, sheet_records, sheet_rows
 from crashmart.warehouse import cleaning
 
@@ -46,10 +46,8 @@ def ingest_fatality_workbooks(
     """
     rows = materialize(sheet_rows(workbooks_in(spark, folder), [sheet])).frame
     records = sheet_records(rows, list(PERSON_COLUMNS))
-    ruled = (*cleaning.REQUIRED, *cleaning.FILLED, *cleaning.VEHICLE_FLAGS)
-    filled = records.groupBy("file_name").agg(*[F.expr(f"count({name}) > 0 AS has_{name}") for name in ruled])
-    flagged = with_numbers(records, PERSON_COLUMNS).join(materialize(filled).hinted(), "file_name")
-    cleaned = cleaning.clean_records(flagged, delivered=lambda name: F.col(f"has_{name}"))
+    absent = materialize(cleaning.absent_columns(records)).hinted()
+    cleaned = cleaning.clean_records(with_numbers(records, PERSON_COLUMNS).join(absent, "file_name"))
     return _stage(cleaned.select(*records.columns), rows, output, "cleaned_fatalities")
 
 
@@ -81,10 +79,14 @@ def with_numbers(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def warn_of_skipped_files(store: Store) -> None:
+    if skipped := store.row_count(SKIPPED_FILES):
+        log.warning("Skipped %d spreadsheets or sheets; see %s", skipped, store.paths(SKIPPED_FILES)[0])
+
+
 def _stage(records: DataFrame, rows: DataFrame, output: str | None, name: str) -> DataFrame:
     store = open_output(records.sparkSession, output, name)
     with store.change() as change:
         change.write_all({name: records, SKIPPED_FILES: sheet_problems(rows)})
-    if skipped := store.row_count(SKIPPED_FILES):
-        log.warning("Skipped %d spreadsheets; see %s", skipped, store.paths(SKIPPED_FILES)[0])
+    warn_of_skipped_files(store)
     return store.read(name)

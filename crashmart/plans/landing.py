@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crashmart.operators.frames import literal_frame
+from crashmart.operators.frames import literal_frame, union_tagged
 from crashmart.operators.ordering import number_rows
 from crashmart.operators.sizing import Sized, materialize
-from crashmart.plans.ingest import CRASH_SHEET, PERSON_SHEET, SKIPPED_FILES, with_numbers
+from crashmart.plans.ingest import CRASH_SHEET, PERSON_SHEET, SKIPPED_FILES, warn_of_skipped_files, with_numbers
 from crashmart.plans.star import build_star_schema
+from crashmart.session import work_folder
 from crashmart.sources.files import read_files, read_lines, workbooks_in
-from crashmart.sources.inputs import CRASH_COLUMNS, PERSON_COLUMNS, input_schema, read_input
-from crashmart.sources.store import open_output
+from crashmart.sources.inputs import ABSENT_COLUMNS, CRASH_COLUMNS, PERSON_COLUMNS, input_schema, read_input
+from crashmart.sources.store import Store, open_output
 from crashmart.sources.workbooks import sheet_problems, sheet_records, sheet_rows, with_blank_rows
+from crashmart.warehouse.cleaning import absent_columns
 from crashmart.warehouse.model import CRASHES, PEOPLE
 
 POPULATION_SHEETS = ("Table 1", "Table 2", "Table 3", "Table 4")
@@ -35,16 +37,16 @@ def land_source_files(
 ) -> DataFrame:
     """Turn a folder of record spreadsheets, a population workbook and a dwelling CSV file into raw inputs.
 
-    Records are ordered by file name and row. A lookup file that is not named is taken from its input table
+    Records are ordered by file name and row. They note the columns that their sheet lacks or leaves empty, and
+    cleaning then skips the rules of those columns. A lookup file that is not named is taken from its input table
     in ``folder``. Returns each table's rows and the ``data_dir`` to give to the other jobs.
     """
     rows = materialize(sheet_rows(workbooks_in(spark, folder), [crash_sheet, person_sheet])).frame
     names = materialize(rows.select("file_name").distinct())
     file_numbers = names.reshaped(number_rows(names, ["file_name"], "file_no"))
-    inputs = {
-        CRASHES: _records(rows, crash_sheet, CRASH_COLUMNS, file_numbers),
-        PEOPLE: _records(rows, person_sheet, PERSON_COLUMNS, file_numbers),
-    }
+    crashes, lacking_crashes = _records(rows, crash_sheet, CRASH_COLUMNS, file_numbers)
+    people, lacking_people = _records(rows, person_sheet, PERSON_COLUMNS, file_numbers)
+    inputs = {CRASHES: crashes, PEOPLE: people}
     if population_workbook:
         inputs["population_sheets"] = _population_rows(spark, population_workbook)
     if dwelling_report:
@@ -52,10 +54,12 @@ def land_source_files(
     for name in {"population_sheets", "dwelling_report"} - inputs.keys():
         inputs[name] = read_input(spark, folder, name)
 
-    declared = {name: table.to(StructType.fromDDL(input_schema(name))) for name, table in inputs.items()}
+    declared = {name: _as_declared(name, table) for name, table in inputs.items()}
+    lacking = union_tagged({crash_sheet: lacking_crashes, person_sheet: lacking_people}, "sheet_name")
     store = open_output(spark, output, "landed")
     with store.change(from_empty=True) as change:
-        change.write_all({**declared, SKIPPED_FILES: sheet_problems(rows)})
+        change.write_all({**declared, ABSENT_COLUMNS: lacking, SKIPPED_FILES: sheet_problems(rows)})
+    warn_of_skipped_files(store)
     counts = [(name, store.row_count(name), store.folder) for name in store.names]
     return literal_frame(spark, counts, "table_name string, row_count bigint, data_dir string")
 
@@ -69,15 +73,30 @@ def build_star_from_workbooks(
     crash_sheet: str = CRASH_SHEET,
     person_sheet: str = PERSON_SHEET,
 ) -> DataFrame:
-    """Build the star schema straight from spreadsheets: land them as raw inputs, then build from those."""
-    landed = land_source_files(spark, folder, None, population_workbook, dwelling_report, crash_sheet, person_sheet)
-    return build_star_schema(spark, landed.first().data_dir, output)
+    """Build the star schema straight from spreadsheets: land them as raw inputs, then build from those.
 
-
-def _records(rows: DataFrame, sheet: str, types: Mapping[str, str], file_numbers: Sized) -> DataFrame:
-    records = with_numbers(sheet_records(rows.where(F.col("sheet_name") == sheet), list(types)), types)
-    placed = records.join(file_numbers.hinted(), "file_name")
-    return placed.withColumn("src_row", (F.col("file_no") - 1) * _MOST_SHEET_ROWS + F.col("row_no"))
+    The output also lists the ``skipped_files``, and the ``absent_columns`` of each sheet that was read.
+    """
+    output, landed = output or work_folder(spark, "star"), work_folder(spark, "landed")
+    land_source_files(spark, folder, landed, population_workbook, dwelling_report, crash_sheet, person_sheet)
+    inputs = Store(spark, landed)
+    summary = build_star_schema(spark, inputs.folder, output)
+    with Store(spark, output).change() as change:
+        change.write_all({name: inputs.read(name) for name in (SKIPPED_FILES, ABSENT_COLUMNS)})
+    return summary
+
+
+def _records(rows: DataFrame, sheet: str, types: Mapping[str, str], file_numbers: Sized) -> tuple[DataFrame, DataFrame]:
+    """The records of one kind of sheet, and the columns that it lacks in each file."""
+    cells = sheet_records(rows.where(F.col("sheet_name") == sheet), list(types))
+    lacking = materialize(absent_columns(cells))
+    placed = with_numbers(cells, types).join(file_numbers.hinted(), "file_name").join(lacking.hinted(), "file_name")
+    return placed.withColumn("src_row", (F.col("file_no") - 1) * _MOST_SHEET_ROWS + F.col("row_no")), lacking.frame
+
+
+def _as_declared(name: str, table: DataFrame) -> DataFrame:
+    noted = [field for field in table.schema if field.name == ABSENT_COLUMNS]
+    return table.to(StructType([*StructType.fromDDL(input_schema(name)), *noted]))
 
 
 def _population_rows(spark: SparkSession, workbook: str) -> DataFrame:

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashmart.sources.filesystem import path_exists
+
+# A column of landed records, and the table beside them that has it per sheet.
+ABSENT_COLUMNS = "absent_columns"
+
 # What crash, person and revision records all say about a crash.
 CIRCUMSTANCES = {
     "state": "string",
@@ -54,4 +59,8 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(input_schema(name)).parquet(input_path(data_dir, name))
+    """An input table. Records that were landed from spreadsheets also list the columns that their sheet lacked."""
+    schema = input_schema(name)
+    if "src_row" in INPUT_COLUMNS[name] and path_exists(spark, input_path(data_dir, ABSENT_COLUMNS)):
+        schema += f", {ABSENT_COLUMNS} array<string>"
+    return spark.read.schema(schema).parquet(input_path(data_dir, name))

@@ -25,9 +25,10 @@ def sheet_rows(files: DataFrame, sheets: Sequence[str]) -> DataFrame:
 
     An unreadable file or an absent sheet gives a row with a ``problem`` instead, and stops nothing.
     """
-    # Decoding a file costs far more than moving it, so the files are dealt to all cores first.
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    dealt = files.select("file_name", "content").repartition(tasks, "file_name")
+    dealt, cores = files.select("file_name", "content"), files.sparkSession.sparkContext.defaultParallelism
+    # Decoding a file costs far more than moving it, so a scan that would leave cores idle is dealt out first.
+    if dealt.rdd.getNumPartitions() < cores:
+        dealt = dealt.repartition(cores, "file_name")
     return dealt.mapInArrow(partial(xlsx.decode_files, sheets=tuple(sheets)), from_arrow_schema(xlsx.ROW_SCHEMA))
 
 

@@ -7,7 +7,7 @@ table has, and looks at one row at a time, so the same code cleans tables, sprea
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crashmart.functions.labels import day_type
 from crashmart.functions.numbers import whole_number
+from crashmart.sources.inputs import ABSENT_COLUMNS
 
 UNKNOWN = "Unknown"
 
@@ -37,27 +38,31 @@ FILLED = ("national_lga_name_2021", "sa4_name_2021", "national_remoteness_areas"
 ORIGIN = ("src_row", "file_name", "row_no", "revision_id")
 
 
-def clean_records(
-    records: DataFrame, delivered: Callable[[str], Column] | None = None, untouched: Sequence[str] = ()
-) -> DataFrame:
+def clean_records(records: DataFrame, untouched: Sequence[str] = ()) -> DataFrame:
     """Apply all rules to all columns but the ``untouched`` ones.
 
-    Where records come from files with uneven columns, ``delivered(column)`` tells for each row whether
-    its file had that column. If not, the column drops no rows and stays null.
+    Records from files with uneven columns list those that their file lacked in ``absent_columns``. Such a
+    column drops no rows and stays null.
     """
     values = {name: value for name, value in converted_values(records).items() if name not in untouched}
-    usable = {name: values[name].isNotNull() for name in REQUIRED if name in values}
+    usable = [~_is_lacking(records, name, values[name]) for name in REQUIRED if name in values]
     values.update({name: F.coalesce(values[name], F.lit(UNKNOWN)) for name in FILLED if name in values})
-    if delivered:
-        usable = {name: is_usable | ~delivered(name) for name, is_usable in usable.items()}
+    if ABSENT_COLUMNS in records.columns:
         defaulted = [name for name in (*FILLED, *VEHICLE_FLAGS) if name in values]
-        values.update({name: F.when(delivered(name), values[name]) for name in defaulted})
-    return records.where(reduce(and_, usable.values(), F.lit(True))).withColumns(values)
+        values.update({name: F.when(~F.array_contains(ABSENT_COLUMNS, name), values[name]) for name in defaulted})
+    return records.where(reduce(and_, usable, F.lit(True))).withColumns(values)
+
+
+def absent_columns(records: DataFrame) -> DataFrame:
+    """For each ``file_name``, the columns that have a rule for missing values but no value in that file."""
+    ruled = [name for name in (*REQUIRED, *FILLED, *VEHICLE_FLAGS) if name in records.columns]
+    absent = F.array_compact(F.array(*[F.when(F.count(name) == 0, name) for name in ruled]))
+    return records.groupBy("file_name").agg(absent.alias(ABSENT_COLUMNS))
 
 
 def rule_inputs(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cut raw records down to some columns and those that the rules need to clean them."""
-    needed = {*columns, *REQUIRED, *(["dayweek"] if "day_of_week" in columns else [])}
+    needed = {*columns, *REQUIRED, ABSENT_COLUMNS, *(["dayweek"] if "day_of_week" in columns else [])}
     return records.select(*[name for name in records.columns if name in needed])
 
 
@@ -77,7 +82,7 @@ def sentinel_tests(records: DataFrame, with_column_tokens: bool = False) -> dict
 def failed_column(records: DataFrame) -> Column:
     """For a raw row, the first required column that has no usable value; null if cleaning keeps the row."""
     values = converted_values(rule_inputs(records, []))
-    return F.coalesce(*[F.when(values[name].isNull(), name) for name in REQUIRED if name in values])
+    return F.coalesce(*[F.when(_is_lacking(records, name, values[name]), name) for name in REQUIRED if name in values])
 
 
 def rejects(records: DataFrame) -> DataFrame:
@@ -88,6 +93,13 @@ def rejects(records: DataFrame) -> DataFrame:
     return failed.withColumn("raw_value", F.coalesce(*cells))
 
 
+def _is_lacking(records: DataFrame, name: str, value: Column) -> Column:
+    """Whether a row has no value in a column that its file does record."""
+    if ABSENT_COLUMNS in records.columns:
+        return value.isNull() & ~F.array_contains(ABSENT_COLUMNS, name)
+    return value.isNull()
+
+
 def _converted(name: str, is_token: str) -> Column:
     """Flags and speeds accept only listed forms, which leaves out the tokens without a test for them."""
     if name in VEHICLE_FLAGS:

@@ -157,3 +157,23 @@ def test_the_star_is_built_straight_from_published_files(spark, tmp_path):
     assert sorted(places.collect()) == [(1, "Ashvale", 900, None), (2, "Brook", None, 40)]
     with pytest.raises(ValueError, match="unreadable"):
         landing.land_source_files(spark, folder, None, paths[1], paths[1])
+
+
+def test_a_sheet_without_ages_keeps_its_deaths_and_skipped_files_are_listed(spark, tmp_path, caplog):
+    def returns(absent: set[str], *records):
+        kinds = {ingest.CRASH_SHEET: CRASH_COLUMNS, ingest.PERSON_SHEET: PERSON_COLUMNS}
+        return workbook({name: sheet_of(records, sorted(set(columns) - absent)) for name, columns in kinds.items()})
+
+    files = {
+        "no ages.xlsx": returns({"age", "speed_limit"}, record(1), record(2)),
+        "complete.xlsx": returns(set(), record(3), record(4, age=None)),
+        "cut off.xlsx": b"PK",
+    }
+    raw = write_inputs(tmp_path / "raw", workbook_files=[{"file_name": one, "content": files[one]} for one in files])
+    output = str(tmp_path / "star")
+    summary = landing.build_star_from_workbooks(spark, raw, output)
+    assert sorted(summary.dropna().collect()) == [("fact_fatal_crash", 4, 0, 4), ("fact_person_fatality", 3, 0, 3)]
+    assert ingest.ingest_fatality_workbooks(spark, raw).count() == 3
+    assert sorted(star.dim_person(spark, output).select("person_id", "age").collect()) == [(1, 30), (2, None)]
+    assert {row.file_name for row in Store(spark, output).read(ingest.SKIPPED_FILES).collect()} == {"cut off.xlsx"}
+    assert caplog.text.count("Skipped") == 2
