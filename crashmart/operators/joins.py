@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ _MOST_HOT_KEYS = 10_000
 _PROBES_PER_HOT_KEY = 200
 # More shares than this for each task would add copies without evening out the load any further.
 _SHARES_PER_TASK = 8
+# A joined pair streams out of its task, so a task can make this many times the rows that it may hold.
+_PAIRS_PER_ROW = 10
 _SALTS = ("_left_salt", "_right_salt")
 
 
@@ -43,13 +46,16 @@ def join_salted(
 
     The left rows of a hot key are dealt into shares, and the right rows of that key are copied to each
     share. Other keys are not copied, and the result is that of the plain join. ``many_to_many`` does
-    the same for hot keys on the right, which only an inner join allows.
+    the same for hot keys on the right, which only an inner join allows. As the rows of two shares then
+    multiply, shares are far smaller, and they are spread even if the inputs are tiny.
     """
     if many_to_many and how != "inner":
         raise ValueError("Only an inner join can split the hot keys of both sides")
     key = key_hash(left, on)
-    hot_left = hot_keys(left, key)
-    hot_right = hot_keys(right, key) if many_to_many else None
+    limit = hot_key_rows(left.sparkSession)
+    limit = math.isqrt(_PAIRS_PER_ROW * limit) if many_to_many else limit
+    hot_left = hot_keys(left, key, limit)
+    hot_right = hot_keys(right, key, limit) if many_to_many else None
     keys = list(on)
     if hot_left.rows:
         left, right = _salt(left, right, key, hot_left, _SALTS[0])
@@ -57,6 +63,10 @@ def join_salted(
     if hot_right and hot_right.rows:
         right, left = _salt(right, left, key, hot_right, _SALTS[1])
         keys.append(_SALTS[1])
+    if many_to_many and len(keys) > len(on):
+        # Adaptive execution sizes tasks by the bytes that go in, and would put the shares together again.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
     return _join(left, right, keys, how, null_safe).drop(*_SALTS)
 
 
@@ -83,12 +93,12 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: Column) -> Sized:
+def hot_keys(rows: DataFrame, key: Column, limit: int | None = None) -> Sized:
     """The keys too heavy for one task, as ``_key``, with the number of ``_shares`` that each needs.
 
     The weights are estimated. They steer where rows are processed, never which rows come out.
     """
-    limit = hot_key_rows(rows.sparkSession)
+    limit = limit or hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
     weights = rows.select(key.alias("_key")).sample(fraction, seed=0).groupBy("_key").count()
     heaviest = weights.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)

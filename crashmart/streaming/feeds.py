@@ -40,9 +40,12 @@ def start_job(
     After a failure Spark may hand over the last batch again. Its number is committed together with what
     it wrote, so it is recognised and changes nothing.
     """
+    store = None
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, output)
+        # The job is the store's only writer, so the commits are listed once per run and not once per batch.
+        nonlocal store
+        store = store or Store(batch.sparkSession, output)
         last_id = store.marks.get("batch_id", -1)
         if batch_id < last_id:
             raise RuntimeError(f"{output} holds later batches than its checkpoint knows of")

@@ -1,7 +1,7 @@
 """Stored reports that later batches look back at, by the stretch of time in which they were filed.
 
-The store notes which stretches each batch's files cover. A batch opens only the files that share a stretch
-with it, so its cost depends on how late its reports are and not on how long the feed has been running.
+The stored table is partitioned by stretch. A batch opens only the stretches that it covers, so its cost
+depends on how late its reports are and not on how long the feed has been running.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ STRETCH = 31 * DAY
 
 # Reports without a time form a stretch of their own. Real stretches are multiples of their length.
 _UNDATED = -1
+_PARTITION = "stretch"
 
 
 def filing_micros() -> Column:
@@ -38,20 +39,16 @@ def save_batch(reports: DataFrame) -> tuple[Sized, list[int]]:
     return saved, saved.observed["stretches"]
 
 
-def remember(change: Change, table: str, reports: DataFrame, stretches: list[int]) -> None:
-    """Append reports that lie within the given stretches."""
-    earlier = change.row_count(table)
-    change.append(table, reports)
-    if change.row_count(table) > earlier:
-        change.marks.setdefault(f"{table}_stretches", []).append([len(change.paths(table)) - 1, stretches])
+def remember(change: Change, table: str, reports: DataFrame) -> None:
+    """Append reports to the partitions of their stretches."""
+    placed = reports.withColumn(_PARTITION, stretch_of(filing_micros()))
+    change.append(table, placed.hint("rebalance", _PARTITION), _PARTITION)
 
 
 def recall(snapshot: Snapshot, table: str, stretches: Iterable[int], like: DataFrame) -> DataFrame:
     """The remembered reports of some stretches, with the columns of ``like``."""
-    wanted = set(stretches)
-    parts = [part for part, covered in snapshot.marks.get(f"{table}_stretches", []) if wanted.intersection(covered)]
-    if not parts:
-        return like.where("false")
-    paths = snapshot.paths(table)
-    stored = snapshot.spark.read.schema(like.schema).parquet(*[paths[part] for part in parts])
-    return stored.where(stretch_of(filing_micros()).isin(wanted))
+    return snapshot.read_partitions(table, stretches) if table in snapshot else like.where("false")
+
+
+def recall_all(snapshot: Snapshot, table: str) -> DataFrame:
+    return snapshot.read(table).drop(_PARTITION)

@@ -81,6 +81,7 @@ def distinct_crashes(
 
     The stored table is itself the memory of what has been seen, so there is no state that grows. A copy
     has the filing time of its original, so a batch reads back only the stretches of time that it covers.
+    Read the table with :func:`crashmart.streaming.history.recall_all`.
     """
     reports = staged(crashes.read(spark, CRASHES), "crash_id", "reported_at", *CRASH_VALUES)
     return start_job(reports.where("crash_id IS NOT NULL"), output, _append_unseen, poll_interval)
@@ -101,4 +102,4 @@ def apply_revisions(
 def _append_unseen(batch: DataFrame, change: Change) -> None:
     new, stretches = history.save_batch(batch.distinct())
     unseen = rows_not_in(new, history.recall(change, DISTINCT_CRASHES, stretches, like=new.frame))
-    history.remember(change, DISTINCT_CRASHES, unseen, stretches)
+    history.remember(change, DISTINCT_CRASHES, unseen)

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashmart.operators.frames import union_all
 from crashmart.operators.joins import join_salted
-from crashmart.operators.sizing import Sized
 from crashmart.session import run_concurrently
 from crashmart.sources.store import Change
 from crashmart.streaming.feeds import Feed, start_job
@@ -54,15 +53,13 @@ def _pair_batch(batch: DataFrame, change: Change) -> None:
     new, stretches = save_batch(batch)
     nearby = [stretch + step for stretch in stretches for step in (-STRETCH, 0, STRETCH)]
     earlier = recall(change, REPORTS, nearby, like=new.frame)
-    pairs = [
-        _pairs(_people(earlier.unionByName(new.frame)), new.grown(_crashes(new.frame), 2)),
-        _pairs(_crashes(earlier), new.reshaped(_people(new.frame))),
-    ]
-    run_concurrently(
+    *pairs, _ = run_concurrently(
         change.spark,
-        lambda: change.append(PAIRS, union_all(pairs)),
-        lambda: remember(change, REPORTS, new.frame, stretches),
+        lambda: _pairs(_people(earlier.unionByName(new.frame)), _crashes(new.frame)),
+        lambda: _pairs(_people(new.frame), _crashes(earlier)),
+        lambda: remember(change, REPORTS, new.frame),
     )
+    change.append(PAIRS, union_all(pairs))
 
 
 def _people(reports: DataFrame) -> DataFrame:
@@ -86,11 +83,8 @@ def _crashes(reports: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(reports: DataFrame, partners: Sized) -> DataFrame:
-    if partners.is_small:
-        joined = reports.join(partners.hinted(), _JOIN_KEY)
-    else:
-        joined = join_salted(reports, partners.frame, _JOIN_KEY, "inner", many_to_many=True)
+def _pairs(people: DataFrame, crashes: DataFrame) -> DataFrame:
+    joined = join_salted(people, crashes, _JOIN_KEY, "inner", many_to_many=True)
     lag = "(person_micros - crash_micros)"
     return joined.where(f"{lag} BETWEEN {-BEFORE} AND {AFTER}").selectExpr(
         "person_src_row",

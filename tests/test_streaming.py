@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -112,7 +113,7 @@ def test_each_distinct_report_is_stored_once(spark, awkward_data, replay):
     columns = ("crash_id", "reported_at", *CRASH_VALUES)
     known = [crash for crash in cleaned(spark, awkward_data, CRASHES) if crash.crash_id is not None]
     expected = {tuple(crash[name] for name in columns) for crash in known}
-    assert Counter(store.read(jobs.DISTINCT_CRASHES).collect()) == Counter(expected)
+    assert Counter(history.recall_all(store, jobs.DISTINCT_CRASHES).collect()) == Counter(expected)
 
 
 def test_a_resend_is_recognised_after_a_restart(spark, tmp_path):
@@ -129,15 +130,28 @@ def test_a_resend_is_recognised_after_a_restart(spark, tmp_path):
 
 
 def test_a_batch_opens_only_the_history_of_its_own_time(spark, tmp_path):
-    store, covered = Store(spark, tmp_path), []
-    for stamp in (datetime(2020, 1, 1), None, datetime(2024, 1, 1)):
-        reports, stretches = history.save_batch(literal_frame(spark, [[stamp]], "reported_at timestamp_ntz"))
-        covered.append((stamp, stretches))
+    def reports(*stamps):
+        return literal_frame(spark, [[stamp] for stamp in stamps], "reported_at timestamp_ntz")
+
+    store, dated = Store(spark, tmp_path), [datetime(year, 1, 1) for year in range(2014, 2024)]
+    for stamp in dated:
         with store.change() as change:
-            history.remember(change, "reports", reports.frame, stretches)
-    for stamp, stretches in covered:
-        recalled = history.recall(Store(spark, tmp_path), "reports", stretches, like=reports.frame)
-        assert (recalled.collect(), len(recalled.inputFiles())) == ([(stamp,)], 1)
+            history.remember(change, "reports", reports(stamp, None))
+    # Of ten batches, the first eight have been merged.
+    for stamp, rows, files in [(dated[2], 1, 1), (dated[9], 1, 1), (None, 10, 3), (datetime(1999, 1, 1), 0, 0)]:
+        batch, stretches = history.save_batch(reports(stamp))
+        recalled = history.recall(Store(spark, tmp_path), "reports", stretches, like=batch.frame)
+        assert (recalled.collect(), len(recalled.inputFiles())) == ([(stamp,)] * rows, files)
+
+
+def test_the_pairs_of_a_much_reported_crash_are_made_by_several_tasks(spark, tmp_path):
+    for name in (PEOPLE, CRASHES):
+        write_table(tmp_path / name / "0.parquet", name, [record(row, crash_id=1) for row in range(2200)])
+    feeds = [Feed(str(tmp_path / name)) for name in (PEOPLE, CRASHES)]
+    matching.match_people_to_crashes(spark, *feeds, str(tmp_path / "out")).awaitTermination()
+    files = Path(Store(spark, tmp_path / "out").paths(matching.PAIRS)[0]).glob("*.parquet")
+    pairs_per_task = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(pairs_per_task) == 2200**2 and max(pairs_per_task) < 0.6 * 2200**2
 
 
 def test_revisions_in_any_order_give_the_merged_table(spark, awkward_data, replay):
