@@ -11,13 +11,13 @@ from crashmart.operators.sizing import Sized, materialize, row_bytes
 
 
 def distinct_members(records: DataFrame, natural_keys: Sequence[Sequence[str]], position: str) -> list[Sized]:
-    """For each natural key, its distinct values with the lowest ``position`` of each as ``first_seen``.
+    """For each natural key, its distinct values with the lowest ``position`` as ``first_seen``, and their ``count``.
 
     Each task reduces its rows to the members it saw, so a member that most rows share costs one row.
     """
     columns = list(dict.fromkeys(column for key in natural_keys for column in key))
     found = records.groupingSets([list(key) for key in natural_keys], *columns).agg(
-        F.min(position).alias("first_seen"), F.grouping_id().alias("_level")
+        F.min(position).alias("first_seen"), F.count("*").alias("count"), F.grouping_id().alias("_level")
     )
 
     def level_of(key: Sequence[str]) -> str:
@@ -28,7 +28,7 @@ def distinct_members(records: DataFrame, natural_keys: Sequence[Sequence[str]],
         sizes[f"rows_{index}"] = F.expr(f"count_if({level_of(key)})")
         sizes[f"bytes_{index}"] = F.sum(F.when(F.expr(level_of(key)), row_bytes(found, key)))
     saved = materialize(found, **sizes)
-    parts = [saved.frame.where(level_of(key)).select(*key, "first_seen") for key in natural_keys]
+    parts = [saved.frame.where(level_of(key)).select(*key, "first_seen", "count") for key in natural_keys]
     if not saved.is_small:
         # Stored apart, a small dimension can be read without going through a large one.
         return [materialize(part) for part in parts]

@@ -68,9 +68,17 @@ def rank_members(cells: Sized, measure: str, ranks: Mapping[str, str]) -> DataFr
     return ranked
 
 
+def block_of(position: str) -> Column:
+    return F.shiftright(position, _BLOCK_BITS).alias("_block")
+
+
 def block_offsets(rows: DataFrame, position: str) -> Sized:
     """For each block of neighbouring positions, how many rows lie in the blocks before it."""
-    sizes = materialize(rows.groupBy(F.shiftright(position, _BLOCK_BITS).alias("_block")).count())
+    return offsets_from_counts(materialize(rows.groupBy(block_of(position)).count()))
+
+
+def offsets_from_counts(sizes: Sized) -> Sized:
+    """:func:`block_offsets` from the ``count`` of each :func:`block_of`, where another pass has taken it."""
     ends = running_total(sizes, ["_block"], F.col("count"), "_end")
     return sizes.reshaped(ends.selectExpr("_block", "_end - count AS _before"))
 

@@ -15,6 +15,7 @@ from crashmart.operators.sizing import materialize
 from crashmart.plans.ingest import read_state_boundaries
 from crashmart.plans.reports import REPORT_YEAR, deaths_in_year, report_state_rate, state_rates
 from crashmart.session import map_concurrently
+from crashmart.sources.files import has_boundaries
 from crashmart.sources.inputs import read_input
 from crashmart.sources.store import open_output
 from crashmart.warehouse import model
@@ -72,7 +73,7 @@ def view_holiday_matrix(spark: SparkSession, source: StarSource, year: int = REP
 
 def view_state_map(spark: SparkSession, source: StarSource, boundaries: str | None = None) -> DataFrame:
     """The outlines of each state with its 2023 death rate. ``boundaries`` defaults to the source folder."""
-    return _state_map(read_state_boundaries(spark, boundaries or source), state_rates(open_star(spark, source)))
+    return _state_map(_outlines(spark, boundaries or source), state_rates(open_star(spark, source)))
 
 
 def view_yearly_trend(spark: SparkSession, source: StarSource) -> DataFrame:
@@ -109,7 +110,7 @@ def publish_dashboard_datasets(
     spark: SparkSession, source: StarSource, output: str | None = None, boundaries: str | None = None
 ) -> DataFrame:
     """Replace the six dashboard datasets and the CSV file of state rates, and count their rows and deaths."""
-    star = open_star(spark, source)
+    star, outlines = open_star(spark, source), _outlines(spark, boundaries or source)
     star.prepare([one for one in model.DIMENSIONS if one not in (model.DIM_PERSON, model.DIM_VEHICLE)])
     death_columns = {
         view_road_time: ["deaths"],
@@ -125,7 +126,7 @@ def publish_dashboard_datasets(
         def write(view: Callable[..., DataFrame]) -> None:
             if view is view_state_map:
                 change.write(STATE_RATES, _named_state_rates(star), "csv")
-                rows = _state_map(read_state_boundaries(spark, boundaries or source), change.read(STATE_RATES))
+                rows = _state_map(outlines, change.read(STATE_RATES))
             else:
                 rows = view(spark, star)
             change.write(view.__name__, rows)
@@ -139,6 +140,12 @@ def publish_dashboard_datasets(
     return union_tagged(measured, "dataset")
 
 
+def _outlines(spark: SparkSession, folder: StarSource) -> DataFrame:
+    if isinstance(folder, Star) or not has_boundaries(spark, folder):
+        raise FileNotFoundError(f"{folder} has no boundary files; name their folder as boundaries")
+    return read_state_boundaries(spark, folder)
+
+
 def _deaths_by(deaths: DataFrame, *keys: str) -> DataFrame:
     return deaths.groupBy(*keys).agg(F.sum("fatality_count").alias("deaths"))
 

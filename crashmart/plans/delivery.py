@@ -3,29 +3,35 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashmart.operators.frames import literal_frame, union_all, union_tagged
+from crashmart.operators.baskets import basket_items
+from crashmart.operators.frames import literal_frame, union_all
 from crashmart.operators.joins import join_sized
-from crashmart.operators.sizing import Sized, materialize
+from crashmart.operators.sizing import materialize
+from crashmart.plans.mining import FeatureSet
 from crashmart.plans.reports import save_reports
+from crashmart.plans.star import WIDE_COLUMNS
+from crashmart.plans.user_sql import register_views
 from crashmart.session import map_concurrently, run_concurrently
 from crashmart.sources.csv_lines import CsvFiles
 from crashmart.sources.files import csv_lines_in
 from crashmart.sources.store import open_output
 from crashmart.warehouse import constraints
 from crashmart.warehouse.catalog import CatalogWarehouse
+from crashmart.warehouse.csv_folder import ORIGIN, CsvFolder
 from crashmart.warehouse.model import DIMENSIONS, FACT_PERSON, FACTS, TABLES, Table
-from crashmart.warehouse.star import write_star
+from crashmart.warehouse.star import StoredStar, write_star
 
 log = logging.getLogger(__name__)
 
 LOAD_REPORT = "load_report"
 INVALID_FIELDS = "invalid_fields"
 APPENDED_FILES = "appended_files"
+LEFT_OUT = "left_out_records"
 
 
 def warehouse_refresh(
@@ -43,7 +49,7 @@ def warehouse_refresh(
         warehouse.drop_tables()
         warehouse.create_tables(f"{change.folder}/tables")
         dimension_files = _load(files, warehouse, DIMENSIONS)
-        fact_files = _load(files, warehouse, FACTS, _loaded_keys(warehouse))
+        fact_files = _load(files, warehouse, FACTS, {one: warehouse.sized(one) for one in DIMENSIONS})
         star = warehouse.star()
         run_concurrently(
             spark,
@@ -84,9 +90,29 @@ def infer_csv_schemas(spark: SparkSession, folder: str) -> DataFrame:
     Every field counts, so one odd value anywhere decides the type.
     """
     files = CsvFiles(csv_lines_in(spark, folder))
-    schemas = materialize(files.inferred_schemas())
+    schemas = materialize(files.inferred_schemas()).frame
     files.register_tables(schemas)
-    return schemas.frame.drop("position")
+    return schemas.drop("position")
+
+
+def open_csv_star(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Open another tool's CSV star by header name, and join it into deaths that are ready for mining.
+
+    The ten typed tables become temporary views, and the records that were left out go to the table
+    ``left_out_records``. Returns each death that finds all eight members, as delivered and with its basket.
+    The reports and the mining jobs take the same folder as their source.
+    """
+    tables = CsvFolder(spark, folder)
+    map_concurrently(spark, tables.sized, DIMENSIONS)
+    star = StoredStar.from_csv_folder(tables)
+    register_views(star)
+    store = open_output(spark, output, "csv-star")
+    with store.change() as change:
+        change.write(LEFT_OUT, tables.left_out())
+    if faults := store.row_count(LEFT_OUT):
+        log.warning("Records were left out for %d faults; see %s", faults, store.paths(LEFT_OUT)[0])
+    deaths = star.fully_matched_people(*ORIGIN, *WIDE_COLUMNS[:2], "fatality_count", *WIDE_COLUMNS[2:])
+    return deaths.withColumn("items", basket_items(deaths, FeatureSet().columns))
 
 
 def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,25 +143,21 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load(
-    files: CsvFiles, warehouse: CatalogWarehouse, tables: Sequence[Table], known_keys: Sized | None = None
+    files: CsvFiles, warehouse: CatalogWarehouse, tables: Sequence[Table], members: Mapping | None = None
 ) -> DataFrame:
-    """Load the sound files of some tables, and return the verdict on all their files."""
-    verdicts = materialize(constraints.assess_files(files, tables, known_keys))
+    """Load the sound files of some tables, and return the verdict on all their files. Each line is parsed once."""
+    parsed = map_concurrently(warehouse.spark, lambda one: materialize(constraints.typed_records(files, one)), tables)
+    records = {table: rows.frame for table, rows in zip(tables, parsed)}
+    verdicts = materialize(constraints.assess_files(files, records, members))
     sound = verdicts.reshaped(verdicts.frame.where("fault IS NULL").select("file_name"))
 
     def load(table: Table) -> None:
-        records = join_sized(constraints.valid_records(files, table), sound, ["file_name"], "left_semi")
-        warehouse.append(table, records.select(*table.columns))
+        warehouse.append(table, join_sized(records[table], sound, ["file_name"], "left_semi").select(*table.columns))
 
     map_concurrently(warehouse.spark, load, tables)
     return verdicts.frame
 
 
-def _loaded_keys(warehouse: CatalogWarehouse) -> Sized:
-    keys = {one.key: warehouse.read(one).selectExpr(f"bigint({one.key}) AS key_value") for one in DIMENSIONS}
-    return materialize(union_tagged(keys, "column_name"))
-
-
 def _load_report(verdicts: DataFrame) -> DataFrame:
     tables = literal_frame(verdicts.sparkSession, [[table.name] for table in TABLES], "table_name string")
     missing = tables.join(verdicts.select("table_name").distinct(), "table_name", "left_anti")

@@ -7,11 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashmart.operators.frames import union_tagged
 from crashmart.operators.ordering import chain_rows
 from crashmart.sources.inputs import read_input
-from crashmart.sources.store import Store, open_output, publish
+from crashmart.sources.store import Snapshot, Store, open_output, publish
 from crashmart.warehouse import revisions, summary
-from crashmart.warehouse.model import CRASHES, REVISIONS
+from crashmart.warehouse.model import CRASHES, DEATH_COLUMNS, FACT_CRASH, FACT_PERSON, FACTS, REVISIONS
+from crashmart.warehouse.revised_star import revise_star, revised_fact
+from crashmart.warehouse.star import RecordStar, write_star
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +37,32 @@ def upsert_crash_revisions(spark: SparkSession, data_dir: str, output: str | Non
     """
     store = _started(spark, data_dir, output)
     with store.change() as change:
-        revisions.merge_revisions(change, read_input(spark, data_dir, REVISIONS), fold=True)
-        rejected = change.row_count(revisions.REJECTED) - store.row_count(revisions.REJECTED)
-    if rejected:
-        log.warning("%d revisions failed cleaning; see %s in %s", rejected, revisions.REJECTED, store.root)
+        revisions.merge_revisions(change, read_input(spark, data_dir, REVISIONS))
+        _warn_of_rejects(store, change)
     return revisions.current_crashes(store)
 
 
+def apply_revisions_to_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry the revisions into a stored star, so that the reports on it show them, and return both its facts.
+
+    The first run stores the star of the records. A revised crash has one row, and its deaths follow it to its
+    new members. A withdrawn one leaves both facts. Applying the same revisions again changes nothing.
+    """
+    store = open_output(spark, output, "revised-star")
+    if FACT_CRASH.name not in store:
+        with store.change() as change:
+            write_star(RecordStar(spark, data_dir), change)
+    with store.change() as change:
+        revise_star(change, read_input(spark, data_dir, REVISIONS), lookups=data_dir)
+        _warn_of_rejects(store, change)
+    facts = {
+        one.name: revised_fact(store, one).withColumnsRenamed({one.key: "fact_id", DEATH_COLUMNS[one.name]: "deaths"})
+        for one in FACTS
+    }
+    keys = [name for name in FACT_PERSON.columns if name in {dimension.key for dimension in FACT_PERSON.dimensions}]
+    return union_tagged(facts, "table_name").select("table_name", "fact_id", "crash_id", "revision_id", *keys, "deaths")
+
+
 def restate_monthly_deaths(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the revisions, restate the months of the stored summary that they change, and list the changes."""
     store = _started(spark, data_dir, output)
@@ -66,6 +88,11 @@ def monthly_deaths_as_of(spark: SparkSession, data_dir: str, moment: str = "2024
     return summary.monthly_totals(revisions.winning_versions(versions).where("NOT withdrawn"))
 
 
+def _warn_of_rejects(before: Snapshot, after: Snapshot) -> None:
+    if rejected := after.row_count(revisions.REJECTED) - before.row_count(revisions.REJECTED):
+        log.warning("%d revisions failed cleaning; see %s in %s", rejected, revisions.REJECTED, after.root)
+
+
 def _started(spark: SparkSession, data_dir: str, output: str | None) -> Store:
     store = open_output(spark, output, "crashes")
     revisions.start_table(store, read_input(spark, data_dir, CRASHES))

@@ -14,8 +14,8 @@ from crashmart.plans.records import cleaning_audit
 from crashmart.session import run_concurrently
 from crashmart.sources.inputs import read_input
 from crashmart.sources.store import Snapshot, open_output, publish
-from crashmart.warehouse import model
-from crashmart.warehouse.incremental import load_delivery
+from crashmart.warehouse import late_keys, model
+from crashmart.warehouse.incremental import add_delivery, load_delivery
 from crashmart.warehouse.star import RecordStar, StarSource, open_star, write_star
 
 log = logging.getLogger(__name__)
@@ -69,14 +69,15 @@ def incremental_star_load(
 
     The ``cutoffs`` divide the records into deliveries 1, 2 and so on by the time they were filed; those
     without a time belong to the last. ``submissions`` lists the deliveries to load. One that is loaded
-    already is recognised and changes nothing. Returns the stored fact.
+    already is recognised and changes nothing. Only crash records are read, so places have null figures.
+    Returns the stored fact.
     """
     raw = read_input(spark, data_dir, model.CRASHES)
     deliveries = _deliveries(cutoffs)
     store = open_output(spark, output, "incremental-star")
     for delivery in submissions:
         load_delivery(store, delivery, raw.where(deliveries[delivery]))
-    return store.read(model.FACT_CRASH.name).drop(model.FACT_CRASH.key, "crash_count")
+    return store.read(model.FACT_CRASH.name).drop(model.FACT_CRASH.key, "crash_count", model.FACT_YEAR)
 
 
 def incremental_person_load(
@@ -90,8 +91,29 @@ def incremental_person_load(
     crashes, people = (read_input(spark, data_dir, name) for name in (model.CRASHES, model.PEOPLE))
     store = open_output(spark, output, "incremental-star")
     for delivery, belongs in _deliveries(cutoffs).items():
-        load_delivery(store, delivery, crashes.where(belongs), people.where(belongs))
-    return store.read(model.FACT_PERSON.name)
+        load_delivery(store, delivery, crashes.where(belongs), people.where(belongs), lookups=data_dir)
+    return store.read(model.FACT_PERSON.name).drop(model.FACT_YEAR)
+
+
+def rekey_unmatched_deaths(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoffs: Sequence[str] = DELIVERY_CUTOFFS
+) -> DataFrame:
+    """Store all deaths with the first delivery of crashes, and fill their null keys as later ones bring members.
+
+    Deliveries are cut as in :func:`incremental_star_load`, and one that is loaded already changes nothing.
+    Returns the person fact, with how many keys of each row were filled late and by which delivery last.
+    """
+    crashes, people = (read_input(spark, data_dir, name) for name in (model.CRASHES, model.PEOPLE))
+    store = open_output(spark, output, "late-keys")
+    for delivery, belongs in _deliveries(cutoffs).items():
+        if delivery not in store.marks.get("deliveries", []):
+            with store.change() as change:
+                add_delivery(change, delivery, crashes.where(belongs))
+                if late_keys.WAITING in change:
+                    late_keys.fill_keys(change, delivery)
+                else:
+                    late_keys.store_deaths(change, delivery, people)
+    return store.read(model.FACT_PERSON.name).drop(model.FACT_YEAR)
 
 
 def dim_time(spark: SparkSession, source: StarSource) -> DataFrame:
@@ -161,7 +183,8 @@ def _build_summary(star: Snapshot) -> DataFrame:
     measured = {}
     for dimension in model.DIMENSIONS:
         measured[dimension.name] = star.read(dimension.name).selectExpr("count(*) AS row_count")
-    for fact, deaths in ((model.FACT_CRASH, "number_fatalities"), (model.FACT_PERSON, "fatality_count")):
+    for fact in model.FACTS:
+        deaths = model.DEATH_COLUMNS[fact.name]
         unmatched = " OR ".join(f"{dimension.key} IS NULL" for dimension in fact.dimensions)
         measured[fact.name] = star.read(fact.name).selectExpr(
             "count(*) AS row_count", f"count_if({unmatched}) AS unmatched_rows", f"coalesce(sum({deaths}), 0) AS deaths"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
@@ -12,12 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from crashmart.operators.frames import literal_frame, with_distinct_names
-from crashmart.session import map_concurrently
+from crashmart.session import map_concurrently, temporary_settings
 from crashmart.sources.filesystem import FileSystem
-from crashmart.sources.sql_scripts import for_spark, split_statements
+from crashmart.sources.sql_scripts import POSTGRES_QUOTES, for_spark, split_statements
 from crashmart.sources.store import open_output
 from crashmart.warehouse.model import TABLES, Dimension, Table
-from crashmart.warehouse.star import Star, StarSource, open_star, open_stored_star
+from crashmart.warehouse.star import Star, StarSource, Years, open_star, open_stored_star
 
 log = logging.getLogger(__name__)
 
@@ -64,8 +64,12 @@ def warehouse_query_slice(
     years: tuple[int, int] = (2019, 2023),
     speed_limits: tuple[int, int] = (80, 110),
     articulated_truck: str = "True",
+    columns: Sequence[str] = ("state", "year", "road_type", "crashes", "deaths", "worst_toll"),
 ) -> DataFrame:
-    """Crashes and deaths by state, year and road type for a slice: by default, fast roads and articulated trucks."""
+    """Crashes and deaths by state, year and road type for a slice: by default, fast roads and articulated trucks.
+
+    The statement sees only the columns that it names and the crashes of its years, so nothing else is read.
+    """
     parameters = {
         "states": list(states),
         "first_year": years[0],
@@ -74,8 +78,8 @@ def warehouse_query_slice(
         "highest_speed": speed_limits[1],
         "articulated_truck": articulated_truck,
     }
-    columns = ("state", "year", "road_type", "crashes", "deaths", "worst_toll")
-    return query_warehouse(spark, source, SLICE_STATEMENT, parameters, columns)
+    register_views(open_star(spark, source), tables_named_in(SLICE_STATEMENT), _words(SLICE_STATEMENT), tuple(years))
+    return _run_query(spark, SLICE_STATEMENT, parameters).toDF(*columns)
 
 
 def run_user_reports(
@@ -99,7 +103,7 @@ def run_user_reports(
     register_views(open_stored_star(spark, source, tables), tables)
     store = open_output(spark, output, "user-reports")
 
-    with store.change(from_empty=True) as change:
+    with temporary_settings(spark, POSTGRES_QUOTES), store.change(from_empty=True) as change:
 
         def run(origin: tuple[str, int]) -> tuple:
             file_name, number = origin
@@ -116,17 +120,27 @@ def run_user_reports(
     return literal_frame(spark, outcomes, _STATUS_SCHEMA)
 
 
-def register_views(star: Star, tables: Sequence[Table] = TABLES) -> None:
-    """Make warehouse tables temporary views under their names. Small dimensions are marked for broadcast."""
-    star.prepare(tables)
+def register_views(
+    star: Star, tables: Sequence[Table] = TABLES, only: Container[str] | None = None, years: Years = None
+) -> None:
+    """Make warehouse tables temporary views under their names. Small dimensions are marked for broadcast.
+
+    ``only`` limits the columns of the views, and ``years`` the rows of the facts.
+    """
+    star.prepare([table for table in tables if only is None or isinstance(table, Dimension)])
     for table in tables:
-        rows = star.members(table, *table.columns).hinted() if isinstance(table, Dimension) else star.table(table)
+        columns = [column for column in table.columns if only is None or column in only]
+        is_dimension = isinstance(table, Dimension)
+        rows = star.members(table, *columns).hinted() if is_dimension else star.fact_rows(table, columns, years)
         rows.createOrReplaceTempView(table.name)
 
 
 def tables_named_in(sql: str) -> list[Table]:
-    words = set(re.findall(r"\w+", sql.lower()))
-    return [table for table in TABLES if table.name in words]
+    return [table for table in TABLES if table.name in _words(sql)]
+
+
+def _words(sql: str) -> set[str]:
+    return set(re.findall(r"\w+", sql.lower()))
 
 
 def _run_query(spark: SparkSession, statement: str, parameters: Mapping | Sequence | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ is read by its own header, and every value can be traced to its file and line.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from crashmart.functions.text import csv_fields, csv_value, quote_name
 from crashmart.operators.frames import with_distinct_names
 from crashmart.operators.joins import join_sized
-from crashmart.operators.sizing import Sized, materialize
+from crashmart.operators.sizing import materialize
 
 # The types that inference chooses from, narrowest first. Each has a bit in the set that a value fits.
 _TYPE_BITS = {"boolean": 1, "bigint": 2, "double": 4}
@@ -29,15 +30,16 @@ class CsvFiles:
 
     def __init__(self, lines: DataFrame):
         self._lines = lines
-        first_lines = lines.groupBy("file_name").agg(
-            F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header_text")
-        )
-        header_text = F.col("header_text")
+        starts = materialize(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")), last=F.max("line_no"))
+        # The bound reaches the scan, which then skips nearly all of every file.
+        early = lines.where(F.col("line_no") <= F.lit(starts.observed["last"]))
+        first_lines = early.join(starts.hinted(), ["file_name", "line_no"], "left_semi")
+        header_text = F.col("line_text")
         self._headers = materialize(
             first_lines.select(
                 F.substring_index("file_name", ".", 1).alias("table_name"),
                 "file_name",
-                "header_no",
+                F.col("line_no").alias("header_no"),
                 F.when(header_text == "", F.array()).otherwise(csv_fields(header_text)).alias("header"),
             )
         )
@@ -99,15 +101,11 @@ class CsvFiles:
         ]
         return records.select(*values)
 
-    def register_tables(self, schemas: Sized) -> None:
-        """Make each table of :meth:`inferred_schemas` a temporary view under its name."""
-        if not schemas.is_small:
-            raise ValueError(f"The files have {schemas.rows} different columns, too many to register as views")
-        tables: dict[str, dict[str, str]] = {}
-        for column in sorted(schemas.frame.collect(), key=lambda column: (column.position, column.column_name)):
-            data_type = "string" if column.inferred_type == "empty" else column.inferred_type
-            tables.setdefault(column.table_name, {})[column.column_name] = data_type
-        for name, types in tables.items():
+    def register_tables(self, schemas: DataFrame) -> None:
+        """Make each table of :meth:`inferred_schemas` a temporary view under its name, one table at a time."""
+        columns = schemas.orderBy("table_name", "position", "column_name").toLocalIterator()
+        for name, own in groupby(columns, key=lambda column: column.table_name):
+            types = {one.column_name: "string" if one.inferred_type == "empty" else one.inferred_type for one in own}
             with_distinct_names(self.table(name, types)).createOrReplaceTempView(quote_name(name))
 
 

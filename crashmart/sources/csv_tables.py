@@ -22,11 +22,13 @@ def write_csv(frame: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, paths: list[str], schema: StructType, line_end: str | None = "\n") -> DataFrame:
-    """Read CSV files whose header lists the columns of ``schema`` in order. A misfit fails the read.
+def read_plain_csv(spark: SparkSession, path: str, has_text: bool = True) -> DataFrame:
+    """Read a path as any tool would: as text columns, named by the header. Only text can hold line breaks."""
+    return spark.read.csv(path, multiLine=has_text, lineSep="\n", enforceSchema=False, mode="FAILFAST", **_RFC_4180)
 
-    Pass ``line_end=None`` for files from other tools, to have their line ending detected.
-    """
+
+def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Read back what :func:`write_csv` wrote with that schema. A misfit fails the read."""
     # Text can hold line breaks. Without text columns, as in the facts, large files are read in splits.
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
     # An unquoted empty field is null anyway. Naming a null token that never occurs keeps "" as empty text.
@@ -34,7 +36,7 @@ def read_csv(spark: SparkSession, paths: list[str], schema: StructType, line_end
         paths,
         schema,
         multiLine=has_text,
-        lineSep=line_end,
+        lineSep="\n",
         nullValue=uuid.uuid4().hex,
         enforceSchema=False,
         mode="FAILFAST",

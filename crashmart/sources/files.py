@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crashmart.operators.frames import union_all
 from crashmart.operators.joins import join_sized
 from crashmart.operators.sizing import materialize
-from crashmart.sources.filesystem import path_exists
+from crashmart.sources.filesystem import FileSystem, path_exists
 from crashmart.sources.inputs import input_path, read_input
 from crashmart.sources.store import Store
 
@@ -35,6 +35,11 @@ def boundaries_in(spark: SparkSession, folder: str) -> DataFrame:
     return read_files(spark, folder, "*.{geojson,json}").withColumn("content", F.col("content").cast("string"))
 
 
+def has_boundaries(spark: SparkSession, folder: str) -> bool:
+    names = FileSystem(spark, folder).names_in(str(folder))
+    return "boundary_files.parquet" in names or any(name.endswith((".geojson", ".json")) for name in names)
+
+
 def csv_lines_in(spark: SparkSession, folder: str, inputs: Sequence[str] = CSV_INPUTS) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of the CSV files. The folder may also be the output of a job."""
     packed = [name for name in inputs if path_exists(spark, input_path(folder, name))]

@@ -1,9 +1,15 @@
-"""Analysts' SQL files as single statements that Spark runs with the meaning they have in PostgreSQL."""
+"""Analysts' SQL files as single statements.
+
+Statements are Spark SQL. Three habits from PostgreSQL keep their meaning: names in double quotes, a bare
+``::numeric``, and ``HAVING GROUPING(...)`` on a key that is not selected. Nothing else is translated.
+"""
 
 from __future__ import annotations
 
 import re
 
+POSTGRES_QUOTES = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _FLAGS = re.DOTALL | re.IGNORECASE

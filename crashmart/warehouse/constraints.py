@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashmart.functions.numbers import whole_number
 from crashmart.functions.text import csv_value
-from crashmart.operators.frames import literal_value, union_all
+from crashmart.operators.frames import literal_value, union_all, union_tagged
 from crashmart.operators.joins import join_sized
 from crashmart.operators.sizing import Sized
 from crashmart.sources.csv_lines import CsvFiles, header_index
-from crashmart.warehouse.model import DIMENSIONS, FACTS, Table
+from crashmart.warehouse.model import FACTS, Dimension, Fact, Table
 
 _DECLARED_COLUMN = "struct<column_name string, sql_type string, is_key boolean>"
 _INTEGERS = ("int", "bigint")
-_FOREIGN_KEYS = [dimension.key for dimension in DIMENSIONS]
 
 
 def conformed(text: Column, sql_type: str) -> Column:
@@ -78,44 +75,47 @@ def foreign_keys(files: CsvFiles) -> DataFrame:
     return cells.select("table_name", "file_name", "column_name", "key_value").where("key_value IS NOT NULL")
 
 
-def valid_records(files: CsvFiles, table: Table) -> DataFrame:
-    """The records of one table that have no invalid field, in their declared types and with their origin."""
+def typed_records(files: CsvFiles, table: Table) -> DataFrame:
+    """The records of one table in their declared types, with their origin and whether each ``is_valid``."""
     records = files.records(F.array(*map(header_index, table.columns)), [table.name])
     texts = [csv_value("fields", F.get("layout", place)).alias(name) for place, name in enumerate(table.columns)]
-    # Unpacking by a generator keeps the optimizer from repeating the field lookups inside the filter.
+    values = [conformed(F.col(name), sql_type).alias(name) for name, sql_type in table.types.items()]
+    filled = " + ".join(f"int({name} IS NOT NULL)" for name in table.columns)
+    # Unpacking by generators keeps the optimizer from repeating the lookups and conversions inside a filter.
     placed = records.select("file_name", "line_no", F.inline(F.array(F.struct(*texts))))
-    values = {name: conformed(F.col(name), sql_type) for name, sql_type in table.types.items()}
-    is_valid = reduce(and_, [F.isnull(name) | value.isNotNull() for name, value in values.items()])
-    return placed.where(is_valid).withColumns(values)
+    typed = placed.select("file_name", "line_no", F.inline(F.array(F.struct(*values, F.expr(filled).alias("_given")))))
+    return typed.selectExpr("file_name", "line_no", *table.columns, f"{filled} = _given AS is_valid")
+
+
+def valid_records(files: CsvFiles, table: Table) -> DataFrame:
+    """The :func:`typed_records` that have no invalid field."""
+    return typed_records(files, table).where("is_valid").drop("is_valid")
 
 
-def assess_files(files: CsvFiles, tables: Sequence[Table], known_keys: Sized | None = None) -> DataFrame:
-    """For each file of the tables: its ``record_count``, and the ``fault`` that bars it from loading, or null.
+def assess_files(
+    files: CsvFiles, records: Mapping[Table, DataFrame], members: Mapping[Dimension, Sized] | None = None
+) -> DataFrame:
+    """For each file of some tables: its ``record_count``, and the ``fault`` that bars it from loading, or null.
 
-    ``known_keys`` lists the ``column_name`` and ``key_value`` that foreign keys may refer to.
+    ``records`` has the saved :func:`typed_records` of each table, and ``members`` the keys that facts may refer to.
     """
     file = ["table_name", "file_name"]
-    cells = declared_cells(files, tables)
-    is_orphan = F.lit(False)
-    if known_keys is not None:
-        marked = known_keys.reshaped(known_keys.frame.withColumn("is_known", F.lit(True)))
-        cells = join_sized(cells, marked, ["column_name", "key_value"], "left")
-        is_orphan = F.col("column_name").isin(_FOREIGN_KEYS) & F.expr("key_value IS NOT NULL AND is_known IS NULL")
-    from_fields = cells.groupBy(*file).agg(
-        F.count_if("is_key").alias("records"),
-        F.count("problem").alias("invalid"),
-        F.count_if(is_orphan).alias("orphans"),
+    checked = union_tagged({one.name: _checked(one, rows, members) for one, rows in records.items()}, "table_name")
+    from_fields = checked.groupBy(*file).agg(
+        F.count("*").alias("records"),
+        F.count_if(~F.col("is_valid")).alias("invalid"),
+        F.count_if("is_orphan").alias("orphans"),
     )
 
     # Each key is credited to the first file that holds it. A file's keys are all filled, distinct and new
     # exactly if it gets as many credits as it has records, so no join on the keys is needed.
-    keys = primary_keys(files, tables).where("key_value IS NOT NULL")
+    keys = checked.where("key_value IS NOT NULL")
     first_holders = keys.groupBy("table_name", "key_value").agg(F.min("file_name").alias("file_name"))
     from_keys = first_holders.select(*file, F.lit(1).alias("new_keys"))
 
-    declared = literal_value({table.name: table.columns for table in tables}, "map<string, array<string>>")
+    declared = literal_value({table.name: table.columns for table in records}, "map<string, array<string>>")
     undeclared = F.size(F.array_except("header", F.try_element_at(declared, "table_name")))
-    headers = files.headers.where(F.col("table_name").isin([table.name for table in tables]))
+    headers = files.headers.where(F.col("table_name").isin([table.name for table in records]))
     from_headers = headers.select(*file, undeclared.alias("undeclared"))
 
     fault = (
@@ -126,3 +126,15 @@ def assess_files(files: CsvFiles, tables: Sequence[Table], known_keys: Sized | N
     )
     findings = union_all([from_headers, from_fields, from_keys]).fillna(0)
     return findings.groupBy(*file).agg(F.sum("records").alias("record_count"), fault.alias("fault"))
+
+
+def _checked(table: Table, records: DataFrame, members: Mapping[Dimension, Sized] | None) -> DataFrame:
+    unknown = ["false"]
+    for dimension in table.dimensions if isinstance(table, Fact) else ():
+        keys = members[dimension].select(dimension.key)
+        marked = keys.reshaped(keys.frame.withColumn(f"has_{dimension.key}", F.lit(True)))
+        records = join_sized(records, marked, [dimension.key], "left")
+        unknown.append(f"{dimension.key} IS NOT NULL AND has_{dimension.key} IS NULL")
+    return records.selectExpr(
+        "file_name", "is_valid", f"bigint({table.key}) AS key_value", f"{' OR '.join(unknown)} AS is_orphan"
+    )

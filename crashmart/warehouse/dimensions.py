@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crashmart.operators.joins import join_sized
 from crashmart.operators.members import distinct_members
-from crashmart.operators.ordering import number_rows
+from crashmart.operators.ordering import block_of, number_rows, offsets_from_counts
 from crashmart.operators.sizing import Sized
 from crashmart.sources.inputs import read_input
 from crashmart.sources.lookups import dwelling_counts, population_tables
@@ -44,6 +44,13 @@ def find_members(raw: DataFrame, dimensions: Sequence[Dimension]) -> dict[Dimens
     return dict(zip(dimensions, found))
 
 
+def find_members_and_offsets(raw: DataFrame, dimensions: Sequence[Dimension]) -> tuple[dict[Dimension, Sized], Sized]:
+    """:func:`find_members`, and from the same pass the block offsets that number the records."""
+    records = staged(raw, "src_row", *natural_keys(dimensions)).select("*", block_of("src_row"))
+    *found, blocks = distinct_members(records, [*[one.natural_key for one in dimensions], ["_block"]], "src_row")
+    return dict(zip(dimensions, found)), offsets_from_counts(blocks)
+
+
 def assign_keys(dimension: Dimension, members: Sized, last_key: int = 0) -> Sized:
     """Give the members the keys after ``last_key``, without gaps and whatever their stored order."""
     order = [F.asc_nulls_last(name) for name in dimension.natural_key] if dimension.sorted_keys else ["first_seen"]

@@ -1,11 +1,10 @@
-"""A stored star that grows by deliveries. A key that has been given out never changes.
-
-Its location dimension holds the places alone. Population and dwelling figures come with a full build.
-"""
+"""A stored star that grows by deliveries. A key that has been given out never changes."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,38 +15,71 @@ from crashmart.operators.sizing import Sized
 from crashmart.session import map_concurrently
 from crashmart.sources.store import Change, Store
 from crashmart.warehouse import dimensions as dims
-from crashmart.warehouse.model import CRASH_DIMENSIONS, DIM_PERSON, FACT_CRASH, FACT_PERSON, Dimension, Fact
+from crashmart.warehouse.model import CRASH_DIMENSIONS, DIM_PERSON, FACT_CRASH, FACT_PERSON, FACT_YEAR, Dimension, Fact
 
 log = logging.getLogger(__name__)
 
 
-def load_delivery(store: Store, delivery: int, raw_crashes: DataFrame, raw_people: DataFrame | None = None) -> bool:
+def load_delivery(
+    store: Store, delivery: int, raw_crashes: DataFrame, raw_people: DataFrame | None = None, lookups: str | None = None
+) -> bool:
     """Add the new members and the fact rows of one delivery; return False if it was loaded before.
 
     Members, fact rows and the note that the delivery is loaded are one commit, so a load that stops
     can simply be submitted again. Earlier fact rows are neither read nor rewritten, so a death keeps a
     null key for a member that only a later delivery brings.
+
+    New places get their population and dwellings from the inputs in the folder ``lookups``, or else nulls.
     """
     if delivery in store.marks.get("deliveries", []):
         log.info("Delivery %s is already loaded", delivery)
         return False
-    found = dims.find_members(raw_crashes, CRASH_DIMENSIONS)
-    if raw_people is not None:
-        found |= dims.find_members(raw_people, [DIM_PERSON])
     with store.change() as change:
-        map_concurrently(store.spark, lambda dimension: _extend(change, dimension, found[dimension]), found)
-        facts = {FACT_CRASH.name: _crash_rows(change, delivery, raw_crashes)}
-        if raw_people is not None:
-            facts[FACT_PERSON.name] = _person_rows(change, delivery, raw_people)
-        change.append_all(facts)
-        change.marks.setdefault("deliveries", []).append(delivery)
+        add_delivery(change, delivery, raw_crashes, raw_people, lookups)
     return True
 
 
+def add_delivery(
+    change: Change, delivery: int, crashes: DataFrame, people: DataFrame | None = None, lookups: str | None = None
+) -> None:
+    """The work of :func:`load_delivery` on raw records, for jobs that commit more along with it."""
+    found = dims.find_members(crashes, CRASH_DIMENSIONS)
+    if people is not None:
+        found |= dims.find_members(people, [DIM_PERSON])
+    extend_dimensions(change, found, lookups)
+    facts = {FACT_CRASH.name: _crash_rows(change, delivery, crashes)}
+    if people is not None:
+        facts[FACT_PERSON.name] = _person_rows(change, delivery, people)
+    map_concurrently(change.spark, lambda name: change.append(name, facts[name], FACT_YEAR), facts)
+    change.marks.setdefault("deliveries", []).append(delivery)
+
+
+def extend_dimensions(
+    change: Change, found: Mapping[Dimension, Sized], lookups: str | None = None, as_they_came: bool = False
+) -> None:
+    """Append the members that the stored dimensions lack. ``as_they_came`` keys even dates by first appearance."""
+
+    def extend(dimension: Dimension) -> None:
+        members = found[dimension]
+        if dimension.name in change:
+            stored = change.sized(dimension.name)
+            unseen = join_sized(members.frame, stored, dimension.natural_key, "left_anti", null_safe=True)
+            members = members.reshaped(unseen)
+        # Keys have no gaps, so the number of stored members is the highest key.
+        ordered = replace(dimension, sorted_keys=False) if as_they_came else dimension
+        keyed = dims.assign_keys(ordered, members, last_key=change.row_count(dimension.name))
+        rows = dims.with_derived(keyed.frame, [dimension], dimension.columns)
+        if lookups:
+            rows = dims.with_area_figures(rows, lookups, dimension.columns)
+        change.append(dimension.name, rows.to(dimension.schema))
+
+    map_concurrently(change.spark, extend, found)
+
+
 def _crash_rows(change: Change, delivery: int, raw: DataFrame) -> DataFrame:
     rows = _keyed(change, FACT_CRASH, raw, "crash_id", "number_fatalities")
     rows = rows.withColumns({FACT_CRASH.key: F.col("crash_id"), "crash_count": F.lit(1)})
-    return rows.select("src_row", F.lit(delivery).alias("delivery"), *FACT_CRASH.columns)
+    return rows.select("src_row", F.lit(delivery).alias("delivery"), *FACT_CRASH.columns, FACT_YEAR)
 
 
 def _person_rows(change: Change, delivery: int, raw: DataFrame) -> DataFrame:
@@ -55,20 +87,10 @@ def _person_rows(change: Change, delivery: int, raw: DataFrame) -> DataFrame:
     rows = number_by_position(_keyed(change, FACT_PERSON, raw, "crash_id"), "src_row", "number", offsets)
     next_id = F.col("number") + change.row_count(FACT_PERSON.name)
     rows = rows.withColumns({FACT_PERSON.key: next_id, "fatality_count": F.lit(1)})
-    return rows.select("src_row", F.lit(delivery).alias("delivery"), *FACT_PERSON.columns)
+    return rows.select("src_row", F.lit(delivery).alias("delivery"), *FACT_PERSON.columns, FACT_YEAR)
 
 
 def _keyed(change: Change, fact: Fact, raw: DataFrame, *columns: str) -> DataFrame:
     records = dims.staged(raw, "src_row", *columns, *dims.natural_keys(fact.dimensions))
+    records = records.withColumn(FACT_YEAR, F.col("year"))
     return dims.attach_keys(records, {dimension: change.sized(dimension.name) for dimension in fact.dimensions})
-
-
-def _extend(change: Change, dimension: Dimension, members: Sized) -> None:
-    """Append the members that the stored dimension lacks."""
-    if dimension.name in change:
-        stored = change.sized(dimension.name)
-        unseen = join_sized(members.frame, stored, dimension.natural_key, "left_anti", null_safe=True)
-        members = members.reshaped(unseen)
-    # Keys have no gaps, so the number of stored members is the highest key.
-    keyed = dims.assign_keys(dimension, members, last_key=change.row_count(dimension.name))
-    change.append(dimension.name, dims.with_derived(keyed.frame, [dimension], dimension.columns))

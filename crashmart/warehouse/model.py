@@ -14,6 +14,9 @@ CRASHES = "crash_records"
 PEOPLE = "fatality_records"
 REVISIONS = "crash_revisions"
 
+# Facts stored as Parquet have this column besides their own, and a folder for each of its values.
+FACT_YEAR = "fact_year"
+
 AREA_FIGURES = ("population_2023_lga", "population_2023_remoteness", "dwelling_records")
 
 # Warehouse columns that the records know under another name.
@@ -182,3 +185,4 @@ CRASH_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if dimension.sour
 FACTS = (FACT_CRASH, FACT_PERSON)
 # In load order: a table comes after those it refers to.
 TABLES = (*DIMENSIONS, *FACTS)
+DEATH_COLUMNS = {FACT_CRASH.name: "number_fatalities", FACT_PERSON.name: "fatality_count"}

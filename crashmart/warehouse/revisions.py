@@ -70,18 +70,24 @@ def start_table(store: Store, raw_crashes: DataFrame) -> None:
 
 def merge_revisions(change: Change, raw_revisions: DataFrame, fold: bool = False) -> None:
     """Apply a batch of revisions, and set aside those that fail cleaning. ``fold`` folds at once."""
-    failed = rejects(raw_revisions.where("NOT withdrawn"))
-    change.append_all({RECENT: winning_versions(accepted_versions(raw_revisions)), REJECTED: failed})
+    accepted = winning_versions(accepted_versions(raw_revisions))
+    change.append_all({RECENT: accepted, REJECTED: new_rejects(change, raw_revisions)})
     change.marks["merges"] = change.marks.get("merges", 0) + 1
     crowded = change.row_count(RECENT) > _FOLD_SHARE * change.row_count(SETTLED)
-    if fold or crowded or len(change.paths(RECENT)) >= _FOLD_BATCHES:
+    if fold or crowded or change.marks["merges"] % _FOLD_BATCHES == 0:
         change.write(SETTLED, _current_versions(change))
         change.drop(RECENT)
 
 
+def new_rejects(snapshot: Snapshot, raw_revisions: DataFrame) -> DataFrame:
+    """The revisions that cleaning drops and that are not stored as rejected yet, each once."""
+    failed = rejects(raw_revisions.where("NOT withdrawn")).distinct()
+    return failed.join(snapshot.read(REJECTED), "revision_id", "left_anti") if REJECTED in snapshot else failed
+
+
 def rejected_revisions(snapshot: Snapshot) -> DataFrame:
     """The revisions that merges ignored because cleaning drops them, each once and with its cause."""
-    return snapshot.read(REJECTED).distinct()
+    return snapshot.read(REJECTED)
 
 
 def current_crashes(snapshot: Snapshot) -> DataFrame:

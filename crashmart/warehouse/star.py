@@ -10,25 +10,27 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashmart.operators.joins import join_sized
-from crashmart.operators.ordering import block_offsets, number_by_position
+from crashmart.operators.ordering import number_by_position
 from crashmart.operators.sizing import Sized, measure
-from crashmart.session import map_concurrently, run_concurrently
-from crashmart.sources.csv_tables import read_csv
+from crashmart.session import map_concurrently
 from crashmart.sources.filesystem import FileSystem
 from crashmart.sources.inputs import read_input
 from crashmart.sources.store import COMMITS, Change, Snapshot, Store, open_output
 from crashmart.warehouse import dimensions as dims
+from crashmart.warehouse.csv_folder import CsvFolder
 from crashmart.warehouse.model import (
+    CRASHES,
     DIM_DATE,
     DIMENSIONS,
     FACT_CRASH,
     FACT_PERSON,
+    FACT_YEAR,
     PEOPLE,
     TABLES,
     Dimension,
@@ -72,6 +74,10 @@ class Star(ABC):
             return self.members(table, *table.columns).frame
         return self._select(table, table.columns, [], years=None)
 
+    def fact_rows(self, fact: Fact, columns: Sequence[str], years: Years = None) -> DataFrame:
+        """Columns of a fact and of its dimensions for every row, or for those dated in some ``years``."""
+        return self._described(fact, columns, years, keep_unmatched=True)
+
     def key_tables(self, dimensions: Sequence[Dimension]) -> dict[Dimension, Sized]:
         """The natural and surrogate keys of some dimensions, for attaching keys to new records."""
         self.prepare(dimensions)
@@ -120,9 +126,8 @@ class StoredStar(Star):
         return cls(snapshot.spark, lambda table: snapshot.read(table.name), lambda table: snapshot.sized(table.name))
 
     @classmethod
-    def from_csv_folder(cls, spark: SparkSession, folder: str) -> StoredStar:
-        """A folder with a file or a subfolder ``<table>.csv`` per table, such as another system's export."""
-        return cls(spark, lambda table: read_csv(spark, [f"{folder}/{table.name}.csv"], table.schema, None))
+    def from_csv_folder(cls, folder: CsvFolder) -> StoredStar:
+        return cls(folder.spark, folder.read, folder.sized)
 
     def members(self, dimension: Dimension, *columns: str) -> Sized:
         return self._read_sized(dimension).select(*columns)
@@ -132,7 +137,9 @@ class StoredStar(Star):
 
     def _select(self, fact: Fact, columns: Sequence[str], required: Sequence[Dimension], years: Years) -> DataFrame:
         rows = self._read(fact)
-        if years:
+        if years and FACT_YEAR in rows.columns:
+            rows = rows.where(F.col(FACT_YEAR).between(*years))
+        elif years:
             rows = rows.where(F.col(DIM_DATE.key).between(*self._date_keys(*years)))
         for dimension in fact.dimensions:
             attributes = [column for column in dimension.attributes if column in columns]
@@ -142,20 +149,24 @@ class StoredStar(Star):
         return rows.select(*columns)
 
     def _find_date_keys(self, first_year: int, last_year: int) -> tuple[int | None, int | None]:
-        """The lowest and highest key of some years. Dates are keyed in sort order, so the range is tight."""
+        """The lowest and highest key of some years, which lets facts without year folders drop rows early."""
         dates = self._read(DIM_DATE).where(F.col("year").between(first_year, last_year))
         return tuple(dates.agg(F.min(DIM_DATE.key), F.max(DIM_DATE.key)).first())
 
 
 class RecordStar(Star):
-    """The star that the raw inputs in a folder define. Only the parts asked for are computed."""
+    """The star that the raw inputs in a folder define. Only the parts asked for are computed.
+
+    ``filed_before`` gives the star of an earlier moment, from the records that had been filed by then.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, filed_before: str | None = None):
         super().__init__(spark)
         self._data_dir = data_dir
-        self._raw = cache(lambda source: read_input(spark, data_dir, source))
+        is_filed = F.col("reported_at") < F.lit(filed_before).cast("timestamp_ntz") if filed_before else F.lit(True)
+        self._raw = cache(lambda source: read_input(spark, data_dir, source).where(is_filed))
         self._keyed = cache(lambda dimension: dims.assign_keys(dimension, self._found[dimension]))
-        self._id_offsets = cache(lambda: block_offsets(dims.staged(self._raw(PEOPLE), "src_row"), "src_row"))
+        self._id_offsets: Sized | None = None
         self._found: dict[Dimension, Sized] = {}
         self._finding = threading.Lock()
 
@@ -193,7 +204,7 @@ class RecordStar(Star):
                 rows = self._join_optional(rows, dimension, columns)
         # Deaths are numbered before any is left out, so that a death has the same id in every result.
         if with_ids:
-            rows = number_by_position(rows, "src_row", FACT_PERSON.key, self._id_offsets())
+            rows = number_by_position(rows, "src_row", FACT_PERSON.key, self._id_offsets)
         for dimension in joined:
             if dimension in required:
                 rows = self._join_required(rows, dimension, columns)
@@ -201,16 +212,19 @@ class RecordStar(Star):
         return rows.selectExpr(*[f"{_FACT_VALUES.get(column, column)} AS {column}" for column in columns])
 
     def _scan_for(self, dimensions: Sequence[Dimension], with_ids: bool) -> None:
-        """Find the members that are not known yet, in one pass per input, and count the deaths for their ids."""
+        """Find the members that are not known yet, and count the deaths for their ids, in one pass per input."""
 
         def find(source: str) -> None:
             missing = [one for one in DIMENSIONS if one in dimensions and one not in self._found]
-            if own := [dimension for dimension in missing if dimension.source == source]:
+            own = [dimension for dimension in missing if dimension.source == source]
+            if source == PEOPLE and with_ids and self._id_offsets is None:
+                found, self._id_offsets = dims.find_members_and_offsets(self._raw(source), own)
+                self._found.update(found)
+            elif own:
                 self._found.update(dims.find_members(self._raw(source), own))
 
-        passes = [partial(find, source) for source in {one.source for one in dimensions if one not in self._found}]
         with self._finding:
-            run_concurrently(self.spark, *passes, *([self._id_offsets] if with_ids else []))
+            map_concurrently(self.spark, find, (CRASHES, PEOPLE))
 
     def _join_required(self, rows: DataFrame, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
         added = _added_by(dimension, columns)
@@ -237,8 +251,8 @@ def open_star(spark: SparkSession, source: StarSource) -> Star:
     names = FileSystem(spark, source).names_in(str(source))
     if COMMITS in names:
         return StoredStar.from_snapshot(Store(spark, source))
-    if any(f"{table.name}.csv" in names for table in TABLES):
-        return StoredStar.from_csv_folder(spark, source)
+    if {name.partition(".")[0] for name in names if name.endswith(".csv")} & {table.name for table in TABLES}:
+        return StoredStar.from_csv_folder(CsvFolder(spark, source))
     return RecordStar(spark, source)
 
 
@@ -255,6 +269,15 @@ def open_stored_star(
     return StoredStar.from_snapshot(store)
 
 
+def store_key_tables(spark: SparkSession, source: StarSource, dimensions: Sequence[Dimension]) -> StoredStar:
+    """Store no more of some dimensions than their keys, which is all that keying new records needs."""
+    keys = open_star(spark, source).key_tables(dimensions)
+    store = open_output(spark, None, "keys")
+    with store.change() as change:
+        change.write_all({dimension.name: members.frame for dimension, members in keys.items()})
+    return StoredStar.from_snapshot(store)
+
+
 def write_star(
     star: Star,
     change: Change,
@@ -262,11 +285,19 @@ def write_star(
     file_format: str = "parquet",
     row_limit: int | None = None,
 ) -> None:
-    """Write the dimensions, then the facts. With ``row_limit`` only the rows of lowest key are written."""
+    """Write the dimensions, then the facts, which in Parquet are partitioned by year.
+
+    With ``row_limit`` only the rows of lowest key are written.
+    """
 
     def write(table: Table) -> None:
-        rows = star.table(table)
-        change.write(table.name, rows if row_limit is None else rows.orderBy(table.key).limit(row_limit), file_format)
+        partition = FACT_YEAR if isinstance(table, Fact) and file_format == "parquet" else None
+        if partition:
+            rows = star.fact_rows(table, [*table.columns, "year"]).withColumnRenamed("year", partition)
+        else:
+            rows = star.table(table)
+        limited = rows if row_limit is None else rows.orderBy(table.key).limit(row_limit)
+        change.write(table.name, limited, file_format, partition)
 
     star.prepare(tables)
     for kind in (Dimension, Fact):

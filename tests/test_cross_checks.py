@@ -28,6 +28,8 @@ WITH_LARGE_PLANS = (
     "check_column_types",
     "deadliest_crashes",
     "rules_by_state",
+    "mining_one_hot",
+    "infer_csv_schemas",
 )
 REGISTERING_VIEWS = ("infer_csv_schemas", "warehouse_query_slice")
 

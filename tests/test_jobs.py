@@ -169,6 +169,13 @@ def test_user_reports_go_on_after_a_statement_fails(spark, built, tmp_path):
     assert Store(spark, tmp_path / "out").read(outcomes[0].saved_as).collect() == [(";",)]
 
 
+def test_double_quotes_in_user_reports_name_columns(spark, few_records, tmp_path):
+    (tmp_path / "quoted.sql").write_text('SELECT "state", count(*) AS "Places" FROM "dim_location" GROUP BY "state"')
+    user_sql.run_user_reports(spark, few_records, str(tmp_path / "out"), str(tmp_path))
+    assert Store(spark, tmp_path / "out").read("quoted-1").collect() == [("NSW", 1)]
+    assert spark.sql('SELECT "text again"').first() == ("text again",)
+
+
 def test_the_example_reports_run(spark, tiny_data):
     outcomes = user_sql.run_user_reports(spark, tiny_data).collect()
     assert outcomes and all(row.status == "saved" and row.row_count for row in outcomes)

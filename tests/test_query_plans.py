@@ -6,10 +6,11 @@ import re
 
 import pytest
 
-from crashmart.plans import dashboard, records, reports, star
+from crashmart.plans import dashboard, records, reports, star, user_sql
 from crashmart.session import temporary_settings
 from crashmart.sources.inputs import read_input
 from crashmart.warehouse.revisions import latest_crashes
+from crashmart.warehouse.star import open_stored_star
 
 
 @pytest.fixture
@@ -58,3 +59,15 @@ def test_a_report_reads_only_its_columns_and_its_year(spark, tiny_data, plan_of)
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert set(re.findall(r"(\w+):", schema)) == {"year", "month", "dayweek", "time_of_day", "speed_limit", "age"}
     assert re.search(r"PushedFilters: .*Equal\w*\(year,2024\)", plan)
+
+
+def test_a_report_on_a_stored_star_opens_only_its_year(spark, tiny_data, plan_of):
+    plan = plan_of(reports.report_month_time(spark, open_stored_star(spark, tiny_data)))
+    assert re.search(r"PartitionFilters: .*fact_year#\d+ >= 2024.*fact_year#\d+ <= 2024", plan)
+
+
+def test_a_slice_scans_only_its_years_and_joins_only_its_dimensions(spark, tiny_data, plan_of):
+    plan = plan_of(user_sql.warehouse_query_slice(spark, tiny_data))
+    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert "easter_period" not in schema and "crash_type" not in schema
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(year,2019\), LessThanOrEqual\(year,2023\)", plan)

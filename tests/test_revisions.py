@@ -32,6 +32,14 @@ def test_merging_again_changes_nothing(spark, folders, tmp_path):
     assert rejected.select("revision_id", "failed_column", "raw_value").collect() == [(12, "speed_limit", "-9")]
 
 
+def test_a_small_batch_does_not_rewrite_the_table(spark, tmp_path):
+    crashes = [record(row) for row in range(20)]
+    raw = write_inputs(tmp_path / "raw", crash_records=crashes, crash_revisions=REVISIONS[:1])
+    assert upsert_crash_revisions(spark, raw, str(tmp_path / "out")).where("revision_id = 10").count() == 1
+    store = Store(spark, tmp_path / "out")
+    assert not store.paths(revisions.SETTLED)[0].startswith(store.folder)
+
+
 def test_the_old_table_stays_readable_if_a_merge_stops(spark, folders, tmp_path, monkeypatch):
     output = str(tmp_path / "out")
     before = sorted(upsert_crash_revisions(spark, folders[0], output).collect())
