@@ -111,6 +111,7 @@ def _compare_leaves(members: DataFrame, signatures: DataFrame, forest: Forest) -
 
     # The trees mostly arrive at the same leaves, and each distinct one is compared once.
     distinct = members.groupBy("node").agg(F.array_sort(F.collect_list("set_id")).alias("ids")).select("ids").distinct()
-    signed = distinct.select(F.xxhash64("ids").alias("leaf"), F.explode("ids").alias("set_id")).join(signatures, "set_id")
+    listed = distinct.select(F.xxhash64("ids").alias("leaf"), F.explode("ids").alias("set_id"))
+    signed = listed.join(signatures, "set_id")
     leaves = signed.groupBy("leaf").agg(F.collect_list(F.struct("set_id", "signature")).alias("members"))
     return map_slices(leaves.select("members"), compare, "set_id bigint, first bigint", slice_bytes=4 << 20)

@@ -121,7 +121,8 @@ def _child_tiles(
     row_groups = _child_groups(left, rows, undecided.any(axis=1))
     column_groups = _child_groups(right, columns, undecided.any(axis=0))
     for (lower_rows, row_parents), (lower_columns, column_parents) in product(row_groups, column_groups):
-        mask = undecided[row_parents[0] : row_parents[-1] + 1].take(column_parents, axis=1)[row_parents - row_parents[0]]
+        parent_rows = undecided[row_parents[0] : row_parents[-1] + 1]
+        mask = parent_rows.take(column_parents, axis=1)[row_parents - row_parents[0]]
         if mask.any():
             yield lower_rows, lower_columns, mask
 

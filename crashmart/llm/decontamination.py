@@ -122,7 +122,8 @@ class _Matcher:
     ):
         self._patterns, self._item_ids, self._settings = patterns, item_ids, settings
         seed_sizes = np.minimum(patterns.sizes, settings.seed_words)
-        self._indexes = {size: self._rare_seeds(size, seed_sizes == size, frequencies) for size in set(seed_sizes.tolist())}
+        in_use = set(seed_sizes.tolist())
+        self._indexes = {size: self._rare_seeds(size, seed_sizes == size, frequencies) for size in in_use}
         seeds = sum((index.seeds_per_pattern for index in self._indexes.values()), np.zeros_like(seed_sizes))
         self._needed = np.minimum(seeds, settings.min_seeds)
 

@@ -131,7 +131,8 @@ def _tree_pairs(points: Sized, settings: EmbeddingSettings) -> DataFrame:
     spark, pivots = points.frame.sparkSession, _choose_pivots(points, settings)
     shared = share(spark, pivots)
     schema = "length int, pivot int, distance double"
-    placed = settle(with_computed(points.frame, lambda batch: _place(batch, shared.value), schema, F.col("vector"))).frame
+    placed = with_computed(points.frame, lambda batch: _place(batch, shared.value), schema, F.col("vector"))
+    placed = settle(placed).frame
     regions = placed.groupBy("length", "pivot").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
     regions = regions.collect()
 
@@ -241,5 +242,6 @@ def _expand(contents: pa.Array, settings: EmbeddingSettings) -> list:
         one, other = left.tree.first[rows][pair] + down, right.tree.first[columns][pair] + across
         if left is right:
             one, other = one[one < other], other[one < other]
-        found.append((left.points[one], right.points[other], cosines(left.tree.vectors[one], right.tree.vectors[other])))
+        similarity = cosines(left.tree.vectors[one], right.tree.vectors[other])
+        found.append((left.points[one], right.points[other], similarity))
     return [np.concatenate(column) for column in zip(*found)]

@@ -145,7 +145,8 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
     is_stray, spread = F.col("component") != F.col("largest"), F.xxhash64("set_id")
     strays, blocks = F.col("strays"), F.col("blocks")
     block = F.when(is_stray, F.pmod(spread, strays)).otherwise(strays + F.pmod(spread, blocks - strays))
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_stray, blocks).otherwise(strays) - 1)))
+    partners = F.when(is_stray, blocks).otherwise(strays)
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     return paired.withColumn("tile", F.least(block, "other") * blocks + F.greatest(block, "other"))
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from crashmart.llm.arrays import GOLDEN_RATIO, bounds_of, mix, ranges, row_sums, rows_of, run_starts
+from crashmart.llm.arrays import GOLDEN_RATIO, bounds_of, mix, row_sums, rows_of, run_starts
 from crashmart.llm.words import split_on_space, word_grams
 
 SIGNATURE_TOKENS = 128

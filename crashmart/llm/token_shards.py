@@ -48,7 +48,8 @@ class TokenShard:
             raise ValueError("Not a token file")
         numbers = np.frombuffer(content, "<i8")
         block_ids, documents, blocks = numbers[1:4].tolist()
-        doc_ids, id_bounds, word_bounds, words = np.split(numbers[4:], np.cumsum([documents, documents + 1, blocks + 1]))
+        cuts = np.cumsum([documents, documents + 1, blocks + 1])
+        doc_ids, id_bounds, word_bounds, words = np.split(numbers[4:], cuts)
         if len(word_bounds) != blocks + 1 or word_bounds[-1] != len(words):
             raise ValueError("The token file is cut off")
         return cls(block_ids, doc_ids, id_bounds, word_bounds, words.view("<u8"))

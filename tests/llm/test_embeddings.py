@@ -35,7 +35,8 @@ def test_the_traversal_reports_each_close_pair_once(length):
     left, right = CoverTree.build(vectors[:700])[0], CoverTree.build(vectors[700:])[0]
     reported = np.zeros((700, 1300), int)
     for rows, columns in close_nodes(left, right, 0.9):
-        for top, height, side, width in zip(left.first[rows], left.size[rows], right.first[columns], right.size[columns]):
+        boxes = zip(left.first[rows], left.size[rows], right.first[columns], right.size[columns])
+        for top, height, side, width in boxes:
             reported[top : top + height, side : side + width] += 1
     assert np.array_equal(reported, linked(left.vectors, right.vectors))
 

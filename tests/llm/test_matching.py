@@ -52,12 +52,14 @@ def test_winnowing_picks_the_leftmost_least_gram_of_every_window(texts, size, wi
     grams = word_grams(np.concatenate(texts).astype(np.uint64), bounds_of(np.array(list(map(len, texts)))), size)
     windows = [at for start, stop in zip(grams.bounds, grams.bounds[1:]) for at in range(start, stop - width + 1)]
     picked = winnow(grams, width)
-    assert np.repeat(picked.gram, picked.windows).tolist() == [at + grams.hashes[at : at + width].argmin() for at in windows]
+    expected = [at + grams.hashes[at : at + width].argmin() for at in windows]
+    assert np.repeat(picked.gram, picked.windows).tolist() == expected
 
 
 def reworded(words: list[str], share: float, chance: random.Random) -> str:
     edits = [lambda word: [], lambda word: ["changed"], lambda word: [word, "added"]]
-    return " ".join(new for word in words for new in (chance.choice(edits)(word) if chance.random() < share else [word]))
+    parts = [chance.choice(edits)(word) if chance.random() < share else [word] for word in words]
+    return " ".join(word for part in parts for word in part)
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 6000])
@@ -80,7 +82,7 @@ def test_an_item_in_most_documents_is_still_found_with_its_span(spark):
 
 
 def test_awkward_items_and_documents(spark):
-    items = [(1, None), (2, ""), (3, "?!"), (None, "two words"), (5, "ab " * 200), (6, prose(1, 3000)), (6, prose(1, 3000))]
+    items = [(1, None), (2, ""), (3, "?!"), (None, "two words"), (5, "ab " * 200), *[(6, prose(1, 3000))] * 2]
     docs = numbered(spark, [*AWKWARD_TEXTS, f"{prose(2, 50_000)} {prose(1, 3000)}"])
     matches = column(mark_contaminated(docs, frame(spark, items, ITEMS)), "matches")
     found = {doc_id: {match.item_id for match in own} for doc_id, own in enumerate(matches) if own}
@@ -111,9 +113,10 @@ def test_an_edited_notice_has_its_coverage_and_span(spark):
     notice = " ".join([*words[:10], "inserted", *words[10:20], *words[24:40], "replaced", *words[41:]])
     texts = [f"© Ünïcödé {notice}. {prose(2, 30_000)} {notice}", " ".join(words[:20]), *AWKWARD_TEXTS]
     templates = [("B", " ".join(words)), ("A", " ".join(words)), (None, "one"), ("C", None), ("D", ""), ("E", "Two")]
-    scanned = scan_licenses(numbered(spark, texts), frame(spark, templates * 2, TEMPLATES), LicenseSettings(block_bytes=400))
+    in_blocks = LicenseSettings(block_bytes=400)
+    scanned = scan_licenses(numbered(spark, texts), frame(spark, templates * 2, TEMPLATES), in_blocks)
     matches = column(scanned, "license_matches")
-    assert [(texts[0][one.start : one.end], one.license, one.coverage) for one in matches[0]] == [(notice, "A", 0.9)] * 2
+    assert [(texts[0][one.start : one.end], *one[2:4]) for one in matches[0]] == [(notice, "A", 0.9)] * 2
     assert {doc_id: own for doc_id, own in enumerate(matches[1:], start=1) if own} == {8: [(2, 5, "E", 1.0, 2)]}
     assert not any(column(scan_licenses(numbered(spark, texts), frame(spark, [], TEMPLATES)), "licenses"))
 

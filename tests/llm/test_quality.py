@@ -69,7 +69,8 @@ def test_lines_of_a_mixed_document_get_their_own_labels(spark):
     mixed = f"{lines_of(GOOD, 4)}\n{lines_of(BAD, 4)}"
     first, *others = sorted(score_quality(numbered(spark, [mixed, *AWKWARD_TEXTS, "a\n" * 20_000]), model).collect())
     assert np.round(first.line_scores).tolist() == [1] * 4 + [0] * 4
-    assert first.score == pytest.approx(np.average(first.line_scores, weights=[len(one) + 1 for one in mixed.split("\n")]))
+    lengths = [len(line) + 1 for line in mixed.split("\n")]
+    assert first.score == pytest.approx(np.average(first.line_scores, weights=lengths))
     assert all(0 <= row.score <= 1 and len(row.line_scores) == (row.text or "").count("\n") + 1 for row in others)
 
 

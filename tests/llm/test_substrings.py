@@ -68,4 +68,4 @@ def test_null_ids_rank_last_and_repeated_rows_are_one_document(spark):
     text = prose(1, 30)
     rows = [(None, f"new {text} end"), (4, text), (4, text), (9, text.upper())]
     result = remove_repeated_substrings(frame(spark, rows)).select("doc_id", "removed_spans", "kept_text").collect()
-    assert sorted(result, key=str) == [(4, [], text), (4, [], text), (9, [], text.upper()), (None, [(1, 31)], "new end")]
+    assert sorted(result, key=str) == [*[(4, [], text)] * 2, (9, [], text.upper()), (None, [(1, 31)], "new end")]
