@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,28 +24,29 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, slice_links: int = 1_000_000) -> DataFrame:
     """``node`` and ``component``, the smallest node connected with it, for all nodes in two columns of links.
 
-    Every pass moves both ends of each link to their smallest neighbours (Liu and Tarjan, 2019). Paths shrink by
-    a constant factor per pass, until each component is a star. No task ever holds a whole component.
+    In every pass, each bounded slice of the links is first contracted to stars. Then both ends of each link
+    move to their smallest neighbours (Liu and Tarjan, 2019), which shortens paths by a constant factor. The
+    passes end when each component is one star. No task needs to hold a whole component.
     """
-    ends = [F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")]
-    state = settle(links.select(*ends).where("high != low").distinct(), moved=F.count("*"))
-    while state.observed["moved"]:
-        edges = state.frame.select("high", "low")
-        parents = settle(edges.groupBy("high").agg(F.min("low").alias("parent"))).frame
+    while True:
+        ends = [F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")]
+        distinct = links.select(*ends).where("high != low").distinct()
+        edges = settle(distinct.mapInArrow(partial(_contract, slice_links), "high bigint, low bigint")).frame
+
+        # In a star, a node that has a smaller neighbour has no other.
+        seen = edges.selectExpr("inline(array(struct(high, low), struct(low AS high, bigint(NULL) AS low)))")
+        parents = seen.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("neighbours"))
+        parents = settle(parents.where("parent IS NOT NULL"), tangled=F.count_if(F.col("neighbours") > 1))
+        if not parents.observed["tangled"]:
+            return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
+
+        parents = parents.frame.drop("neighbours")
         lifted = edges.join(parents, "high").join(parents.toDF("low", "above_low"), "low", "left")
         targets = ["parent", F.coalesce("above_low", "low")]
-        shortened = lifted.select(
-            F.explode(F.array("high", F.greatest(*targets))).alias("high"),
-            F.least(*targets).alias("low"),
-            (F.least(*targets) != F.col("low")).alias("moved"),
-        )
-        merged = shortened.where("high != low").groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        state = settle(merged, moved=F.count_if("moved"))
-    members = state.frame.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    return members.union(state.frame.select("low", "low").distinct())
+        links = lifted.select(F.explode(F.array("high", F.greatest(*targets))), F.least(*targets)).toDF("one", "other")
 
 
 def component_leaders(components: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -49,3 +54,19 @@ def component_leaders(components: DataFrame, ranks: DataFrame) -> DataFrame:
     ranked = components.join(ranks.toDF("node", "rank"), "node")
     leaders = settle(ranked.groupBy("component").agg(F.min("rank").alias("leader"))).frame
     return components.join(leaders, "component").select("node", "leader")
+
+
+def _contract(slice_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = np.zeros((0, 2), np.int64)
+    for batch in batches:
+        waiting = np.vstack([waiting, np.column_stack(batch.columns)])
+        while len(waiting) >= slice_links:
+            yield _stars(waiting[:slice_links])
+            waiting = waiting[slice_links:]
+    yield _stars(waiting)
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    nodes, places = np.unique(links, return_inverse=True)
+    roots = nodes[merge_labels(np.arange(len(nodes)), *places.reshape(-1, 2).T)]
+    return pa.record_batch({"high": nodes[nodes != roots], "low": roots[nodes != roots]})

@@ -86,7 +86,8 @@ def test_one_of_each_group_stays_whatever_the_ids(spark):
 
 def test_harder_targets_need_more_trees():
     assert Forest.for_recall(1.0, 0.999).trees == 1
-    assert Forest.for_recall(0.85, 0.9).trees < Forest.for_recall(0.85, 0.999).trees < Forest.for_recall(0.7, 0.999).trees
+    trees = [Forest.for_recall(*target).trees for target in [(0.85, 0.9), (0.85, 0.999), (0.7, 0.999)]]
+    assert trees[0] < trees[1] < trees[2]
     with pytest.raises(ValueError):
         Forest.for_recall(0.8, 1.0)
 
@@ -97,5 +98,5 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
     links = [*zip(path, path[1:]), *[(199, leaf) for leaf in range(100, 199)]]
     links += [tuple(chance.sample(range(200, 400), 2)) for _ in range(90)]
     roots = smallest_reachable(400, links)
-    found = connected_components(frame(spark, links, "a bigint, b bigint")).collect()
+    found = connected_components(frame(spark, links, "a bigint, b bigint"), slice_links=40).collect()
     assert sorted(found) == sorted({(node, roots[node]) for link in links for node in link})
