@@ -26,6 +26,8 @@ LEAF_SIZE = 64
 
 # Measuring nodes costs a shuffle, so they are measured after this many levels at a time.
 _STRIDES = (3, 4, 7)
+# In a crowd no sketch differs from a sample of it in more bits than sets of similarity 0.5 do on average.
+_CROWD_BITS = 16
 _TOKEN_BYTES = np.dtype(TOKEN_TYPE).itemsize
 _FRACTIONS = 1 << 20
 
@@ -63,25 +65,30 @@ class Forest:
 
 
 def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int = LEAF_SIZE) -> DataFrame:
-    """Links between the ``set_id`` of rows with a ``signature``, such that all candidate pairs are connected.
+    """Links that connect all candidate pairs among rows of ``set_id``, ``signature`` and one-bit ``sketch``.
 
-    A node gives at most one link per member. One that is still large on the last level holds a crowd of near
-    copies, and is linked as a whole without being gathered anywhere.
+    A node gives at most one link per member. A large node whose sketches are all alike holds a crowd of near
+    copies, which branching would only multiply. It is linked as a whole, without being gathered anywhere, and
+    so is a node that is still large on the last level.
     """
     signatures = sets.select("set_id", "signature")
-    frontier = signatures.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
-    leaves = []
+    roots = F.explode(F.sequence(F.lit(1), F.lit(forest.trees))).alias("node")
+    frontier, leaves, crowds = sets.select("set_id", "signature", "sketch", roots), [], []
     for levels in _STRIDES:
         reached = _branch(frontier, levels, forest.threshold)
-        sizes = reached.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("first"))
-        large = F.col("size") > leaf_size
-        shared = settle(reached.join(settle(sizes.where("size > 1")).frame, "node"), crowded=F.count_if(large))
-        leaves.append(shared.frame.where(~large))
-        crowded = shared.frame.where(large)
-        if not shared.observed["crowded"]:
+        nodes = reached.groupBy("node").agg(
+            F.count("*").alias("size"), F.min("set_id").alias("first"), F.min("sketch").alias("sample")
+        )
+        shared = settle(reached.join(settle(nodes.where("size > 1")).frame, "node")).frame
+        leaves.append(shared.where(F.col("size") <= leaf_size))
+        large = shared.where(F.col("size") > leaf_size)
+        mixed = settle(large.where(f"bit_count(sketch ^ sample) > {_CROWD_BITS}").select("node").distinct())
+        if not mixed.rows or levels == _STRIDES[-1]:
+            crowds.append(large)
             break
-        frontier = crowded.select("set_id", "node").join(signatures, "set_id")
-    return _compare_leaves(union_all(leaves), signatures, forest).union(crowded.select("set_id", "first"))
+        crowds.append(large.join(mixed.hinted(), "node", "anti"))
+        frontier = large.join(mixed.hinted(), "node", "semi").join(signatures, "set_id")
+    return _compare_leaves(union_all(leaves), signatures, forest).union(union_all(crowds).select("set_id", "first"))
 
 
 def _branch(frontier: DataFrame, levels: int, threshold: float) -> DataFrame:
@@ -89,9 +96,10 @@ def _branch(frontier: DataFrame, levels: int, threshold: float) -> DataFrame:
     choices = f"{places:.0f} + int(pmod(xxhash64(node), {_FRACTIONS}) < {math.ceil(extra * _FRACTIONS)})"
     place = f"int(pmod(xxhash64(node, choice), {SIGNATURE_TOKENS}))"
     token = f"substring(signature, {_TOKEN_BYTES} * {place} + 1, {_TOKEN_BYTES})"
+    carried = ("set_id", "signature", "sketch")
     for _ in range(levels):
-        chosen = frontier.selectExpr("*", f"explode(sequence(1, {choices})) AS choice")
-        frontier = chosen.selectExpr("set_id", "signature", f"xxhash64(node, choice, {token}) AS node")
+        chosen = frontier.selectExpr(*carried, "node", f"explode(sequence(1, {choices})) AS choice")
+        frontier = chosen.selectExpr(*carried, f"xxhash64(node, choice, {token}) AS node")
     return frontier.drop("signature")
 
 

@@ -30,6 +30,7 @@ DOCUMENT_KEY = ["doc_id", "text_hash"]
 # Steps make several arrays per word. Slices of this many bytes keep those small enough for the CPU's caches.
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
+_TASK_BYTES = 16 << 20
 
 
 def document_id(name: str = "doc_id") -> Column:
@@ -76,7 +77,10 @@ def settle(frame: DataFrame, **aggregates: Column) -> Sized:
     them when the other side comes straight from an aggregation.
     """
     with temporary_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(frame, **aggregates)
+        saved = materialize(frame, **aggregates)
+    # Tables of links and keys are far smaller than the corpus, and would otherwise be read by as many tasks.
+    tasks = max(2 * frame.sparkSession.sparkContext.defaultParallelism, saved.bytes // _TASK_BYTES)
+    return saved.reshaped(saved.frame.coalesce(tasks))
 
 
 def with_fields(rows: DataFrame, results: Column, names: Sequence[str]) -> DataFrame:

@@ -30,7 +30,7 @@ from crashmart.llm.documents import (
     settle,
     with_results,
 )
-from crashmart.llm.shingles import ShingleSets
+from crashmart.llm.shingles import ShingleSets, one_bit_sketches
 
 # A member weighs this much besides its text, which bounds the members of a block as well as its bytes.
 _MEMBER_BYTES = 4000
@@ -76,13 +76,14 @@ def _groups(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
     def sketch(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> list:
         sets = ShingleSets.of(texts, settings.shingle_words)
-        return [doc_ids, text_hashes, sets.sizes, packed_rows(sets.digests()), packed_rows(sets.signatures())]
+        digests, signatures = packed_rows(sets.digests()), sets.signatures()
+        return [doc_ids, text_hashes, sets.sizes, digests, packed_rows(signatures), one_bit_sketches(signatures)]
 
-    schema = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, signature binary"
+    schema = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, signature binary, sketch bigint"
     sketches = settle(map_slices(keyed_texts(docs), sketch, schema)).frame
     own_key = F.struct(*DOCUMENT_KEY)
     merged = sketches.where("n_shingles > 0").groupBy("digest")
-    merged = merged.agg(F.min(own_key).alias("owner"), F.first("signature").alias("signature"))
+    merged = merged.agg(F.min(own_key).alias("owner"), *[F.first(one).alias(one) for one in ("signature", "sketch")])
     sets = settle(merged.withColumn("set_id", F.monotonically_increasing_id())).frame
 
     clusters = connected_components(candidate_links(sets, forest, settings.leaf_size)).toDF("set_id", "cluster")

@@ -19,6 +19,11 @@ _PERMUTATIONS = mix(np.arange(1, SIGNATURE_TOKENS + 1, dtype=np.uint64)).astype(
 _COLUMNS_AT_ONCE = 4096
 
 
+def one_bit_sketches(signatures: np.ndarray) -> np.ndarray:
+    """One bit of each of 64 tokens. Sets of similarity s differ in ``32 * (1 - s)`` of those bits on average."""
+    return np.packbits(signatures[:, :64] & 1, axis=1).view(np.int64).ravel()
+
+
 @dataclass(frozen=True)
 class ShingleSets:
     """The distinct 64-bit shingle hashes of some texts. ``bounds`` cuts them into texts."""

@@ -67,8 +67,10 @@ def test_a_crowd_that_outgrows_leaves_and_blocks_loses_no_link(spark):
     chance, base = random.Random(1), invented_words(1, 200)
     texts = [edited(base, chance.choice([0, 1, 1, 2, 3, 4, 5, 6]), chance) for _ in range(250)]
     texts += [edited(text.split(), 1, chance) for text in texts[:60]] + [prose(seed, 50) for seed in range(2, 30)]
+    # These share enough with the crowd to reach its nodes, which then have to branch again.
+    texts += [f"{prose(1, 100)} {prose(seed, count)}" for seed in range(30, 70) for count in (90, 100)]
     expected = by_all_pairs(texts, 80)
-    assert 40 < len({row[2] for row in expected}) < 200
+    assert 80 < len({row[2] for row in expected}) < 240
     assert marked(numbered(spark, texts), leaf_size=4, block_bytes=60_000) == expected
 
 
