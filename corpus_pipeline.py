@@ -29,7 +29,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared line to its first document, and update ``n_chars``. Emptied documents stay."""
-    return LineIndex.build(docs).rewrite(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    trimmed = LineIndex.build(docs).rewrite(docs)
+    return trimmed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else trimmed
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
