@@ -60,7 +60,7 @@ def _audit(raw: DataFrame) -> DataFrame:
         if name in cleaning.REQUIRED:
             events["dropped", name] = cause == name
         if name in cleaning.FILLED:
-            events["filled", name] = kept & values[name].isNull()
+            events["filled", name] = kept & cleaning.is_lacking(raw, name, values[name])
     events["repaired", "speed_limit"] = F.col("speed_limit") == cleaning.LOW_SPEED_TEXT
     given_day_type = F.when(~events["sentinel", "day_of_week"], F.col("day_of_week"))
     events["reassigned", "day_of_week"] = kept & ~values["day_of_week"].eqNullSafe(given_day_type)

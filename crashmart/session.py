@@ -34,6 +34,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 _folder_lock = threading.Lock()
+_settings_lock = threading.Lock()
+# For each overridden setting of a session: its own value, then that of every block still open.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -86,15 +89,30 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> lis
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings inside a block and put the earlier values back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply session settings inside a block and put the earlier values back afterwards.
+
+    Blocks of several threads may overlap. The earlier values return when the last of them ends.
+    """
+    block = object()
+    with _settings_lock:
         for name, value in settings.items():
+            _overrides.setdefault((spark, name), {None: spark.conf.get(name, None)})[block] = str(value)
             spark.conf.set(name, str(value))
+    try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                _end_override(spark, name, block)
+
+
+def _end_override(spark: SparkSession, name: str, block: object) -> None:
+    values = _overrides[spark, name]
+    del values[block]
+    *others, value = values.values()
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
+    if not others:
+        del _overrides[spark, name]

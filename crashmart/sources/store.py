@@ -130,9 +130,11 @@ class Change(Snapshot):
         map_concurrently(self.spark, lambda name: self.write(name, frames[name], file_format), frames)
 
     def append(self, name: str, frame: DataFrame, partition: str | None = None) -> None:
-        """Add rows by column name, at most once per table and change. An absent table is created."""
+        """Add rows by column name, at most once per table and change. An absent table is created as told."""
         earlier = self._state["tables"].get(name)
-        self.write(name, frame.to(StructType.fromJson(earlier["schema"])) if earlier else frame, "parquet", partition)
+        if earlier:
+            frame, partition = frame.to(StructType.fromJson(earlier["schema"])), earlier.get("partition")
+        self.write(name, frame, "parquet", partition)
         added = self._state["tables"][name]
         if earlier and added["rows"]:
             grown = {field: earlier.get(field, 1) + added[field] for field in ("parts", "writes", "rows", "bytes")}

@@ -35,7 +35,7 @@ HOLIDAY_FLAGS = ("christmas_period", "easter_period")
 REQUIRED = ("speed_limit", "age", "time_of_day")
 FILLED = ("national_lga_name_2021", "sa4_name_2021", "national_remoteness_areas", "gender", "road_user")
 # These say where a record came from. They are not data, so -9 is an ordinary value in them.
-ORIGIN = ("src_row", "file_name", "row_no", "revision_id")
+ORIGIN = ("src_row", "file_name", "row_no", "revision_id", ABSENT_COLUMNS)
 
 
 def clean_records(records: DataFrame, untouched: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +45,7 @@ def clean_records(records: DataFrame, untouched: Sequence[str] = ()) -> DataFram
     column drops no rows and stays null.
     """
     values = {name: value for name, value in converted_values(records).items() if name not in untouched}
-    usable = [~_is_lacking(records, name, values[name]) for name in REQUIRED if name in values]
+    usable = [~is_lacking(records, name, values[name]) for name in REQUIRED if name in values]
     values.update({name: F.coalesce(values[name], F.lit(UNKNOWN)) for name in FILLED if name in values})
     if ABSENT_COLUMNS in records.columns:
         defaulted = [name for name in (*FILLED, *VEHICLE_FLAGS) if name in values]
@@ -82,7 +82,7 @@ def sentinel_tests(records: DataFrame, with_column_tokens: bool = False) -> dict
 def failed_column(records: DataFrame) -> Column:
     """For a raw row, the first required column that has no usable value; null if cleaning keeps the row."""
     values = converted_values(rule_inputs(records, []))
-    return F.coalesce(*[F.when(_is_lacking(records, name, values[name]), name) for name in REQUIRED if name in values])
+    return F.coalesce(*[F.when(is_lacking(records, name, values[name]), name) for name in REQUIRED if name in values])
 
 
 def rejects(records: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def rejects(records: DataFrame) -> DataFrame:
     return failed.withColumn("raw_value", F.coalesce(*cells))
 
 
-def _is_lacking(records: DataFrame, name: str, value: Column) -> Column:
+def is_lacking(records: DataFrame, name: str, value: Column) -> Column:
     """Whether a row has no value in a column that its file does record."""
     if ABSENT_COLUMNS in records.columns:
         return value.isNull() & ~F.array_contains(ABSENT_COLUMNS, name)

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import random
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from crashmart.operators.frames import literal_frame
-from crashmart.session import CHECKPOINT_SETTING, map_concurrently, shared_folder
+from crashmart.session import CHECKPOINT_SETTING, map_concurrently, shared_folder, temporary_settings
 from crashmart.sources.filesystem import FileSystem
 from crashmart.sources.store import Store
 
@@ -139,3 +140,14 @@ def test_concurrent_actions_keep_the_callers_scheduler_pool(spark):
         assert map_concurrently(spark, context.getLocalProperty, [pool] * 3) == ["nightly"] * 3
     finally:
         context.setLocalProperty(pool, None)
+
+
+def test_overlapping_settings_end_with_the_last_of_them(spark):
+    name = "spark.sql.files.minPartitionNum"
+    first, second = ExitStack(), ExitStack()
+    first.enter_context(temporary_settings(spark, {name: 3}))
+    second.enter_context(temporary_settings(spark, {name: 5}))
+    first.close()
+    assert spark.conf.get(name) == "5"
+    second.close()
+    assert spark.conf.get(name, None) is None
