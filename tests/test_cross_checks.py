@@ -31,7 +31,7 @@ WITH_LARGE_PLANS = (
     "mining_one_hot",
     "infer_csv_schemas",
 )
-REGISTERING_VIEWS = ("infer_csv_schemas", "warehouse_query_slice")
+REGISTERING_VIEWS = ("infer_csv_schemas", "warehouse_query_slice", "open_csv_star")
 
 CASES = [(inputs, name) for inputs in ("ordinary", "awkward", "empty") for name in QUERIES]
 CASES += [("large plans", name) for name in WITH_LARGE_PLANS]
