@@ -32,28 +32,40 @@ class _Bitmaps:
         self._bits = chunk.select(columns).take(pa.array(profile_of_bit, mask=profile_of_bit < 0))
 
     def of_items(self, column: str, values: pa.Array) -> np.ndarray:
-        holds = _places(self._bits[column], values) == np.arange(len(values))[:, None]
+        cells = self._bits[column].combine_chunks()
+        places = np.append(_places(cells.dictionary, values), -1)[cells.indices.fill_null(-1).to_numpy()]
+        holds = places == np.arange(len(values))[:, None]
         return np.packbits(holds, axis=1).view(np.uint64)
 
     def count(self, bitmaps: np.ndarray) -> np.ndarray:
         return np.bitwise_count(bitmaps) @ self._worth
 
 
+def pack_chunk(chunk: pa.Table, keys: Sequence[str], columns: Sequence[str]) -> pa.Table:
+    """A chunk as one row of its ``keys`` and its compressed ``content``, which is cheap to copy to every branch."""
+    coded = {name: chunk[name].combine_chunks().dictionary_encode() for name in columns}
+    table = pa.table({name: coded.get(name, chunk[name]) for name in chunk.column_names}).combine_chunks()
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return chunk.select(keys).slice(0, 1).append_column("content", pa.array([content.getvalue().to_pybytes()]))
+
+
 def frequent_in_chunk(
-    chunk: pa.Table, column_sets: Sequence[Sequence[str]], min_support: Fraction, branches: int
+    packed: pa.Table, column_sets: Sequence[Sequence[str]], min_support: Fraction, branches: int
 ) -> pa.Table:
     """One branch of the chunk's frequent itemsets, as rows like its own with null in the columns left out.
 
     An itemset belongs to a branch by its two rarest items, so the branches are disjoint subtrees of the search.
     """
-    branch = chunk["_branch"][0].as_py()
+    chunk, branch = _unpacked(packed), packed["_branch"][0].as_py()
     least = math.ceil(pc.sum(chunk[WEIGHT]).as_py() * min_support)
     values = {}
     for column in dict.fromkeys(column for column_set in column_sets for column in column_set):
-        totals = chunk.group_by(column, use_threads=False).aggregate([(WEIGHT, "sum")]).drop_null()
-        frequent_values = totals.filter(pc.greater_equal(totals[f"{WEIGHT}_sum"], least))[column]
-        # All branches must number the items alike, in whatever order their rows arrived.
-        values[column] = frequent_values.combine_chunks().sort()
+        cells = chunk[column].combine_chunks()
+        totals = np.zeros(len(cells.dictionary) + 1, np.int64)
+        np.add.at(totals, cells.indices.fill_null(-1).to_numpy(), chunk[WEIGHT].to_numpy())
+        values[column] = cells.dictionary.filter(totals[:-1] >= least)
     items = [(column, place) for column in values for place in range(len(values[column]))]
     sets_with = [sum(1 << bit for bit, one in enumerate(column_sets) if column in one) for column, _ in items]
     bitmaps = _Bitmaps(chunk, list(values))
@@ -80,11 +92,11 @@ def frequent_in_chunk(
     return pa.table({**result, WEIGHT: pa.array([count for _, count in found], pa.int64())})
 
 
-def count_in_chunk(chunk: pa.Table, candidates: pa.Table, columns: Sequence[str]) -> pa.Table:
+def count_in_chunk(packed: pa.Table, candidates: pa.Table, columns: Sequence[str]) -> pa.Table:
     """Add to each candidate itemset the baskets of the chunk that hold it."""
     counts = np.zeros(len(candidates), np.int64)
-    if len(chunk) and len(candidates):
-        bitmaps = _Bitmaps(chunk, columns)
+    if len(packed) and len(candidates):
+        bitmaps = _Bitmaps(_unpacked(packed), columns)
         needed: list[list[np.ndarray]] = [[] for _ in counts]
         for column in columns:
             values = candidates[column].drop_null().unique()
@@ -95,9 +107,13 @@ def count_in_chunk(chunk: pa.Table, candidates: pa.Table, columns: Sequence[str]
         for start in range(0, len(counts), _COUNTED_AT_ONCE):
             some = slice(start, start + _COUNTED_AT_ONCE)
             counts[some] = bitmaps.count(np.array([reduce(np.bitwise_and, own) for own in needed[some]]))
-    return candidates.append_column(WEIGHT, pa.array(counts))
+    return candidates.drop_columns("_branch").append_column(WEIGHT, pa.array(counts))
+
+
+def _unpacked(packed: pa.Table) -> pa.Table:
+    return pa.ipc.open_stream(packed["content"][0].as_buffer()).read_all()
 
 
-def _places(cells: pa.ChunkedArray, values: pa.Array) -> np.ndarray:
+def _places(cells: pa.Array | pa.ChunkedArray, values: pa.Array) -> np.ndarray:
     """The index of each cell among the values, or -1."""
     return pc.index_in(cells, values).fill_null(-1).to_numpy()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from crashmart.functions.numbers import at_least
 from crashmart.operators import chunk_counts
 from crashmart.operators.baskets import basket_items
-from crashmart.operators.chunk_counts import count_in_chunk, frequent_in_chunk
+from crashmart.operators.chunk_counts import count_in_chunk, frequent_in_chunk, pack_chunk
 from crashmart.operators.joins import hot_key_rows, join_sized
 from crashmart.operators.sizing import Sized, materialize
 
@@ -54,20 +54,24 @@ def frequent_itemsets(
     profiles, most_chunks = _with_group_sizes(saved, by, chunk_rows)
     cores = weighted.sparkSession.sparkContext.defaultParallelism
     branches = min(max(math.ceil(cores / max(most_chunks, 1)), _FEWEST_BRANCHES), _MOST_BRANCHES)
-    pieces = _dealt(profiles, columns).withColumn("_branch", F.explode(F.expr(f"sequence(0, {branches - 1})")))
+    pieces, chunk = _dealt(profiles, columns), [*by, "_chunk"]
     schema = pieces.schema.toNullable()
 
-    def by_task(rows: DataFrame) -> GroupedData:
+    def by_task(rows: DataFrame, *branch: str) -> GroupedData:
         # A chunk is few bytes but much work, so the number of tasks is not left to adaptive execution.
         tasks = _TASKS_PER_GROUP * max(cores, branches * (saved.rows // chunk_rows))
-        return rows.repartition(tasks, *by, "_chunk", "_branch").groupBy(*by, "_chunk", "_branch")
+        return rows.repartition(tasks, *chunk, *branch).groupBy(*chunk, *branch)
 
-    local = by_task(pieces).applyInArrow(lambda rows: frequent_in_chunk(rows, column_sets, support, branches), schema)
-    candidates = local.drop("_chunk", "_branch", "basket_count").distinct()
+    packed_schema = pieces.select(*chunk).schema.toNullable().add("content", "binary")
+    packed = by_task(pieces).applyInArrow(lambda rows: pack_chunk(rows, chunk, columns), packed_schema)
+    copies = by_task(packed.withColumn("_branch", F.explode(F.expr(f"sequence(0, {branches - 1})"))), "_branch")
+
+    local = copies.applyInArrow(lambda rows: frequent_in_chunk(rows, column_sets, support, branches), schema)
+    candidates = local.drop("_chunk", "basket_count").distinct()
     asked = candidates.withColumns(
         {"_branch": F.pmod(F.hash(*columns), F.lit(branches)), "_chunk": F.explode(F.expr("sequence(0L, _chunks - 1)"))}
     )
-    paired = by_task(pieces).cogroup(by_task(asked))
+    paired = copies.cogroup(by_task(asked, "_branch"))
     counted = paired.applyInArrow(lambda rows, itemsets: count_in_chunk(rows, itemsets, columns), schema)
     found = counted.groupBy(*by, "total", *columns).agg(F.sum("basket_count").alias("basket_count"))
     found = found.where(at_least(F.col("basket_count"), F.col("total"), min_support))
