@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashmart.llm.arrays import bounds_of, unpacked_rows
+from crashmart.llm.arrays import bounds_of, list_parts, mix, ranges, rows_of, unpacked_rows
 from crashmart.llm.components import merge_labels
 from crashmart.llm.documents import map_slices, settle
-from crashmart.llm.shingles import SIGNATURE_TOKENS, TOKEN_TYPE
+from crashmart.llm.shingles import SIGNATURE_TOKENS, SKETCH_BITS, TOKEN_TYPE
 from crashmart.operators.frames import union_all
 
 LEAF_SIZE = 64
@@ -28,17 +29,16 @@ LEAF_SIZE = 64
 _STRIDES = (3, 4, 7)
 # In a crowd no sketch differs from a sample of it in more bits than sets of similarity 0.5 do on average.
 _CROWD_BITS = 16
-_TOKEN_BYTES = np.dtype(TOKEN_TYPE).itemsize
-_FRACTIONS = 1 << 20
 
 
 @dataclass(frozen=True)
 class Forest:
-    """How many trees to grow, and on how many tokens two signatures must agree to make a candidate."""
+    """How many trees to grow, and how closely the signatures and sketches of a candidate pair must agree."""
 
     threshold: float
     trees: int
     agreeing_tokens: int
+    differing_bits: int
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float) -> Forest:
@@ -48,10 +48,11 @@ class Forest:
         """
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
-        agreeing = np.arange(SIGNATURE_TOKENS + 1)
-        ways = np.array([math.comb(SIGNATURE_TOKENS, count) for count in agreeing], float)
-        chances = ways * threshold**agreeing * (1 - threshold) ** agreeing[::-1]
-        needed = int(np.searchsorted(np.cumsum(chances), (1 - recall) / 1000))
+        agreeing, chances = np.arange(SIGNATURE_TOKENS + 1), _binomial(SIGNATURE_TOKENS, threshold)
+        # The comparisons of signatures and of sketches may each use up this much of the chance of a miss.
+        allowance = (1 - recall) / 1000
+        needed = int(np.searchsorted(np.cumsum(chances), allowance))
+        equal_bits = int(np.searchsorted(np.cumsum(_binomial(SKETCH_BITS, (1 + threshold) / 2)), allowance))
 
         extra, places = math.modf(1 / threshold)
         lost = np.zeros(len(agreeing))
@@ -59,9 +60,20 @@ class Forest:
             lost_by_place = 1 - agreeing / SIGNATURE_TOKENS * (1 - lost)
             lost = lost_by_place**places * (1 - extra + extra * lost_by_place)
         trees = 1
-        while (chances * (1 - lost**trees))[needed:].sum() < recall:
+        while (chances * (1 - lost**trees))[needed:].sum() < recall + allowance:
             trees += 1
-        return cls(threshold, trees, needed)
+        return cls(threshold, trees, needed, SKETCH_BITS - equal_bits)
+
+    def branch(self, levels: int, set_ids: pa.Array, signatures: pa.Array, sketches: pa.Array, nodes: pa.Array) -> list:
+        """Take sets some levels down from their nodes. A node's hash makes its choices, so all its sets share them."""
+        extra, places = math.modf(1 / self.threshold)
+        tokens, (reached, bounds) = unpacked_rows(signatures, TOKEN_TYPE), list_parts(nodes)
+        rows, reached = rows_of(bounds), mix(reached.view(np.uint64))
+        for _ in range(levels):
+            counts = int(places) + (reached >> 32 < math.ceil(extra * 2**32))
+            rows, choices = np.repeat(rows, counts), mix(np.repeat(reached, counts) + ranges(1, counts).view(np.uint64))
+            reached = mix(choices + tokens[rows, (choices % SIGNATURE_TOKENS).view(np.int64)])
+        return [set_ids.take(rows), sketches.take(rows), reached.view(np.int64)]
 
 
 def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int = LEAF_SIZE) -> DataFrame:
@@ -71,11 +83,10 @@ def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int = LEAF_SIZE)
     copies, which branching would only multiply. It is linked as a whole, without being gathered anywhere, and
     so is a node that is still large on the last level.
     """
-    signatures = sets.select("set_id", "signature")
-    roots = F.explode(F.sequence(F.lit(1), F.lit(forest.trees))).alias("node")
-    frontier, leaves, crowds = sets.select("set_id", "signature", "sketch", roots), [], []
+    signatures = sets.select("set_id", "signature", "sketch")
+    frontier, leaves, crowds = signatures.selectExpr("*", f"sequence(1L, {forest.trees}) AS nodes"), [], []
     for levels in _STRIDES:
-        reached = _branch(frontier, levels, forest.threshold)
+        reached = map_slices(frontier, partial(forest.branch, levels), "set_id bigint, sketch bigint, node bigint")
         nodes = reached.groupBy("node").agg(
             F.count("*").alias("size"), F.min("set_id").alias("first"), F.min("sketch").alias("sample")
         )
@@ -87,20 +98,16 @@ def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int = LEAF_SIZE)
             crowds.append(large)
             break
         crowds.append(large.join(mixed.hinted(), "node", "anti"))
-        frontier = large.join(mixed.hinted(), "node", "semi").join(signatures, "set_id")
+        going_on = large.join(mixed.hinted(), "node", "semi").groupBy("set_id")
+        frontier = signatures.join(going_on.agg(F.collect_list("node").alias("nodes")), "set_id")
     return _compare_leaves(union_all(leaves), signatures, forest).union(union_all(crowds).select("set_id", "first"))
 
 
-def _branch(frontier: DataFrame, levels: int, threshold: float) -> DataFrame:
-    extra, places = math.modf(1 / threshold)
-    choices = f"{places:.0f} + int(pmod(xxhash64(node), {_FRACTIONS}) < {math.ceil(extra * _FRACTIONS)})"
-    place = f"int(pmod(xxhash64(node, choice), {SIGNATURE_TOKENS}))"
-    token = f"substring(signature, {_TOKEN_BYTES} * {place} + 1, {_TOKEN_BYTES})"
-    carried = ("set_id", "signature", "sketch")
-    for _ in range(levels):
-        chosen = frontier.selectExpr(*carried, "node", f"explode(sequence(1, {choices})) AS choice")
-        frontier = chosen.selectExpr(*carried, f"xxhash64(node, choice, {token}) AS node")
-    return frontier.drop("signature")
+def _binomial(trials: int, chance: float) -> np.ndarray:
+    """The probability of each number of successes."""
+    counts = np.arange(trials + 1)
+    ways = np.array([math.comb(trials, count) for count in counts], float)
+    return ways * chance**counts * (1 - chance) ** counts[::-1]
 
 
 def _compare_leaves(members: DataFrame, signatures: DataFrame, forest: Forest) -> DataFrame:
@@ -117,8 +124,11 @@ def _compare_leaves(members: DataFrame, signatures: DataFrame, forest: Forest) -
         linked = labels != places
         return [set_ids.filter(linked), set_ids.take(labels[linked])]
 
-    # The trees mostly arrive at the same leaves, and each distinct one is compared once.
-    distinct = members.groupBy("node").agg(F.array_sort(F.collect_list("set_id")).alias("ids")).select("ids").distinct()
+    gathered = members.groupBy("node").agg(F.collect_list(F.struct("set_id", "sketch")).alias("members"))
+    is_close = f"one.set_id != other.set_id AND bit_count(one.sketch ^ other.sketch) <= {forest.differing_bits}"
+    # Only members with a close sketch fetch their signatures. Trees mostly agree on those, and each list counts once.
+    paired = f"array_sort(filter(members, one -> exists(members, other -> {is_close})).set_id) AS ids"
+    distinct = gathered.selectExpr(paired).distinct()
     listed = distinct.select(F.xxhash64("ids").alias("leaf"), F.explode("ids").alias("set_id"))
     signed = listed.join(signatures, "set_id")
     leaves = signed.groupBy("leaf").agg(F.collect_list(F.struct("set_id", "signature")).alias("members"))

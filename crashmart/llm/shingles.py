@@ -13,6 +13,7 @@ from crashmart.llm.words import split_on_space, word_grams
 
 SIGNATURE_TOKENS = 128
 TOKEN_TYPE = np.uint16
+SKETCH_BITS = 64
 
 # Multiplying by an odd number permutes the 32-bit integers.
 _PERMUTATIONS = mix(np.arange(1, SIGNATURE_TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | 1
@@ -21,7 +22,7 @@ _COLUMNS_AT_ONCE = 4096
 
 def one_bit_sketches(signatures: np.ndarray) -> np.ndarray:
     """One bit of each of 64 tokens. Sets of similarity s differ in ``32 * (1 - s)`` of those bits on average."""
-    return np.packbits(signatures[:, :64] & 1, axis=1).view(np.int64).ravel()
+    return np.packbits(signatures[:, :SKETCH_BITS] & 1, axis=1).view(np.int64).ravel()
 
 
 @dataclass(frozen=True)
