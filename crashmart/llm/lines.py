@@ -35,6 +35,7 @@ from crashmart.llm.documents import (
     shuffle_partitions,
     with_computed,
 )
+from crashmart.operators.sizing import Sized
 from crashmart.sources.filesystem import FileSystem
 
 MIN_LINE_CHARS = 10
@@ -123,12 +124,12 @@ class LineIndex:
 
     def _with_dropped_lines(self, docs: DataFrame, probe_lines: int) -> tuple[DataFrame, str]:
         lines = _sharded(_held_lines(docs, self.min_chars), self.shards)
-        shared = self._probe(settle(lines).frame, probe_lines).join(self.counts.where("holders > 1"), _LINE)
+        shared = self._probe(settle(lines), probe_lines).join(self.counts.where("holders > 1"), _LINE)
         dropped = shared.where("owner < doc_id").groupBy(*DOCUMENT_KEY)
         dropped = dropped.agg(F.flatten(F.collect_set("line_numbers")).alias("line_numbers"))
         return join_findings(docs, settle(dropped).frame)
 
-    def _probe(self, lines: DataFrame, probe_lines: int) -> DataFrame:
+    def _probe(self, held: Sized, probe_lines: int) -> DataFrame:
         """The lines that pass the filter of their shard. A busy shard is served by several copies of its filter."""
 
         def passing(probes: pa.Table, filters: pa.Table) -> pa.Table:
@@ -136,7 +137,8 @@ class LineIndex:
                 return probes.slice(0, 0)
             return probes.filter(CuckooFilter(filters["filter"][0].as_py()).contains(probes["line_low"].to_numpy()))
 
-        copies = settle(lines.groupBy("shard").agg(F.ceil(F.count("*") / probe_lines).alias("copies"))).hinted()
+        lines, share = held.frame, min(probe_lines, 2 * held.rows // self.shards + 1)
+        copies = settle(lines.groupBy("shard").agg(F.ceil(F.count("*") / share).alias("copies"))).hinted()
         # The reading task is part of the salt, so that even a much repeated row is spread.
         salted = lines.withColumn("salt", F.xxhash64(*DOCUMENT_KEY, "line_low", F.spark_partition_id()))
         probes = salted.join(copies, "shard").withColumn("salt", F.pmod("salt", "copies")).drop("copies")
