@@ -74,8 +74,8 @@ def test_chained_rows_equal_a_plain_window(any_spark):
 def test_members_of_overlapping_keys_are_kept_apart(spark):
     rows = literal_frame(spark, [(5, "a", None), (3, "a", None), (9, None, 1)], "position int, x string, y int")
     by_x, by_both = distinct_members(rows, [["x"], ["x", "y"]], "position")
-    assert (by_x.rows, set(by_x.frame.collect())) == (2, {("a", 3), (None, 9)})
-    assert (by_both.rows, set(by_both.frame.collect())) == (2, {("a", None, 3), (None, 1, 9)})
+    assert (by_x.rows, set(by_x.frame.collect())) == (2, {("a", 3, 2), (None, 9, 1)})
+    assert (by_both.rows, set(by_both.frame.collect())) == (2, {("a", None, 3, 2), (None, 1, 9, 1)})
 
 
 def test_distinct_cube_equals_a_plain_cube(spark):
