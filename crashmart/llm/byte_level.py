@@ -12,6 +12,7 @@ import pyarrow as pa
 
 from crashmart.llm.arrays import binary_parts, bounds_of, list_array
 from crashmart.llm.chunks import ChunkCache, cut_chunks
+from crashmart.llm.words import in_range
 
 # The first bytes, in UTF-8, of the characters that are white space or may be taken for it.
 _SPACE_LEADS = [*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -27,7 +28,7 @@ def read_vocabulary(path: str) -> dict:
         not splitter.get("use_regex", True),
         *map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]),
         *[token[flag] for token in settings["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")],
-        *[" " in token["content"] for token in settings["added_tokens"]],
+        *[set(token["content"]) & set(" \n.,") for token in settings["added_tokens"]],
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
@@ -38,8 +39,9 @@ class ChunkedEncoder(ABC):
     """Encodes texts by encoding each distinct chunk once and gathering the ids."""
 
     def __init__(self, settings: dict):
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[_SPACE_LEADS + [token["content"].encode()[0] for token in settings["added_tokens"]]] = False
+        self._is_visible = np.ones(256, bool)
+        # A text is split at special tokens before it is split into words, so white space before one stays whole.
+        self._is_visible[_SPACE_LEADS + [token["content"].encode()[0] for token in settings["added_tokens"]]] = False
         self._cache = ChunkCache()
 
     @abstractmethod
@@ -48,9 +50,15 @@ class ChunkedEncoder(ABC):
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         data, byte_bounds = binary_parts(texts)
-        # A space before a visible character always opens a new word, unless that character opens a special token.
-        chunks = cut_chunks(data, byte_bounds, (data == ord(" ")) & self._starts_word[np.roll(data, -1)])
+        chunks = cut_chunks(data, byte_bounds, self._word_starts(data))
         packed = self._cache.results(chunks.distinct, self.encode_chunks)
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         ids = list_array(np.frombuffer(b"".join(packed), np.int32), bounds_of(sizes)).take(chunks.indices)
         return list_array(ids.values, ids.offsets.to_numpy()[chunks.bounds])
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Marks bytes that open a word whatever surrounds them. The more there are, the more chunks repeat."""
+        before_visible = self._is_visible.take(np.roll(data, -1))
+        line_feeds = (data == ord("\n")) & before_visible
+        stops = ((data == ord(".")) | (data == ord(","))) & in_range(np.roll(data, 1), "a", "z")
+        return (data == ord(" ")) & before_visible | line_feeds | np.roll(line_feeds, 1) | stops

@@ -10,19 +10,18 @@ import json
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crashmart.llm.arrays import binary_array, bounds_of, list_array, list_parts, portions
+from crashmart.llm.arrays import binary_array, binary_parts, bounds_of, list_array, list_parts, portions
 from crashmart.llm.byte_level import ChunkedEncoder, read_vocabulary
 from crashmart.llm.chunks import CHUNK_SLICE_BYTES
 from crashmart.llm.documents import NULL_ID, arrow_layout, arrow_table, document_id, document_text, share, slices
@@ -31,6 +30,7 @@ from crashmart.operators.sizing import materialize
 from crashmart.sources.filesystem import FileSystem
 
 FILE_IDS = 4_000_000
+_CHUNKS_AT_ONCE = 1024
 _DECODED_AT_ONCE = 250_000
 
 _FILE_SCHEMA = "part int, place int, file string, n_documents bigint, n_tokens bigint, n_bytes bigint, crc32 bigint"
@@ -99,14 +99,19 @@ class LibraryEncoder(ChunkedEncoder):
         settings = read_vocabulary(vocabulary_path)
         super().__init__(settings)
         self._tokenizer = Tokenizer.from_str(json.dumps({**settings, "truncation": None, "padding": None}))
+        # A vocabulary writes each byte as one character, but special tokens as they are.
+        sizes = {token_id: len(token) for token, token_id in settings["model"]["vocab"].items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+        self._token_bytes = np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)])
 
     def encode_chunks(self, chunks: list[str]) -> Iterable[bytes]:
-        for start in range(0, len(chunks), 256):
-            some = chunks[start : start + 256]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, np.int32).tobytes()
-            bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield from (packed[begin:end] for begin, end in pairwise(bounds.tolist()))
+        """The library is much faster when it tracks no offsets, so the ids are divided by the bytes they stand for."""
+        for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
+            some = chunks[start : start + _CHUNKS_AT_ONCE]
+            (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, np.int32)
+            bounds = 4 * np.searchsorted(bounds_of(self._token_bytes[ids]), binary_parts(pa.array(some))[1])
+            yield from map(ids.tobytes().__getitem__, starmap(slice, pairwise(bounds.tolist())))
 
 
 def _write(rows: DataFrame, to_ids: Callable, folder: str, file_ids: int) -> None:
