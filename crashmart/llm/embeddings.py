@@ -134,6 +134,7 @@ def _tree_pairs(points: Sized, settings: EmbeddingSettings) -> DataFrame:
     placed = with_computed(points.frame, lambda batch: _place(batch, shared.value), schema, F.col("vector"))
     placed = settle(placed).frame
     regions = placed.groupBy("length", "pivot").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
+    # At most max_regions rows, plus one for each length of vector.
     regions = regions.collect()
 
     counts = [-(-region.size // max(min(settings.tree_size, _TREE_VALUES // region.length), 1)) for region in regions]

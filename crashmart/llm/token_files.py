@@ -136,6 +136,7 @@ def _write(rows: DataFrame, to_ids: Callable, folder: str, file_ids: int) -> Non
     ordered = ordered.withColumn("origin", F.spark_partition_id())
     ordered = ordered.repartitionByRange("doc_id", F.xxhash64("content"), "origin").drop("origin")
     written = materialize(ordered.sortWithinPartitions("doc_id", F.xxhash64("content")).mapInArrow(write, _FILE_SCHEMA))
+    # This sum runs in one task, but over files and not over documents.
     start = F.sum("n_tokens").over(Window.orderBy("part", "place")) - F.col("n_tokens")
     written.frame.withColumn("start", start).write.parquet(f"{folder}/manifest")
 
