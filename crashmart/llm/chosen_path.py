@@ -27,8 +27,8 @@ LEAF_SIZE = 64
 
 # Measuring nodes costs a shuffle, so they are measured after this many levels at a time.
 _STRIDES = (3, 4, 7)
-# In a crowd no sketch differs from a sample of it in more bits than sets of similarity 0.5 do on average.
-_CROWD_BITS = 16
+# In a crowd, this share of the sketches is as close to a sample of it as sets of similarity 0.5 are on average.
+_CROWD_SHARE, _CROWD_BITS = 0.75, 16
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class Forest:
 def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """Links that connect all candidate pairs among rows of ``set_id``, ``signature`` and one-bit ``sketch``.
 
-    A node gives at most one link per member. A large node whose sketches are all alike holds a crowd of near
+    A node gives at most one link per member. A large node whose sketches are mostly alike holds a crowd of near
     copies, which branching would only multiply. It is linked as a whole, without being gathered anywhere, and
     so is a node that is still large on the last level.
     """
@@ -88,12 +88,13 @@ def candidate_links(sets: DataFrame, forest: Forest, leaf_size: int = LEAF_SIZE)
     for levels in _STRIDES:
         reached = map_slices(frontier, partial(forest.branch, levels), "set_id bigint, sketch bigint, node bigint")
         nodes = reached.groupBy("node").agg(
-            F.count("*").alias("size"), F.min("set_id").alias("first"), F.min("sketch").alias("sample")
+            F.count("*").alias("size"), F.min("set_id").alias("first"), F.min_by("sketch", "set_id").alias("sample")
         )
         shared = settle(reached.join(settle(nodes.where("size > 1")).frame, "node")).frame
         leaves.append(shared.where(F.col("size") <= leaf_size))
         large = shared.where(F.col("size") > leaf_size)
-        mixed = settle(large.where(f"bit_count(sketch ^ sample) > {_CROWD_BITS}").select("node").distinct())
+        alike = large.groupBy("node").agg(F.expr(f"avg(int(bit_count(sketch ^ sample) <= {_CROWD_BITS})) AS share"))
+        mixed = settle(alike.where(F.col("share") < _CROWD_SHARE).select("node"))
         if not mixed.rows or levels == _STRIDES[-1]:
             crowds.append(large)
             break

@@ -31,10 +31,14 @@ def connected_components(links: DataFrame, slice_links: int = 1_000_000) -> Data
     move to their smallest neighbours (Liu and Tarjan, 2019), which shortens paths by a constant factor. The
     passes end when each component is one star. No task needs to hold a whole component.
     """
+    cores, tasks = links.sparkSession.sparkContext.defaultParallelism, None
     while True:
         ends = [F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")]
         distinct = links.select(*ends).where("high != low").distinct()
-        edges = settle(distinct.mapInArrow(partial(_contract, slice_links), "high bigint, low bigint")).frame
+        sliced = distinct.coalesce(tasks) if tasks else distinct
+        contracted = settle(sliced.mapInArrow(partial(_contract, slice_links), "high bigint, low bigint"))
+        # Full slices contract best, and a pass at most doubles the links.
+        edges, tasks = contracted.frame, max(cores, 2 * contracted.rows // slice_links)
 
         # In a star, a node that has a smaller neighbour has no other.
         seen = edges.selectExpr("inline(array(struct(high, low), struct(low AS high, bigint(NULL) AS low)))")
