@@ -7,7 +7,8 @@ Equal windows have equal anchors, so all their passages meet in the shard of tha
 1. Anchors are counted. One that occurs once cannot be in a repeat, and its text is never sent anywhere.
 2. Each shard indexes its passages and streams them through the index. Backward search gives their matching
    statistics, and those of at least a window are reported as intervals.
-3. An anchor too frequent for one shard is settled window by window, with a minimum that Spark pre-aggregates.
+3. Passages of an anchor too frequent for one shard are indexed where they are read, slice by slice. Each window
+   that is the first of its kind in its slice then competes in a minimum, which Spark pre-aggregates.
 """
 
 from __future__ import annotations
@@ -70,6 +71,12 @@ class _Passages:
         chosen = np.searchsorted(self.first, np.sort(words.bounds[rows_of(bounds)] + offsets))
         return _Passages(self.anchors[chosen], self.rows[chosen], self.first[chosen], self.windows[chosen])
 
+    def columns(self, doc_ids: pa.Array, text_hashes: pa.Array, words: Words, window: int) -> list[pa.Array]:
+        """Each passage's document, its start in that document, and its text."""
+        texts = words.passages(self.first, self.first + self.windows + window - 2)
+        starts = pa.array(self.first - words.bounds[self.rows])
+        return [doc_ids.take(self.rows), text_hashes.take(self.rows), starts, texts]
+
 
 def remove_repeated_substrings(docs: DataFrame, settings: SubstringSettings = SubstringSettings()) -> DataFrame:
     """Add ``n_words``, ``n_removed``, ``removed_spans`` (in words, end excluded) and ``kept_text``.
@@ -121,20 +128,19 @@ def _indexed_repeats(texts: DataFrame, shards: int, settings: SubstringSettings)
     def extract(doc_ids: pa.Array, text_hashes: pa.Array, batch: pa.Array, starts: pa.ListArray) -> list:
         words = split_on_space(batch)
         found = _Passages.of(words, settings).starting_at(words, starts)
-        return [
-            doc_ids.take(found.rows),
-            text_hashes.take(found.rows),
-            found.first - words.bounds[found.rows],
-            words.passages(found.first, found.first + found.windows + settings.window_words - 2),
-            (found.anchors % shards).view(np.int64),
-        ]
+        columns = found.columns(doc_ids, text_hashes, words, settings.window_words)
+        return [*columns, (found.anchors % shards).view(np.int64)]
+
+    def search(doc_ids: pa.Array, text_hashes: pa.Array, starts: pa.Array, passages: pa.Array) -> list:
+        rows, begins, ends = _search(doc_ids, text_hashes, starts, passages, settings.window_words)
+        return [doc_ids.take(rows), text_hashes.take(rows), begins, ends]
 
-    passages = map_slices(texts, extract, f"{_KEY_SCHEMA}, start int, passage string, shard bigint")
-    schema = f"{_KEY_SCHEMA}, start int, end int"
-    return map_groups(passages, ["shard"], lambda *shard: _search_shard(*shard, settings.window_words), schema)
+    sharded = map_slices(texts, extract, f"{_KEY_SCHEMA}, start int, passage string, shard bigint")
+    return map_groups(sharded, ["shard"], search, f"{_KEY_SCHEMA}, start int, end int")
 
 
-def _search_shard(doc_ids: pa.Array, text_hashes: pa.Array, starts: pa.Array, passages: pa.Array, window: int) -> list:
+def _search(doc_ids: pa.Array, text_hashes: pa.Array, starts: pa.Array, passages: pa.Array, window: int) -> tuple:
+    """Index some passages. For each stretch that occurs earlier among them: its passage, and its span in the text."""
     order = np.lexsort([column.to_numpy() for column in (starts, text_hashes, doc_ids)])
     doc_ids, text_hashes, starts = (column.to_numpy()[order] for column in (doc_ids, text_hashes, starts))
     words = split_on_space(passages.take(order))
@@ -153,23 +159,39 @@ def _search_shard(doc_ids: pa.Array, text_hashes: pa.Array, starts: pa.Array, pa
     long_enough = lengths >= window
     rows = np.append(np.arange(len(firsts)), retried)[long_enough]
     stops = starts[rows] + np.append(ends, inner_ends)[long_enough] - firsts[rows]
-    return [doc_ids[rows], text_hashes[rows], stops - lengths[long_enough], stops]
+    return order[rows], stops - lengths[long_enough], stops
 
 
 def _crowded_repeats(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
-    def split(doc_ids: pa.Array, text_hashes: pa.Array, batch: pa.Array, starts: pa.ListArray) -> list:
-        words = split_on_space(batch)
-        found = _Passages.of(words, settings).starting_at(words, starts)
-        grams = word_grams(words.hashes(), words.bounds, settings.window_words)
-        rows, first = np.repeat(found.rows, found.windows), ranges(found.first, found.windows)
-        hashes = (np.repeat(found.anchors, found.windows), grams.hashes[np.searchsorted(grams.first, first)])
-        return [doc_ids.take(rows), text_hashes.take(rows), first - words.bounds[rows], *np.array(hashes).view(np.int64)]
-
-    windows = settle(map_slices(texts, split, f"{_KEY_SCHEMA}, start int, anchor bigint, content bigint")).frame
-    position = F.struct(*DOCUMENT_KEY, "start")
-    earliest = settle(windows.groupBy("anchor", "content").agg(F.min(position).alias("earliest"))).frame
-    later = windows.join(earliest, ["anchor", "content"]).where(position > F.col("earliest"))
-    return later.select(*DOCUMENT_KEY, "start", F.col("start") + settings.window_words)
+    schema = f"{_KEY_SCHEMA}, start int, end int, anchor bigint, content bigint"
+    combined = settle(map_slices(texts, lambda *columns: _search_slice(*columns, settings), schema)).frame
+    windows, position = combined.where("anchor IS NOT NULL"), F.struct(*DOCUMENT_KEY, "start")
+    earliest = windows.groupBy("anchor", "content").agg(F.min(position).alias("earliest"), F.count("*").alias("count"))
+    later = windows.join(settle(earliest.where("count > 1")).frame, ["anchor", "content"])
+    span = [*DOCUMENT_KEY, "start", "end"]
+    across_slices = settle(later.where(position > F.col("earliest")).select(*span)).frame
+    return combined.where("anchor IS NULL").select(*span).union(across_slices)
+
+
+def _search_slice(
+    doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array, starts: pa.ListArray, settings: SubstringSettings
+) -> list:
+    """The repeats among the crowded passages of one slice, then its other windows with their anchors and hashes."""
+    words, window = split_on_space(texts), settings.window_words
+    found = _Passages.of(words, settings).starting_at(words, starts)
+    passages, begins, ends = _search(*found.columns(doc_ids, text_hashes, words, window), window)
+
+    repeated = np.zeros(len(words.starts), bool)
+    repeated[ranges(words.bounds[found.rows[passages]] + begins, ends - begins - window + 1)] = True
+    first = ranges(found.first, found.windows)
+    owners, first = rows_of(bounds_of(found.windows))[~repeated[first]], first[~repeated[first]]
+    grams = word_grams(words.hashes(), words.bounds, window)
+    hashes = np.array([found.anchors[owners], grams.hashes[np.searchsorted(grams.first, first)]]).view(np.int64)
+
+    rows, offsets = found.rows[np.append(passages, owners)], first - words.bounds[found.rows[owners]]
+    spans = np.append(begins, offsets), np.append(ends, offsets + window)
+    padded = [pa.concat_arrays([pa.nulls(len(passages), pa.int64()), pa.array(column)]) for column in hashes]
+    return [doc_ids.take(rows), text_hashes.take(rows), *spans, *padded]
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> list:
