@@ -7,8 +7,9 @@ Equal windows have equal anchors, so all their passages meet in the shard of tha
 1. Anchors are counted. One that occurs once cannot be in a repeat, and its text is never sent anywhere.
 2. Each shard indexes its passages and streams them through the index. Backward search gives their matching
    statistics, and those of at least a window are reported as intervals.
-3. Passages of an anchor too frequent for one shard are indexed where they are read, slice by slice. Each window
-   that is the first of its kind in its slice then competes in a minimum, which Spark pre-aggregates.
+3. Passages of an anchor too frequent for one shard are indexed where they are read, slice by slice. Repeats that
+   overlap or touch leave the slice as one span. Each window that is the first of its kind in its slice then
+   competes in a minimum, which Spark pre-aggregates.
 """
 
 from __future__ import annotations
@@ -176,11 +177,12 @@ def _crowded_repeats(texts: DataFrame, settings: SubstringSettings) -> DataFrame
 def _search_slice(
     doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array, starts: pa.ListArray, settings: SubstringSettings
 ) -> list:
-    """The repeats among the crowded passages of one slice, then its other windows with their anchors and hashes."""
+    """The merged repeats among the crowded passages of one slice, then its other windows with anchors and hashes."""
     words, window = split_on_space(texts), settings.window_words
     found = _Passages.of(words, settings).starting_at(words, starts)
     passages, begins, ends = _search(*found.columns(doc_ids, text_hashes, words, window), window)
 
+    # Windows are judged before merging: one that straddles two repeats may itself be the first of its kind.
     repeated = np.zeros(len(words.starts), bool)
     repeated[ranges(words.bounds[found.rows[passages]] + begins, ends - begins - window + 1)] = True
     first = ranges(found.first, found.windows)
@@ -188,23 +190,35 @@ def _search_slice(
     grams = word_grams(words.hashes(), words.bounds, window)
     hashes = np.array([found.anchors[owners], grams.hashes[np.searchsorted(grams.first, first)]]).view(np.int64)
 
-    rows, offsets = found.rows[np.append(passages, owners)], first - words.bounds[found.rows[owners]]
+    span_rows, begins, ends = _stretches(words, _covered(words, found.rows[passages], begins, ends))
+    rows, offsets = np.append(span_rows, found.rows[owners]), first - words.bounds[found.rows[owners]]
     spans = np.append(begins, offsets), np.append(ends, offsets + window)
-    padded = [pa.concat_arrays([pa.nulls(len(passages), pa.int64()), pa.array(column)]) for column in hashes]
+    padded = [pa.concat_arrays([pa.nulls(len(span_rows), pa.int64()), pa.array(column)]) for column in hashes]
     return [doc_ids.take(rows), text_hashes.take(rows), *spans, *padded]
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> list:
     words = split_on_space(texts)
-    origins = np.repeat(words.bounds[:-1], spans.value_lengths().fill_null(0).to_numpy())
-    opened, closed = (
-        np.bincount(origins + edges.to_numpy(), minlength=len(words.starts) + 1) for edges in spans.flatten().flatten()
-    )
-    removed, rows = np.cumsum(opened - closed)[:-1] > 0, rows_of(words.bounds)
+    span_rows = rows_of(bounds_of(spans.value_lengths().fill_null(0).to_numpy()))
+    removed = _covered(words, span_rows, *[edges.to_numpy() for edges in spans.flatten().flatten()])
 
-    runs = run_bounds(removed, rows)
-    starts, ends = runs[:-1][removed[runs[:-1]]], runs[1:][removed[runs[:-1]]]
-    origins = words.bounds[rows[starts]]
-    merged = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-    merged_by_text = list_array(merged, np.searchsorted(starts, words.bounds))
+    rows, starts, ends = _stretches(words, removed)
+    merged = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    merged_by_text = list_array(merged, bounds_of(np.bincount(rows, minlength=len(texts))))
     return [words.counts, row_sums(removed, words.bounds), merged_by_text, words.joined(~removed)]
+
+
+def _covered(words: Words, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Marks the words that lie in any of the spans, each of which counts from the start of its text in ``rows``."""
+    origins = words.bounds[rows]
+    opened, closed = (np.bincount(origins + edges, minlength=len(words.starts) + 1) for edges in (starts, ends))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
+def _stretches(words: Words, marked: np.ndarray) -> tuple:
+    """For each unbroken stretch of marked words in one text: that text, and the span in it."""
+    rows = rows_of(words.bounds)
+    runs = run_bounds(marked, rows)
+    starts, ends = runs[:-1][marked[runs[:-1]]], runs[1:][marked[runs[:-1]]]
+    origins = words.bounds[rows[starts]]
+    return rows[starts], starts - origins, ends - origins

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import hashlib
 import random
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crashmart.llm import queries
+from crashmart.llm import queries, substrings
 from crashmart.llm.arrays import bounds_of, rows_of
 from crashmart.llm.fm_index import FMIndex
 from crashmart.llm.substrings import SubstringSettings, remove_repeated_substrings
+from crashmart.operators.frames import union_all
+from crashmart.session import temporary_settings
 from tests.llm.corpus import AWKWARD_TEXTS, frame, given_rows, invented_words, numbered, prose, words_of
 
 
@@ -30,6 +33,16 @@ def by_all_windows(texts: list[str | None], window: int) -> list[tuple]:
     return results
 
 
+def crowded_spans(spark, *slices: list[str]) -> list[tuple]:
+    """The spans that go to the shuffle when every repeated anchor is crowded and each list of texts is one slice."""
+    chosen, docs = SubstringSettings(crowded_above=1), numbered(spark, chain(*slices))
+    texts = substrings._texts_with(docs, substrings._suspect_passages(docs, chosen).frame, "crowded")
+    bounds = pairwise(accumulate(map(len, slices), initial=0))
+    sliced = union_all(texts.where(f"doc_id >= {low} AND doc_id < {high}").coalesce(1) for low, high in bounds)
+    with temporary_settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        return sorted(substrings._crowded_repeats(sliced, chosen).select("doc_id", "start", "end").collect())
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=40), min_size=1, max_size=6))
 def test_matching_statistics_equal_plain_search(sequences):
@@ -64,6 +77,17 @@ def test_shards_and_crowded_anchors_do_not_change_the_result(spark, chosen):
     assert sorted(result.collect()) == by_all_windows(texts, chosen.window_words)
 
 
+def test_a_crowded_stretch_is_one_span_however_long_it_is(spark):
+    spans = crowded_spans(spark, ["tick tock " * 300] * 30)
+    assert spans == [(0, 2, 600), *[(doc_id, 0, 600) for doc_id in range(1, 30)]]
+
+
+def test_a_new_window_between_two_merged_repeats_still_counts_in_other_slices(spark):
+    words = invented_words(0, 40)
+    left, right, both, middle = (" ".join(part) for part in (words[:20], words[20:], words, words[10:30]))
+    assert crowded_spans(spark, [left, right, both], [middle]) == [(2, 0, 40), (3, 0, 20)]
+
+
 def test_null_ids_rank_last_and_repeated_rows_are_one_document(spark):
     text = prose(1, 30)
     rows = [(None, f"new {text} end"), (4, text), (4, text), (9, text.upper())]
