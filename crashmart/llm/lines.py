@@ -16,26 +16,27 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from crashmart.llm.arrays import bounds_of, list_array, list_parts, row_sums, rows_of, run_bounds
+from crashmart.llm.arrays import bounds_of, list_array, rows_of, run_bounds
 from crashmart.llm.cuckoo import CuckooFilter
 from crashmart.llm.documents import (
     DOCUMENT_KEY,
+    SLICE_BYTES,
     document_id,
     document_text,
     join_findings,
     keyed_texts,
     map_groups,
     map_slices,
-    private_name,
     settle,
     shuffle_partitions,
-    with_computed,
+    with_results,
 )
 from crashmart.operators.sizing import Sized
+from crashmart.session import temporary_settings
 from crashmart.sources.filesystem import FileSystem
 
 MIN_LINE_CHARS = 10
@@ -43,6 +44,7 @@ SHARD_LINES = 250_000
 
 # The two halves of a line's 128-bit digest. The first picks the shard, and the second goes into its filter.
 _LINE = ["line_high", "line_low"]
+_HOLDER = [*_LINE, "doc_id"]
 _FILTER_SCHEMA = "shard bigint, filter binary"
 _TABLES = ("holders", "counts", "filters")
 
@@ -70,14 +72,18 @@ class LineIndex:
     filters: DataFrame
     shards: int
     min_chars: int
+    # The documents that a new index was built from and their lines, so that it need not digest them again.
+    source: tuple[DataFrame, Sized] | None = None
 
     @classmethod
     def build(cls, docs: DataFrame, min_chars: int = MIN_LINE_CHARS, shards: int | None = None) -> LineIndex:
         """Index documents. The number of ``shards`` is fixed here, so name it if the corpus will grow manyfold."""
-        holders = settle(_held_lines(docs, min_chars).select(*_LINE, "doc_id"))
-        shards = shards or max(shuffle_partitions(docs.sparkSession), holders.rows // SHARD_LINES)
-        counts = settle(_count_holders(holders.frame)).frame
-        return cls(holders.frame, counts, settle(_build_filters(_sharded(counts, shards))).frame, shards, min_chars)
+        held = _held_lines(docs, min_chars)
+        holders = held.frame.select(*_HOLDER)
+        shards = shards or max(shuffle_partitions(docs.sparkSession), held.rows // SHARD_LINES)
+        counts = settle(_count_holders(holders)).frame
+        filters = settle(_build_filters(_sharded(counts, shards))).frame
+        return cls(holders, counts, filters, shards, min_chars, (docs, held))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
@@ -93,7 +99,7 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with more documents. Only their texts are read. An id that is present gains the new lines."""
-        added = settle(_held_lines(docs, self.min_chars).select(*_LINE, "doc_id")).frame
+        added = _held_lines(docs, self.min_chars).frame.select(*_HOLDER)
         gained = _count_holders(added).toDF(*_LINE, "gained", "first_new").join(self.counts, _LINE, "left")
         before = F.coalesce("holders", F.lit(0))
         changes = gained.select(*_LINE, before + F.col("gained"), F.least("owner", "first_new"), before)
@@ -112,19 +118,25 @@ class LineIndex:
     def deduplicate(self, docs: DataFrame, probe_lines: int = SHARD_LINES) -> DataFrame:
         """What :func:`remove_shared_lines` gives over all indexed documents, for any of those documents."""
         joined, found = self._with_dropped_lines(docs, probe_lines)
-        schema = "n_lines bigint, n_dropped bigint, kept_text string"
-        return with_computed(joined, _drop_lines, schema, document_text(), F.col(found).line_numbers).drop(found)
+        text, dropped = document_text(), F.col(found).line_numbers
+        line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+        results = {
+            "n_lines": line_feeds.cast("bigint") + 1,
+            "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
+            "kept_text": _drop_lines(text, dropped),
+        }
+        return with_results(joined, results).drop(found)
 
     def rewrite(self, docs: DataFrame, probe_lines: int = SHARD_LINES) -> DataFrame:
         """The documents with their kept lines as ``text``, and no new column. A null text stays null."""
-        (joined, found), kept = self._with_dropped_lines(docs, probe_lines), private_name()
-        inputs = (document_text(), F.col(found).line_numbers)
-        cut = with_computed(joined, lambda *columns: _drop_lines(*columns)[-1:], f"{kept} string", *inputs)
-        return cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col(kept))).drop(found, kept)
+        joined, found = self._with_dropped_lines(docs, probe_lines)
+        kept = _drop_lines(F.col("text").cast("string"), F.col(found).line_numbers)
+        return joined.withColumn("text", kept).drop(found)
 
     def _with_dropped_lines(self, docs: DataFrame, probe_lines: int) -> tuple[DataFrame, str]:
-        lines = _sharded(_held_lines(docs, self.min_chars), self.shards)
-        shared = self._probe(settle(lines), probe_lines).join(self.counts.where("holders > 1"), _LINE)
+        held = self.source[1] if self.source and self.source[0] is docs else _held_lines(docs, self.min_chars)
+        lines = held.reshaped(_sharded(held.frame, self.shards))
+        shared = self._probe(lines, probe_lines).join(self.counts.where("holders > 1"), _LINE)
         dropped = shared.where("owner < doc_id").groupBy(*DOCUMENT_KEY)
         dropped = dropped.agg(F.flatten(F.collect_set("line_numbers")).alias("line_numbers"))
         return join_findings(docs, settle(dropped).frame)
@@ -157,10 +169,10 @@ class LineIndex:
         updated = settle(paired.applyInArrow(_update_filter, _FILTER_SCHEMA)).frame
         full = _sharded(counts, self.shards).join(updated.where("filter IS NULL"), "shard", "semi")
         filters = settle(updated.where("filter IS NOT NULL").union(_build_filters(full))).frame
-        return replace(self, holders=holders, counts=counts, filters=filters)
+        return replace(self, holders=holders, counts=counts, filters=filters, source=None)
 
 
-def _held_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _held_lines(docs: DataFrame, min_chars: int) -> Sized:
     """One row per input row and distinct line of enough characters, with the numbers of the lines that equal it."""
 
     def digest(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> list:
@@ -176,7 +188,9 @@ def _held_lines(docs: DataFrame, min_chars: int) -> DataFrame:
         return [doc_ids.take(rows[first]), text_hashes.take(rows[first]), high[first], low[first], numbers]
 
     schema = "doc_id bigint, text_hash bigint, line_high bigint, line_low bigint, line_numbers array<int>"
-    return map_slices(keyed_texts(docs), digest, schema)
+    # A batch is held several times over outside the heap, by the JVM and by its worker, so it is kept to one slice.
+    with temporary_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES}):
+        return settle(map_slices(keyed_texts(docs), digest, schema))
 
 
 def _count_holders(holders: DataFrame) -> DataFrame:
@@ -207,10 +221,15 @@ def _update_filter(key: tuple, filters: pa.Table, changes: pa.Table) -> pa.Table
     return pa.table({"shard": pa.array([key[0].as_py()], pa.int64()), "filter": pa.array([content], pa.binary())})
 
 
-def _drop_lines(texts: pa.Array, line_numbers: pa.ListArray) -> list:
-    lines = pc.split_pattern(texts.cast(pa.string()), "\n")
-    bounds, (numbers, number_bounds) = bounds_of(lines.value_lengths().to_numpy()), list_parts(line_numbers)
-    kept = np.ones(bounds[-1], bool)
-    kept[bounds[rows_of(number_bounds)] + numbers] = False
-    kept_lines = list_array(lines.flatten().filter(kept), bounds_of(kept)[bounds])
-    return [np.diff(bounds), row_sums(~kept, bounds), pc.binary_join(kept_lines, "\n")]
+def _drop_lines(text: Column, line_numbers: Column) -> Column:
+    """The text without the lines of these numbers, which count from 0. With null for them, it stays as it is."""
+
+    def join_kept(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # Splitting would replace bytes that are not valid UTF-8. Read as Latin-1, every byte is a character.
+    lines = F.split(F.decode(text.cast("binary"), "ISO-8859-1"), "\n")
+    # As the argument of a function, the text is split once, and not again for each line that is looked up.
+    cut = F.transform(F.array(lines), join_kept)[0]
+    return F.when(line_numbers.isNull(), text).otherwise(F.encode(cut, "ISO-8859-1").cast("string"))

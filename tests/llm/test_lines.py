@@ -6,8 +6,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import functions as F
 
 from crashmart.llm.cuckoo import CuckooFilter
+from crashmart.llm.documents import SLICE_BYTES, map_slices
 from crashmart.llm.lines import LineIndex, remove_shared_lines
 from tests.llm.corpus import AWKWARD_TEXTS, ascii_lower, frame
 
@@ -53,6 +56,47 @@ def test_null_ids_rank_last_and_rows_of_one_id_share_their_lines(spark):
     assert outcome(remove_shared_lines(frame(spark, rows))) == expected
 
 
+def test_texts_are_digested_once_and_in_small_batches(spark, monkeypatch):
+    batch_rows = spark.sparkContext.accumulator((), AddingAccumulatorParam(()))
+
+    def map_whole_batches(rows, step, schema):
+        def counted(*columns):
+            batch_rows.add((len(columns[0]),))
+            return step(*columns)
+
+        return map_slices(rows, counted, schema, slice_bytes=1 << 30)
+
+    monkeypatch.setattr("crashmart.llm.lines.map_slices", map_whole_batches)
+    docs = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", "repeat('x', 50000) AS text")
+    assert remove_shared_lines(docs).agg(F.sum("n_dropped")).first()[0] == 199
+    assert max(batch_rows.value) * 50_000 < 2 * SLICE_BYTES
+    assert sum(batch_rows.value) == 200
+
+
+def test_cutting_lines_sends_no_text_to_python(spark, capsys):
+    docs = frame(spark, [(1, "a line worth keeping"), (2, "\na line worth keeping\n\nend\n"), (3, None)])
+    index = LineIndex.build(docs)
+    assert sorted(index.rewrite(docs).collect()) == [(1, "a line worth keeping"), (2, "\n\nend\n"), (3, None)]
+    for result in (index.deduplicate(docs), index.rewrite(docs)):
+        result.explain()
+        plan = capsys.readouterr().out
+        assert "Join" in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_text_of_very_many_lines_is_cut_whole(spark):
+    lines = [f"line number {number}" for number in range(200_000)]
+    rows = [(1, "\n".join(lines[::2])), (2, "\n".join(lines))]
+    assert outcome(remove_shared_lines(frame(spark, rows))) == by_dictionary(rows)
+
+
+def test_kept_lines_keep_their_bytes(spark):
+    # The corrupted text is made up for the test.
+    rows = [(1, b"a line worth keeping"), (2, b"\xff\xe2\na line worth keeping\n\xc3\xa9\x85")]
+    docs = frame(spark, rows, "doc_id bigint, text binary").withColumn("text", F.col("text").cast("string"))
+    result = remove_shared_lines(docs).withColumn("kept_text", F.col("kept_text").cast("binary"))
+    assert outcome(result) == [(1, 1, 0, rows[0][1]), (2, 3, 1, b"\xff\xe2\n\xc3\xa9\x85")]
+
+
 def test_insertions_and_deletions_give_what_a_new_index_would(spark, tmp_path):
     chance = random.Random(4)
     lines = [["in every document", *[f"line number {chance.randrange(500)}" for _ in range(8)]] for _ in range(130)]
